@@ -9,6 +9,10 @@ class NoExportError(LedgerError):
     """A job needs an export, and there is none or it has no rows."""
 
 
+class UnreadableInputError(LedgerError):
+    """A file or table that a job can't do without is missing or damaged."""
+
+
 class ColumnError(LedgerError, ValueError):
     """A needed column is missing, or two headers give the same column name."""
 

@@ -10,13 +10,13 @@ from rightsledger.operators import columns
 from rightsledger.operators.routing import prepare, with_bucket
 from rightsledger.plans import common_sql as sql
 from rightsledger.plans.distribution import deliver_all_items
-from rightsledger.schema import ENTRY_COLUMNS, ITEM_COLUMNS, KEY
+from rightsledger.schema import ENTRY_COLUMNS, KEY, LIVING_TYPES
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 
 StoredTable = Literal["archive", "current", "item_history"]
 
-LIVING_COLUMNS = ("sheet_name", *ITEM_COLUMNS, "workflow_remarks", "added_to_sheet_on")
+LIVING_COLUMNS = ("sheet_name", *LIVING_TYPES)
 READ_BACK_COLUMNS = ("row_id", "export_id", KEY, "title", "faculty", "retrieved_on")
 
 

@@ -47,6 +47,7 @@ DESCRIPTIVE_COLUMNS = tuple(name for name in EXPORT_COLUMNS if name != KEY)
 ADDED_TYPES = {"retrieved_on": "date", "workflow_status": "string", "faculty": "string"}
 ITEM_TYPES = EXPORT_TYPES | ADDED_TYPES
 ITEM_COLUMNS = tuple(ITEM_TYPES)
+LIVING_TYPES = ITEM_TYPES | {"workflow_remarks": "string", "added_to_sheet_on": "date"}
 
 # A change in one of these columns is a new state of the item.
 TRACKED = ("classification", "ml_prediction", "manual_classification", "last_change", "status")

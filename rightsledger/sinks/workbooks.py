@@ -9,7 +9,7 @@ partial or duplicate workbook, and a stopped run can finish from the manifest.
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
 
@@ -97,7 +97,7 @@ def write_workbooks(
         folder_name("file_path").alias("folder"), file_name("file_path").alias("file_name")
     )
     with storage.temporary_folder(root, keep_on_failure=True) as staging:
-        staged = _stage(rows, sheets, _output_key(root, destination), staging, rows_per_workbook)
+        staged = _stage(rows, sheets, replace(destination, root=root), staging, rows_per_workbook)
         named = assign_free_names(staged, taken_numbers(existing), "staged_path")
         written = manifest.written_by(manifest.replace(named, tag))
         moves = written.selectExpr("staged_path", "concat(folder, '/', file_name) AS path")
@@ -118,21 +118,21 @@ def _columns_of(sheets: Sequence[Sheet]) -> list[str]:
     return list(dict.fromkeys(name for sheet in sheets for name in sheet.headers))
 
 
-def _output_key(root: str, destination: Destination) -> tuple[str, Column]:
-    """The root, and the rest of a row's destination as three lines: subfolder, stem and owner."""
-    subfolder = F.concat_ws("/", F.lit(""), *map(path_safe, destination.subfolders))
-    stem = dated_stem(path_safe(destination.owner), destination.day)
-    return root, F.concat_ws("\n", subfolder, stem, destination.owner)
-
-
 def _stage(
     rows: DataFrame,
     sheets: Sequence[Sheet],
-    output: tuple[str, Column],
+    destination: Destination,
     staging: str,
     rows_per_workbook: int,
 ) -> DataFrame:
-    root, key = output
+    """A row per workbook that a task has put in ``staging``, with where it belongs.
+
+    Rebalancing keeps a small output in one task and splits a large one over many.
+    """
+    # A row's destination travels as one string of three lines: subfolder, stem and owner.
+    subfolder = F.concat_ws("/", F.lit(""), *map(path_safe, destination.subfolders))
+    stem = dated_stem(path_safe(destination.owner), destination.day)
+    key = F.concat_ws("\n", subfolder, stem, destination.owner)
     names = _columns_of(sheets)
     types = dict(require_columns(rows, names).dtypes)
     cells = [
@@ -141,11 +141,12 @@ def _stage(
         else f"left(cast({quoted(name)} AS string), {MAX_CELL_CHARACTERS}) AS {quoted(name)}"
         for name in names
     ]
+    line_order = "row_id" if "row_id" in types else quoted(names[0])
     staged = (
         rows.withColumn("_output", key)
-        .selectExpr("_output", *cells)
+        .selectExpr("_output", f"{line_order} AS _line", *cells)
         .hint("rebalance", "_output")
-        .sortWithinPartitions("_output", quoted(names[0]))
+        .sortWithinPartitions("_output", "_line")
         .mapInArrow(
             partial(_write_staged, sheets, staging, rows_per_workbook),
             "output string, staged_path string, row_count bigint",
@@ -154,7 +155,7 @@ def _stage(
     lines = F.split("output", "\n", 3)
     return staged.select(
         lines[2].alias("owner"),
-        F.concat(F.lit(root), lines[0]).alias("folder"),
+        F.concat(F.lit(destination.root), lines[0]).alias("folder"),
         lines[1].alias("stem"),
         "staged_path",
         "row_count",

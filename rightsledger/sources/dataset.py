@@ -16,7 +16,7 @@ from rightsledger.operators.exports import (
 )
 from rightsledger.operators.keyed import last_per_key
 from rightsledger.operators.reviews import with_sheet_file
-from rightsledger.schema import FACULTY_TREE, ITEM_TYPES, KEY, SHEET_ROWS_SCHEMA, ddl
+from rightsledger.schema import FACULTY_TREE, ITEM_TYPES, KEY, LIVING_TYPES, SHEET_ROWS_SCHEMA, ddl
 from rightsledger.sources.files import read_table
 
 # The archive's tables by the names that users know them by.
@@ -31,10 +31,7 @@ FIRST_RUN_SCHEMAS = {
     "stored_current": ddl(ITEM_TYPES),
     "stored_history": f"version_id bigint, previous_version bigint, {ddl(ITEM_TYPES)}",
     "stored_archive": ddl(ITEM_TYPES),
-    "living_rows": (
-        f"row_id bigint, sheet_name string, {ddl(ITEM_TYPES)}, workflow_remarks string, "
-        "added_to_sheet_on date"
-    ),
+    "living_rows": f"row_id bigint, sheet_name string, {ddl(LIVING_TYPES)}",
     "sheet_files": (
         "sheet_id bigint, tree string, faculty string, folder string, file_name string, "
         "created_at timestamp_ntz, modified_at timestamp_ntz"

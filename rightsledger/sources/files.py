@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.cells import csv_field
 from rightsledger.functions.text import quoted
-from rightsledger.operators.columns import empty_frame, normalize_headers, stack
+from rightsledger.operators.columns import empty_frame, normalize_headers
 from rightsledger.schema import EXPORT_TYPES, RAW_FILES_SCHEMA
-from rightsledger.storage import Storage
+from rightsledger.storage import Storage, literal_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,21 +26,35 @@ def read_table(spark: SparkSession, path: str, first_run_schema: str | None = No
 def read_folder(
     spark: SparkSession, folder: str, recursive: bool = True, with_empty_files: bool = True
 ) -> DataFrame:
-    """One row per file under ``folder``; none if it's missing. Content is read only if used.
+    """One row per file under ``folder``; none if it's missing.
 
+    Content is read only if it is used, and only for files that pass the filters on path and id.
     ``file_id`` is a hash of the path, so it is the same in every run. File systems keep no time of
     creation, so ``created_at`` is the time of the last write too.
     """
     if not Storage(spark).exists(folder):
         return empty_frame(spark, RAW_FILES_SCHEMA)
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=recursive)
-    return _as_raw_files(stack(found, _empty_files(found)) if with_empty_files else found)
+    found = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=recursive)
+    files = _as_raw_files(found, "_metadata.file_path")
+    if not with_empty_files:
+        return files
+    # Spark's scans skip zero-byte files, but the listing that it has made already names them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    listed = listing.selectExpr("uri", "timestamp(NULL) AS modificationTime", "X'' AS content")
+    return files.union(_as_raw_files(listed, "uri").join(files, "file_id", "left_anti"))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_folder` as a stream of the files that land."""
     landing = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **WATCH_OPTIONS)
-    return _as_raw_files(landing)
+    return _as_raw_files(landing, "_metadata.file_path")
+
+
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """A CSV file as text under its raw headers. A malformed record fails the read."""
+    return spark.read.csv(
+        literal_path(path), header=True, escape='"', multiLine=multiline, mode="FAILFAST"
+    )
 
 
 def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -48,8 +62,7 @@ def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> D
 
     Turn ``multiline`` off if no field holds a line break: Spark can then split the file.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, mode="FAILFAST")
-    named = normalize_headers(raw)
+    named = normalize_headers(read_raw_csv(spark, path, multiline))
     return named.selectExpr(
         *[
             f"{csv_field(quoted(name), EXPORT_TYPES.get(name, 'string'))} AS {quoted(name)}"
@@ -58,19 +71,11 @@ def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> D
     )
 
 
-def _empty_files(found: DataFrame) -> DataFrame:
-    """Spark's scans skip zero-byte files, although its listing has them."""
-    listing = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
-    paths = found.sparkSession.createDataFrame(listing).selectExpr(
-        "regexp_replace(url_decode(replace(uri, '+', '%2B')), '^([a-z0-9]+):///', '$1:/') AS path"
-    )
-    return paths.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _as_raw_files(found: DataFrame) -> DataFrame:
+def _as_raw_files(found: DataFrame, uri: str) -> DataFrame:
+    path = f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([a-z0-9]+):///', '$1:/')"
     return found.selectExpr(
-        "xxhash64(path) AS file_id",
-        "path AS file_path",
+        f"xxhash64({path}) AS file_id",
+        f"{path} AS file_path",
         "cast(modificationTime AS timestamp_ntz) AS created_at",
         "cast(modificationTime AS timestamp_ntz) AS modified_at",
         "content",

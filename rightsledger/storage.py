@@ -1,5 +1,6 @@
 """Folder-level operations on whatever file system a path names (HDFS, S3, local and so on)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take ``export [2].csv`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """A thin handle on Hadoop's file system API. It moves metadata only, never table data."""
 
