@@ -55,7 +55,7 @@ def predict_manual_classification(
         KEY, "manual_classification AS label", "modified_at"
     )
     items = data.newest_items().join(labels, KEY, "left").selectExpr(
-        *(KEY, "label", "ml_prediction", f"{CLASS_TOKENS} AS tokens"),
+        KEY, "label", "ml_prediction", f"{CLASS_TOKENS} AS tokens",
         f"date(modified_at) < DATE '{train_before}' AS is_example",
     )
     return _learn_and_suggest(items, "label", Workspace(spark, output_dir).path(CLASS_MODELS))
@@ -71,7 +71,7 @@ def suggest_faculty(
     data = open_dataset(spark, source)
     known = data["department_map"].selectExpr("department", "nullif(faculty, '') AS known_faculty")
     items = data.newest_items().join(known, "department", "left").selectExpr(
-        *(KEY, "department", "known_faculty", f"{FACULTY_TOKENS} AS tokens"),
+        KEY, "department", "known_faculty", f"{FACULTY_TOKENS} AS tokens",
         f"known_faculty IS NOT NULL AND uploaded_on < DATE '{train_before}' AS is_example",
     )
     folder = Workspace(spark, output_dir).path(FACULTY_MODELS)

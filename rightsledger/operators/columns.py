@@ -80,3 +80,9 @@ def sheet_columns(items: DataFrame) -> list[str]:
 def stack(*tables: DataFrame) -> DataFrame:
     """Concatenate tables by column name, keeping repeats. Absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def widened(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with a null column for each column that only ``other`` has."""
+    absent = [field for field in other.schema if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})

@@ -84,11 +84,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return first_per_key(keyed(rows), [KEY], *EXPORT_ORDER, F.desc("row_id"))
 
 
-def last_sightings(rows: DataFrame) -> DataFrame:
-    """Each item as the last export that holds it shows it."""
-    return last_per_key(keyed(rows), [KEY], *ROW_ORDER)
-
-
 def item_timeline() -> WindowSpec:
     """An item's rows in export order. After :func:`items_of`, at most one per export."""
     return Window.partitionBy(KEY).orderBy(*EXPORT_ORDER)
@@ -104,21 +99,23 @@ def state_changes(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lagged.where(~state.eqNullSafe(F.col("before")))
 
 
-def with_kept_row(rows: DataFrame) -> DataFrame:
-    """Add ``kept_row_id``, the line that counts, to the lines of items repeated in an export."""
-    repeated = (
-        keyed(rows)
-        .groupBy("export_id", KEY)
-        .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("kept_row_id"))
-        .where("first_row_id < kept_row_id")
-        .drop("first_row_id")
+def repeated_items(rows: DataFrame) -> DataFrame:
+    """The items that an export holds more than once, with the ``kept_row_id`` that counts."""
+    lines = keyed(rows).groupBy("export_id", KEY).agg(
+        F.count("*").alias("lines"), F.max("row_id").alias("kept_row_id")
     )
+    return lines.where("lines > 1").drop("lines")
+
+
+def with_kept_row(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``kept_row_id`` from :func:`repeated_items`. It is null for the other lines."""
     return lookup(rows, repeated, ["export_id", KEY])
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The lines that :func:`items_of` leaves out, each with the ``reason``."""
-    rejected = with_kept_row(rows).where(f"{KEY} IS NULL OR row_id < kept_row_id")
+    marked = with_kept_row(rows, repeated_items(rows))
+    rejected = marked.where(f"{KEY} IS NULL OR row_id < kept_row_id")
     return rejected.drop("kept_row_id").withColumn("reason", rejection_reason())
 
 

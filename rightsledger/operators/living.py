@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle
 from rightsledger.functions.workflow import bucket_of
-from rightsledger.operators.columns import init_workflow, stack, stamp_dates
+from rightsledger.operators.columns import init_workflow, stack, stamp_dates, widened
 from rightsledger.operators.exports import ROW_ORDER, keyed
 from rightsledger.operators.keyed import absent_from, first_per_key, last_per_key, lookup
 from rightsledger.schema import CENTRAL_SHEET, EDITABLE_COLUMNS, KEY, NO_REMARKS, NOT_CHECKED
@@ -83,6 +83,6 @@ def overlay_entries(archive: DataFrame, living: DataFrame) -> DataFrame:
     ranked = keyed(living).withColumn("on_faculty_sheet", F.col("sheet_name") != CENTRAL_SHEET)
     entries = last_per_key(ranked, [KEY], "on_faculty_sheet", "row_id")
     entries = entries.select(KEY, bundle(ENTERED_COLUMNS).alias("entry"))
-    widened = stack(archive, living.select(*ENTERED_COLUMNS).limit(0))
+    archive = widened(archive, living.select(*ENTERED_COLUMNS))
     entered = {n: F.expr(f"if(entry IS NULL, {n}, entry.{n})") for n in ENTERED_COLUMNS}
-    return lookup(widened, entries, [KEY]).withColumns(entered).drop("entry")
+    return lookup(archive, entries, [KEY]).withColumns(entered).drop("entry")

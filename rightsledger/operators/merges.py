@@ -10,12 +10,13 @@
 Any number of exports is merged in one pass, with the result of merging them one after another.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rightsledger.functions.text import bundle, quoted
-from rightsledger.operators.columns import require_columns, stack
+from rightsledger.functions.text import quoted
+from rightsledger.operators.columns import require_columns, widened
 from rightsledger.operators.exports import (
+    EXPORT_ORDER,
     ROW_ORDER,
     item_timeline,
     items_of,
@@ -29,23 +30,27 @@ STATE_KEY = (KEY, *TRACKED)
 
 # Orders candidates for an item's first row: the earliest export, and within it the last line.
 FIRST_SIGHTING = "struct(created_at, export_id, ~row_id AS reversed_row_id)"
+WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def triage(dated_rows: DataFrame) -> DataFrame:
-    """Reduce export rows to the few that matter to the archive.
+    """Reduce export rows to the few that matter to the archive; most only repeat last week's.
 
-    Those are the rejected rows, which get a ``reason``, and the first row of every state, which
-    gets the state's ``last_sighting``. Most rows only repeat last week's. The verdicts are worked
-    out on the key and tracked columns, so whole rows are shuffled once, by their unique ``row_id``.
+    Left are the rejected rows, which get a ``reason``, and the first row of every state. An item's
+    very first row also gets the struct ``latest``: where and how the item was last seen.
+
+    The verdicts are worked out on the key and tracked columns alone. Whole rows are shuffled only
+    once, by their unique ``row_id``.
     """
     slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER)
-    states = items_of(slim).groupBy(*STATE_KEY).agg(
-        F.sort_array(F.collect_list(bundle(ROW_ORDER))).alias("one_per_export")
-    )
-    verdicts = states.selectExpr(
-        "posexplode(one_per_export) AS (place, sighting)", "element_at(one_per_export, -1) AS last"
-    ).selectExpr(
-        "sighting.row_id", "place > 0 AS is_echo", "if(place = 0, last, NULL) AS last_sighting"
+    of_item = f"PARTITION BY {KEY} ORDER BY {', '.join(EXPORT_ORDER)}"
+    of_state = f"PARTITION BY {', '.join(STATE_KEY)} ORDER BY {', '.join(EXPORT_ORDER)}"
+    seen = f"struct(struct({', '.join(ROW_ORDER)}) AS last_sighting, {', '.join(TRACKED)})"
+    last_seen = f"last({seen}) OVER ({of_item} {WHOLE_PARTITION})"
+    verdicts = items_of(slim).selectExpr(
+        "row_id",
+        f"if(row_number() OVER ({of_item}) = 1, {last_seen}, NULL) AS latest",
+        f"row_number() OVER ({of_state}) > 1 AS is_echo",
     )
     return (
         dated_rows.join(verdicts.hint("shuffle_hash"), "row_id", "left")
@@ -60,27 +65,18 @@ def states_in(triaged: DataFrame) -> DataFrame:
 
 
 def rejects_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("reason IS NOT NULL").drop("last_sighting")
+    return triaged.where("reason IS NOT NULL").drop("latest")
+
+
+def first_states(states: DataFrame) -> DataFrame:
+    """One row per item: its first."""
+    return states.where("latest IS NOT NULL").drop("latest", *ROW_ORDER)
 
 
 def net_effect(states: DataFrame) -> DataFrame:
-    """One row per item: its first row, with the tracked values it was last seen with."""
-    whole_timeline = item_timeline().rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    latest = ("last_sighting", *TRACKED)
-    return (
-        states.withColumns(
-            {
-                "place": F.row_number().over(item_timeline()),
-                "latest": F.max(bundle(latest)).over(whole_timeline),
-                "first_sighting": F.expr(FIRST_SIGHTING),
-            }
-        )
-        .where("place = 1")
-        .withColumns({name: F.expr(f"latest.{name}") for name in latest})
-        .drop("place", "latest", *ROW_ORDER)
-    )
+    """One row per item: its first, but with the tracked values that it was last seen with."""
+    latest = {name: F.expr(f"latest.{name}") for name in ("last_sighting", *TRACKED)}
+    return first_states(states.withColumns({"first_sighting": F.expr(FIRST_SIGHTING)} | latest))
 
 
 def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -94,7 +90,7 @@ def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> Data
     supply the first-seen columns if it turns out to be the item's earliest.
     """
     current = current.drop("action")
-    old, new = stack(current, items.limit(0)), stack(items, current.limit(0))
+    old, new = widened(current, items), widened(items, current)
     is_late = is_earliest = "false"
     if "last_sighting" in items.columns:
         is_late = "(new.last_sighting < old.last_sighting) IS TRUE"
@@ -144,11 +140,14 @@ def link_versions(new_states: DataFrame, history: DataFrame, batch: DataFrame) -
     )
 
 
-def unarchived_rows(history: DataFrame, archive: DataFrame) -> DataFrame:
-    """The earliest history rows, ties included, of the items that the archive lacks.
+def earliest_days(history: DataFrame) -> DataFrame:
+    """Each item with its earliest ``retrieved_on``."""
+    return keyed(history).groupBy(KEY).agg(F.min("retrieved_on").alias("retrieved_on"))
+
+
+def earliest_rows(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The history rows, ties included, of the items in ``days`` on their day there.
 
     A ranking window would send all of an item's ties to one task; a minimum joined back doesn't.
     """
-    earliest = keyed(history).groupBy(KEY).agg(F.min("retrieved_on").alias("retrieved_on"))
-    lacking = earliest.join(archive.select(KEY).distinct(), KEY, "left_anti")
-    return lookup(keyed(history), lacking, [KEY, "retrieved_on"], "left_semi")
+    return lookup(keyed(history), days, [KEY, "retrieved_on"], "left_semi")

@@ -34,15 +34,16 @@ HEADER_SPELLINGS = {name: name for name in ENTRY_COLUMNS}
 # away from "None".
 LETTERS_PER_TYPO = 6
 
+DESCRIPTION = ("title", "owner", "course_name")
 FINDING_FIELDS = ("column_name", "old_value", "new_value", "outcome", "method")
 
 
 def intended(text: Column, spellings: Mapping[str, str]) -> Column:
     """What ``text`` stands for, ignoring case, spacing, punctuation and small typing errors.
 
-    Null if nothing is close, or if several things are.
+    Null if nothing is close, if several things are, or if a question mark shows doubt.
     """
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}?]", "")
+    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", "")
     folded = [[re.sub(r"[\W_]", "", typed.lower()), meant] for typed, meant in spellings.items()]
 
     def is_close(spelling: Column) -> Column:
@@ -51,7 +52,8 @@ def intended(text: Column, spellings: Mapping[str, str]) -> Column:
     close = F.filter(F.lit(folded), is_close)
     meanings = F.array_distinct(F.transform(close, lambda spelling: spelling[1]))
     is_exact = text.isin(*set(spellings.values()))
-    return F.when(is_exact | text.isNull(), text).when(F.size(meanings) == 1, meanings[0])
+    is_clear = ~text.contains("?") & (F.size(meanings) == 1)
+    return F.when(is_exact | text.isNull(), text).when(is_clear, meanings[0])
 
 
 def header_findings(files: DataFrame) -> DataFrame:
@@ -114,16 +116,19 @@ def restore_columns(rows: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def repair_ids(rows: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """Recover erased and mistyped ids from the exports, and add ``id_finding``.
+def item_clues(export_rows: DataFrame) -> DataFrame:
+    """Every url and description that each item has had. Store it: it's read several times."""
+    return keyed(export_rows).select(KEY, "url", *DESCRIPTION).distinct()
+
+
+def repair_ids(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Recover erased and mistyped ids from :func:`item_clues`, and add ``id_finding``.
 
     A url that belongs to one item supplies a missing id. It overrules a typed id only if that id
     is in no export, or if the row's title is that item's too. Failing the url, a missing id is
     taken from the one item with the row's title, owner and course.
     """
-    description = ("title", "owner", "course_name")
-    sightings = keyed(export_rows).select(KEY, "url", *description).distinct()
-    clues = {"by_url": ("url",), "by_url_and_title": ("url", "title"), "by_text": description}
+    clues = {"by_url": ("url",), "by_url_and_title": ("url", "title"), "by_text": DESCRIPTION}
     for name, columns in clues.items():
         rows = lookup(rows, _identifying(sightings, columns, name), columns)
     rows = lookup(rows, sightings.selectExpr(KEY, "true AS is_known").distinct(), [KEY])
@@ -187,11 +192,11 @@ def repair_choices(rows: DataFrame) -> DataFrame:
     ).drop("meant_status", "meant_class")
 
 
-def repair_rows(rows: DataFrame, export_rows: DataFrame) -> DataFrame:
+def repair_rows(rows: DataFrame, sightings: DataFrame) -> DataFrame:
     """Apply all row repairs. Adds the row's ``findings`` and whether it ``is_usable`` now."""
     parts = ("id_finding", "status_finding", "class_finding")
     return (
-        repair_choices(repair_ids(rows, export_rows))
+        repair_choices(repair_ids(rows, sightings))
         .withColumn("findings", F.array_compact(F.array(*parts)))
         .withColumn("is_usable", F.expr("forall(findings, found -> found.outcome = 'repaired')"))
         .drop(*parts)

@@ -60,7 +60,7 @@ def failed_answers(rows: DataFrame) -> DataFrame:
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
-    """Standardise each row's status and class, and add its ``errors`` and whether it's ``valid``."""
+    """Standardise each row's status and class, and add the columns ``errors`` and ``valid``."""
     require_columns(rows, ENTRY_COLUMNS)
     repeated = keyed(rows).groupBy("sheet_id", KEY).count().where("count > 1")
     key_errors = {"null_key": F.isnull(KEY), "duplicate_key": F.isnotnull("count")}

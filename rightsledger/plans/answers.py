@@ -40,7 +40,7 @@ def import_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         KEY, "row_id", "status", "last_change", "manual_classification AS upstream_value"
     )
     return answers.join(upstream, KEY, "left").selectExpr(
-        *(KEY, "faculty", "answer", "upstream_value"),
+        KEY, "faculty", "answer", "upstream_value",
         f"""CASE WHEN row_id IS NULL THEN 'gone'
                  WHEN status = '{DELETED}' THEN 'deleted'
                  WHEN coalesce(upstream_value, '') = '' THEN 'pending'

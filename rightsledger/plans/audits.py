@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rightsledger.functions.periods import is_period
 from rightsledger.functions.text import bundle, labels_where
 from rightsledger.operators.columns import require_columns, stack
-from rightsledger.operators.exports import keyed, with_kept_row
+from rightsledger.operators.exports import keyed, repeated_items, with_kept_row
 from rightsledger.operators.filters import Terms, search
 from rightsledger.operators.merges import STATE_KEY
 from rightsledger.plans import common_sql as sql
@@ -56,9 +56,9 @@ def validate_exports(
         "unknown_export": F.isnull("is_listed"),
         "bad_period": ~is_period(F.col("period")).eqNullSafe(True),
     }
-    marked = with_kept_row(rows).join(listed, "export_id", "left")
     is_suspect = F.greatest(F.isnotnull("kept_row_id"), *faults.values())
     with scratch(spark) as keep:
+        marked = with_kept_row(rows, keep(repeated_items(rows))).join(listed, "export_id", "left")
         suspects = keep(marked.where(is_suspect))
         values = bundle(EXPORT_COLUMNS)
         keepers = suspects.where("row_id = kept_row_id").select("kept_row_id", values.alias("kept"))
@@ -74,14 +74,13 @@ def validate_exports(
 
 def export_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Null, empty and exact distinct counts for every column of every export."""
-    texts = [f"string({name}) AS {name}" for name in EXPORT_COLUMNS]
+    texts = ", ".join(f"string({name})" for name in EXPORT_COLUMNS)
     return (
         open_dataset(spark, source)["export_rows"]
-        .selectExpr("export_id", *texts)
-        .unpivot("export_id", None, "column_name", "value")
-        .groupBy("export_id", "column_name", "value")
+        .selectExpr("export_id", f"posexplode(array({texts})) AS (place, value)")
+        .groupBy("export_id", "place", "value")
         .count()
-        .groupBy("export_id", "column_name")
+        .groupBy("export_id", F.expr(f"array{EXPORT_COLUMNS}[place] AS column_name"))
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),

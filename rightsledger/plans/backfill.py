@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.operators.changes import VERSION_KEY, successive_deltas
-from rightsledger.operators.columns import stack
+from rightsledger.operators.columns import stack, widened
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
     Export,
@@ -125,7 +125,7 @@ class WeeklyCycle:
 
         is_overdue = F.isnull("added_by_export")
         day = F.when(is_overdue, first.retrieved_on).otherwise(F.col("added_to_sheet_on"))
-        per_faculty = faculty_additions(living.read(), day).withColumn(
+        per_faculty = faculty_additions(widened(living.read(), central), day).withColumn(
             "added_by_export", F.coalesce("added_by_export", F.lit(first.export_id))
         )
         living.top_up(per_faculty, f"{step.tag}, faculties")

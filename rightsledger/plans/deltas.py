@@ -50,8 +50,8 @@ def flag_seen_before(spark: SparkSession, source: Source) -> DataFrame:
     )
     delta = changes.snapshot_delta(data.newest_items(), data.faculty_rows())
     return delta.join(earlier, KEY, "left").selectExpr(
-        *(KEY, "title", "change_type = 'changed' AS seen_before"),
-        *("coalesce(sheets, 0) AS earlier_sheets", "last_handed_out"),
+        KEY, "title", "change_type = 'changed' AS seen_before",
+        "coalesce(sheets, 0) AS earlier_sheets", "last_handed_out",
     )
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsledger.functions.filenames import dated_stem
 from rightsledger.operators.changes import snapshot_delta
 from rightsledger.operators.columns import init_workflow, sheet_columns, stack
 from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
@@ -39,8 +40,8 @@ def distribute_export(
     return work.select(
         KEY,
         "change_type" if only_changes else F.lit(None).cast("string").alias("change_type"),
-        *("bucket", "faculty", "retrieved_on", "workflow_status"),
-        *("department", "title", "last_change", "status"),
+        "bucket", "faculty", "retrieved_on", "workflow_status",
+        "department", "title", "last_change", "status",
     )
 
 
@@ -56,7 +57,7 @@ def distribute_export_full(
     work = make_work_list(open_dataset(spark, source), workspace, only_changes=False)
     written = (
         deliver_work(work, workspace)
-        .groupBy("tree", "owner", "stem")
+        .groupBy("tree", "owner", dated_stem("owner", "day").alias("output_name"))
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("file_count"))
     )
     outputs = f"stack(2, '{FACULTY_TREE}', bucket, '{ALL_ITEMS_TREE}', '{ALL_ITEMS_TREE}')"
@@ -65,8 +66,8 @@ def distribute_export_full(
         .groupBy("tree", "owner")
         .agg(F.count_distinct(KEY).alias("item_count"))
     )
-    return written.join(items, ["tree", "owner"]).selectExpr(
-        "tree", "stem AS output_name", "row_count", "item_count", "file_count"
+    return written.join(items, ["tree", "owner"]).select(
+        "tree", "output_name", "row_count", "item_count", "file_count"
     )
 
 

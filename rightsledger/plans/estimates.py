@@ -56,7 +56,7 @@ def approx_export_overlap(spark: SparkSession, source: Source) -> DataFrame:
         )
         pairs = pairs.join(own, f"export_{side}")
     return pairs.selectExpr(
-        *("export_a", "export_b", "items_a", "items_b"),
+        "export_a", "export_b", "items_a", "items_b",
         f"theta_sketch_estimate(theta_union(a, b, {SIZE_LOG2})) AS items_either",
         "least(theta_sketch_estimate(theta_intersection(a, b)), items_a, items_b) AS items_both",
     )

@@ -42,7 +42,7 @@ def remap_faculties(
         moves.append(
             rows.selectExpr(
                 f"'{name}' AS table_name",
-                *(KEY, "retrieved_on", "department", "faculty AS old_faculty"),
+                KEY, "retrieved_on", "department", "faculty AS old_faculty",
             )
         )
     moved = map_faculty(stack(*moves), mapping, "new_faculty")

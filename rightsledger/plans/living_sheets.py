@@ -23,8 +23,8 @@ from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 
 SHOWN_COLUMNS = (
-    *("sheet_name", "row_id", KEY, "faculty", "title", "manual_classification", "remarks"),
-    *("workflow_status", "workflow_remarks", "added_to_sheet_on"),
+    "sheet_name", "row_id", KEY, "faculty", "title", "manual_classification", "remarks",
+    "workflow_status", "workflow_remarks", "added_to_sheet_on",
 )
 
 

@@ -88,7 +88,7 @@ def expand_period_range(spark: SparkSession, source: Source) -> DataFrame:
     )
     covered = range_labels(F.col("start_period"), F.col("end_period"))
     return courses.withColumn("period", F.explode(covered)).selectExpr(
-        *("course_code", "period", "start_period", "end_period"),
+        "course_code", "period", "start_period", "end_period",
         "coalesce(items[period], 0) AS item_count",
     )
 

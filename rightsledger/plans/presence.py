@@ -89,7 +89,7 @@ def item_presence_spans(spark: SparkSession, source: Source) -> DataFrame:
     return spans.select(
         KEY,
         F.row_number().over(in_order).alias("span_no"),
-        *("first_seen", "last_seen", "export_count"),
+        "first_seen", "last_seen", "export_count",
         (F.col("missed") - F.lag("missed").over(in_order)).alias("missed_before"),
         "ongoing",
     )
@@ -111,7 +111,7 @@ def vanished_items(spark: SparkSession, source: Source) -> DataFrame:
         .join(sheets, KEY, "left")
         .withColumn("announced", is_deleted())
         .selectExpr(
-            *(KEY, "retrieved_on AS last_seen", "title", "status", "announced"),
+            KEY, "retrieved_on AS last_seen", "title", "status", "announced",
             "coalesce(sheets, 0) AS living_sheets",
         )
     )
@@ -139,12 +139,12 @@ def state_as_of(
     winners = last_per_key(
         in_time.selectExpr("*", f"CASE {next_audit} END AS audit"),
         [KEY, "audit"],
-        *("seen_on", *ROW_ORDER, "version_id"),
+        "seen_on", *ROW_ORDER, "version_id",
     )
     outdone_at = F.lead("audit", 1, len(days) + 1).over(Window.partitionBy(KEY).orderBy("audit"))
     return winners.withColumn("outdone_at", outdone_at).selectExpr(
         f"explode(slice(array({', '.join(days)}), audit, outdone_at - audit)) AS as_of",
-        *(KEY, "seen_on", "source", "title", *TRACKED),
+        KEY, "seen_on", "source", "title", *TRACKED,
     )
 
 
@@ -158,15 +158,15 @@ def state_at_review(spark: SparkSession, source: Source) -> DataFrame:
         items_of(data.dated_rows())
         .withColumn("valid_until", F.lead("created_at").over(item_timeline()))
         .selectExpr(
-            *(KEY, "export_id", "classification", "status", "last_change"),
-            *("created_at AS valid_from", "valid_until"),
+            KEY, "export_id", "classification", "status", "last_change",
+            "created_at AS valid_from", "valid_until",
         )
     )
     reviews = data.saved_rows().where(is_done())
     reviews = reviews.selectExpr("row_id", KEY, "modified_at", "last_change AS reviewed_version")
     in_force = "valid_from <= modified_at AND (modified_at < valid_until OR valid_until IS NULL)"
     return lookup(reviews, states, [KEY], condition=in_force).selectExpr(
-        *("row_id", KEY, "export_id", "classification", "status", "last_change"),
+        "row_id", KEY, "export_id", "classification", "status", "last_change",
         "if(export_id IS NULL, NULL, last_change IS DISTINCT FROM reviewed_version) AS outdated",
     )
 

@@ -1,11 +1,13 @@
 """Saving what can be saved from damaged review sheets, before their rows are rejected."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rightsledger.operators.columns import stack
 from rightsledger.operators.repair import (
     FINDING_FIELDS,
     header_findings,
+    item_clues,
     repair_rows,
     restore_columns,
 )
@@ -25,15 +27,19 @@ def repair_damaged_sheets(
 
     Both the raw workbooks and the loaded sheets are checked, as ``source`` tells. A finding is
     ``repaired`` or ``rejected``, and has no ``row_no`` if it concerns a header or a whole file.
-    Rows that are usable afterwards go to table ``repaired_rows``, the others to ``rejected_rows``.
+    Rows that are usable afterwards go to table ``repaired_rows``, others to ``unrepaired_rows``.
     """
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir)
     place = ("source", "file_id", "row_no")
     with scratch(spark) as keep:
-        decoded = keep(decode(data["review_workbooks"], ANY_ENTRY_SHEET))
+        decoded, clues = run_together(
+            spark,
+            lambda: keep(decode(data["review_workbooks"], ANY_ENTRY_SHEET)),
+            lambda: keep(item_clues(data["export_rows"])),
+        )
         files = file_outcomes(decoded)
-        headers = header_findings(files.where("headers IS NOT NULL"))
+        headers = keep(header_findings(files.where("headers IS NOT NULL")))
         lost_files = files.where("headers IS NULL").selectExpr(
             "file_id", "'rejected' AS outcome", "outcome AS method"
         )
@@ -41,18 +47,13 @@ def repair_damaged_sheets(
             "'workbook' AS source", "file_id", "row_no", "modified_at", "id_text", *ENTRY_COLUMNS
         )
         sheet_rows = data.saved_rows().selectExpr(
-            *("'sheet' AS source", "sheet_id AS file_id", "row_id AS row_no", "modified_at"),
-            *(f"string({KEY}) AS id_text", *ENTRY_COLUMNS),
+            "'sheet' AS source", "sheet_id AS file_id", "row_id AS row_no", "modified_at",
+            f"string({KEY}) AS id_text", *ENTRY_COLUMNS,
         )
-        rows = keep(repair_rows(stack(sheet_rows, workbook_rows), data["export_rows"]))
+        rows = repair_rows(stack(sheet_rows, workbook_rows), clues)
+        rows = workspace.store_split(rows, F.col("is_usable"), "repaired_rows", "unrepaired_rows")
         findings = stack(
             rows.selectExpr(*place, "inline(findings)"),
             stack(headers, lost_files).selectExpr("'workbook' AS source", "*"),
         )
-        report, *_ = run_together(
-            spark,
-            lambda: workspace.report("repairs", findings.select(*place, *FINDING_FIELDS)),
-            lambda: workspace.store("repaired_rows", rows.where("is_usable").drop("is_usable")),
-            lambda: workspace.store("rejected_rows", rows.where("NOT is_usable").drop("is_usable")),
-        )
-    return report
+        return workspace.report("repairs", findings.select(*place, *FINDING_FIELDS))

@@ -12,7 +12,6 @@ from rightsledger.operators.living import central_rows
 from rightsledger.operators.reviews import check_rows, with_row_counts
 from rightsledger.operators.routing import route
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import CENTRAL_SHEET, DESCRIPTIVE_COLUMNS, KEY, REVIEW_CLASSES
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
@@ -23,14 +22,8 @@ DRIFT_COLUMNS = (*DESCRIPTIVE_COLUMNS, "workflow_status", "faculty")
 def validate_rows(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Check every sheet row, and split the rows into ``valid_rows`` and ``rejected_rows``."""
     workspace = Workspace(spark, output_dir)
-    with scratch(spark) as keep:
-        checked = keep(check_rows(open_dataset(spark, source)["sheet_rows"]))
-        valid, rejected = run_together(
-            spark,
-            lambda: workspace.store("valid_rows", checked.where("valid")),
-            lambda: workspace.store("rejected_rows", checked.where("NOT valid")),
-        )
-    return valid.unionByName(rejected).select(
+    checked = check_rows(open_dataset(spark, source)["sheet_rows"])
+    return workspace.store_split(checked, F.col("valid"), "valid_rows", "rejected_rows").select(
         "row_id", "sheet_id", KEY, "workflow_status", "manual_classification", "errors", "valid"
     )
 
@@ -96,7 +89,7 @@ def misfiled_items(spark: SparkSession, source: Source) -> DataFrame:
     return (
         places.join(items, KEY)
         .selectExpr(
-            *("sheet_name", KEY, "bucket", "department"),
+            "sheet_name", KEY, "bucket", "department",
             f"bool_or(sheet_name = bucket) OVER (PARTITION BY {KEY}) AS on_right_sheet",
             "done_here",
         )

@@ -84,8 +84,8 @@ def archive_faculty_snapshot(
     destination = Destination(root, owner, day, [owner, day])
     workspace.deliver("faculty_copies", copies, plain_sheets(sheet_columns(rows)), destination)
     return rows.select(
-        *("row_id", "bucket", "faculty", "export_date", "workflow_status", "workflow_remarks"),
-        *(KEY, "department", "title"),
+        "row_id", "bucket", "faculty", "export_date", "workflow_status", "workflow_remarks",
+        KEY, "department", "title",
     )
 
 

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle, differing_names
-from rightsledger.operators.exports import EXPORT_ORDER, item_timeline, items_of, state_changes
+from rightsledger.operators.exports import (
+    EXPORT_ORDER,
+    item_timeline,
+    items_of,
+    keyed,
+    repeated_items,
+    state_changes,
+    with_kept_row,
+)
 from rightsledger.operators.graphs import follow_links
 from rightsledger.operators.routing import route
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together, scratch
+from rightsledger.runtime import materialize
 from rightsledger.schema import DESCRIPTIVE_COLUMNS, KEY, TRACKED
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
@@ -43,18 +51,12 @@ def version_chain(spark: SparkSession, source: Source, output_dir: str | None =
             "superseded_on",
         )
     )
-    with scratch(spark) as keep:
-        # The windows ran on the tracked columns alone. Whole rows are fetched afterwards.
-        versions = keep(rows.join(links, "row_id"))
-        is_latest = F.isnull("superseded_on")
-        latest, superseded = run_together(
-            spark,
-            lambda: workspace.store("latest_versions", versions.where(is_latest)),
-            lambda: workspace.store("old_versions", versions.where(~is_latest)),
-        )
-    return latest.unionByName(superseded).select(
-        *(KEY, "version_no", "previous_version", "old_versions", "export_id", "last_modified"),
-        *("superseded_on", "title", *TRACKED),
+    # The windows run on the tracked columns alone. Whole rows are fetched afterwards.
+    versions = rows.join(links.hint("shuffle_hash"), "row_id")
+    is_latest = F.isnull("superseded_on")
+    return workspace.store_split(versions, is_latest, "latest_versions", "old_versions").select(
+        KEY, "version_no", "previous_version", "old_versions", "export_id", "last_modified",
+        "superseded_on", "title", *TRACKED,
     )
 
 
@@ -95,7 +97,10 @@ def reverted_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def silent_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Changes that left ``last_change`` untouched, which the weekly hand-out therefore misses."""
-    items = items_of(open_dataset(spark, source).dated_rows())
+    rows = keyed(open_dataset(spark, source).dated_rows())
+    # Whole rows are compared here, so the repeats are dropped by a lookup instead of a shuffle.
+    marked = with_kept_row(rows, materialize(repeated_items(rows)))
+    items = marked.where("kept_row_id IS NULL OR row_id = kept_row_id")
     return (
         items.select(KEY, *EXPORT_ORDER, bundle(DESCRIPTIVE_COLUMNS).alias("new"))
         .withColumns(
@@ -107,7 +112,7 @@ def silent_changes(spark: SparkSession, source: Source) -> DataFrame:
         .where("old.last_change <=> new.last_change AND old != new")
         .withColumn("changed", differing_names("old", "new", DESCRIPTIVE_COLUMNS))
         .selectExpr(
-            *(KEY, "export_id", "previous_export_id"),
+            KEY, "export_id", "previous_export_id",
             "array_join(changed, ',') AS changed_columns",
             f"arrays_overlap(changed, array{TRACKED}) AS tracked_changed",
         )

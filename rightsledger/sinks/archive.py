@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.operators import merges
+from rightsledger.operators.changes import common_items, new_items
 from rightsledger.operators.columns import stack
-from rightsledger.operators.exports import (
-    EXPORT_ORDER,
-    ROW_IDENTITY,
-    ROW_ORDER,
-    Export,
-    list_exports,
-)
-from rightsledger.operators.keyed import first_per_key
+from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
 from rightsledger.operators.routing import prepare
-from rightsledger.runtime import run_together, scratch
-from rightsledger.schema import KEY, NOT_CHECKED
+from rightsledger.runtime import materialize, run_together, scratch
+from rightsledger.schema import NOT_CHECKED
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, STORED_TABLES, Dataset
 
@@ -42,6 +36,7 @@ class Archive:
         self.history = self.tables["item_history"]
         self.first_seen = self.tables["archive"]
         self.applied = workspace.table("applied_exports", "export_id bigint")
+        self._may_have_backlog = True
 
     def adopt(self, data: Dataset, names: Sequence[str] = tuple(STORED_TABLES)) -> "Archive":
         """On the first run, start from a copy of the tables that ``data`` brings along."""
@@ -69,35 +64,33 @@ class Archive:
 
     def merge(self, dated_rows: DataFrame, mapping: DataFrame, tag: str | None = None) -> None:
         """Merge the rows of any number of exports into all three tables."""
-        with scratch(self.workspace.spark) as keep:
-            triaged = keep(merges.triage(dated_rows))
+        spark = self.workspace.spark
+        with scratch(spark) as keep:
+            triaged, backlog = run_together(
+                spark, lambda: keep(merges.triage(dated_rows)), self._inherited_backlog
+            )
             states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
             rejects = merges.rejects_in(triaged)
-
-            def archive_then_log() -> None:
-                # The archive goes first. Once logged, an item's first state can't be told from a
-                # later one of the same day.
-                self._archive_first_states(states, tag)
-                self.log(states, tag)
-
             run_together(
-                self.workspace.spark,
-                archive_then_log,
+                spark,
                 lambda: self._update_current(states, tag),
+                lambda: self.log(states, tag),
+                lambda: self._archive(merges.first_states(states), backlog, tag),
                 lambda: self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY),
             )
+        self._may_have_backlog = False
 
     def log(self, states: DataFrame, tag: str | None = None) -> DataFrame:
         """Append the states that the history has never held, and return them as written."""
         history = self.history.read()
         linked = merges.link_versions(merges.unlogged_states(states, history), history, states)
-        rows = linked.drop("created_at", "row_id", "last_sighting")
+        rows = linked.drop("created_at", "row_id", "latest")
         version = self.history.append(rows, tag)
         return self.history.written_by(version) if version else rows.limit(0)
 
     def repair(self) -> DataFrame:
         """Archive the items that only the history holds, and return those history rows."""
-        missing = merges.unarchived_rows(self.history.read(), self.first_seen.read())
+        missing = self._unarchived_rows(self.history.read())
         self.first_seen.append(missing.drop(*HISTORY_ONLY_COLUMNS))
         return missing
 
@@ -105,8 +98,29 @@ class Archive:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
         self.current.replace(merged.drop("action"), tag)
 
-    def _archive_first_states(self, states: DataFrame, tag: str | None) -> None:
-        history = self.history.read()
-        firsts = merges.unlogged_states(first_per_key(states, [KEY], *EXPORT_ORDER), history)
-        candidates = stack(history, firsts).drop(*HISTORY_ONLY_COLUMNS, *ROW_ORDER, "last_sighting")
-        self.first_seen.append(merges.unarchived_rows(candidates, self.first_seen.read()), tag)
+    def _archive(self, firsts: DataFrame, backlog: DataFrame | None, tag: str | None) -> None:
+        """Add the unknown items. For those in the backlog, the earliest rows of either side win."""
+        archive = self.first_seen.read()
+        additions = new_items(firsts, archive)
+        if backlog is not None:
+            rivals = stack(backlog, merges.unlogged_states(common_items(firsts, backlog), backlog))
+            winners = merges.earliest_rows(rivals, merges.earliest_days(rivals))
+            additions = stack(winners.drop(*HISTORY_ONLY_COLUMNS), new_items(additions, backlog))
+        self.first_seen.append(additions, tag)
+
+    def _inherited_backlog(self) -> DataFrame | None:
+        """What the adopted history holds and the archive lacks; the first merge clears it.
+
+        Rows logged by a merge don't count, because a merge that stopped halfway is repeated.
+        """
+        if not (self._may_have_backlog and self.history.exists()):
+            return None
+        inherited = self.history.read()
+        if "export_id" in inherited.columns:
+            inherited = inherited.where("export_id IS NULL")
+        return materialize(self._unarchived_rows(inherited))
+
+    def _unarchived_rows(self, history: DataFrame) -> DataFrame:
+        # Once stored, the few ids are known to be few, so whole history rows needn't be shuffled.
+        unarchived = materialize(new_items(merges.earliest_days(history), self.first_seen.read()))
+        return merges.earliest_rows(history, unarchived)

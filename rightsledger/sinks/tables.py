@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,6 +133,16 @@ class Table:
                     staged = f"{work}/{step_column}={step}"
                     self._commit(staged, self._next_number(), False, str(step), schema)
 
+    @classmethod
+    def replace_both(cls, rows: DataFrame, test: Column, passed: "Table", failed: "Table") -> None:
+        """Replace two unpartitioned tables by the rows that pass and fail a test, in one job."""
+        numbers = {table: table._next_number() for table in (passed, failed)}
+        with passed._storage.temporary_folder(passed.path) as work:
+            cls._save(rows.withColumn("passes", test.eqNullSafe(True)), work, ["passes"])
+            for table, verdict in ((passed, "true"), (failed, "false")):
+                table._storage.make_folder(f"{work}/passes={verdict}")
+                table._commit(f"{work}/passes={verdict}", numbers[table], True, None, rows.schema)
+
     def check_backup(self) -> None:
         """Fail unless the table's present state is intact, and so can be gone back to."""
         numbers = [version.number for version in self.versions()]

@@ -6,6 +6,7 @@ table. A second job then moves the recorded files into place. A lost executor th
 partial or duplicate workbook, and a stopped run can finish from the manifest.
 """
 
+import math
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -19,11 +20,12 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rightsledger.functions.dates import iso_text
 from rightsledger.functions.filenames import dated_stem, file_name, folder_name, path_safe
 from rightsledger.functions.text import quoted
 from rightsledger.operators.columns import raw_headers_for, require_columns
 from rightsledger.operators.naming import assign_free_names, taken_numbers
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.runtime import ship_with_tasks, task_count
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -38,8 +40,9 @@ from rightsledger.sinks.xlsx import MAX_CELL_CHARACTERS, MAX_SHEET_ROWS, Sheet,
 from rightsledger.sources.files import read_folder
 from rightsledger.storage import Storage
 
-# A task starts another workbook at either limit, which also bounds its memory.
-ROWS_PER_WORKBOOK = 250_000
+# A task starts another workbook at either limit. That bounds its memory, and keeps the files small
+# enough to work in.
+ROWS_PER_WORKBOOK = 25_000
 BYTES_PER_WORKBOOK = 128 << 20
 
 CELL_TYPES = ("boolean", "date", "tinyint", "smallint", "int", "bigint", "float", "double")
@@ -81,7 +84,7 @@ def write_workbooks(
     tag: str | None = None,
     rows_per_workbook: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
-    """Write the workbooks and return their ``owner``, ``folder``, ``file_name`` and ``row_count``.
+    """Write the workbooks and return a row for each, with its ``file_name`` and ``row_count``.
 
     A small output is one workbook. A large one is split over tasks and files, which take the next
     free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated under the same
@@ -118,6 +121,10 @@ def _columns_of(sheets: Sequence[Sheet]) -> list[str]:
     return list(dict.fromkeys(name for sheet in sheets for name in sheet.headers))
 
 
+def _cell_value(column: str, data_type: str) -> str:
+    return column if data_type in CELL_TYPES else f"left(string({column}), {MAX_CELL_CHARACTERS})"
+
+
 def _stage(
     rows: DataFrame,
     sheets: Sequence[Sheet],
@@ -125,48 +132,65 @@ def _stage(
     staging: str,
     rows_per_workbook: int,
 ) -> DataFrame:
-    """A row per workbook that a task has put in ``staging``, with where it belongs.
-
-    Rebalancing keeps a small output in one task and splits a large one over many.
-    """
-    # A row's destination travels as one string of three lines: subfolder, stem and owner.
-    subfolder = F.concat_ws("/", F.lit(""), *map(path_safe, destination.subfolders))
-    stem = dated_stem(path_safe(destination.owner), destination.day)
-    key = F.concat_ws("\n", subfolder, stem, destination.owner)
+    """A row per workbook that a task has put in ``staging``, with where it belongs."""
     names = _columns_of(sheets)
     types = dict(require_columns(rows, names).dtypes)
-    cells = [
-        quoted(name)
-        if types[name] in CELL_TYPES
-        else f"left(cast({quoted(name)} AS string), {MAX_CELL_CHARACTERS}) AS {quoted(name)}"
-        for name in names
-    ]
-    line_order = "row_id" if "row_id" in types else quoted(names[0])
+    cells = [_cell_value(quoted(name), types[name]) for name in names]
+    # A row's destination travels as one string of three lines: subfolder, day and owner.
+    subfolder = F.concat_ws("/", F.lit(""), *map(path_safe, destination.subfolders))
+    output = F.concat_ws("\n", subfolder, iso_text(destination.day), destination.owner)
+    lines = rows.withColumn("_output", output).selectExpr(
+        *[f"{cell} AS cell{place}" for place, cell in enumerate(cells)],
+        f"{'row_id' if 'row_id' in types else cells[0]} AS line",
+        "_output AS output",
+    )
     staged = (
-        rows.withColumn("_output", key)
-        .selectExpr("_output", f"{line_order} AS _line", *cells)
-        .hint("rebalance", "_output")
-        .sortWithinPartitions("_output", "_line")
+        _spread(lines, rows_per_workbook)
+        .sortWithinPartitions("output", "line")
         .mapInArrow(
             partial(_write_staged, sheets, staging, rows_per_workbook),
             "output string, staged_path string, row_count bigint",
         )
     )
-    lines = F.split("output", "\n", 3)
+    subfolder, day, owner = (F.split("output", "\n", 3)[line] for line in range(3))
     return staged.select(
-        lines[2].alias("owner"),
-        F.concat(F.lit(destination.root), lines[0]).alias("folder"),
-        lines[1].alias("stem"),
+        owner.alias("owner"),
+        day.cast("date").alias("day"),
+        F.concat(F.lit(destination.root), subfolder).alias("folder"),
+        dated_stem(path_safe(owner), day).alias("stem"),
         "staged_path",
         "row_count",
     )
 
 
+def _spread(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
+    """Keep an output that fits one workbook in one task, and salt a larger one over as many as fit.
+
+    Only the largest outputs are looked at, one per task. Any other is below a task's fair share.
+    """
+    tasks = task_count(lines.sparkSession)
+    largest = lines.groupBy("output").count().orderBy(F.desc("count")).limit(tasks).collect()
+    # Salting is uneven, so a share aims somewhat below the limit.
+    shares = {
+        output: 1 if size <= rows_per_workbook else math.ceil(size / rows_per_workbook * 1.05)
+        for output, size in largest
+    }
+    task = F.hash("output").cast("bigint")
+    if salted := {output: min(share, tasks) for output, share in shares.items() if share > 1}:
+        salts = F.map_from_arrays(F.lit(list(salted)), F.lit(list(salted.values())))
+        task += F.pmod(F.xxhash64("*"), F.coalesce(salts[F.col("output")], F.lit(1)))
+    needed = min(sum(shares.values()), tasks) or 1
+    assigned = lines.withColumn("task", F.pmod(task, F.lit(needed)).cast("int"))
+    return assigned.repartitionById(needed, "task")
+
+
 def _write_staged(
     sheets: Sequence[Sheet], staging: str, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _file_system(staging)
-    for output, rows in _workbook_loads(batches, max_rows):
+    columns = _columns_of(sheets)
+    for output, lines in _workbook_loads(batches, max_rows):
+        rows = pa.table(dict(zip(columns, lines.columns)))
         name = uuid.uuid4().hex
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}") as file:
@@ -182,7 +206,7 @@ def _workbook_loads(
     """Regroup rows that are sorted by output into the contents of one workbook at a time."""
     output, held, held_rows, held_bytes = None, [], 0, 0
     for batch in batches:
-        runs = pc.run_end_encode(batch["_output"])
+        runs = pc.run_end_encode(batch["output"])
         start = 0
         for run_output, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             while start < end:

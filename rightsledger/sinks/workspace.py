@@ -3,7 +3,7 @@
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rightsledger.operators.keyed import absent_from
@@ -37,6 +37,12 @@ class Workspace:
         table = self.table(name)
         return table.written_by(table.replace(rows, tag))
 
+    def store_split(self, rows: DataFrame, test: Column, passed: str, failed: str) -> DataFrame:
+        """Store the rows that pass a test and the others as two tables; return all as read back."""
+        tables = self.table(passed), self.table(failed)
+        Table.replace_both(rows, test, *tables)
+        return tables[0].read().union(tables[1].read())
+
     def report(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self.store(f"reports/{name}", rows, tag)
 

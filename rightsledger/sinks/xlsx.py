@@ -21,9 +21,10 @@ FIRST_SAFE_SERIAL = 61
 
 ROWS_PER_CHUNK = 2_000
 
-# Characters that XML can't hold are written as _xHHHH_, so text that looks like that is escaped too.
-UNSAFE_CHARACTERS = "[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
-NEEDS_ESCAPE = re.compile(f"{UNSAFE_CHARACTERS}|_(?=x[0-9a-fA-F]{{4}})")
+# What XML can't hold is written as _xHHHH_, so text that looks like that is escaped too. The hints
+# are bytes without which no UTF-8 text needs either.
+NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+ESCAPE_HINTS = (b"_x", b"\xef\xbf", *(bytes([c]) for c in range(32) if c not in b"\t\n\r"))
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -67,8 +68,7 @@ def workbook_bytes(rows: pa.Table, sheets: Sequence[Sheet]) -> bytes:
             package.writestr(name, DECLARATION + xml)
         for number, sheet in enumerate(sheets, 1):
             with package.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
-                for xml in _sheet_xml(rows, sheet):
-                    part.write(xml.encode())
+                part.writelines(_sheet_xml(rows, sheet))
     return buffer.getvalue()
 
 
@@ -106,68 +106,79 @@ def _fixed_parts(sheets: Sequence[Sheet]) -> dict[str, str]:
     }
 
 
-def _sheet_xml(rows: pa.Table, sheet: Sheet) -> Iterator[str]:
-    yield SHEET_START
+def _sheet_xml(rows: pa.Table, sheet: Sheet) -> Iterator[bytes]:
+    yield SHEET_START.encode()
     header = _rows_xml([pa.array([text]) for text in sheet.headers.values()], first_row=1)
-    yield header.replace("<c ", '<c s="2" ')
+    yield header.replace(b"<c ", b'<c s="2" ')
     for start in range(0, rows.num_rows, ROWS_PER_CHUNK):
         chunk = rows.slice(start, ROWS_PER_CHUNK)
         yield _rows_xml([chunk[name].combine_chunks() for name in sheet.headers], start + 2)
-    yield "</sheetData>"
-    if sheet.dropdowns:
-        yield f'<dataValidations count="{len(sheet.dropdowns)}">'
-        for name, choices in sheet.dropdowns.items():
-            letter = _column_letters(list(sheet.headers).index(name))
-            yield (
-                '<dataValidation type="list" showErrorMessage="1" '
-                f'sqref="{letter}2:{letter}{MAX_SHEET_ROWS}">'
-                f'<formula1>"{escape(",".join(choices))}"</formula1></dataValidation>'
-            )
-        yield "</dataValidations>"
-    yield "</worksheet>"
-
-
-def _rows_xml(columns: list[pa.Array], first_row: int) -> str:
+    yield f"</sheetData>{_dropdowns_xml(sheet)}</worksheet>".encode()
+
+
+def _dropdowns_xml(sheet: Sheet) -> str:
+    letters = {name: _column_letters(index) for index, name in enumerate(sheet.headers)}
+    rules = "".join(
+        '<dataValidation type="list" showErrorMessage="1" '
+        f'sqref="{letters[name]}2:{letters[name]}{MAX_SHEET_ROWS}">'
+        f'<formula1>"{escape(",".join(choices))}"</formula1></dataValidation>'
+        for name, choices in sheet.dropdowns.items()
+    )
+    return rules and f'<dataValidations count="{len(sheet.dropdowns)}">{rules}</dataValidations>'
+
+
+def _rows_xml(columns: list[pa.Array], first_row: int) -> bytes:
     numbers = pa.array(range(first_row, first_row + len(columns[0]))).cast(pa.string())
     cells = [
-        _concat(f'<c r="{_column_letters(index)}', numbers, _cell_body(column)).fill_null("")
-        for index, column in enumerate(columns)
+        _cells_xml(values, f'<c r="{_column_letters(index)}', numbers)
+        for index, values in enumerate(columns)
     ]
-    return "".join(_concat('<row r="', numbers, '">', *cells, "</row>").to_pylist())
+    return _joined(_concat('<row r="', numbers, '">', *cells, "</row>", null_handling="skip"))
 
 
-def _cell_body(values: pa.Array) -> pa.Array:
-    """Each cell's XML after its address. Values that a sheet can't hold exactly become text."""
+def _cells_xml(values: pa.Array, *address: pa.Array | str) -> pa.Array:
+    """Each cell's XML, or null for no cell. Values that a sheet can't hold exactly become text."""
     if pa.types.is_boolean(values.type):
-        return pc.if_else(values, '" t="b"><v>1</v></c>', '" t="b"><v>0</v></c>')
+        return _concat(*address, '" t="b"><v>', pc.if_else(values, "1", "0"), "</v></c>")
     texts = values.cast(pa.string())
     if pa.types.is_date32(values.type):
         serials = pc.add(values.cast(pa.int32()), UNIX_EPOCH_SERIAL)
         fits = pc.greater_equal(serials, FIRST_SAFE_SERIAL)
-        native = _concat('" s="1"><v>', serials.cast(pa.string()), "</v></c>")
+        native = _concat(*address, '" s="1"><v>', serials.cast(pa.string()), "</v></c>")
     elif pa.types.is_integer(values.type) or pa.types.is_floating(values.type):
         fits = pc.less_equal(pc.abs(values.cast(pa.float64(), safe=False)), MAX_EXACT_NUMBER)
-        native = _concat('"><v>', texts, "</v></c>")
+        native = _concat(*address, '"><v>', texts, "</v></c>")
     else:
-        return _text_body(texts)
-    return native if fits.false_count == 0 else pc.if_else(fits, native, _text_body(texts))
+        return _text_cells_xml(texts, *address)
+    if fits.false_count:
+        return pc.if_else(fits, native, _text_cells_xml(texts, *address))
+    return native
 
 
-def _text_body(texts: pa.Array) -> pa.Array:
-    if pc.match_substring_regex(texts, f"{UNSAFE_CHARACTERS}|_x[0-9a-fA-F]{{4}}").true_count:
+def _text_cells_xml(texts: pa.Array, *address: pa.Array | str) -> pa.Array:
+    # Most columns need no escaping at all, which one look at their bytes shows.
+    content = _joined(texts.drop_null())
+    if any(hint in content for hint in ESCAPE_HINTS):
         escaped = [
             text and NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
             for text in texts.to_pylist()
         ]
         texts = pa.array(escaped, pa.string())
     for character, entity in XML_ENTITIES.items():
-        texts = pc.replace_substring(texts, character, entity)
-    return _concat('" t="inlineStr"><is><t xml:space="preserve">', texts, "</t></is></c>")
+        if character.encode() in content:
+            texts = pc.replace_substring(texts, character, entity)
+    return _concat(*address, '" t="inlineStr"><is><t xml:space="preserve">', texts, "</t></is></c>")
+
+
+def _concat(*parts: pa.Array | str, null_handling: str = "emit_null") -> pa.Array:
+    """Join strings row by row."""
+    return pc.binary_join_element_wise(*parts, "", null_handling=null_handling)
 
 
-def _concat(*parts: pa.Array | str) -> pa.Array:
-    """Join strings row by row. A null anywhere gives null."""
-    return pc.binary_join_element_wise(*parts, "")
+def _joined(texts: pa.Array) -> bytes:
+    """All strings of an array, one after the other."""
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(as_one_list, "")[0].as_buffer().to_pybytes()
 
 
 def _column_letters(index: int) -> str:

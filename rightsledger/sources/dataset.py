@@ -91,7 +91,7 @@ class Dataset:
         return newest.headers if newest else []
 
     def dated_rows(self, exports: Sequence[Export] | None = None) -> DataFrame:
-        """The rows of ``exports`` (default: all listed), with ``created_at`` and ``retrieved_on``."""
+        """The rows of ``exports`` (default: all), with ``created_at`` and ``retrieved_on``."""
         if exports is None:
             return with_export_time(self["export_rows"], self["export_files"])
         rows = self._rows_of([export.export_id for export in exports])
@@ -116,7 +116,7 @@ class Dataset:
         return last_per_key(keyed(self.newest_rows()), [KEY], "row_id")
 
     def saved_rows(self, *trees: str) -> DataFrame:
-        """The rows of the review sheets in ``trees`` (default: any), with facts about their file."""
+        """The rows of the sheets in ``trees`` (default: any), with facts about their file."""
         return with_sheet_file(self["sheet_rows"], self["sheet_files"], trees)
 
     def faculty_rows(self) -> DataFrame:

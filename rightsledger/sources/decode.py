@@ -21,7 +21,7 @@ from rightsledger.functions.cells import CSV_NULL_TOKENS, NUMBER, TEXT, typed_ce
 from rightsledger.functions.filenames import CSV_SUFFIX, WORKBOOK_SUFFIX
 from rightsledger.functions.headers import column_name
 from rightsledger.functions.text import quoted
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.runtime import ship_with_tasks, task_count
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -88,12 +88,8 @@ def decode(files: DataFrame, layout: Layout) -> DataFrame:
     over the cluster first: that costs little next to parsing them, and evens out the tasks.
     """
     ship_with_tasks()
-    spark = files.sparkSession
     carried = files.drop("content").schema
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    records = files.repartition(tasks, "file_id").mapInArrow(
+    records = files.repartition(task_count(files.sparkSession), "file_id").mapInArrow(
         partial(_decode_batches, layout),
         StructType(carried.fields + from_arrow_schema(RECORD).fields),
     )

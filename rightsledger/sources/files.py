@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rightsledger.functions.cells import csv_field
 from rightsledger.functions.text import quoted
@@ -50,19 +49,20 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_raw_files(landing, "_metadata.file_path")
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file as text under its raw headers. A malformed record fails the read."""
-    return spark.read.csv(
-        literal_path(path), header=True, escape='"', multiLine=multiline, mode="FAILFAST"
-    )
+def csv_headers(spark: SparkSession, path: str) -> list[str]:
+    """The raw headers in the first line of a CSV file."""
+    return spark.read.csv(literal_path(path), header=True, escape='"').columns
 
 
 def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """One CSV export of any size, with standard column names and types. Unknown columns stay text.
 
-    Turn ``multiline`` off if no field holds a line break: Spark can then split the file.
+    A malformed record fails the read. Turn ``multiline`` off if no field holds a line break: Spark
+    can then split the file.
     """
-    named = normalize_headers(read_raw_csv(spark, path, multiline))
+    schema = ", ".join(f"{quoted(header)} string" for header in csv_headers(spark, path))
+    options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST"}
+    named = normalize_headers(spark.read.csv(literal_path(path), schema, **options))
     return named.selectExpr(
         *[
             f"{csv_field(quoted(name), EXPORT_TYPES.get(name, 'string'))} AS {quoted(name)}"

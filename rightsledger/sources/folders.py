@@ -7,7 +7,7 @@ from rightsledger.errors import UnreadableInputError
 from rightsledger.functions.filenames import file_name, folder_name, is_csv, is_workbook
 from rightsledger.functions.headers import column_name
 from rightsledger.operators.columns import BOOKKEEPING_COLUMNS, empty_frame, require_columns, stack
-from rightsledger.operators.keyed import first_per_key, lookup
+from rightsledger.operators.keyed import absent_from, first_per_key, lookup
 from rightsledger.runtime import materialize, scratch
 from rightsledger.schema import (
     ADDED_TYPES,
@@ -32,7 +32,7 @@ from rightsledger.sources.decode import (
     decode,
     file_outcomes,
 )
-from rightsledger.sources.files import read_csv_export, read_folder, read_raw_csv
+from rightsledger.sources.files import csv_headers, read_csv_export, read_folder
 from rightsledger.sources.mapping import latest_valid_revision, mapping_entries, read_mapping_files
 from rightsledger.storage import Storage
 
@@ -116,7 +116,7 @@ class Folders(Dataset):
             return super().raw_headers() if self.folder else []
         newest = self._raw_exports([export.export_id for export in self._newest])
         if file := newest.where(is_csv("file_path")).select("file_path").first():
-            return read_raw_csv(self.spark, file.file_path).columns
+            return csv_headers(self.spark, file.file_path)
         summaries = file_outcomes(decode(newest, RAW_EXPORT.only())).collect()
         return [header for summary in summaries for header in summary.headers or []]
 
@@ -152,8 +152,8 @@ class Folders(Dataset):
     def _sheet_files(self) -> DataFrame:
         return self["raw_sheets"].select(
             F.col("file_id").alias("sheet_id"),
-            *("tree", "faculty", folder_name("file_path").alias("folder")),
-            *("file_name", "created_at", "modified_at"),
+            "tree", "faculty", folder_name("file_path").alias("folder"),
+            "file_name", "created_at", "modified_at",
         )
 
     def _sheet_rows(self) -> DataFrame:
@@ -189,7 +189,7 @@ def read_review_rows(files: DataFrame) -> DataFrame:
     """Review workbooks as ``sheet_rows``: the entry rows, with the version that was handed out.
 
     A workbook without a usable entry sheet gives the rows of its complete sheet, which is where
-    all-items workbooks are edited. Damaged workbooks give nothing; ``validate_workbooks`` lists them.
+    all-items workbooks are edited. Damaged ones give nothing; ``validate_workbooks`` lists them.
     """
     with scratch(files.sparkSession) as keep:
         entered = keep(decode(files, ENTERED))

@@ -33,8 +33,7 @@ DAMAGE = (
 
 RFC_4180 = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)(?:,|\r?\n|\Z))*+')
 ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-MAX_COLUMNS = 16_384
-XML_CHUNK_BYTES = 1 << 20
+XML_CHUNK_BYTES = 1 << 14
 
 
 class Row(NamedTuple):
@@ -70,6 +69,7 @@ class Workbook:
         book_part = dict(self._links("").values())["officeDocument"]
         book = ElementTree.fromstring(self._zip.read(book_part))
         self._space = book.tag[: book.tag.find("}") + 1]
+        self._value_tag, self._text_tag = f"{self._space}v", f"{self._space}t"
         links = self._links(book_part)
         self.sheets = {
             sheet.get("name"): self._zip.getinfo(links[link][1])
@@ -85,12 +85,15 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[Row]:
         """The sheet's non-blank rows, numbered as on screen."""
-        number = 0
+        number, column_numbers = 0, _ColumnNumbers()
         for element in self._stream(self.sheets[sheet_name], f"*/{self._space}sheetData"):
             number = int(element.get("r") or number + 1)
             texts, kinds = [], []
             for cell in element.findall(f"{self._space}c"):
-                if skipped := _column_index(cell.get("r"), len(texts)) - len(texts):
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters and (skipped := column_numbers[letters] - len(texts)):
+                    if skipped < 0:
+                        raise ValueError(f"the cells of row {number} are out of order")
                     texts += [None] * skipped
                     kinds += [TEXT] * skipped
                 text, kind = self._value(cell)
@@ -103,7 +106,7 @@ class Workbook:
         stored_as = cell.get("t", "n")
         if stored_as == "inlineStr":
             return "".join(map(self._text, cell)), TEXT
-        value = cell.findtext(f"{self._space}v")
+        value = cell.findtext(self._value_tag)
         if not value or stored_as == "e":
             return None, TEXT
         if stored_as == "s":
@@ -116,8 +119,9 @@ class Workbook:
 
     def _text(self, string: ElementTree.Element) -> str:
         """A plain or rich string, without its phonetic hints."""
-        plain, run = f"{self._space}t", f"{self._space}r"
-        text = string.findtext(plain) or "".join(r.findtext(plain, "") for r in string.findall(run))
+        text = string.findtext(self._text_tag) or "".join(
+            run.findtext(self._text_tag, "") for run in string.findall(f"{self._space}r")
+        )
         if "_x" in text:
             return ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
         return text
@@ -149,13 +153,12 @@ class Workbook:
         yield from document.findall(f"{parent}/*")
 
 
-def _column_index(address: str | None, next_index: int) -> int:
-    """The column, from 0, of an address such as ``AB12``. Without one, it's the next column."""
-    if not address:
-        return next_index
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not next_index < number <= MAX_COLUMNS:
-        raise ValueError(f"cell {address} is out of place")
-    return number - 1
+class _ColumnNumbers(dict):
+    """From column letters to positions: ``A`` is 0 and ``AA`` is 26."""
+
+    def __missing__(self, letters: str) -> int:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"{letters!r} is not a column")
+        leading = self[letters[:-1]] + 1 if letters[:-1] else 0
+        self[letters] = leading * 26 + ord(letters[-1]) - ord("A")
+        return self[letters]

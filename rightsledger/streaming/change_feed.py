@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle, differing_cells
 from rightsledger.operators.columns import stack
-from rightsledger.operators.exports import ROW_IDENTITY, items_of, keyed, with_export_time
+from rightsledger.operators.exports import items_of, keyed, with_export_time
 from rightsledger.plans import common_sql as sql
 from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import EXPORT_TYPES, KEY, TRACKED, ddl
@@ -13,9 +13,7 @@ from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 from rightsledger.streaming.job import StreamingJob
 
-STATE_TYPES = {name: EXPORT_TYPES[name] for name in (KEY, *TRACKED)} | {
-    "created_at": "timestamp_ntz"
-}
+STATE_TYPES = {name: EXPORT_TYPES[name] for name in (KEY, *TRACKED)}
 EVENT_SCHEMA = (
     f"{KEY} bigint, export_id bigint, column_name string, old_value string, new_value string"
 )
@@ -28,16 +26,18 @@ class ChangeFeed(StreamingJob):
     """
 
     name = "change_feed"
-    inputs = ("export_rows",)
+    inputs = {"export_rows": f"export_id bigint, row_id bigint, {ddl(STATE_TYPES)}"}
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
         self.events = workspace.table("change_events", EVENT_SCHEMA)
         self.late_rows = workspace.table("late_rows")
-        self.last_applied = workspace.table("last_applied", ddl(STATE_TYPES))
+        self.last_applied = workspace.table(
+            "last_applied", f"{ddl(STATE_TYPES)}, created_at timestamp_ntz"
+        )
 
     def stream(self) -> DataFrame:
-        return keyed(self.inbox("export_rows")).select(*ROW_IDENTITY, KEY, *TRACKED)
+        return keyed(self.inbox("export_rows"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrivals = items_of(with_export_time(batch, self.data["export_files"]))
@@ -46,7 +46,7 @@ class ChangeFeed(StreamingJob):
             changes = timeline.where("before IS NOT NULL").withColumn("after", bundle(TRACKED))
             cells = F.inline(differing_cells("before", "after", TRACKED))
             late = timeline.where("is_late").select(*arrivals.columns)
-            state = timeline.where("is_last_applied").select(*STATE_TYPES)
+            state = timeline.where("is_last_applied").select(*STATE_TYPES, "created_at")
             run_together(
                 self.spark,
                 lambda: self.events.append(changes.select(KEY, "export_id", cells), tag),

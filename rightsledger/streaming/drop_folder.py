@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.operators.keyed import last_per_key
 from rightsledger.runtime import run_together, scratch
-from rightsledger.schema import EXPORT_TYPES, KEY, ddl
+from rightsledger.schema import EXPORT_TYPES, KEY, RAW_FILES_SCHEMA, ddl
 from rightsledger.sinks.best_rows import BestRows
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
@@ -29,7 +29,7 @@ class DropFolder(StreamingJob):
     """
 
     name = "drop_folder"
-    inputs = ("drop_files",)
+    inputs = {"drop_files": RAW_FILES_SCHEMA}
 
     def __init__(self, data: Dataset, workspace: Workspace, drop_dir: str | None = None):
         super().__init__(data, workspace)
@@ -66,6 +66,6 @@ def stream_drop_folder(
     else:
         job.replay()
     return job.items.read().select(
-        *(KEY, "file_id", F.to_date("created_at").alias("retrieved_on")),
-        *("title", "classification", "status", "file_count"),
+        KEY, "file_id", F.to_date("created_at").alias("retrieved_on"),
+        "title", "classification", "status", "file_count",
     )

@@ -26,7 +26,7 @@ class Ingest(StreamingJob):
     """Folds exports into the archive tables. A late one never overwrites newer values."""
 
     name = "ingest"
-    inputs = ("export_rows",)
+    inputs = {"export_rows": EXPORT_ROWS_SCHEMA}
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
@@ -44,7 +44,7 @@ class NewItems(StreamingJob):
     """Appends each item that the central living sheet lacks once, when it first arrives."""
 
     name = "new_items"
-    inputs = ("export_rows",)
+    inputs = {"export_rows": EXPORT_ROWS_SCHEMA}
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
@@ -67,7 +67,7 @@ class Distribution(StreamingJob):
     """Delivers every version of an item once, to a folder per bucket and date."""
 
     name = "distribution"
-    inputs = ("export_rows",)
+    inputs = {"export_rows": EXPORT_ROWS_SCHEMA}
     folders = ("bucket", "retrieved_on")
 
     def __init__(self, data: Dataset, workspace: Workspace):
@@ -114,8 +114,8 @@ def stream_distribute_changes(
     job = Distribution(open_dataset(spark, source), Workspace(spark, output_dir))
     job.replay()
     return job.delivered.read().select(
-        *("row_id", KEY, "last_change", "export_id", "change_type", "bucket", "retrieved_on"),
-        *("title", "status"),
+        "row_id", KEY, "last_change", "export_id", "change_type", "bucket", "retrieved_on",
+        "title", "status",
     )
 
 

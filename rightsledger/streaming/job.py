@@ -4,30 +4,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from rightsledger.runtime import run_together
-from rightsledger.schema import EXPORT_ROWS_SCHEMA, RAW_FILES_SCHEMA, SHEET_ROWS_SCHEMA
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset
 from rightsledger.sources.files import WATCH_OPTIONS
 from rightsledger.storage import Storage
 
-INBOX_SCHEMAS = {
-    "export_rows": EXPORT_ROWS_SCHEMA,
-    "sheet_rows": SHEET_ROWS_SCHEMA,
-    "drop_files": RAW_FILES_SCHEMA,
-}
 REPLAY_BATCHES = 3
 
+# For each table, SQL for the number of the parcel that a row lands in during a replay.
+PARCELS = {
+    "export_rows": "export_id",
+    "sheet_rows": f"pmod(xxhash64(sheet_id), {REPLAY_BATCHES})",
+    "drop_files": f"pmod(xxhash64(file_id), {REPLAY_BATCHES})",
+}
+
 
 class StreamingJob(ABC):
     """A query over the Parquet files that land in ``<workspace>/inbox/<table>/``.
 
-    Producers should write a folder elsewhere and rename it into the inbox, so that its files are
-    seen together.
+    ``inputs`` declares the schema in which each table is read. Producers should write a folder
+    elsewhere and rename it into the inbox, so that its files are seen together.
 
     After a stop Spark runs the unfinished batch again. Each batch therefore has a tag for its
     writes, and tables skip a tag that they hold already. No job sets a watermark, since rows can be
@@ -35,7 +36,7 @@ class StreamingJob(ABC):
     """
 
     name: str
-    inputs: tuple[str, ...]
+    inputs: Mapping[str, str]
     output_mode = "append"
 
     def __init__(self, data: Dataset, workspace: Workspace):
@@ -56,7 +57,7 @@ class StreamingJob(ABC):
 
     def inbox(self, table: str) -> DataFrame:
         Storage(self.spark).make_folder(self.inbox_path(table))
-        reader = self.spark.readStream.schema(INBOX_SCHEMAS[table]).options(**WATCH_OPTIONS)
+        reader = self.spark.readStream.schema(self.inputs[table]).options(**WATCH_OPTIONS)
         return reader.parquet(self.inbox_path(table))
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
@@ -95,12 +96,13 @@ class StreamingJob(ABC):
 
     def _stage(self, table: str, folder: str) -> list[str]:
         """Copy a table into one folder per parcel, and return their names in order of landing."""
-        rows = self.data[table].withColumn("parcel", _parcels()[table])
+        columns = StructType.fromDDL(self.inputs[table]).names
+        rows = self.data[table].selectExpr(*columns, f"{PARCELS[table]} AS parcel")
         rows.write.partitionBy("parcel").parquet(folder)
         names = [n for n in Storage(self.spark).children(folder) if n.startswith("parcel=")]
         return sorted(names, key=lambda name: int(name.removeprefix("parcel=")))
 
-    def _writer(self):
+    def _writer(self) -> DataStreamWriter:
         checkpoint = self.workspace.path(f"checkpoints/{self.name}")
         writer = self.stream().writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", checkpoint)
@@ -109,11 +111,3 @@ class StreamingJob(ABC):
         # The query id belongs to the checkpoint. With a new checkpoint, batch ids start over.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(batch, f"query {query_id} batch {batch_id}")
-
-
-def _parcels() -> Mapping[str, Column]:
-    return {
-        "export_rows": F.col("export_id"),
-        "sheet_rows": F.pmod(F.xxhash64("sheet_id"), F.lit(REPLAY_BATCHES)),
-        "drop_files": F.pmod(F.xxhash64("file_id"), F.lit(REPLAY_BATCHES)),
-    }

@@ -28,6 +28,7 @@ from rightsledger.streaming.job import StreamingJob
 
 STATUS_COUNTS = ("todo_rows", "in_progress_rows", "done_rows", "invalid_rows")
 VERDICT = (KEY, "manual_classification")
+VERDICT_SCHEMA = f"{KEY} bigint, manual_classification string"
 CONFIRMATION_DAYS = 28
 
 
@@ -35,7 +36,7 @@ class Answers(StreamingJob):
     """Keeps each item's best answer ready for import. A late sheet never displaces a better one."""
 
     name = "answers"
-    inputs = ("sheet_rows",)
+    inputs = {"sheet_rows": SHEET_ROWS_SCHEMA}
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
@@ -63,7 +64,7 @@ class Progress(StreamingJob):
     """
 
     name = "progress"
-    inputs = ("sheet_rows",)
+    inputs = {"sheet_rows": "sheet_id bigint, workflow_status string"}
     output_mode = "complete"
 
     def __init__(self, data: Dataset, workspace: Workspace):
@@ -98,30 +99,30 @@ class Confirmations(StreamingJob):
     """
 
     name = "confirmations"
-    inputs = ("sheet_rows", "export_rows")
+    inputs = {
+        "sheet_rows": f"row_id bigint, sheet_id bigint, workflow_status string, {VERDICT_SCHEMA}",
+        "export_rows": f"export_id bigint, {VERDICT_SCHEMA}",
+    }
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
-        verdict = f"{KEY} bigint, manual_classification string"
         self.answers = workspace.table(
-            "seen_answers", f"{verdict}, row_id bigint, modified_at timestamp_ntz"
+            "seen_answers", f"{VERDICT_SCHEMA}, row_id bigint, modified_at timestamp_ntz"
         )
         self.sightings = workspace.table(
-            "seen_upstream", f"{verdict}, export_id bigint, created_at timestamp_ntz"
+            "seen_upstream", f"{VERDICT_SCHEMA}, export_id bigint, created_at timestamp_ntz"
         )
         self.confirmed = workspace.table(
-            "confirmations", f"row_id bigint, export_id bigint, {verdict}, lag_days int"
+            "confirmations", f"row_id bigint, export_id bigint, {VERDICT_SCHEMA}, lag_days int"
         )
 
     def stream(self) -> DataFrame:
-        answers = answers_in(self.inbox("sheet_rows"))
         has_verdict = F.col("manual_classification").isin(*REVIEW_CLASSES)
         upstream = keyed(self.inbox("export_rows")).where(has_verdict)
-        return stack(
-            answers.select(*VERDICT, "row_id", "sheet_id"), upstream.select(*VERDICT, "export_id")
-        )
+        return stack(answers_in(self.inbox("sheet_rows")), upstream)
 
     def process(self, batch: DataFrame, tag: str) -> None:
+        """The batch mixes both sides. Each lookup keeps the rows that have its kind of id."""
         old_answers, old_sightings = self.answers.read_before(tag), self.sightings.read_before(tag)
         answers = with_sheet_file(batch, self.data["sheet_files"], [FACULTY_TREE])
         answers = answers.select(*old_answers.columns)
@@ -144,7 +145,7 @@ def _confirming(answers: DataFrame, sightings: DataFrame) -> DataFrame:
         answers.join(sightings, list(VERDICT))
         .where(f"created_at > modified_at AND created_at <= {deadline}")
         .selectExpr(
-            *("row_id", "export_id", *VERDICT),
+            "row_id", "export_id", *VERDICT,
             "datediff(date(created_at), date(modified_at)) AS lag_days",
         )
     )
