@@ -2,7 +2,8 @@
 
 from rightsledger.functions.dates import ISO_DATE_PATTERN
 
-# How a value was stored. Workbook cells have a type; a CSV field has none.
+# How a value was stored. Workbook cells have a type; a CSV field has none. The text of a number is
+# in plain digits, without a fraction if it is whole.
 TEXT, NUMBER, BOOLEAN, FIELD = "s", "n", "b", "f"
 
 # What the upstream tool writes in a CSV file for "no value".
@@ -17,22 +18,20 @@ def typed_cell(text: str, kind: str, data_type: str, day_zero: str = "NULL") ->
 
     ``day_zero`` is SQL for the date from which the workbook counts its date serials.
     """
-    number = f"try_cast({text} AS decimal(38, 18))"
     if data_type == "string":
         return text
     if data_type == "bigint":
-        return rf"""CASE
-            WHEN {text} RLIKE r'^-?[0-9]+\z' THEN try_cast({text} AS bigint)
-            WHEN {kind} = '{NUMBER}' AND {number} % 1 = 0 THEN try_cast({number} AS bigint) END"""
+        return rf"CASE WHEN {text} RLIKE r'^-?[0-9]+\z' THEN try_cast({text} AS bigint) END"
     if data_type == "date":
-        serial = f"try_cast({text} AS double)"
+        serial = f"try_cast(substring_index({text}, '.', 1) AS int)"
         return f"""CASE
-            WHEN {kind} = '{NUMBER}' AND {serial} >= {FIRST_SERIAL} AND {serial} < {LAST_SERIAL + 1}
-                THEN date_add({day_zero}, cast(floor({serial}) AS int))
+            WHEN {kind} = '{NUMBER}' AND {serial} >= {FIRST_SERIAL} AND {serial} <= {LAST_SERIAL}
+                THEN date_add({day_zero}, {serial})
             WHEN {text} RLIKE r'{ISO_DATE_PATTERN}' THEN try_cast({text} AS date) END"""
     if data_type == "boolean":
-        return f"""CASE WHEN {kind} IN ('{BOOLEAN}', '{FIELD}')
-            THEN CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END END"""
+        return rf"""CASE
+            WHEN {kind} IN ('{BOOLEAN}', '{FIELD}') AND {text} RLIKE r'(?i)^(true|false)\z'
+                THEN try_cast({text} AS boolean) END"""
     return f"try_cast({text} AS {data_type})"
 
 

@@ -113,10 +113,10 @@ def with_kept_row(rows: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The lines that :func:`items_of` leaves out, each with the ``reason``."""
+    """The lines that :func:`items_of` leaves out, each with the ``quarantine_reason``."""
     marked = with_kept_row(rows, repeated_items(rows))
     rejected = marked.where(f"{KEY} IS NULL OR row_id < kept_row_id")
-    return rejected.drop("kept_row_id").withColumn("reason", rejection_reason())
+    return rejected.drop("kept_row_id").withColumn("quarantine_reason", rejection_reason())
 
 
 def rejection_reason() -> Column:

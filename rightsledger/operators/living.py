@@ -82,7 +82,7 @@ def overlay_entries(archive: DataFrame, living: DataFrame) -> DataFrame:
     """
     ranked = keyed(living).withColumn("on_faculty_sheet", F.col("sheet_name") != CENTRAL_SHEET)
     entries = last_per_key(ranked, [KEY], "on_faculty_sheet", "row_id")
-    entries = entries.select(KEY, bundle(ENTERED_COLUMNS).alias("entry"))
+    entries = entries.select(KEY, bundle(ENTERED_COLUMNS).alias("_entry"))
     archive = widened(archive, living.select(*ENTERED_COLUMNS))
-    entered = {n: F.expr(f"if(entry IS NULL, {n}, entry.{n})") for n in ENTERED_COLUMNS}
-    return lookup(archive, entries, [KEY]).withColumns(entered).drop("entry")
+    entered = {n: F.expr(f"if(_entry IS NULL, {n}, _entry.{n})") for n in ENTERED_COLUMNS}
+    return lookup(archive, entries, [KEY]).withColumns(entered).drop("_entry")

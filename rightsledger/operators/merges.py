@@ -36,8 +36,8 @@ WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 def triage(dated_rows: DataFrame) -> DataFrame:
     """Reduce export rows to the few that matter to the archive; most only repeat last week's.
 
-    Left are the rejected rows, which get a ``reason``, and the first row of every state. An item's
-    very first row also gets the struct ``latest``: where and how the item was last seen.
+    Left are the rejected rows, which get a ``quarantine_reason``, and the first row of every state.
+    An item's very first row also gets ``latest_state``: where and how the item was last seen.
 
     The verdicts are worked out on the key and tracked columns alone. Whole rows are shuffled only
     once, by their unique ``row_id``.
@@ -49,38 +49,38 @@ def triage(dated_rows: DataFrame) -> DataFrame:
     last_seen = f"last({seen}) OVER ({of_item} {WHOLE_PARTITION})"
     verdicts = items_of(slim).selectExpr(
         "row_id",
-        f"if(row_number() OVER ({of_item}) = 1, {last_seen}, NULL) AS latest",
-        f"row_number() OVER ({of_state}) > 1 AS is_echo",
+        f"if(row_number() OVER ({of_item}) = 1, {last_seen}, NULL) AS latest_state",
+        f"row_number() OVER ({of_state}) > 1 AS _is_echo",
     )
     return (
         dated_rows.join(verdicts.hint("shuffle_hash"), "row_id", "left")
-        .where("is_echo IS NOT TRUE")
-        .withColumn("reason", F.when(F.isnull("is_echo"), rejection_reason()))
-        .drop("is_echo")
+        .where("_is_echo IS NOT TRUE")
+        .withColumn("quarantine_reason", F.when(F.isnull("_is_echo"), rejection_reason()))
+        .drop("_is_echo")
     )
 
 
 def states_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("reason IS NULL").drop("reason")
+    return triaged.where("quarantine_reason IS NULL").drop("quarantine_reason")
 
 
 def rejects_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("reason IS NOT NULL").drop("latest")
+    return triaged.where("quarantine_reason IS NOT NULL").drop("latest_state")
 
 
 def first_states(states: DataFrame) -> DataFrame:
     """One row per item: its first."""
-    return states.where("latest IS NOT NULL").drop("latest", *ROW_ORDER)
+    return states.where("latest_state IS NOT NULL").drop("latest_state", *ROW_ORDER)
 
 
 def net_effect(states: DataFrame) -> DataFrame:
     """One row per item: its first, but with the tracked values that it was last seen with."""
-    latest = {name: F.expr(f"latest.{name}") for name in ("last_sighting", *TRACKED)}
+    latest = {name: F.expr(f"latest_state.{name}") for name in ("last_sighting", *TRACKED)}
     return first_states(states.withColumns({"first_sighting": F.expr(FIRST_SIGHTING)} | latest))
 
 
 def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Merge ``items`` into ``current``, both with one row per item, and add the ``action`` taken.
+    """Merge ``items`` into ``current``, both with one row per item, and add the ``merge_action``.
 
     An update overwrites all tracked columns, also with nulls, and no others. With ``null_safe``
     off, a change to or from null doesn't trigger one.
@@ -89,7 +89,7 @@ def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> Data
     order of merging irrelevant: a late export never overwrites newer tracked values, but does
     supply the first-seen columns if it turns out to be the item's earliest.
     """
-    current = current.drop("action")
+    current = current.drop("merge_action")
     old, new = widened(current, items), widened(items, current)
     is_late = is_earliest = "false"
     if "last_sighting" in items.columns:
@@ -111,7 +111,7 @@ def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> Data
     action = f"""CASE WHEN {is_new} THEN 'inserted'
                       WHEN new.{KEY} IS NULL THEN 'absent'
                       WHEN {is_newer} AND ({differs}) THEN 'updated'
-                      ELSE 'unchanged' END AS action"""
+                      ELSE 'unchanged' END AS merge_action"""
     pairs = old.alias("old").join(new.alias("new"), F.expr(f"old.{KEY} = new.{KEY}"), "full")
     return pairs.selectExpr(*map(merged, old.columns), action)
 
@@ -131,12 +131,12 @@ def link_versions(new_states: DataFrame, history: DataFrame, batch: DataFrame) -
     first_row = batch.agg(F.min("row_id")).scalar()
     heads = last_per_key(keyed(history), [KEY], "retrieved_on", "version_id")
     return (
-        new_states.join(heads.selectExpr(KEY, "version_id AS head"), KEY, "left")
+        new_states.join(heads.selectExpr(KEY, "version_id AS _head"), KEY, "left")
         .withColumn("version_id", F.col("row_id") - first_row + last_id + 1)
         .withColumn(
-            "previous_version", F.coalesce(F.lag("version_id").over(item_timeline()), "head")
+            "previous_version", F.coalesce(F.lag("version_id").over(item_timeline()), "_head")
         )
-        .drop("head")
+        .drop("_head")
     )
 
 

@@ -54,16 +54,18 @@ def _value_errors() -> dict[str, Column]:
 
 
 def failed_answers(rows: DataFrame) -> DataFrame:
-    """The rows marked ``Done`` that aren't answers, each with the ``reason``."""
+    """The rows marked ``Done`` that aren't answers, each with the ``quarantine_reason``."""
     errors = labels_where({"null_key": F.isnull(KEY)} | _value_errors())
-    return rows.where(is_done() & ~is_answer()).withColumn("reason", F.array_join(errors, ","))
+    failed = rows.where(is_done() & ~is_answer())
+    return failed.withColumn("quarantine_reason", F.array_join(errors, ","))
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
     """Standardise each row's status and class, and add the columns ``errors`` and ``valid``."""
     require_columns(rows, ENTRY_COLUMNS)
-    repeated = keyed(rows).groupBy("sheet_id", KEY).count().where("count > 1")
-    key_errors = {"null_key": F.isnull(KEY), "duplicate_key": F.isnotnull("count")}
+    lines = keyed(rows).groupBy("sheet_id", KEY).agg(F.count("*").alias("_lines"))
+    repeated = lines.where("_lines > 1")
+    key_errors = {"null_key": F.isnull(KEY), "duplicate_key": F.isnotnull("_lines")}
     checked = lookup(rows, repeated, ["sheet_id", KEY]).withColumns(
         {
             "errors": F.array_join(labels_where(key_errors | _value_errors()), ","),
@@ -71,7 +73,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
             "manual_classification": trimmed("manual_classification"),
         }
     )
-    return checked.withColumn("valid", F.col("errors") == "").drop("count")
+    return checked.withColumn("valid", F.col("errors") == "").drop("_lines")
 
 
 def review_tasks(faculty_rows: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def upsert_current(
     table = Archive(Workspace(spark, output_dir)).current
     before = table.read() if table.exists() else data.stored("current")
     table.replace(merges.upsert(before, _newest_items(data), null_safe))
-    return table.read().select(
-        KEY, "action", *TRACKED, "title", "department", "faculty", "retrieved_on"
+    return table.read().selectExpr(
+        KEY, "merge_action AS action", *TRACKED, "title", "department", "faculty", "retrieved_on"
     )
 
 

@@ -14,6 +14,7 @@ from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
 from rightsledger.runtime import run_together
 from rightsledger.schema import EXPORT_COLUMNS
+from rightsledger.sinks.tables import VERSION
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
 from rightsledger.sources.decode import (
@@ -145,7 +146,7 @@ def scan_files(files: DataFrame, layout: Layout, workspace: Workspace) -> DataFr
 
 def _load(decoded: DataFrame, mapping: DataFrame, workspace: Workspace, tag: str) -> None:
     items = prepare(identified_rows(decoded), mapping).hint("rebalance", "retrieved_on")
-    bad_rows = unidentified_rows(decoded).withColumn("reason", F.lit("no_usable_id"))
+    bad_rows = unidentified_rows(decoded).withColumn("quarantine_reason", F.lit("no_usable_id"))
     run_together(
         workspace.spark,
         lambda: workspace.table("dropped_items", partition_by=["retrieved_on"]).append(items, tag),
@@ -161,8 +162,8 @@ def _load_report(decoded: DataFrame, mapping: DataFrame) -> DataFrame:
         decoded.join(listed, "department", "left")
         .groupBy("file_id")
         .agg(
-            F.expr(f"max_by(outcome, version) {latest_summary} AS outcome"),
-            F.expr(f"max_by(retrieved_on, version) {latest_summary} AS retrieved_on"),
+            F.expr(f"max_by(outcome, {VERSION}) {latest_summary} AS outcome"),
+            F.expr(f"max_by(retrieved_on, {VERSION}) {latest_summary} AS retrieved_on"),
             F.expr("count_if(has_id) AS rows_loaded"),
             F.expr("count_if(outcome IS NULL AND NOT has_id) AS rows_quarantined"),
             F.expr("count_if(has_id AND is_listed IS NULL) AS rows_unmapped"),

@@ -19,6 +19,7 @@ from rightsledger.runtime import run_together
 from rightsledger.schema import DEFAULT_RUN_DATE, KEY
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
+from rightsledger.sinks.tables import VERSION
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 
@@ -102,19 +103,19 @@ def write_with_backup(
     debuts = first_sightings(data.dated_rows()).drop("created_at")
     debuts = debuts.withColumn("added_to_sheet_on", F.col("retrieved_on"))
     sheet = Workspace(spark, output_dir).table("sheet", debuts.schema)
-    unseen = debuts.join(sheet.read(), KEY, "left_anti").withColumn("step", F.col("export_id"))
-    sheet.append_in_steps(unseen, "step", [export.export_id for export in data.exports()])
+    unseen = debuts.join(sheet.read(), KEY, "left_anti").withColumn("_step", F.col("export_id"))
+    sheet.append_in_steps(unseen, "_step", [export.export_id for export in data.exports()])
 
-    shares = sheet.read(with_version=True).groupBy("version", "export_id", "added_to_sheet_on")
-    held_by = F.explode(F.sequence("version", F.lit(len(sheet.versions()))))
+    shares = sheet.read(with_version=True).groupBy(VERSION, "export_id", "added_to_sheet_on")
+    held_by = F.explode(F.sequence(VERSION, F.lit(len(sheet.versions()))))
     return (
         shares.count()
         .withColumn("version_no", held_by)
         .groupBy("version_no")
         .agg(
-            F.max_by("export_id", "version").alias("export_id"),
-            F.max_by("added_to_sheet_on", "version").alias("saved_on"),
-            F.max_by("count", "version").alias("rows_added"),
+            F.max_by("export_id", VERSION).alias("export_id"),
+            F.max_by("added_to_sheet_on", VERSION).alias("saved_on"),
+            F.max_by("count", VERSION).alias("rows_added"),
             F.sum("count").alias("row_count"),
         )
     )

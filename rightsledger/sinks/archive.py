@@ -84,7 +84,7 @@ class Archive:
         """Append the states that the history has never held, and return them as written."""
         history = self.history.read()
         linked = merges.link_versions(merges.unlogged_states(states, history), history, states)
-        rows = linked.drop("created_at", "row_id", "latest")
+        rows = linked.drop("created_at", "row_id", "latest_state")
         version = self.history.append(rows, tag)
         return self.history.written_by(version) if version else rows.limit(0)
 
@@ -96,7 +96,7 @@ class Archive:
 
     def _update_current(self, states: DataFrame, tag: str | None) -> None:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
-        self.current.replace(merged.drop("action"), tag)
+        self.current.replace(merged.drop("merge_action"), tag)
 
     def _archive(self, firsts: DataFrame, backlog: DataFrame | None, tag: str | None) -> None:
         """Add the unknown items. For those in the backlog, the earliest rows of either side win."""

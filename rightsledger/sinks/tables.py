@@ -2,12 +2,15 @@
 
 ::
 
-    <path>/version=1/part-*.parquet
-    <path>/version=2/...
+    <path>/table_version=1/part-*.parquet
+    <path>/table_version=2/...
 
-Spark writes into a hidden folder that gets its ``version=N`` name only when it is complete. A stop
+Spark writes into a hidden folder that gets its numbered name only when it is complete. A stop
 therefore leaves the last version in force, earlier versions stay readable as backups, and an
 append costs only the rows it adds. A table has one writer at a time.
+
+No version is ever deleted here. Those before the last replacement serve only as backups, and can be
+expired by whatever retention policy the storage has.
 """
 
 import json
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +27,7 @@ from rightsledger.errors import BackupError, ConcurrentWriteError
 from rightsledger.operators.columns import empty_frame
 from rightsledger.storage import Storage
 
-VERSION = "version"
+VERSION = "table_version"
 RECORD_FILE = "_version.json"
 
 
@@ -125,7 +128,7 @@ class Table:
         """
         schema = rows.drop(step_column).schema
         with self._storage.temporary_folder(self.path) as work:
-            self._save(rows, work, (step_column, *self.partition_by))
+            rows.write.partitionBy(step_column, *self.partition_by).parquet(work)
             written = self._storage.children(work)
             for step in steps:
                 if f"{step_column}={step}" in written:
@@ -133,15 +136,16 @@ class Table:
                     staged = f"{work}/{step_column}={step}"
                     self._commit(staged, self._next_number(), False, str(step), schema)
 
-    @classmethod
-    def replace_both(cls, rows: DataFrame, test: Column, passed: "Table", failed: "Table") -> None:
-        """Replace two unpartitioned tables by the rows that pass and fail a test, in one job."""
-        numbers = {table: table._next_number() for table in (passed, failed)}
-        with passed._storage.temporary_folder(passed.path) as work:
-            cls._save(rows.withColumn("passes", test.eqNullSafe(True)), work, ["passes"])
-            for table, verdict in ((passed, "true"), (failed, "false")):
-                table._storage.make_folder(f"{work}/passes={verdict}")
-                table._commit(f"{work}/passes={verdict}", numbers[table], True, None, rows.schema)
+    def replace_split(self, rows: DataFrame, test: Column, other: "Table") -> None:
+        """Replace this table by the rows that pass a test and ``other`` by the rest, in one job."""
+        numbers = {table: table._next_number() for table in (self, other)}
+        judged = rows.withColumn("_passes", test.eqNullSafe(True))
+        with self._storage.temporary_folder(self.path) as work:
+            judged.write.partitionBy("_passes", *self.partition_by).parquet(work)
+            for table, verdict in ((self, "true"), (other, "false")):
+                staged = f"{work}/_passes={verdict}"
+                self._storage.make_folder(staged)
+                table._commit(staged, numbers[table], True, None, rows.schema)
 
     def check_backup(self) -> None:
         """Fail unless the table's present state is intact, and so can be gone back to."""
@@ -185,17 +189,17 @@ class Table:
             return done
         number = self._next_number()
         with self._storage.temporary_folder(self.path) as work:
-            row_count = self._save(rows, work, self.partition_by)
-            if row_count == 0 and not replaces:
+            rows.write.partitionBy(*self.partition_by).parquet(work)
+            if not replaces and self._is_empty(work):
                 return None
             return self._commit(work, number, replaces, tag, rows.schema)
 
-    @staticmethod
-    def _save(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(1) AS rows"))
-        counted.write.partitionBy(*partition_by).parquet(folder)
-        return written.get["rows"]
+    def _is_empty(self, written: str) -> bool:
+        """Without rows, Spark writes no partition folder and at most one file."""
+        entries = [name for name in self._storage.children(written) if name[0] not in "._"]
+        if len(entries) == 1 and not self.partition_by:
+            return self.spark.read.schema(f"{VERSION} int").parquet(written).isEmpty()
+        return not entries
 
     def _commit(
         self, staged: str, number: int, replaces: bool, tag: str | None, schema: StructType

@@ -39,9 +39,9 @@ class Workspace:
 
     def store_split(self, rows: DataFrame, test: Column, passed: str, failed: str) -> DataFrame:
         """Store the rows that pass a test and the others as two tables; return all as read back."""
-        tables = self.table(passed), self.table(failed)
-        Table.replace_both(rows, test, *tables)
-        return tables[0].read().union(tables[1].read())
+        passing, failing = self.table(passed), self.table(failed)
+        passing.replace_split(rows, test, failing)
+        return passing.read().union(failing.read())
 
     def report(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self.store(f"reports/{name}", rows, tag)

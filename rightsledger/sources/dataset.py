@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rightsledger.errors import NoExportError
+from rightsledger.errors import NoExportError, UnreadableInputError
+from rightsledger.operators.columns import empty_frame
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
     Export,
@@ -16,8 +17,16 @@ from rightsledger.operators.exports import (
 )
 from rightsledger.operators.keyed import last_per_key
 from rightsledger.operators.reviews import with_sheet_file
-from rightsledger.schema import FACULTY_TREE, ITEM_TYPES, KEY, LIVING_TYPES, SHEET_ROWS_SCHEMA, ddl
-from rightsledger.sources.files import read_table
+from rightsledger.schema import (
+    FACULTY_TREE,
+    ITEM_TYPES,
+    KEY,
+    LIVING_TYPES,
+    RAW_FILES_SCHEMA,
+    SHEET_ROWS_SCHEMA,
+    ddl,
+)
+from rightsledger.storage import Storage
 
 # The archive's tables by the names that users know them by.
 STORED_TABLES = {
@@ -26,16 +35,31 @@ STORED_TABLES = {
     "archive": "stored_archive",
 }
 
+# Tables of files and lookups have exactly these columns, so they are opened without inspection.
+FIXED_SCHEMAS = {
+    "export_files": (
+        "export_id bigint, file_name string, created_at timestamp_ntz, modified_at timestamp_ntz, "
+        "headers array<string>"
+    ),
+    "sheet_files": (
+        "sheet_id bigint, tree string, faculty string, folder string, file_name string, "
+        "created_at timestamp_ntz, modified_at timestamp_ntz"
+    ),
+    "drop_files": RAW_FILES_SCHEMA,
+    "review_workbooks": (
+        "file_id bigint, file_path string, modified_at timestamp_ntz, content binary"
+    ),
+    "department_map": "department string, faculty string",
+    "mapping_revisions": "revision_id bigint, saved_at timestamp_ntz, body string",
+}
+
 # The tables that earlier runs leave behind. Their absence just means that this is the first run.
 FIRST_RUN_SCHEMAS = {
     "stored_current": ddl(ITEM_TYPES),
     "stored_history": f"version_id bigint, previous_version bigint, {ddl(ITEM_TYPES)}",
     "stored_archive": ddl(ITEM_TYPES),
     "living_rows": f"row_id bigint, sheet_name string, {ddl(LIVING_TYPES)}",
-    "sheet_files": (
-        "sheet_id bigint, tree string, faculty string, folder string, file_name string, "
-        "created_at timestamp_ntz, modified_at timestamp_ntz"
-    ),
+    "sheet_files": FIXED_SCHEMAS["sheet_files"],
     "sheet_rows": SHEET_ROWS_SCHEMA,
 }
 
@@ -57,7 +81,12 @@ class Dataset:
         return self._tables[name]
 
     def _open(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", FIRST_RUN_SCHEMAS.get(name))
+        path = f"{self.folder}/{name}.parquet"
+        if name in FIRST_RUN_SCHEMAS and not (self.folder and Storage(self.spark).exists(path)):
+            return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
+        if not self.folder:
+            raise UnreadableInputError(f"None of the given locations supplies the table {name}.")
+        return self.spark.read.load(path, "parquet", FIXED_SCHEMAS.get(name))
 
     def refresh(self) -> None:
         """Forget what has been opened, so that files added since are seen."""

@@ -15,13 +15,6 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def read_table(spark: SparkSession, path: str, first_run_schema: str | None = None) -> DataFrame:
-    """A Parquet table. Given a ``first_run_schema``, a missing one is empty instead of an error."""
-    if first_run_schema and not Storage(spark).exists(path):
-        return empty_frame(spark, first_run_schema)
-    return spark.read.parquet(path)
-
-
 def read_folder(
     spark: SparkSession, folder: str, recursive: bool = True, with_empty_files: bool = True
 ) -> DataFrame:

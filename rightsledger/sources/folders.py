@@ -22,7 +22,7 @@ from rightsledger.schema import (
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
 from rightsledger.sinks.workspace import Workspace
-from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, STORED_TABLES, Dataset
+from rightsledger.sources.dataset import STORED_TABLES, Dataset
 from rightsledger.sources.decode import (
     ENTERED,
     HANDED_OUT,
@@ -103,13 +103,7 @@ class Folders(Dataset):
             readers["drop_files"] = lambda: read_folder(spark, drop_dir)
 
     def _open(self, name: str) -> DataFrame:
-        if name in self._readers:
-            return self._readers[name]()
-        if self.folder:
-            return super()._open(name)
-        if name in FIRST_RUN_SCHEMAS:
-            return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
-        raise UnreadableInputError(f"None of the given locations supplies the table {name}.")
+        return self._readers[name]() if name in self._readers else super()._open(name)
 
     def raw_headers(self) -> list[str | None]:
         if not self._exports_dir:

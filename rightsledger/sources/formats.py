@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date
+from decimal import Decimal
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -23,10 +24,10 @@ DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
-    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -112,7 +113,7 @@ class Workbook:
         if stored_as == "s":
             return self._strings[int(value)], TEXT
         if stored_as == "n":
-            return value, NUMBER
+            return value if value.isdigit() else _plain_number(value), NUMBER
         if stored_as == "b":
             return "true" if value in ("1", "true") else "false", BOOLEAN
         return value.partition("T")[0] if stored_as == "d" else value, TEXT
@@ -153,6 +154,12 @@ class Workbook:
         yield from document.findall(f"{parent}/*")
 
 
+def _plain_number(stored: str) -> str:
+    """``1.20E3`` gives ``1200``. Numbers far beyond any column's range keep their exponent."""
+    number = Decimal(stored)
+    return f"{number.normalize():f}" if abs(number.adjusted()) < 20 else stored
+
+
 class _ColumnNumbers(dict):
     """From column letters to positions: ``A`` is 0 and ``AA`` is 26."""
 

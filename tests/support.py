@@ -12,21 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from rightsledger.schema import EXPORT_ROWS_SCHEMA, RAW_FILES_SCHEMA
+from rightsledger.schema import EXPORT_ROWS_SCHEMA
 from rightsledger.sinks.tables import Table
-from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS
-
-SCHEMAS = FIRST_RUN_SCHEMAS | {
-    "export_rows": EXPORT_ROWS_SCHEMA,
-    "export_files": (
-        "export_id bigint, file_name string, created_at timestamp_ntz, modified_at timestamp_ntz, "
-        "headers array<string>"
-    ),
-    "department_map": "department string, faculty string",
-    "mapping_revisions": "revision_id bigint, saved_at timestamp_ntz, body string",
-    "drop_files": RAW_FILES_SCHEMA,
-    "review_workbooks": RAW_FILES_SCHEMA.replace("created_at timestamp_ntz, ", ""),
-}
+from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, FIXED_SCHEMAS
+
+SCHEMAS = FIXED_SCHEMAS | FIRST_RUN_SCHEMAS | {"export_rows": EXPORT_ROWS_SCHEMA}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

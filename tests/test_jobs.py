@@ -104,7 +104,8 @@ def test_hand_out_writes_new_names_each_time_and_quarantines_once(spark, one_exp
     ]
     everything = sheet_of(f"{out}/all_items/all_items_2024-10-01_1.xlsx", "Complete data")
     assert [row["title"] for row in everything] == ["final", "b"]
-    assert bag(stored(spark, out, "quarantine/export_rows").select("title", "reason")) == bag(
+    quarantined = stored(spark, out, "quarantine/export_rows")
+    assert bag(quarantined.select("title", "quarantine_reason")) == bag(
         [("draft", "superseded_repeat"), ("c", "null_key")]
     )
 
@@ -151,7 +152,7 @@ def test_import_workbook_has_raw_headers_and_only_valid_answers(spark, dataset,
     assert sheet_of(f"{out}/imports/import_2024-10-03.xlsx", "Import") == [
         {"Material ID": 1, "Manual Classification": "open access"}
     ]
-    reasons = values(stored(spark, out, "quarantine/sheet_rows"), "reason")
+    reasons = values(stored(spark, out, "quarantine/sheet_rows"), "quarantine_reason")
     assert reasons == ["bad_classification", "missing_classification", "null_key"]
     assert values(stored(spark, out, "reports/empty_sheets"), "sheet_id") == [2]
 
@@ -175,7 +176,7 @@ def test_replay_follows_each_story_and_resumes_with_later_exports(spark, dataset
     ]
     assert values(items, "title") == ["week 0"] * 6 + ["week 1"]
     applied = Workspace(spark, out).table("applied_exports").read(with_version=True)
-    assert dict(tuples(applied.select("export_id", "version"))) == {1: 1, 2: 1, 3: 2}
+    assert dict(tuples(applied.select("export_id", "table_version"))) == {1: 1, 2: 1, 3: 2}
     chains = resolve_old_versions(spark, Folders(spark, state_dir=out))
     assert bag(chains.select("depth", "ending")) == {(0, "complete"): 7, (1, "complete"): 4}
 
@@ -239,9 +240,9 @@ def test_refresh_writes_only_the_sheets_that_gain_rows(spark, one_export, out):
     assert tuples(rows.where("sheet_name = 'SCI'").select("remarks")) == [("mine",)]
     files = visible_files(f"{out}/living_sheets")
     assert [str(Path(file).parent) for file in files] == [
-        "version=1/sheet_name=SCI",
-        "version=2/sheet_name=all",
-        "version=3/sheet_name=no_faculty_found",
+        "table_version=1/sheet_name=SCI",
+        "table_version=2/sheet_name=all",
+        "table_version=3/sheet_name=no_faculty_found",
     ]
     Path(out, "living_sheets", files[0]).write_bytes(b"")
     with pytest.raises(BackupError):

@@ -103,7 +103,7 @@ def test_upsert_overwrites_only_tracked_columns(states, null_safe, expected):
     current = states(*zip("abcde", ["A", None, "A", None, "A"], ["old"] * 5))
     items = states(*zip("abcdf", ["B", "A", None, None, "A"], ["new"] * 5))
     merged = merges.upsert(current, items, null_safe).orderBy("material_id")
-    outcomes = tuples(merged.select("classification", "action"))
+    outcomes = tuples(merged.select("classification", "merge_action"))
     assert outcomes == [*expected, ("A", "absent"), ("A", "inserted")]
     assert values(merged.where("title = 'new'")) == ["f"]
 

@@ -182,5 +182,6 @@ def test_import_from_workbooks(spark, folder, returned, out):
                 expected[key] = (key, chosen, *shown, file["file_id"], number)
     assert bag(imports.import_from_workbooks(spark, folder, out)) == bag(expected.values())
     workspace = Workspace(spark, out)
-    assert "null_key" in values(workspace.table("quarantine/workbook_rows").read(), "reason")
+    failed = workspace.table("quarantine/workbook_rows").read()
+    assert "null_key" in values(failed, "quarantine_reason")
     assert "unreadable" in values(workspace.table("reports/skipped_files").read(), "outcome")

@@ -54,14 +54,11 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, table):
 
 
 def test_a_second_writer_is_noticed(spark, table, out):
-    save = Table._save
+    def overtaken(_written):
+        Table(spark, out).append(spark.range(1))
+        return False
 
-    def overtaken(*arguments):
-        with mock.patch.object(Table, "_save", staticmethod(save)):
-            Table(spark, out).append(spark.range(1))
-        return save(*arguments)
-
-    with mock.patch.object(Table, "_save", staticmethod(overtaken)):
+    with mock.patch.object(table, "_is_empty", overtaken):
         with pytest.raises(ConcurrentWriteError):
             table.append(spark.range(5, 9))
     assert values(table.read(), "id") == [0]
