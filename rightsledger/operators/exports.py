@@ -52,7 +52,7 @@ def list_exports(
 def numbered_exports(files: DataFrame) -> DataFrame:
     """The catalog with each export's ``position``, from 1, and whether it ``is_last``.
 
-    This is the one window without a partition key: its input has one row per export.
+    The window needs no partition key, since its input has just one row per export.
     """
     in_order = Window.orderBy(*EXPORT_ORDER)
     return files.select(

@@ -10,7 +10,7 @@
 Any number of exports is merged in one pass, with the result of merging them one after another.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rightsledger.functions.text import quoted
@@ -18,7 +18,6 @@ from rightsledger.operators.columns import require_columns, widened
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
     ROW_ORDER,
-    item_timeline,
     items_of,
     keyed,
     rejection_reason,
@@ -27,6 +26,7 @@ from rightsledger.operators.keyed import absent_from, last_per_key, lookup
 from rightsledger.schema import KEY, TRACKED
 
 STATE_KEY = (KEY, *TRACKED)
+ID_LANES = 100_000
 
 # Orders candidates for an item's first row: the earliest export, and within it the last line.
 FIRST_SIGHTING = "struct(created_at, export_id, ~row_id AS reversed_row_id)"
@@ -121,22 +121,22 @@ def unlogged_states(states: DataFrame, history: DataFrame, null_safe: bool = Tru
     return absent_from(states, history, STATE_KEY, null_safe=TRACKED if null_safe else ())
 
 
-def link_versions(new_states: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
+def link_versions(new_states: DataFrame, history: DataFrame) -> DataFrame:
     """Give new states an unused ``version_id`` and the ``previous_version`` they supersede.
 
-    Ids continue after the history's greatest and follow the ``row_id`` values of ``batch``, which
-    holds the new states. So they need no global numbering, and a retried task repeats them.
+    Numbering all rows in one sequence would take a single task. Items are hashed into lanes
+    instead, and the lanes' numbers interleave, starting after the history's greatest id.
     """
     last_id = history.agg(F.coalesce(F.max("version_id"), F.lit(0))).scalar()
-    first_row = batch.agg(F.min("row_id")).scalar()
     heads = last_per_key(keyed(history), [KEY], "retrieved_on", "version_id")
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy(KEY, *EXPORT_ORDER))
+    timeline = Window.partitionBy("_lane", KEY).orderBy(*EXPORT_ORDER)
     return (
         new_states.join(heads.selectExpr(KEY, "version_id AS _head"), KEY, "left")
-        .withColumn("version_id", F.col("row_id") - first_row + last_id + 1)
-        .withColumn(
-            "previous_version", F.coalesce(F.lag("version_id").over(item_timeline()), "_head")
-        )
-        .drop("_head")
+        .withColumn("_lane", F.pmod(F.xxhash64(KEY), F.lit(ID_LANES)))
+        .withColumn("version_id", last_id + place.cast("bigint") * ID_LANES - F.col("_lane"))
+        .withColumn("previous_version", F.coalesce(F.lag("version_id").over(timeline), "_head"))
+        .drop("_head", "_lane")
     )
 
 

@@ -24,18 +24,23 @@ def taken_numbers(files: DataFrame) -> DataFrame:
     )
 
 
-def next_free_names(taken: DataFrame) -> DataFrame:
-    """Per folder and stem, the ``files_taken`` and the first unused name, filling gaps.
+def next_free_names(taken: DataFrame, is_own: Column) -> DataFrame:
+    """Per folder and stem of the own files, their number and the first unused name, filling gaps.
 
-    The first free number is 0 or follows a taken one, so no group has to be sorted.
+    Other people's files take names too. The first free number is 0 or follows a taken one, so no
+    group has to be sorted.
     """
-    marks = taken.selectExpr(
-        *NAME_GROUP, "stack(3, number, 1, number + 1, 0, 0L, 0) AS (number, files)"
+    marks = taken.withColumn("is_own", is_own).selectExpr(
+        *NAME_GROUP, "stack(3, number, is_own, number + 1, NULL, 0L, NULL) AS (number, is_own)"
     )
-    per_number = marks.groupBy(*NAME_GROUP, "number").agg(F.sum("files").alias("files"))
-    first_free = F.expr("min(number) FILTER (WHERE files = 0)")
-    return per_number.groupBy(*NAME_GROUP).agg(
-        F.sum("files").alias("files_taken"), numbered_name("stem", first_free).alias("next_name")
+    per_number = marks.groupBy(*NAME_GROUP, "number").agg(
+        F.count("is_own").alias("files"), F.count_if("is_own").alias("own_files")
+    )
+    next_name = numbered_name("stem", F.expr("min(number) FILTER (WHERE files = 0)"))
+    return (
+        per_number.groupBy(*NAME_GROUP)
+        .agg(F.sum("own_files").alias("files_taken"), next_name.alias("next_name"))
+        .where("files_taken > 0")
     )
 
 

@@ -43,17 +43,19 @@ def intended(text: Column, spellings: Mapping[str, str]) -> Column:
 
     Null if nothing is close, if several things are, or if a question mark shows doubt.
     """
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", "")
-    folded = [[re.sub(r"[\W_]", "", typed.lower()), meant] for typed, meant in spellings.items()]
+    known = [[re.sub(r"[\W_]", "", typed.lower()), meant] for typed, meant in spellings.items()]
 
-    def is_close(spelling: Column) -> Column:
-        return F.levenshtein(letters, spelling[0]) * LETTERS_PER_TYPO <= F.length(spelling[0])
+    def meaning(letters: Column) -> Column:
+        def is_close(spelling: Column) -> Column:
+            return F.levenshtein(letters, spelling[0]) * LETTERS_PER_TYPO <= F.length(spelling[0])
 
-    close = F.filter(F.lit(folded), is_close)
-    meanings = F.array_distinct(F.transform(close, lambda spelling: spelling[1]))
-    is_exact = text.isin(*set(spellings.values()))
-    is_clear = ~text.contains("?") & (F.size(meanings) == 1)
-    return F.when(is_exact | text.isNull(), text).when(is_clear, meanings[0])
+        meanings = F.transform(F.filter(F.lit(known), is_close), lambda spelling: spelling[1])
+        return F.when(F.size(F.array_distinct(meanings)) == 1, meanings[0])
+
+    # Going through a one-element array folds the text once instead of once per spelling.
+    folded = F.array(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""))
+    is_exact = text.isNull() | F.trim(text).isin(*set(spellings.values()))
+    return F.when(is_exact, F.trim(text)).when(~text.contains("?"), F.transform(folded, meaning)[0])
 
 
 def header_findings(files: DataFrame) -> DataFrame:

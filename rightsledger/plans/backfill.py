@@ -37,6 +37,9 @@ def weekly_cycle_backfill(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
+    faculties_dir: str | None = None,
+    all_items_dir: str | None = None,
+    imports_dir: str | None = None,
     exports_per_step: int | None = None,
 ) -> DataFrame:
     """Run the whole weekly cycle for every export, and return what each export brought about.
@@ -47,7 +50,10 @@ def weekly_cycle_backfill(
     Each stage handles all exports of a step in one pass, with the outcome of going week by week.
     ``exports_per_step`` (default: all) limits how much work a stop can cost.
     """
-    cycle = WeeklyCycle(open_dataset(spark, source), Workspace(spark, output_dir))
+    workspace = Workspace(
+        spark, output_dir, faculties=faculties_dir, all_items=all_items_dir, imports=imports_dir
+    )
+    cycle = WeeklyCycle(open_dataset(spark, source), workspace)
     while step := cycle.next_step(exports_per_step):
         cycle.run(step)
     return cycle.summary()

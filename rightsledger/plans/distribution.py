@@ -92,7 +92,7 @@ def output_names(spark: SparkSession, source: Source) -> DataFrame:
     """For every folder and sheet date, the name that a rerun can use without overwriting a file."""
     taken = taken_numbers(open_dataset(spark, source)["sheet_files"])
     named_after = F.expr("left(stem, length(stem) - length('_YYYY-MM-DD'))")
-    return next_free_names(taken.where(named_after == F.coalesce("faculty", F.lit(ALL_ITEMS_TREE))))
+    return next_free_names(taken, named_after == F.coalesce("faculty", F.lit(ALL_ITEMS_TREE)))
 
 
 def make_work_list(data: Dataset, workspace: Workspace, only_changes: bool) -> DataFrame:

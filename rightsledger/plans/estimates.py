@@ -65,23 +65,22 @@ def approx_export_overlap(spark: SparkSession, source: Source) -> DataFrame:
 def approx_review_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Per faculty, percentiles of the days from an item's last change to its finished review.
 
-    Each is within 0.01% of the exact rank.
+    Delays are whole days, so a histogram is a smaller summary than a quantile sketch, and exact.
     """
-    fractions = [percent / 100 for percent in DELAY_PERCENTS]
-    delay = F.datediff(F.to_date("modified_at"), "last_change")
+    reviews = open_dataset(spark, source).faculty_rows().where(is_done())
+    delay = F.datediff(F.to_date("modified_at"), "last_change").alias("delay_days")
+    histogram = reviews.where("last_change IS NOT NULL").groupBy("faculty", delay).count()
     return (
-        open_dataset(spark, source)
-        .faculty_rows()
-        .where(is_done() & F.isnotnull("last_change"))
-        .groupBy("faculty")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.percentile_approx(delay, fractions, accuracy=10_000).alias("delays"),
+        histogram.selectExpr(
+            "faculty",
+            "delay_days",
+            "sum(count) OVER (PARTITION BY faculty) AS reviews",
+            "sum(count) OVER (PARTITION BY faculty ORDER BY delay_days) AS reviews_so_far",
         )
-        .selectExpr(
-            "*", f"inline(arrays_zip(array{DELAY_PERCENTS}, delays)) AS (percent, delay_days)"
-        )
-        .select("faculty", "percent", "reviews", "delay_days")
+        .withColumn("percent", F.explode(F.lit(list(DELAY_PERCENTS))))
+        .where("reviews_so_far * 100 >= reviews * percent")
+        .groupBy("faculty", "percent", "reviews")
+        .agg(F.min("delay_days").alias("delay_days"))
     )
 
 

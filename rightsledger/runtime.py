@@ -67,12 +67,6 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: materialize(rows, folder)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread Python work over: the shuffle's width, or all cores if more."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_width)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

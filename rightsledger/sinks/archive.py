@@ -83,7 +83,7 @@ class Archive:
     def log(self, states: DataFrame, tag: str | None = None) -> DataFrame:
         """Append the states that the history has never held, and return them as written."""
         history = self.history.read()
-        linked = merges.link_versions(merges.unlogged_states(states, history), history, states)
+        linked = merges.link_versions(merges.unlogged_states(states, history), history)
         rows = linked.drop("created_at", "row_id", "latest_state")
         version = self.history.append(rows, tag)
         return self.history.written_by(version) if version else rows.limit(0)

@@ -6,6 +6,7 @@ table. A second job then moves the recorded files into place. A lost executor th
 partial or duplicate workbook, and a stopped run can finish from the manifest.
 """
 
+import json
 import math
 import posixpath
 import uuid
@@ -25,7 +26,7 @@ from rightsledger.functions.filenames import dated_stem, file_name, folder_name,
 from rightsledger.functions.text import quoted
 from rightsledger.operators.columns import raw_headers_for, require_columns
 from rightsledger.operators.naming import assign_free_names, taken_numbers
-from rightsledger.runtime import ship_with_tasks, task_count
+from rightsledger.runtime import ship_with_tasks
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -45,6 +46,9 @@ from rightsledger.storage import Storage
 ROWS_PER_WORKBOOK = 25_000
 BYTES_PER_WORKBOOK = 128 << 20
 
+# Salting is slightly uneven, so a task's share aims this far below the row limit.
+FILL = 0.95
+
 CELL_TYPES = ("boolean", "date", "tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -164,24 +168,24 @@ def _stage(
 
 
 def _spread(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
-    """Keep an output that fits one workbook in one task, and salt a larger one over as many as fit.
+    """Keep an output that fits one workbook in one task, and salt a larger one over several.
 
-    Only the largest outputs are looked at, one per task. Any other is below a task's fair share.
+    Only the largest outputs get tasks of their own. Any other is below a task's fair share.
     """
-    tasks = task_count(lines.sparkSession)
-    largest = lines.groupBy("output").count().orderBy(F.desc("count")).limit(tasks).collect()
-    # Salting is uneven, so a share aims somewhat below the limit.
-    shares = {
-        output: 1 if size <= rows_per_workbook else math.ceil(size / rows_per_workbook * 1.05)
-        for output, size in largest
-    }
-    task = F.hash("output").cast("bigint")
-    if salted := {output: min(share, tasks) for output, share in shares.items() if share > 1}:
-        salts = F.map_from_arrays(F.lit(list(salted)), F.lit(list(salted.values())))
-        task += F.pmod(F.xxhash64("*"), F.coalesce(salts[F.col("output")], F.lit(1)))
-    needed = min(sum(shares.values()), tasks) or 1
-    assigned = lines.withColumn("task", F.pmod(task, F.lit(needed)).cast("int"))
-    return assigned.repartitionById(needed, "task")
+    spark = lines.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = max(shuffle_width, spark.sparkContext.defaultParallelism)
+    largest = lines.groupBy("output").count().orderBy(F.desc("count")).limit(width).collect()
+    task_ranges, tasks = {}, 0
+    for output, size in largest:
+        workbooks = 1 if size <= rows_per_workbook else math.ceil(size / rows_per_workbook / FILL)
+        task_ranges[output] = [tasks, min(workbooks, width)]
+        tasks += min(workbooks, width)
+
+    ranges = F.from_json(F.lit(json.dumps(task_ranges)), "map<string, array<int>>")
+    task = f"coalesce(own[0] + pmod(salt, own[1]), pmod(hash(output), {tasks or 1}))"
+    assigned = lines.withColumns({"own": ranges[F.col("output")], "salt": F.hash("*")})
+    return assigned.repartitionById(tasks or 1, F.expr(task)).drop("own", "salt")
 
 
 def _write_staged(

@@ -1,6 +1,7 @@
 """The tables that jobs and reports read, and the views of them that many share."""
 
 import os
+import threading
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -74,11 +75,13 @@ class Dataset:
         self.spark = spark
         self.folder = folder
         self._tables: dict[str, DataFrame] = {}
+        self._opening = threading.RLock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._open(name)
-        return self._tables[name]
+        with self._opening:
+            if name not in self._tables:
+                self._tables[name] = self._open(name)
+            return self._tables[name]
 
     def _open(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"

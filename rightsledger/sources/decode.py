@@ -21,7 +21,7 @@ from rightsledger.functions.cells import CSV_NULL_TOKENS, NUMBER, TEXT, typed_ce
 from rightsledger.functions.filenames import CSV_SUFFIX, WORKBOOK_SUFFIX
 from rightsledger.functions.headers import column_name
 from rightsledger.functions.text import quoted
-from rightsledger.runtime import ship_with_tasks, task_count
+from rightsledger.runtime import ship_with_tasks
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -89,7 +89,9 @@ def decode(files: DataFrame, layout: Layout) -> DataFrame:
     """
     ship_with_tasks()
     carried = files.drop("content").schema
-    records = files.repartition(task_count(files.sparkSession), "file_id").mapInArrow(
+    splits = files.select("file_id").rdd.getNumPartitions()
+    tasks = max(splits, files.sparkSession.sparkContext.defaultParallelism)
+    records = files.repartition(tasks, "file_id").mapInArrow(
         partial(_decode_batches, layout),
         StructType(carried.fields + from_arrow_schema(RECORD).fields),
     )

@@ -10,8 +10,9 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session in which a failed task is tried once more, as it would be on a cluster."""
     session = get_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -134,6 +134,16 @@ def test_full_hand_out_reports_what_its_workbooks_hold(spark, samples, awkward,
     assert written == sum(values(report, "row_count"))
 
 
+def test_a_name_is_taken_even_by_another_facultys_file(spark, dataset):
+    files = [("SCI", "SCI_2024-10-01.xlsx"), ("ART", "SCI_2024-10-01_1.xlsx")]
+    folder = dataset(
+        sheet_files=[{"folder": "a", "faculty": owner, "file_name": name} for owner, name in files]
+    )
+    assert tuples(distribution.output_names(spark, folder)) == [
+        ("a", "SCI_2024-10-01", 1, "SCI_2024-10-01_2.xlsx")
+    ]
+
+
 def test_import_workbook_has_raw_headers_and_only_valid_answers(spark, dataset, out):
     exports = weekly_exports([])
     exports["export_files"][0]["headers"] = ["Material ID", "Manual Classification"]
@@ -191,6 +201,7 @@ def replayed_at_once(spark, awkward, tmp_path_factory):
 def test_one_pass_equals_merging_export_by_export(spark, awkward, replayed_at_once, out):
     archiving.replay_exports(spark, awkward, out, exports_per_step=1)
     assert archive_contents(spark, out) == replayed_at_once
+    assert max(bag(stored(spark, out, "item_history").select("version_id")).values()) == 1
 
 
 @pytest.mark.parametrize("table", ["current", "item_history", "archive", "applied_exports"])

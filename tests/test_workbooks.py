@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rightsledger.plans import distribution
 from rightsledger.schema import ENTRY_COLUMNS, ITEM_COLUMNS, REVIEW_CLASSES
+from rightsledger.sinks import workbooks
 from rightsledger.sinks.tables import Table
 from rightsledger.sinks.workbooks import Destination, plain_sheets, write_workbooks
 from rightsledger.sinks.workspace import Workspace
@@ -116,6 +118,23 @@ def test_existing_files_are_never_touched_even_empty_ones(spark, write, tmp_path
     assert [(folder / name).read_bytes() for name in visible_files(folder)[::2]] == [b"edited", b""]
 
 
+def test_a_task_that_dies_after_writing_leaves_no_duplicate(spark, write, tmp_path):
+    def dying_once(task):
+        def attempt(*arguments):
+            yield from task(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("simulated loss of an executor")
+
+        return attempt
+
+    tasks = ("_write_staged", "_move_into_place")
+    with mock.patch.multiple(workbooks, **{n: dying_once(getattr(workbooks, n)) for n in tasks}):
+        manifest = write(spark.range(50).selectExpr("id", "'a' AS owner"), rows_per_workbook=20)
+    files = [path for path in (tmp_path / "books").rglob("*") if path.is_file()]
+    assert len(files) == manifest.count()
+    assert sorted(key for path in files for key in ids_in(path)) == list(range(50))
+
+
 def test_a_run_stopped_before_publishing_is_finished_once(spark, write, tmp_path):
     rows = spark.range(4).selectExpr("id", "if(id < 2, 'a', 'b') AS owner")
     with mock.patch.object(Table, "written_by", side_effect=RuntimeError("simulated stop")):
