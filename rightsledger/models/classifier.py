@@ -45,7 +45,10 @@ def train(examples: DataFrame, label: str) -> PipelineModel | None:
 
 
 def suggest(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add the most probable label as ``suggested``, and its probability as ``confidence``."""
+    """Add the most probable label as ``suggested``, and its probability as ``confidence``.
+
+    Naive Bayes overstates that probability, so it serves to rank suggestions, not to count on.
+    """
     if model is None:
         return rows.selectExpr("*", "string(NULL) AS suggested", "double(NULL) AS confidence")
     indexer, vectorizer, bayes = model.stages

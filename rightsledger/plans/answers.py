@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rightsledger.functions.text import non_empty, trimmed
-from rightsledger.operators.graphs import connected_components, relabel
-from rightsledger.operators.keyed import lookup
+from rightsledger.functions.text import trimmed
 from rightsledger.operators.reviews import answers_in, latest_answers
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import materialize
 from rightsledger.schema import DELETED, KEY
 from rightsledger.sources.dataset import Source, open_dataset
 
@@ -69,35 +66,6 @@ def prediction_agreement(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def same_work_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the copies of one work, linked by chains of shared ISBNs and DOIs, to review it once.
-
-    Items are never paired with each other. Each identifier is represented by its lowest item, and
-    only items that have both kinds of identifier add an edge, between the two representatives. So
-    a placeholder that a third of all items share is still just one node.
-    """
-    items = open_dataset(spark, source).newest_items().select(
-        KEY,
-        non_empty("manual_classification").alias("verdict"),
-        F.lower(trimmed("isbn")).alias("isbn"),
-        F.lower(trimmed("doi")).alias("doi"),
-    )
-    items = linked = materialize(items)
-    for identifier, end in (("isbn", "a"), ("doi", "b")):
-        lowest = items.groupBy(identifier).agg(F.min(KEY).alias(end))
-        linked = lookup(linked, lowest, [identifier])
-    anchored = linked.selectExpr(KEY, "verdict", f"coalesce(a, b, {KEY}) AS work")
-    members = relabel(anchored, "work", connected_components(linked.select("a", "b")))
-    members = materialize(members)
-    groups = members.groupBy("work").agg(
-        F.min(KEY).alias("group_id"),
-        F.count("*").alias("group_size"),
-        F.count("verdict").alias("classified_items"),
-        F.count_distinct("verdict").alias("class_count"),
-    )
-    return lookup(members, groups, ["work"]).drop("work", "verdict")
-
-
 CONFLICTING_REVIEWS_SQL = f"""
 WITH {sql.SHEETS}
 SELECT material_id, count(*) AS answers, count(DISTINCT sheet_id) AS sheet_count,
@@ -129,23 +97,3 @@ FROM (SELECT faculty, coalesce(nullif(trim(ml_prediction, ' '), ''), 'none') AS
       FROM latest_answers)
 GROUP BY faculty, predicted, answer
 """
-
-SAME_WORK_GROUPS_SQL = f"""
-WITH RECURSIVE {sql.EXPORTS},
-marks AS (
-    SELECT material_id, unnest(['isbn ' || lower(nullif(trim(isbn, ' '), '')),
-                                'doi ' || lower(nullif(trim(doi, ' '), ''))]) AS mark
-    FROM newest_items),
-links AS (SELECT DISTINCT a.mark, b.mark AS other FROM marks a JOIN marks b USING (material_id)),
-reached AS (
-    SELECT mark, min(material_id) AS member FROM marks WHERE mark IS NOT NULL GROUP BY mark
-    UNION
-    SELECT other, member FROM reached JOIN links USING (mark)),
-members AS (
-    SELECT material_id, least(material_id, min(member)) AS group_id
-    FROM marks LEFT JOIN reached USING (mark) GROUP BY material_id)
-SELECT material_id, group_id, count(*) OVER work AS group_size,
-       count(nullif(manual_classification, '')) OVER work AS classified_items,
-       count(DISTINCT nullif(manual_classification, '')) OVER work AS class_count
-FROM members JOIN newest_items USING (material_id) WINDOW work AS (PARTITION BY group_id)
-"""

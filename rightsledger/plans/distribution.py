@@ -20,6 +20,11 @@ from rightsledger.sources.dataset import Dataset, Source, open_dataset
 from rightsledger.sources.decode import ENTERED, data_rows, decode
 from rightsledger.sources.files import read_folder
 
+WORK_LIST_COLUMNS = (
+    KEY, "change_type", "bucket", "faculty", "retrieved_on", "workflow_status",
+    "department", "title", "last_change", "status",
+)
+
 
 def distribute_export(
     spark: SparkSession,
@@ -32,17 +37,12 @@ def distribute_export(
     """Hand the newest export's new and changed items to the faculties, and return those items.
 
     An item is left out if any faculty already holds it with the same ``last_change``. With
-    ``only_changes`` off, every line of the export is handed out.
+    ``only_changes`` off, every line of the export is handed out, and none has a ``change_type``.
     """
     workspace = Workspace(spark, output_dir, faculties=faculties_dir, all_items=all_items_dir)
-    work = make_work_list(open_dataset(spark, source), workspace, only_changes)
-    deliver_work(work, workspace)
-    return work.select(
-        KEY,
-        "change_type" if only_changes else F.lit(None).cast("string").alias("change_type"),
-        "bucket", "faculty", "retrieved_on", "workflow_status",
-        "department", "title", "last_change", "status",
-    )
+    finish_last_hand_out(workspace)
+    work, _ = hand_out(open_dataset(spark, source), workspace, only_changes)
+    return work.select(*[name for name in WORK_LIST_COLUMNS if name in work.columns])
 
 
 def distribute_export_full(
@@ -54,11 +54,9 @@ def distribute_export_full(
 ) -> DataFrame:
     """Hand out the whole newest export again, and report what each output holds."""
     workspace = Workspace(spark, output_dir, faculties=faculties_dir, all_items=all_items_dir)
-    work = make_work_list(open_dataset(spark, source), workspace, only_changes=False)
-    written = (
-        deliver_work(work, workspace)
-        .groupBy("tree", "owner", dated_stem("owner", "day").alias("output_name"))
-        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("file_count"))
+    work, files = hand_out(open_dataset(spark, source), workspace, only_changes=False)
+    written = files.groupBy("tree", "owner", dated_stem("owner", "day").alias("output_name")).agg(
+        F.sum("row_count").alias("row_count"), F.count("*").alias("file_count")
     )
     outputs = f"stack(2, '{FACULTY_TREE}', bucket, '{ALL_ITEMS_TREE}', '{ALL_ITEMS_TREE}')"
     items = (
@@ -95,22 +93,38 @@ def output_names(spark: SparkSession, source: Source) -> DataFrame:
     return next_free_names(taken, named_after == F.coalesce("faculty", F.lit(ALL_ITEMS_TREE)))
 
 
-def make_work_list(data: Dataset, workspace: Workspace, only_changes: bool) -> DataFrame:
-    """The rows to hand out, with their bucket. Fails if there is no export.
+def hand_out(
+    data: Dataset, workspace: Workspace, only_changes: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Deliver the newest export, or fail without one. Returns the rows and the files written.
 
-    A list of changes is stored before any workbook is written, so that this run's own workbooks
+    The list of changes is stored before any workbook is written, so that this run's own workbooks
     can never count as known.
     """
-    rows = data.dated_rows([data.newest_export()])
+    rows, mapping = data.dated_rows([data.newest_export()]), data["department_map"]
     if not only_changes:
-        return with_bucket(prepare(rows, data["department_map"]))
-    delta = snapshot_delta(data.newest_items(), data.faculty_rows())
-    work, _ = run_together(
+        work = with_bucket(prepare(rows, mapping))
+        return work, deliver_work(work, workspace)
+
+    delta = with_bucket(prepare(snapshot_delta(data.newest_items(), data.faculty_rows()), mapping))
+    run_together(
         data.spark,
-        lambda: workspace.store("work_list", with_bucket(prepare(delta, data["department_map"]))),
+        lambda: workspace.store("work_list", delta),
         lambda: workspace.quarantine("export_rows", rejected_rows(rows), ROW_IDENTITY),
     )
-    return work
+    return _deliver_work_list(workspace)
+
+
+def finish_last_hand_out(workspace: Workspace) -> None:
+    """Write whatever workbooks a stopped run still owed. Call this before reading the sheets."""
+    if workspace.table("work_list").exists():
+        _deliver_work_list(workspace)
+
+
+def _deliver_work_list(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    table = workspace.table("work_list")
+    work = table.read()
+    return work, deliver_work(work, workspace, tag=f"work list {table.versions()[-1].number}")
 
 
 def deliver_work(work: DataFrame, workspace: Workspace, tag: str | None = None) -> DataFrame:

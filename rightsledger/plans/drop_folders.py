@@ -43,17 +43,9 @@ def ingest_drop_folder(
     files, mapping = data["drop_files"], data["department_map"]
     landed = workspace.table("decoded_files")
     if landed.exists():
-        settled = "old.outcome = 'loaded' OR old.modified_at <=> new.modified_at"
-        files = files.alias("new").join(
-            file_outcomes(landed.read()).alias("old"),
-            F.expr(f"old.file_id = new.file_id AND ({settled})"),
-            "left_anti",
-        )
-    decoded = decode(files, RAW_EXPORT).withColumn("retrieved_on", F.to_date("created_at"))
-    if landed.exists():
-        landed.append(decoded)
+        landed.append(_decode_dated(_unsettled(files, landed.read())))
     else:
-        landed.replace(decoded)
+        landed.replace(_decode_dated(files))
 
     # Tags make this free for earlier versions, and complete any that a stopped run left halfway.
     for version in landed.versions():
@@ -144,6 +136,19 @@ def scan_files(files: DataFrame, layout: Layout, workspace: Workspace) -> DataFr
     return data_rows(decoded)
 
 
+def _decode_dated(files: DataFrame) -> DataFrame:
+    return decode(files, RAW_EXPORT).withColumn("retrieved_on", F.to_date("created_at"))
+
+
+def _unsettled(files: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The files that are new, or that failed to load and have been saved since."""
+    is_settled = F.expr(
+        """old.file_id = new.file_id
+           AND (old.outcome = 'loaded' OR old.modified_at <=> new.modified_at)"""
+    )
+    return files.alias("new").join(file_outcomes(decoded).alias("old"), is_settled, "left_anti")
+
+
 def _load(decoded: DataFrame, mapping: DataFrame, workspace: Workspace, tag: str) -> None:
     items = prepare(identified_rows(decoded), mapping).hint("rebalance", "retrieved_on")
     bad_rows = unidentified_rows(decoded).withColumn("quarantine_reason", F.lit("no_usable_id"))

@@ -47,7 +47,8 @@ def workbook_edits(spark: SparkSession, source: Source) -> DataFrame:
     entered = identified_rows(decode(files, layout))
     handed_out = identified_rows(decode(files, replace(layout, sheet=COMPLETE_SHEET)))
     originals = first_per_key(handed_out, in_file, "row_no")
-    undone = cell_differences(entered, originals, EDITABLE_COLUMNS, in_file, carry=["row_no"])
-    return undone.selectExpr(
+    # Entry rows can repeat an item, so they go first in the comparison, which swaps old and new.
+    swapped = cell_differences(entered, originals, EDITABLE_COLUMNS, in_file, carry=["row_no"])
+    return swapped.selectExpr(
         "file_id", "row_no", "column_name", KEY, "new_value AS old_value", "old_value AS new_value"
     )

@@ -1,19 +1,21 @@
 """The weekly run in both directions: answers go upstream, and new work goes to the faculties."""
 
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rightsledger.operators.columns import stack
 from rightsledger.plans import common_sql as sql
-from rightsledger.plans.distribution import deliver_work, make_work_list
+from rightsledger.plans.distribution import finish_last_hand_out, hand_out
 from rightsledger.plans.imports import read_back
 from rightsledger.runtime import run_together
 from rightsledger.schema import ALL_ITEMS_TREE, DEFAULT_RUN_DATE, FACULTY_TREE, KEY
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
 
+Mode = Literal["read", "export", "both"]
+
 
 def review_round_trip(
     spark: SparkSession,
@@ -22,7 +24,7 @@ def review_round_trip(
     faculties_dir: str | None = None,
     all_items_dir: str | None = None,
     imports_dir: str | None = None,
-    mode: Literal["read", "export", "both"] = "both",
+    mode: Mode = "both",
     only_changes: bool = True,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
@@ -31,34 +33,35 @@ def review_round_trip(
     Mode ``read`` only reads the newest export and hands it out. Mode ``export`` only exports the
     faculties' answers. Mode ``both`` does the two, and also takes answers from all-items sheets.
     """
+    if mode not in get_args(Mode):
+        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(get_args(Mode))}.")
     data = open_dataset(spark, source)
     workspace = Workspace(
         spark, output_dir, faculties=faculties_dir, all_items=all_items_dir, imports=imports_dir
     )
     details = ("manual_classification", "title", "last_change")
 
-    def collect() -> DataFrame:
+    def to_upstream() -> DataFrame:
         trees = (FACULTY_TREE, ALL_ITEMS_TREE) if mode == "both" else (FACULTY_TREE,)
         return read_back(data, workspace, run_date, *trees).selectExpr(
             "'import' AS direction", KEY, "tree AS source", "string(NULL) AS bucket", *details
         )
 
-    def hand_out() -> DataFrame:
-        work = make_work_list(data, workspace, only_changes)
-        deliver_work(work, workspace)
+    def to_faculties() -> DataFrame:
+        work, _ = hand_out(data, workspace, only_changes)
         return work.selectExpr(
             "'review' AS direction", KEY, "'export' AS source", "bucket", *details
         )
 
-    steps = {"read": [hand_out], "export": [collect], "both": [collect, hand_out]}
-    if mode not in steps:
-        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(steps)}.")
-    if hand_out in steps[mode]:
-        data.newest_export()
-    if collect in steps[mode]:
-        # Opening the sheets fixes their list of files, so this run's own workbooks aren't input.
-        data.saved_rows()
-    return stack(*run_together(spark, *steps[mode]))
+    if mode == "export":
+        return to_upstream()
+    data.newest_export()  # Without one, fail before anything is written.
+    finish_last_hand_out(workspace)
+    if mode == "read":
+        return to_faculties()
+    # Opening the sheets fixes their list of files, so this run's own workbooks aren't input.
+    data.saved_rows()
+    return stack(*run_together(spark, to_upstream, to_faculties))
 
 
 REVIEW_ROUND_TRIP_SQL = f"""

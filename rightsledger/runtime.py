@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rightsledger.storage import Storage
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a skewed join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run many similar queries on wide rows. Keep their generated code, also between the
+    # sessions of successive streams, and don't record a call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -61,7 +67,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Materializer]:
     """Yield a :func:`materialize` whose tables are removed when the block ends."""
     with Storage(spark).temporary_folder(f"{shared_folder(spark)}/rightsledger") as folder:
         yield lambda rows: materialize(rows, folder)

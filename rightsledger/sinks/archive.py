@@ -11,7 +11,7 @@ from rightsledger.operators.changes import common_items, new_items
 from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
 from rightsledger.operators.routing import prepare
-from rightsledger.runtime import materialize, run_together, scratch
+from rightsledger.runtime import Materializer, materialize, run_together, scratch
 from rightsledger.schema import NOT_CHECKED
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, STORED_TABLES, Dataset
@@ -63,11 +63,15 @@ class Archive:
             self.applied.append(unrecorded.select("export_id", "file_name", "created_at"))
 
     def merge(self, dated_rows: DataFrame, mapping: DataFrame, tag: str | None = None) -> None:
-        """Merge the rows of any number of exports into all three tables."""
+        """Merge the rows of any number of exports into all three tables.
+
+        ``current`` ends up the same in whatever order exports are merged. The other two only grow,
+        so they keep the row from the export that brought a state or an item first.
+        """
         spark = self.workspace.spark
         with scratch(spark) as keep:
             triaged, backlog = run_together(
-                spark, lambda: keep(merges.triage(dated_rows)), self._inherited_backlog
+                spark, lambda: keep(merges.triage(dated_rows)), lambda: self._backlog(keep)
             )
             states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
             rejects = merges.rejects_in(triaged)
@@ -90,7 +94,7 @@ class Archive:
 
     def repair(self) -> DataFrame:
         """Archive the items that only the history holds, and return those history rows."""
-        missing = self._unarchived_rows(self.history.read())
+        missing = self._unarchived_rows(self.history.read(), materialize)
         self.first_seen.append(missing.drop(*HISTORY_ONLY_COLUMNS))
         return missing
 
@@ -108,7 +112,7 @@ class Archive:
             additions = stack(winners.drop(*HISTORY_ONLY_COLUMNS), new_items(additions, backlog))
         self.first_seen.append(additions, tag)
 
-    def _inherited_backlog(self) -> DataFrame | None:
+    def _backlog(self, keep: Materializer) -> DataFrame | None:
         """What the adopted history holds and the archive lacks; the first merge clears it.
 
         Rows logged by a merge don't count, because a merge that stopped halfway is repeated.
@@ -118,9 +122,9 @@ class Archive:
         inherited = self.history.read()
         if "export_id" in inherited.columns:
             inherited = inherited.where("export_id IS NULL")
-        return materialize(self._unarchived_rows(inherited))
+        return keep(self._unarchived_rows(inherited, keep))
 
-    def _unarchived_rows(self, history: DataFrame) -> DataFrame:
+    def _unarchived_rows(self, history: DataFrame, keep: Materializer) -> DataFrame:
         # Once stored, the few ids are known to be few, so whole history rows needn't be shuffled.
-        unarchived = materialize(new_items(merges.earliest_days(history), self.first_seen.read()))
+        unarchived = keep(new_items(merges.earliest_days(history), self.first_seen.read()))
         return merges.earliest_rows(history, unarchived)

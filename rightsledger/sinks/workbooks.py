@@ -97,16 +97,13 @@ def write_workbooks(
     if not 0 < rows_per_workbook < MAX_SHEET_ROWS:
         raise ValueError(f"A sheet holds 1 to {MAX_SHEET_ROWS - 1} rows below its header.")
     ship_with_tasks()
-    spark = rows.sparkSession
-    storage = Storage(spark)
-    root = storage.qualified(destination.root)
-    existing = read_folder(spark, root).select(
-        folder_name("file_path").alias("folder"), file_name("file_path").alias("file_name")
-    )
-    with storage.temporary_folder(root, keep_on_failure=True) as staging:
-        staged = _stage(rows, sheets, replace(destination, root=root), staging, rows_per_workbook)
-        named = assign_free_names(staged, taken_numbers(existing), "staged_path")
-        written = manifest.written_by(manifest.replace(named, tag))
+    storage = Storage(rows.sparkSession)
+    destination = replace(destination, root=storage.qualified(destination.root))
+    with storage.temporary_folder(destination.root, keep_on_failure=True) as staging:
+        if not (version := manifest.tagged(tag)):
+            staged = _stage(rows, sheets, destination, staging, rows_per_workbook)
+            version = manifest.replace(_named(staged, destination.root), tag)
+        written = manifest.written_by(version)
         moves = written.selectExpr("staged_path", "concat(folder, '/', file_name) AS path")
         moves.mapInArrow(_move_into_place, "moved int").write.format("noop").mode("append").save()
     return written.drop("staged_path")
@@ -125,6 +122,13 @@ def _columns_of(sheets: Sequence[Sheet]) -> list[str]:
     return list(dict.fromkeys(name for sheet in sheets for name in sheet.headers))
 
 
+def _named(staged: DataFrame, root: str) -> DataFrame:
+    existing = read_folder(staged.sparkSession, root).select(
+        folder_name("file_path").alias("folder"), file_name("file_path").alias("file_name")
+    )
+    return assign_free_names(staged, taken_numbers(existing), "staged_path")
+
+
 def _cell_value(column: str, data_type: str) -> str:
     return column if data_type in CELL_TYPES else f"left(string({column}), {MAX_CELL_CHARACTERS})"
 

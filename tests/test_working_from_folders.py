@@ -10,7 +10,7 @@ import pytest
 from rightsledger.catalog import jobs
 from rightsledger.cli import build_parser, main
 from tests.raw_files import by_header, read_workbook, workbook
-from tests.support import bag, day, noon, values, visible_files
+from tests.support import bag, day, noon, stop_before_commit, values, visible_files
 
 HEADERS = ["Material ID", "Department", "Title", "Last change", "Manual classification", "Vol. No"]
 
@@ -93,6 +93,15 @@ def test_two_weeks_of_handing_out_and_reading_back(office):
     assert values(office.run("workbook_edits"), "new_value") == ["Done", "open access"]
 
 
+def test_a_hand_out_that_stopped_halfway_is_completed_not_repeated(office):
+    state = f"--output-dir={office.root / 'state'}"
+    with stop_before_commit("manifests/all_items"):
+        office.run("distribute_export", state)
+    assert office.run("distribute_export", state).count() == 0
+    assert visible_files(office.root / "faculties") == ["SCI/SCI_2024-10-07.xlsx"]
+    assert len(office.sheet("all-items/all_items_2024-10-07.xlsx", "Complete data")) == 3
+
+
 def test_living_workbooks_gain_rows_and_keep_edits(office):
     office.run("refresh_living_workbooks", "--run-date=2024-10-08")
     edited = "living/SCI/SCI_2024-10-08.xlsx"
