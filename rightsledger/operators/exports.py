@@ -50,16 +50,13 @@ def list_exports(
 
 
 def numbered_exports(files: DataFrame) -> DataFrame:
-    """The catalog with each export's ``position``, from 1, and whether it ``is_last``.
-
-    The window needs no partition key, since its input has just one row per export.
-    """
-    in_order = Window.orderBy(*EXPORT_ORDER)
-    return files.select(
-        "export_id",
-        F.to_date("created_at").alias("retrieved_on"),
-        F.row_number().over(in_order).alias("position"),
-        F.lead("export_id").over(in_order).isNull().alias("is_last"),
+    """The catalog with each export's ``position`` and the ``next_export_id``, if there is one."""
+    in_order = files.agg(F.sort_array(F.collect_list(bundle(EXPORT_ORDER))).alias("exports"))
+    return in_order.selectExpr("exports", "posexplode(exports) AS (position, export)").selectExpr(
+        "export.export_id",
+        "to_date(export.created_at) AS retrieved_on",
+        "position",
+        "get(exports, position + 1).export_id AS next_export_id",
     )
 
 

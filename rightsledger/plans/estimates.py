@@ -1,6 +1,6 @@
 """Overviews that read the rows once and shuffle only small summaries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.functions.workflow import is_done
@@ -44,9 +44,9 @@ def approx_export_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """
     rows = keyed(open_dataset(spark, source)["export_rows"])
     sketches = materialize(sketch_groups(rows, ["export_id"], {"items": KEY}, "theta"))
-    later = Window.orderBy("export_id").rowsBetween(1, Window.unboundedFollowing)
-    pairs = sketches.withColumn("later", F.collect_list("export_id").over(later)).selectExpr(
-        "export_id AS export_a", "explode(later) AS export_b"
+    all_ids = sketches.agg(F.collect_list("export_id")).scalar()
+    pairs = sketches.withColumn("ids", all_ids).selectExpr(
+        "export_id AS export_a", "explode(filter(ids, id -> id > export_id)) AS export_b"
     )
     for side in "ab":
         own = sketches.selectExpr(

@@ -50,20 +50,29 @@ def export_churn(spark: SparkSession, source: Source) -> DataFrame:
             "gap": F.col("position") - F.lag("position").over(timeline),
             "is_same": F.lag("last_change").over(timeline).eqNullSafe(F.col("last_change")),
             "is_deleted": is_deleted(),
+            "next_seen_in": F.lead("export_id").over(timeline),
         }
     )
-    counts = items.groupBy("export_id").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count_if(gap IS NULL) AS new_items"),
-        F.expr("count_if(gap > 1) AS returned_items"),
-        F.expr("count_if(gap = 1 AND NOT is_same) AS changed_items"),
-        F.expr("count_if(gap = 1 AND is_same) AS unchanged_items"),
-        F.expr("count_if(gap = 1 AND NOT is_same AND is_deleted) AS deleted_items"),
+    measures = {
+        "items": "true",
+        "new_items": "gap IS NULL",
+        "returned_items": "gap > 1",
+        "changed_items": "gap = 1 AND NOT is_same",
+        "unchanged_items": "gap = 1 AND is_same",
+        "deleted_items": "gap = 1 AND NOT is_same AND is_deleted",
+    }
+    # An item counts for its own export, and as vanished for the next one if that lacks it.
+    vanishes_in = "nullif(next_export_id, next_seen_in)"
+    counts = (
+        items.selectExpr("*", f"stack(2, export_id, true, {vanishes_in}, false) AS (at, is_there)")
+        .where("at IS NOT NULL")
+        .groupBy(F.col("at").alias("export_id"))
+        .agg(
+            *[F.expr(f"count_if(is_there AND {test}) AS {n}") for n, test in measures.items()],
+            F.expr("count_if(NOT is_there) AS vanished_items"),
+        )
     )
-    per_export = exports.join(counts, "export_id", "left").fillna(0)
-    items_before = F.lag("items", default=0).over(Window.orderBy("position"))
-    vanished = items_before - F.col("changed_items") - F.col("unchanged_items")
-    return per_export.withColumn("vanished_items", vanished).drop("position", "is_last")
+    return exports.select("export_id", "retrieved_on").join(counts, "export_id", "left").fillna(0)
 
 
 def item_presence_spans(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +91,7 @@ def item_presence_spans(spark: SparkSession, source: Source) -> DataFrame:
             F.min("retrieved_on").alias("first_seen"),
             F.max("retrieved_on").alias("last_seen"),
             F.count("*").alias("export_count"),
-            F.bool_or("is_last").alias("ongoing"),
+            F.bool_or(F.isnull("next_export_id")).alias("ongoing"),
         )
     )
     in_order = Window.partitionBy(KEY).orderBy("missed")

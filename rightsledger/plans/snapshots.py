@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from rightsledger.errors import NoExportError, OutputExistsError
 from rightsledger.functions.filenames import is_workbook
 from rightsledger.operators.columns import init_workflow, sheet_columns, stamp_dates
-from rightsledger.operators.exports import Export, list_exports
-from rightsledger.operators.keyed import absent_from
+from rightsledger.operators.exports import EXPORT_ORDER, Export, list_exports
+from rightsledger.operators.keyed import absent_from, last_per_key
 from rightsledger.operators.routing import map_faculty, with_bucket
 from rightsledger.plans import common_sql as sql
 from rightsledger.schema import (
     ALL_ITEMS_TREE,
     DEFAULT_RUN_DATE,
     EXPORT_COLUMNS,
+    EXPORT_ROWS_SCHEMA,
     KEY,
     NO_REMARKS,
     NOT_CHECKED,
@@ -28,6 +29,8 @@ from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 from rightsledger.storage import Storage
 
+SNAPSHOT_SCHEMA = f"{EXPORT_ROWS_SCHEMA}, snapshot_date date, faculty string"
+
 
 def archive_snapshot(
     spark: SparkSession,
@@ -119,15 +122,16 @@ def latest_snapshot(
 
 
 def _store_all(data: Dataset, workspace: Workspace) -> SnapshotTable:
-    """Write only the exports that would be left standing, all in one job."""
-    empty = absent_from(data["export_files"], data["export_rows"], ["export_id"])
-    skipped = set(list_exports(workspace.report("skipped_exports", empty)))
-    by_day = {export.retrieved_on: export for export in data.exports() if export not in skipped}
-    standing = list(by_day.values())
-    rows = map_faculty(data.dated_rows(standing), data["department_map"])
-    rows = rows.withColumnRenamed("retrieved_on", "snapshot_date").drop("created_at")
-    snapshots = SnapshotTable(data.spark, workspace.path("snapshots"), rows.schema)
-    snapshots.store(rows, tag=f"exports {[export.export_id for export in standing]}")
+    """Write only the exports that would be left standing and aren't stored yet, in one job."""
+    files = data["export_files"]
+    snapshots = SnapshotTable(data.spark, workspace.path("snapshots"), SNAPSHOT_SCHEMA)
+    empty = absent_from(files, data["export_rows"], ["export_id"])
+    filled = files.join(workspace.report("skipped_exports", empty), "export_id", "left_anti")
+    by_day = filled.withColumn("day", F.to_date("created_at"))
+    standing = last_per_key(by_day, ["day"], *EXPORT_ORDER)
+    if pending := list_exports(absent_from(standing, snapshots.read(), ["export_id"])):
+        rows = map_faculty(data.dated_rows(pending), data["department_map"])
+        snapshots.store(rows.withColumnRenamed("retrieved_on", "snapshot_date").drop("created_at"))
     return snapshots
 
 

@@ -198,7 +198,8 @@ class Table:
         """Without rows, Spark writes no partition folder and at most one file."""
         entries = [name for name in self._storage.children(written) if name[0] not in "._"]
         if len(entries) == 1 and not self.partition_by:
-            return self.spark.read.schema(f"{VERSION} int").parquet(written).isEmpty()
+            without_columns = self.spark.read.schema(StructType())
+            return without_columns.parquet(f"{written}/{entries[0]}").isEmpty()
         return not entries
 
     def _commit(
@@ -224,9 +225,9 @@ class SnapshotTable(Table):
         """The stored dates in ascending order, from folder names alone."""
         return sorted(self._date_folders(self.in_force()))
 
-    def store(self, rows: DataFrame, tag: str | None = None) -> Version | None:
+    def store(self, rows: DataFrame) -> Version | None:
         """Replace the dates that occur in ``rows``, all at once, and leave the others alone."""
-        return self.append(rows, tag)
+        return self.append(rows)
 
     def read(self, as_of: int | None = None, with_version: bool = False) -> DataFrame:
         versions = self.in_force(as_of)

@@ -7,7 +7,7 @@ summary and never affects another file.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -59,16 +59,17 @@ class Layout:
     ``required`` headers must occur exactly once; others may repeat only if ``repeats_allowed``.
     """
 
-    types: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, str]
     sheet: str | None = None
     required: tuple[str, ...] = ()
     repeats_allowed: bool = False
     keep_other_columns: bool = False
+    or_first_sheet: bool = False
 
     def only(self, *names: str) -> "Layout":
         """The same checks, but fewer columns. With none, only the summaries are returned."""
         types = {name: self.types[name] for name in names}
-        return Layout(types, self.sheet, self.required, self.repeats_allowed)
+        return replace(self, types=types, keep_other_columns=False)
 
     def faults(self, names: list[str | None]) -> list[str]:
         counts = Counter(filter(None, names))
@@ -155,10 +156,11 @@ def _decode_file(layout: Layout, path: str, content: bytes) -> Iterator[pa.Recor
     nulls, day_zero = {None}, None
     if layout.sheet or path.endswith(WORKBOOK_SUFFIX):
         book = Workbook(content)
-        if layout.sheet and layout.sheet not in book.sheets:
+        sheet = layout.sheet if layout.sheet in book.sheets else list(book.sheets)[0]
+        if layout.sheet not in (None, sheet) and not layout.or_first_sheet:
             yield _records(outcome=["missing_sheet"], detail=[layout.sheet])
             return
-        rows, day_zero = book.rows(layout.sheet or list(book.sheets)[0]), book.day_zero
+        rows, day_zero = book.rows(sheet), book.day_zero
     elif path.endswith(CSV_SUFFIX):
         rows, nulls = csv_rows(content), {None, *CSV_NULL_TOKENS}
     else:

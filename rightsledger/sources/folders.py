@@ -1,5 +1,7 @@
 """The ledger's input tables, read straight from the folders that people work in."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from rightsledger.sources.mapping import latest_valid_revision, mapping_entries,
 from rightsledger.storage import Storage
 
 VERSION_COLUMNS = ("last_change", "status")
+COMPLETE_OR_FIRST = replace(HANDED_OUT, or_first_sheet=True).only(*ENTRY_COLUMNS, *VERSION_COLUMNS)
 LIVING_WORKBOOK = Layout(LIVING_TYPES, required=(KEY,))
 
 # Spreadsheet programs put a file with this prefix beside every workbook that is open.
@@ -60,6 +63,8 @@ class Folders(Dataset):
         The ``output_dir`` of earlier runs, for reports on their archive tables and living sheets.
     ``tables_dir``
         Parquet tables for whatever the other locations don't supply.
+    ``multiline_csv``
+        Turn this off if no field of a CSV export holds a line break, so that Spark can split it.
     """
 
     def __init__(
@@ -73,9 +78,11 @@ class Folders(Dataset):
         drop_dir: str | None = None,
         state_dir: str | None = None,
         tables_dir: str | None = None,
+        multiline_csv: bool = True,
     ):
         super().__init__(spark, tables_dir)
         self._exports_dir = exports_dir
+        self._multiline_csv = multiline_csv
         trees = {FACULTY_TREE: faculties_dir, ALL_ITEMS_TREE: all_items_dir}
         self._trees = {tree: folder for tree, folder in trees.items() if folder}
         self._readers = readers = {}
@@ -87,7 +94,7 @@ class Folders(Dataset):
         if exports_dir:
             readers["raw_exports"] = lambda: _export_candidates(spark, exports_dir)
             readers["export_files"] = self._export_files
-            readers["export_rows"] = lambda: read_exports(self["raw_exports"])
+            readers["export_rows"] = lambda: read_exports(self["raw_exports"], multiline_csv)
         if mapping_file:
             readers["mapping_revisions"] = lambda: read_mapping_files(spark, mapping_file)
             readers["department_map"] = self._mapping_in_force
@@ -118,7 +125,8 @@ class Folders(Dataset):
         if not self._exports_dir:
             return super()._rows_of(export_ids)
         name = f"rows of exports {export_ids}"
-        self._readers[name] = lambda: read_exports(self._raw_exports(export_ids))
+        files = self._raw_exports(export_ids)
+        self._readers[name] = lambda: read_exports(files, self._multiline_csv)
         return self[name]
 
     def _raw_exports(self, export_ids: list[int]) -> DataFrame:
@@ -154,7 +162,7 @@ class Folders(Dataset):
         return read_review_rows(self["raw_sheets"].select("file_id", "file_path", "content"))
 
 
-def read_exports(files: DataFrame) -> DataFrame:
+def read_exports(files: DataFrame, multiline_csv: bool = True) -> DataFrame:
     """Raw export files as ``export_rows``, unknown columns included. A damaged file is an error.
 
     CSV files go through Spark's own reader, which streams them, so they can be of any size.
@@ -174,8 +182,8 @@ def read_exports(files: DataFrame) -> DataFrame:
         ),
     ]
     for file in files.where(is_csv("file_path")).select("file_id", "file_path").collect():
-        rows = require_columns(read_csv_export(spark, file.file_path), [KEY]).drop(*reserved)
-        parts.append(rows.withColumn("export_id", F.lit(file.file_id).cast("bigint")))
+        rows = read_csv_export(spark, file.file_path, multiline_csv).drop(*reserved)
+        parts.append(require_columns(rows, [KEY]).withColumn("export_id", F.lit(file.file_id)))
     return materialize(stack(*parts).withColumn("row_id", F.monotonically_increasing_id()))
 
 
@@ -187,7 +195,7 @@ def read_review_rows(files: DataFrame) -> DataFrame:
     """
     with scratch(files.sparkSession) as keep:
         entered = keep(decode(files, ENTERED))
-        complete = keep(data_rows(decode(files, HANDED_OUT.only(*ENTRY_COLUMNS, *VERSION_COLUMNS))))
+        complete = keep(data_rows(decode(files, COMPLETE_OR_FIRST)))
         in_file = ("file_id", KEY)
         versions = first_per_key(complete, in_file, "row_no").select(*in_file, *VERSION_COLUMNS)
         with_entries = file_outcomes(entered).where("outcome IN ('loaded', 'empty')")

@@ -278,6 +278,14 @@ def test_a_snapshot_is_replaced_only_on_request_and_its_list_never(spark, one_ex
     assert len(visible_files(f"{out}/central_copies")) == 2
 
 
+def test_a_backfill_writes_only_the_dates_that_are_not_stored(spark, dataset, out):
+    snapshots.backfill_snapshots(spark, dataset(**told(weeks=2)), out)
+    summary = snapshots.backfill_snapshots(spark, dataset(**told()), out)
+    assert values(summary, "export_id") == [1, 2, 3]
+    (added,) = visible_files(f"{out}/snapshots/table_version=2")
+    assert added.startswith("snapshot_date=2024-10-03/")
+
+
 def test_faculty_copies_are_made_once_per_date(spark, one_export, out):
     folder = one_export()
     snapshots.archive_faculty_snapshot(spark, folder, out)

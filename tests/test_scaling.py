@@ -51,10 +51,11 @@ def test_a_hot_key_is_thinned_out_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_no_forced_broadcast_cross_join_or_needless_python(spark, awkward, settings, name):
+def test_reports_avoid_plan_nodes_that_do_not_scale(spark, awkward, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = planned(REPORTS[name](spark, awkward))
     assert not re.search("Broadcast|Cartesian", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert bool(re.search("Python|InArrow", plan)) == (name in DECODE_FILES | NORMALISE_UNICODE)
 
 

@@ -93,6 +93,14 @@ def test_two_weeks_of_handing_out_and_reading_back(office):
     assert values(office.run("workbook_edits"), "new_value") == ["Done", "open access"]
 
 
+def test_answers_are_taken_from_a_list_whose_only_sheet_has_another_name(office):
+    headers = ["material_id", "workflow_status", "manual_classification"]
+    lines = [headers, [9, "Done", "open access"]]
+    (office.root / "all-items").mkdir()
+    (office.root / "all-items/older.xlsx").write_bytes(workbook({"Sheet1": lines}))
+    assert values(office.run("review_round_trip").where("direction = 'import'")) == [9]
+
+
 def test_a_hand_out_that_stopped_halfway_is_completed_not_repeated(office):
     state = f"--output-dir={office.root / 'state'}"
     with stop_before_commit("manifests/all_items"):
