@@ -1,5 +1,7 @@
 """Change detection between incoming items and what is known already.
 
+``items`` has one row per item, while ``known`` may hold an item any number of times.
+
 A *version* of an item is its id together with ``last_change``. With ``null_safe`` off, the
 operators follow plain SQL comparison, under which a change to or from null goes unnoticed.
 """
@@ -13,20 +15,20 @@ from rightsledger.functions.text import bundle, differing_cells, quoted
 from rightsledger.functions.workflow import is_deleted
 from rightsledger.operators.columns import blank_nulls
 from rightsledger.operators.exports import keyed
-from rightsledger.operators.keyed import absent_from, first_per_key, lookup, present_in
+from rightsledger.operators.keyed import absent_from, first_per_key, lookup
 from rightsledger.schema import KEY
 
 VERSION_KEY = (KEY, "last_change")
 
 
-def new_items(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """Incoming rows whose item isn't known."""
-    return absent_from(keyed(incoming), known, [KEY])
+def new_items(items: DataFrame, known: DataFrame) -> DataFrame:
+    """The items that aren't known."""
+    return keyed(items).join(known.select(KEY).distinct(), KEY, "left_anti")
 
 
-def common_items(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """Incoming rows whose item is known."""
-    return present_in(keyed(incoming), known, [KEY])
+def common_items(items: DataFrame, known: DataFrame) -> DataFrame:
+    """The items that are known."""
+    return items.join(known.select(KEY).distinct(), KEY, "left_semi")
 
 
 def changed_items(items: DataFrame, known: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -38,7 +40,7 @@ def changed_items(items: DataFrame, known: DataFrame, null_safe: bool = True) ->
 def snapshot_delta(
     items: DataFrame, known: DataFrame, null_safe: bool = True, deleted_only: bool = False
 ) -> DataFrame:
-    """The new and changed among ``items`` (one row each), told apart by ``change_type``.
+    """The new and changed items, told apart by ``change_type``.
 
     With ``deleted_only``, changed items are kept only if upstream has deleted them.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle
 from rightsledger.functions.workflow import bucket_of
+from rightsledger.operators.changes import new_items
 from rightsledger.operators.columns import init_workflow, stack, stamp_dates, widened
 from rightsledger.operators.exports import ROW_ORDER, keyed
 from rightsledger.operators.keyed import absent_from, first_per_key, last_per_key, lookup
@@ -36,7 +37,7 @@ def on_own_sheets(items: DataFrame) -> DataFrame:
 
 def central_additions(living: DataFrame, items: DataFrame, run_date: date | Column) -> DataFrame:
     """The rows that the central sheet gains from the items of an export."""
-    unseen = absent_from(items.drop(*ROW_ORDER), central_rows(living), [KEY])
+    unseen = new_items(items.drop(*ROW_ORDER), central_rows(living))
     unseen = init_workflow(unseen, NOT_CHECKED).withColumn("sheet_name", F.lit(CENTRAL_SHEET))
     return stamp_dates(unseen, added_to_sheet_on=run_date)
 
@@ -47,7 +48,14 @@ def faculty_additions(living: DataFrame, run_date: date | Column) -> DataFrame:
     The central sheet's own ``faculty`` decides, so that corrections made there take effect.
     """
     latest = last_per_key(keyed(central_rows(living)), [KEY], "row_id").drop("row_id")
-    unseen = absent_from(latest.withColumn("sheet_name", bucket_of("faculty")), living, SHEET_KEY)
+    # An item is on a handful of sheets at most. Joining on the item alone reuses the partitioning.
+    places = living.groupBy(KEY).agg(F.collect_set("sheet_name").alias("_sheets"))
+    unseen = (
+        latest.withColumn("sheet_name", bucket_of("faculty"))
+        .join(places, KEY)
+        .where("NOT array_contains(_sheets, sheet_name)")
+        .drop("_sheets")
+    )
     return stamp_dates(init_workflow(unseen, NOT_CHECKED, NO_REMARKS), added_to_sheet_on=run_date)
 
 

@@ -13,7 +13,7 @@ Any number of exports is merged in one pass, with the result of merging them one
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rightsledger.functions.text import quoted
+from rightsledger.functions.text import bundle, quoted
 from rightsledger.operators.columns import require_columns, widened
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
@@ -26,37 +26,73 @@ from rightsledger.operators.keyed import absent_from, last_per_key, lookup
 from rightsledger.schema import KEY, TRACKED
 
 STATE_KEY = (KEY, *TRACKED)
+VERDICT_COLUMNS = ("is_unlogged", "is_unarchived", "latest_state")
 ID_LANES = 100_000
 
 # Orders candidates for an item's first row: the earliest export, and within it the last line.
 FIRST_SIGHTING = "struct(created_at, export_id, ~row_id AS reversed_row_id)"
-WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def triage(dated_rows: DataFrame) -> DataFrame:
-    """Reduce export rows to the few that matter to the archive; most only repeat last week's.
+def triage(
+    dated_rows: DataFrame, current: DataFrame, history: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """Reduce export rows to what the three tables need of them; most only repeat last week's.
 
-    Left are the rejected rows, which get a ``quarantine_reason``, and the first row of every state.
-    An item's very first row also gets ``latest_state``: where and how the item was last seen.
+    Left are the rejected rows, which get a ``quarantine_reason``, and the first row of every state,
+    which tells whether it ``is_unlogged``. An item's very first row also tells whether the item
+    ``is_unarchived``, and has its ``latest_state``: where and how it was last seen. Rows that no
+    table will store keep only their key and tracked columns.
 
-    The verdicts are worked out on the key and tracked columns alone. Whole rows are shuffled only
-    once, by their unique ``row_id``.
+    The verdicts are worked out on those columns alone. Whole rows are shuffled just once, by their
+    unique ``row_id``.
     """
     slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER)
-    of_item = f"PARTITION BY {KEY} ORDER BY {', '.join(EXPORT_ORDER)}"
-    of_state = f"PARTITION BY {', '.join(STATE_KEY)} ORDER BY {', '.join(EXPORT_ORDER)}"
-    seen = f"struct(struct({', '.join(ROW_ORDER)}) AS last_sighting, {', '.join(TRACKED)})"
-    last_seen = f"last({seen}) OVER ({of_item} {WHOLE_PARTITION})"
-    verdicts = items_of(slim).selectExpr(
-        "row_id",
-        f"if(row_number() OVER ({of_item}) = 1, {last_seen}, NULL) AS latest_state",
-        f"row_number() OVER ({of_state}) > 1 AS _is_echo",
-    )
+    verdicts = _verdicts(items_of(slim), current, history, archive)
+    details = [quoted(name) for name in dated_rows.columns if name not in slim.columns]
     return (
         dated_rows.join(verdicts.hint("shuffle_hash"), "row_id", "left")
         .where("_is_echo IS NOT TRUE")
         .withColumn("quarantine_reason", F.when(F.isnull("_is_echo"), rejection_reason()))
-        .drop("_is_echo")
+        .selectExpr(
+            *[
+                f"if(_is_stored, NULL, {name}) AS {name}" if name in details else name
+                for name in map(quoted, dated_rows.columns)
+            ],
+            "quarantine_reason",
+            *VERDICT_COLUMNS,
+        )
+    )
+
+
+def _verdicts(
+    items: DataFrame, current: DataFrame, history: DataFrame, archive: DataFrame
+) -> DataFrame:
+    of_item = Window.partitionBy(KEY).orderBy(*EXPORT_ORDER)
+    of_state = Window.partitionBy(*STATE_KEY).orderBy(*EXPORT_ORDER)
+    to_the_end = of_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = F.struct(bundle(ROW_ORDER).alias("last_sighting"), *TRACKED)
+    lines = items.withColumns(
+        {
+            "is_first": F.row_number().over(of_item) == 1,
+            "last_seen": F.last(seen).over(to_the_end),
+            "_is_echo": F.row_number().over(of_state) > 1,
+            "first_sighting": F.expr(FIRST_SIGHTING),
+        }
+    )
+    in_current = widened(current, lines.select("first_sighting")).selectExpr(
+        KEY, "true AS in_current", "first_sighting AS current_since"
+    )
+    in_archive = archive.selectExpr(KEY, "true AS in_archive").distinct()
+    in_history = history.selectExpr(*STATE_KEY, "true AS in_history").distinct()
+    lines = lines.join(in_current, KEY, "left").join(in_archive, KEY, "left")
+    is_known_item = "in_current AND in_archive AND (first_sighting < current_since) IS NOT TRUE"
+    return lookup(lines, in_history, STATE_KEY, null_safe=TRACKED).selectExpr(
+        "row_id",
+        "_is_echo",
+        f"in_history AND (NOT is_first OR {is_known_item}) AS _is_stored",
+        "in_history IS NULL AS is_unlogged",
+        "is_first AND in_archive IS NULL AS is_unarchived",
+        "if(is_first, last_seen, NULL) AS latest_state",
     )
 
 
@@ -65,18 +101,25 @@ def states_in(triaged: DataFrame) -> DataFrame:
 
 
 def rejects_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("quarantine_reason IS NOT NULL").drop("latest_state")
+    return triaged.where("quarantine_reason IS NOT NULL").drop(*VERDICT_COLUMNS)
+
 
+def states_to_log(states: DataFrame) -> DataFrame:
+    return states.where("is_unlogged").drop(*VERDICT_COLUMNS)
 
-def first_states(states: DataFrame) -> DataFrame:
-    """One row per item: its first."""
-    return states.where("latest_state IS NOT NULL").drop("latest_state", *ROW_ORDER)
+
+def items_to_archive(states: DataFrame) -> DataFrame:
+    return states.where("is_unarchived").drop(*VERDICT_COLUMNS, *ROW_ORDER)
 
 
 def net_effect(states: DataFrame) -> DataFrame:
     """One row per item: its first, but with the tracked values that it was last seen with."""
     latest = {name: F.expr(f"latest_state.{name}") for name in ("last_sighting", *TRACKED)}
-    return first_states(states.withColumns({"first_sighting": F.expr(FIRST_SIGHTING)} | latest))
+    return (
+        states.where("latest_state IS NOT NULL")
+        .withColumns({"first_sighting": F.expr(FIRST_SIGHTING)} | latest)
+        .drop(*VERDICT_COLUMNS, *ROW_ORDER)
+    )
 
 
 def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> DataFrame:

@@ -11,7 +11,6 @@ from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_ORDER
 from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import KEY, NOT_CHECKED, TRACKED
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.workspace import Workspace
@@ -72,14 +71,9 @@ def upsert_current(
 def append_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Log every state that occurs in an export but not in the history; return the new rows."""
     data = open_dataset(spark, source)
-    archive = Archive(Workspace(spark, output_dir))
-    with scratch(spark) as keep:
-        states, _ = run_together(
-            spark,
-            lambda: keep(merges.states_in(merges.triage(data.dated_rows()))),
-            lambda: archive.adopt(data, ["item_history"]),
-        )
-        appended = archive.log(prepare(states, data["department_map"], NOT_CHECKED))
+    archive = Archive(Workspace(spark, output_dir)).adopt(data, ["item_history"])
+    states = merges.states_in(archive.triage(data.dated_rows()))
+    appended = archive.log(prepare(states, data["department_map"], NOT_CHECKED))
     return appended.select(KEY, "export_id", "retrieved_on", *TRACKED, "title", "faculty")
 
 

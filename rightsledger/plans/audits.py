@@ -28,13 +28,17 @@ FOUND_COLUMNS = (KEY, "retrieved_on", "faculty", "period", "title", "classificat
 
 
 def search_archive(
-    spark: SparkSession, source: Source, searches: Sequence[tuple[str, Terms]] = STANDARD_SEARCHES
+    spark: SparkSession,
+    source: Source,
+    searches: Sequence[tuple[str, Terms]] = STANDARD_SEARCHES,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Run searches, each a stored table's name and column-equals-value terms, numbered from 1."""
     data = open_dataset(spark, source)
+    shown = ["*"] if all_columns else FOUND_COLUMNS
     return stack(
         *[
-            search(data.stored(table), terms).selectExpr(f"{number} AS search_no", *FOUND_COLUMNS)
+            search(data.stored(table), terms).selectExpr(f"{number} AS search_no", *shown)
             for number, (table, terms) in enumerate(searches, 1)
         ]
     )

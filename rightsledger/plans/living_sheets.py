@@ -107,10 +107,11 @@ def write_with_backup(
     sheet.append_in_steps(unseen, "_step", [export.export_id for export in data.exports()])
 
     shares = sheet.read(with_version=True).groupBy(VERSION, "export_id", "added_to_sheet_on")
-    held_by = F.explode(F.sequence(VERSION, F.lit(len(sheet.versions()))))
+    numbers = F.lit([version.number for version in sheet.versions()]).cast("array<int>")
+    first_holder = F.array_position(numbers, F.col(VERSION)).cast("int")
     return (
         shares.count()
-        .withColumn("version_no", held_by)
+        .withColumn("version_no", F.explode(F.sequence(first_holder, F.size(numbers))))
         .groupBy("version_no")
         .agg(
             F.max_by("export_id", VERSION).alias("export_id"),

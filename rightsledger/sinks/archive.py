@@ -71,7 +71,7 @@ class Archive:
         spark = self.workspace.spark
         with scratch(spark) as keep:
             triaged, backlog = run_together(
-                spark, lambda: keep(merges.triage(dated_rows)), lambda: self._backlog(keep)
+                spark, lambda: keep(self.triage(dated_rows)), lambda: self._backlog(keep)
             )
             states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
             rejects = merges.rejects_in(triaged)
@@ -79,16 +79,21 @@ class Archive:
                 spark,
                 lambda: self._update_current(states, tag),
                 lambda: self.log(states, tag),
-                lambda: self._archive(merges.first_states(states), backlog, tag),
+                lambda: self._archive(merges.items_to_archive(states), backlog, tag),
                 lambda: self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY),
             )
         self._may_have_backlog = False
 
+    def triage(self, dated_rows: DataFrame) -> DataFrame:
+        """What the tables, as they are now, need of these rows."""
+        return merges.triage(
+            dated_rows, self.current.read(), self.history.read(), self.first_seen.read()
+        )
+
     def log(self, states: DataFrame, tag: str | None = None) -> DataFrame:
-        """Append the states that the history has never held, and return them as written."""
-        history = self.history.read()
-        linked = merges.link_versions(merges.unlogged_states(states, history), history)
-        rows = linked.drop("created_at", "row_id", "latest_state")
+        """Append the triaged states that the history has never held, and return them as written."""
+        linked = merges.link_versions(merges.states_to_log(states), self.history.read())
+        rows = linked.drop("created_at", "row_id")
         version = self.history.append(rows, tag)
         return self.history.written_by(version) if version else rows.limit(0)
 
@@ -102,15 +107,13 @@ class Archive:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
         self.current.replace(merged.drop("merge_action"), tag)
 
-    def _archive(self, firsts: DataFrame, backlog: DataFrame | None, tag: str | None) -> None:
-        """Add the unknown items. For those in the backlog, the earliest rows of either side win."""
-        archive = self.first_seen.read()
-        additions = new_items(firsts, archive)
+    def _archive(self, items: DataFrame, backlog: DataFrame | None, tag: str | None) -> None:
+        """Add ``items`` and the backlog. For an item in both, the earliest rows win."""
         if backlog is not None:
-            rivals = stack(backlog, merges.unlogged_states(common_items(firsts, backlog), backlog))
+            rivals = stack(backlog, merges.unlogged_states(common_items(items, backlog), backlog))
             winners = merges.earliest_rows(rivals, merges.earliest_days(rivals))
-            additions = stack(winners.drop(*HISTORY_ONLY_COLUMNS), new_items(additions, backlog))
-        self.first_seen.append(additions, tag)
+            items = stack(winners.drop(*HISTORY_ONLY_COLUMNS), new_items(items, backlog))
+        self.first_seen.append(items, tag)
 
     def _backlog(self, keep: Materializer) -> DataFrame | None:
         """What the adopted history holds and the archive lacks; the first merge clears it.

@@ -28,7 +28,11 @@ from rightsledger.operators.columns import empty_frame
 from rightsledger.storage import Storage
 
 VERSION = "table_version"
+
+# A version counts once its record has this name. That is the last step of a write, because an
+# object store renames a folder file by file.
 RECORD_FILE = "_version.json"
+PENDING_FILE = "_pending.json"
 
 
 @dataclass(frozen=True)
@@ -149,11 +153,12 @@ class Table:
 
     def check_backup(self) -> None:
         """Fail unless the table's present state is intact, and so can be gone back to."""
-        numbers = [version.number for version in self.versions()]
-        missing = sorted(set(range(1, max(numbers, default=0))) - set(self._numbers()))
         versions = self.in_force()
-        if missing and not (versions[0].replaces and missing[-1] < versions[0].number):
-            raise BackupError(f"Version {missing[-1]} of {self.path} is gone.")
+        if not versions:
+            return
+        first = versions[0].number if versions[0].replaces else 1
+        if missing := set(range(first, versions[-1].number)) - set(self._numbers()):
+            raise BackupError(f"Version {min(missing)} of {self.path} is gone.")
         for version in versions:
             folder = self._folder(version.number)
             found = self._storage.size(folder) - self._storage.size(f"{folder}/{RECORD_FILE}")
@@ -206,8 +211,12 @@ class Table:
         self, staged: str, number: int, replaces: bool, tag: str | None, schema: StructType
     ) -> Version:
         version = Version(number, replaces, tag, self._storage.size(staged), schema.jsonValue())
-        self._storage.create_text(f"{staged}/{RECORD_FILE}", json.dumps(asdict(version)))
-        if not self._storage.publish(staged, self._folder(number)):
+        folder = self._folder(number)
+        self._storage.create_text(f"{staged}/{PENDING_FILE}", json.dumps(asdict(version)))
+        published = self._storage.publish(staged, folder) and self._storage.publish(
+            f"{folder}/{PENDING_FILE}", f"{folder}/{RECORD_FILE}"
+        )
+        if not published:
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written meanwhile.")
         self._records[number] = version
         return version

@@ -12,7 +12,9 @@ from rightsledger.models.suggestions import (
 )
 from rightsledger.schema import REVIEW_CLASSES
 from rightsledger.sources.dataset import Dataset
-from tests.support import bag, day, tuples, weekly_exports
+from tests.support import bag, day, noon, tuples, weekly_exports
+
+MAPPING = [{"department": "Physics", "faculty": "SCI"}, {"department": "Law", "faculty": "LAW"}]
 
 
 def share(flags) -> float:
@@ -41,6 +43,36 @@ def test_suggested_faculties_beat_guessing_the_commonest(spark, samples):
     assert share(row.suggested == row.known_faculty for row in held_out) >= guessing + 0.25
 
 
+def test_classes_come_from_the_document_and_not_from_later_or_upstream_verdicts(spark, dataset):
+    article, slides, _, excerpt, _ = REVIEW_CLASSES
+    kinds = {"article": article, "slides": slides}
+    items, answers = [], []
+    for key, kind in enumerate([*kinds] * 6):
+        is_held_out = key >= 10
+        verdict = {"material_id": key, "manual_classification": kinds[kind]}
+        misleading = {"manual_classification": excerpt} if is_held_out else {}
+        items.append(verdict | misleading | {"material_kind": kind})
+        place = {"row_id": key, "sheet_id": int(is_held_out), "workflow_status": "Done"}
+        answers.append(verdict | misleading | place)
+    files = [{"sheet_id": n, "tree": "faculties", "modified_at": noon(n + 1)} for n in (0, 1)]
+    folder = dataset(sheet_files=files, sheet_rows=answers, **weekly_exports(items))
+    result = predict_manual_classification(spark, folder, train_before=day(2))
+    assert bag(result.select("material_id", "label", "suggested")) == bag(
+        [(10, excerpt, article), (11, excerpt, slides)]
+    )
+
+
+def test_faculties_come_from_words_whatever_their_case(spark, dataset):
+    known = [("Physics", "Quantum optics"), ("Physics", "Optics"), ("Law", "Théorie of torts")]
+    items = [{"department": d, "course_name": name, "uploaded_on": day(1)} for d, name in known]
+    items += [{"course_name": name} for name in ("OPTICS", "optics", "THÉORIE", None, "")]
+    exports = weekly_exports([item | {"material_id": key} for key, item in enumerate(items)])
+    result = suggest_faculty(spark, dataset(department_map=MAPPING, **exports))
+    found = tuples(result.orderBy("material_id").select("suggested", "confidence"))
+    assert [faculty for faculty, _ in found] == ["SCI", "SCI", "LAW", "SCI", "SCI"]
+    assert found[0] == found[1] and found[3] == found[4]
+
+
 def test_null_zero_and_negative_inputs_still_get_a_suggestion(spark, awkward):
     rows = predict_manual_classification(spark, awkward).collect()
     assert rows
@@ -57,7 +89,6 @@ def test_only_examples_before_the_cut_off_are_learned(spark, dataset, train_befo
         {"material_id": 1, "department": "Physics", "uploaded_on": day(1)},
         {"material_id": 2, "department": "Law", "uploaded_on": day(2), "title": "Torts"},
     ]
-    mapping = [{"department": "Physics", "faculty": "SCI"}, {"department": "Law", "faculty": "LAW"}]
-    folder = dataset(department_map=mapping, **weekly_exports(items))
+    folder = dataset(department_map=MAPPING, **weekly_exports(items))
     result = suggest_faculty(spark, folder, train_before=train_before).orderBy("material_id")
     assert tuples(result.select("material_id", "suggested", "confidence")) == expected

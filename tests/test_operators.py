@@ -45,7 +45,9 @@ def test_colliding_headers_are_refused(spark):
         columns.normalize_headers(spark.createDataFrame([(1, 2)], ["A b", "a_b"]))
 
 
-@pytest.mark.parametrize("operator", [check_rows, merges.triage, columns.entry_view])
+@pytest.mark.parametrize(
+    "operator", [check_rows, columns.entry_view, lambda rows: merges.triage(rows, rows, rows, rows)]
+)
 def test_missing_columns_fail_before_any_work(versions, operator):
     with pytest.raises(ColumnError, match="ml_prediction"):
         operator(versions())

@@ -53,6 +53,14 @@ def test_a_failed_write_leaves_the_last_version_in_force(spark, table):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_half_published_folder_is_passed_over(spark, table, out):
+    table.append(spark.range(1))
+    spark.range(5, 9).write.parquet(f"{out}/table_version=2")
+    table.append(spark.range(1, 2))
+    table.check_backup()
+    assert values(Table(spark, out).read(), "id") == [0, 1]
+
+
 def test_a_second_writer_is_noticed(spark, table, out):
     def overtaken(_written):
         Table(spark, out).append(spark.range(1))
