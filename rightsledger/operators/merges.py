@@ -44,7 +44,7 @@ def triage(
     table will store keep only their key and tracked columns.
 
     The verdicts are worked out on those columns alone. Whole rows are shuffled just once, by their
-    unique ``row_id``.
+    unique ``row_id``, and a hash join with the much narrower verdicts spares sorting them.
     """
     slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER)
     verdicts = _verdicts(items_of(slim), current, history, archive)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.operators.columns import sheet_columns, stack
-from rightsledger.operators.living import central_additions, faculty_additions
+from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
+from rightsledger.operators.living import archive_additions, central_additions, faculty_additions
 from rightsledger.operators.routing import map_faculty
 from rightsledger.plans.living_sheets import REFRESH_LIVING_SHEETS_SQL
 from rightsledger.schema import DEFAULT_RUN_DATE
@@ -27,10 +28,12 @@ def refresh_living_workbooks(
     output_dir: str | None = None,
     living_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    from_archive: bool = False,
 ) -> DataFrame:
     """Top up the workbooks in ``living_dir`` from the newest export; count the rows written.
 
-    If there are no workbooks yet, the source's own living sheets are written along.
+    With ``from_archive`` they gain the archive's items instead. If there are no workbooks
+    yet, the source's own living sheets are written along.
     """
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir, living=living_dir)
@@ -41,10 +44,15 @@ def refresh_living_workbooks(
         living = read_living_workbooks(spark, folder)
         unwritten = living.limit(0)
 
-    items = map_faculty(data.newest_items(), data["department_map"])
-    central = central_additions(living, items, run_date)
-    rows = stack(unwritten, central, faculty_additions(stack(living, central), run_date))
-    rows = workspace.store("living_additions", rows)
+    if from_archive:
+        additions = archive_additions(living, data.stored("archive"), run_date)
+    else:
+        workspace.quarantine("export_rows", rejected_rows(data.newest_rows()), ROW_IDENTITY)
+        items = map_faculty(data.newest_items(), data["department_map"])
+        central = central_additions(living, items, run_date)
+        additions = stack(central, faculty_additions(stack(living, central), run_date))
+
+    rows = workspace.store("living_additions", stack(unwritten, additions))
     sheet = F.col("sheet_name")
     destination = Destination(folder, sheet, F.lit(run_date), [sheet])
     sheets = plain_sheets(sheet_columns(rows.drop("sheet_name")))

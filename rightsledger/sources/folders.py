@@ -1,5 +1,6 @@
 """The ledger's input tables, read straight from the folders that people work in."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,6 @@ from rightsledger.schema import (
     ADDED_TYPES,
     ALL_ITEMS_TREE,
     ENTRY_COLUMNS,
-    EXPORT_COLUMNS,
     EXPORT_ROWS_SCHEMA,
     FACULTY_TREE,
     KEY,
@@ -40,7 +40,7 @@ from rightsledger.storage import Storage
 
 VERSION_COLUMNS = ("last_change", "status")
 COMPLETE_OR_FIRST = replace(HANDED_OUT, or_first_sheet=True).only(*ENTRY_COLUMNS, *VERSION_COLUMNS)
-LIVING_WORKBOOK = Layout(LIVING_TYPES, required=(KEY,))
+LIVING_WORKBOOK = Layout(LIVING_TYPES, required=(KEY,), keep_other_columns=True)
 
 # Spreadsheet programs put a file with this prefix beside every workbook that is open.
 LOCK_FILE_PREFIX = "~$"
@@ -168,18 +168,11 @@ def read_exports(files: DataFrame, multiline_csv: bool = True) -> DataFrame:
     CSV files go through Spark's own reader, which streams them, so they can be of any size.
     """
     spark = files.sparkSession
-    decoded = _decode_or_fail(files.where(is_workbook("file_path")), RAW_EXPORT)
-    headers = file_outcomes(decoded).select(F.explode("headers").alias("header")).distinct()
-    names = {column_name(row.header) for row in headers.collect() if row.header}
-    reserved = {*ADDED_TYPES, *BOOKKEEPING_COLUMNS}
-    unknown = sorted(names - reserved - set(EXPORT_COLUMNS))
+    reserved = (*ADDED_TYPES, *BOOKKEEPING_COLUMNS)
+    workbooks = files.where(is_workbook("file_path")).selectExpr("*", "file_id AS export_id")
     parts = [
         empty_frame(spark, EXPORT_ROWS_SCHEMA),
-        data_rows(decoded).select(
-            F.col("file_id").alias("export_id"),
-            *EXPORT_COLUMNS,
-            *[F.col("other_columns")[name].alias(name) for name in unknown],
-        ),
+        _whole_rows(workbooks, RAW_EXPORT, carry=["export_id"]).drop(*ADDED_TYPES),
     ]
     for file in files.where(is_csv("file_path")).select("file_id", "file_path").collect():
         rows = read_csv_export(spark, file.file_path, multiline_csv).drop(*reserved)
@@ -218,8 +211,8 @@ def read_living_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = _workbooks(spark, folder).where(~F.col("file_name").contains("_backup_"))
     files = files.withColumn("sheet_name", _top_entry(spark, folder))
-    rows = _with_row_ids(data_rows(_decode_or_fail(files, LIVING_WORKBOOK)))
-    return materialize(rows.selectExpr("row_id", "sheet_name", *LIVING_TYPES))
+    rows = _whole_rows(files, LIVING_WORKBOOK, carry=["file_id", "row_no", "sheet_name"])
+    return materialize(_with_row_ids(rows).drop("file_id", "row_no"))
 
 
 def _export_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,9 +242,17 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
     return in_order.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def _decode_or_fail(files: DataFrame, layout: Layout) -> DataFrame:
-    """Decode files that mustn't be skipped, since their items would then seem gone or new."""
+def _whole_rows(files: DataFrame, layout: Layout, carry: Sequence[str]) -> DataFrame:
+    """The rows of ``files`` with a column for every header, known or not.
+
+    A bad file is an error. If it were skipped, its items would seem gone or new.
+    """
     decoded = materialize(decode(files, layout))
-    if bad := file_outcomes(decoded).where("outcome NOT IN ('loaded', 'empty')").first():
+    summaries = file_outcomes(decoded)
+    if bad := summaries.where("outcome NOT IN ('loaded', 'empty')").first():
         raise UnreadableInputError(f"{bad.file_path}: {bad.outcome} ({bad.detail})")
-    return decoded
+    headers = summaries.select(F.explode("headers")).distinct().collect()
+    names = {column_name(header) for (header,) in headers if header}
+    unknown = sorted(names - {*layout.types, *carry, *BOOKKEEPING_COLUMNS})
+    others = [F.col("other_columns")[name].alias(name) for name in unknown]
+    return data_rows(decoded).select(*carry, *layout.types, *others)

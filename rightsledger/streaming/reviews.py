@@ -133,12 +133,22 @@ class Confirmations(StreamingJob):
             lambda: self.answers.written_by(self.answers.append(answers, tag)),
             lambda: self.sightings.written_by(self.sightings.append(sightings, tag)),
         )
+        old_answers = _near(old_answers, "modified_at", new_sightings, "created_at")
+        old_sightings = _near(old_sightings, "created_at", new_answers, "modified_at")
         matches = stack(
-            _confirming(new_answers, self.sightings.read()), _confirming(old_answers, new_sightings)
+            _confirming(new_answers, stack(old_sightings, new_sightings)),
+            _confirming(old_answers, new_sightings),
         )
         self.confirmed.append(matches, tag)
 
 
+def _near(kept: DataFrame, kept_time: str, new: DataFrame, new_time: str) -> DataFrame:
+    """The kept rows that are close enough in time to match any new one. Only those are shuffled."""
+    margin = f"INTERVAL {CONFIRMATION_DAYS} DAYS"
+    span = new.selectExpr(f"array(min({new_time}) - {margin}, max({new_time}) + {margin})").scalar()
+    return kept.where(F.col(kept_time).between(span[0], span[1]))
+
+
 def _confirming(answers: DataFrame, sightings: DataFrame) -> DataFrame:
     deadline = f"modified_at + INTERVAL {CONFIRMATION_DAYS} DAYS"
     return (

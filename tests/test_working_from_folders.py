@@ -135,6 +135,19 @@ def test_the_archive_can_be_built_from_raw_exports_and_searched(office):
     search = json.dumps(["item_history", {"material_id": 2}])
     found = office.run("search_archive", f"--state-dir={state}", "--searches", search)
     assert values(found, "retrieved_on") == [day(7), day(14)]
+    written = office.run("refresh_living_workbooks", f"--state-dir={state}", "--from-archive")
+    assert bag(written) == bag([("all", 4), ("SCI", 3), ("LAW", 1)])
+
+
+def test_a_faculty_corrected_on_the_central_workbook_gets_the_whole_row(office):
+    headers = ["material_id", "faculty", "vol._no"]
+    central = workbook({"Sheet1": [headers, [1, "LAW", "ix"], [2, "SCI"], [3, "SCI"]]})
+    (office.root / "living").mkdir()
+    (office.root / "living/all.xlsx").write_bytes(central)
+    (office.root / "living/all_backup_2024-10-01.xlsx").write_bytes(b"never opened")
+    written = office.run("refresh_living_workbooks", "--run-date=2024-10-08")
+    assert bag(written) == bag([("LAW", 1), ("SCI", 2)])
+    assert office.sheet("living/LAW/LAW_2024-10-08.xlsx", "Complete data")[0]["vol._no"] == "ix"
 
 
 def test_a_damaged_export_stops_the_run_only_if_it_is_needed(office, capsys):
