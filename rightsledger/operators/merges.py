@@ -67,6 +67,11 @@ def triage(
 def _verdicts(
     items: DataFrame, current: DataFrame, history: DataFrame, archive: DataFrame
 ) -> DataFrame:
+    """Per kept line, the verdict columns and two that only :func:`triage` needs.
+
+    ``_is_echo``: an earlier export of the batch has the same state. ``_is_stored``: every table
+    that would take the whole row has its own already.
+    """
     of_item = Window.partitionBy(KEY).orderBy(*EXPORT_ORDER)
     of_state = Window.partitionBy(*STATE_KEY).orderBy(*EXPORT_ORDER)
     to_the_end = of_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

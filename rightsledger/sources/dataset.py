@@ -84,12 +84,14 @@ class Dataset:
             return self._tables[name]
 
     def _open(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        if name in FIRST_RUN_SCHEMAS and not (self.folder and Storage(self.spark).exists(path)):
-            return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
-        if not self.folder:
+        storage, path = Storage(self.spark), f"{self.folder}/{name}.parquet"
+        if self.folder and storage.exists(path):
+            return self.spark.read.load(path, "parquet", FIXED_SCHEMAS.get(name))
+        if self.folder and not storage.exists(self.folder):
+            raise UnreadableInputError(f"There is no folder {self.folder}.")
+        if name not in FIRST_RUN_SCHEMAS:
             raise UnreadableInputError(f"None of the given locations supplies the table {name}.")
-        return self.spark.read.load(path, "parquet", FIXED_SCHEMAS.get(name))
+        return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
 
     def refresh(self) -> None:
         """Forget what has been opened, so that files added since are seen."""

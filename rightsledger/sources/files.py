@@ -27,19 +27,20 @@ def read_folder(
     if not Storage(spark).exists(folder):
         return empty_frame(spark, RAW_FILES_SCHEMA)
     found = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=recursive)
-    files = _as_raw_files(found, "_metadata.file_path")
+    files = _as_raw_files(found)
     if not with_empty_files:
         return files
     # Spark's scans skip zero-byte files, but the listing that it has made already names them.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    listed = listing.selectExpr("uri", "timestamp(NULL) AS modificationTime", "X'' AS content")
-    return files.union(_as_raw_files(listed, "uri").join(files, "file_id", "left_anti"))
+    metadata = "struct(uri AS file_path, timestamp(NULL) AS file_modification_time)"
+    listed = listing.selectExpr(f"{metadata} AS _metadata", "X'' AS content")
+    return files.union(_as_raw_files(listed).join(files, "file_id", "left_anti"))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_folder` as a stream of the files that land."""
     landing = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **WATCH_OPTIONS)
-    return _as_raw_files(landing, "_metadata.file_path")
+    return _as_raw_files(landing)
 
 
 def csv_headers(spark: SparkSession, path: str) -> list[str]:
@@ -64,12 +65,15 @@ def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> D
     )
 
 
-def _as_raw_files(found: DataFrame, uri: str) -> DataFrame:
-    path = f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([a-z0-9]+):///', '$1:/')"
+def _as_raw_files(found: DataFrame) -> DataFrame:
+    """Everything but the content comes from ``_metadata``, so filters on it skip whole files."""
+    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    path = f"regexp_replace({decoded}, '^([a-z0-9]+):///', '$1:/')"
+    written_at = "cast(_metadata.file_modification_time AS timestamp_ntz)"
     return found.selectExpr(
         f"xxhash64({path}) AS file_id",
         f"{path} AS file_path",
-        "cast(modificationTime AS timestamp_ntz) AS created_at",
-        "cast(modificationTime AS timestamp_ntz) AS modified_at",
+        f"{written_at} AS created_at",
+        f"{written_at} AS modified_at",
         "content",
     )

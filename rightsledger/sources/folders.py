@@ -130,10 +130,10 @@ class Folders(Dataset):
         return self[name]
 
     def _raw_exports(self, export_ids: list[int]) -> DataFrame:
-        return self["raw_exports"].where(F.col("file_id").isin(export_ids))
+        return self["raw_exports"].where(F.col("export_id").isin(export_ids))
 
     def _export_files(self) -> DataFrame:
-        return self["raw_exports"].drop("content").withColumnRenamed("file_id", "export_id")
+        return self["raw_exports"].drop("file_id", "content")
 
     def _mapping_in_force(self) -> DataFrame:
         revisions = self["mapping_revisions"]
@@ -169,14 +169,14 @@ def read_exports(files: DataFrame, multiline_csv: bool = True) -> DataFrame:
     """
     spark = files.sparkSession
     reserved = (*ADDED_TYPES, *BOOKKEEPING_COLUMNS)
-    workbooks = files.where(is_workbook("file_path")).selectExpr("*", "file_id AS export_id")
+    workbooks = files.where(is_workbook("file_path"))
     parts = [
         empty_frame(spark, EXPORT_ROWS_SCHEMA),
         _whole_rows(workbooks, RAW_EXPORT, carry=["export_id"]).drop(*ADDED_TYPES),
     ]
-    for file in files.where(is_csv("file_path")).select("file_id", "file_path").collect():
+    for file in files.where(is_csv("file_path")).select("export_id", "file_path").collect():
         rows = read_csv_export(spark, file.file_path, multiline_csv).drop(*reserved)
-        parts.append(require_columns(rows, [KEY]).withColumn("export_id", F.lit(file.file_id)))
+        parts.append(require_columns(rows, [KEY]).withColumn("export_id", F.lit(file.export_id)))
     return materialize(stack(*parts).withColumn("row_id", F.monotonically_increasing_id()))
 
 
@@ -216,7 +216,9 @@ def read_living_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The id covers the file's time too, since a new export may be saved over an old one."""
     files = _named_files(spark, folder, recursive=False)
+    files = files.withColumn("export_id", F.xxhash64("file_path", "modified_at"))
     return files.where(is_csv("file_name") | is_workbook("file_name"))
 
 

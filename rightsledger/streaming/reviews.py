@@ -9,7 +9,7 @@ from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import keyed, with_export_time
 from rightsledger.operators.reviews import answer_rank, answers_in, failed_answers, with_sheet_file
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together
+from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import (
     ALL_ITEMS_TREE,
     DONE,
@@ -84,10 +84,12 @@ class Progress(StreamingJob):
         )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        sheets = with_sheet_file(batch, self.data["sheet_files"], [FACULTY_TREE])
-        weeks = sheets.groupBy("faculty", week_start("modified_at").alias("week_start"))
-        # No tag: the state store commits only if the batch is read, and a repeat is harmless.
-        self.weekly.replace(weeks.agg(*[F.sum(name).alias(name) for name in STATUS_COUNTS]))
+        with scratch(self.spark) as keep:
+            # The state store commits only what is read, and a join may skip part of its input.
+            sheets = with_sheet_file(keep(batch), self.data["sheet_files"], [FACULTY_TREE])
+            weeks = sheets.groupBy("faculty", week_start("modified_at").alias("week_start"))
+            totals = [F.sum(name).alias(name) for name in STATUS_COUNTS]
+            self.weekly.replace(weeks.agg(*totals), tag)
 
 
 class Confirmations(StreamingJob):

@@ -1,8 +1,11 @@
+"""Mapping files, single exports and folder trees. The malformed input is made up for the tests."""
+
 import json
 from datetime import date
 
 import pytest
 
+from rightsledger.errors import UnreadableInputError
 from rightsledger.plans.drop_folders import file_catalog, ingest_drop_folder, scan_csv
 from rightsledger.plans.extracts import scan_table
 from rightsledger.schema import ITEM_COLUMNS
@@ -39,6 +42,11 @@ def test_a_stored_table_that_is_missing_means_a_first_run(spark, tmp_path):
     assert (archive.columns, archive.count()) == (list(ITEM_COLUMNS), 0)
 
 
+def test_a_mistyped_folder_is_not_taken_for_a_first_run(spark, tmp_path):
+    with pytest.raises(UnreadableInputError, match="ledgre"):
+        scan_table(spark, tmp_path / "ledgre")
+
+
 def test_a_single_csv_export_gets_names_types_and_nulls(spark, tmp_path):
     path = tmp_path / "export [2].csv"
     lines = ["\ufeffMaterial id,Title,Last change,Vol. No", '1,"a, ""b""\nc\\",2024-01-02,NA']

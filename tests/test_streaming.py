@@ -13,6 +13,7 @@ from rightsledger.streaming import exports, reviews
 from rightsledger.streaming.change_feed import stream_change_feed
 from tests.support import (
     bag,
+    day,
     noon,
     run_sql,
     stop_before_commit,
@@ -104,6 +105,17 @@ def test_late_rows_are_set_aside_but_a_late_export_can_introduce_an_item(spark,
     assert tuples(late.select("material_id", "export_id", "status")) == [(1, 2, "late")]
 
 
+def test_rows_count_once_their_sheet_is_listed(spark, dataset, tmp_path, out):
+    rows = [{"row_id": n, "sheet_id": 1, "workflow_status": "Done"} for n in range(2)]
+    file = {"sheet_id": 1, "tree": "faculties", "faculty": "SCI", "modified_at": noon(9)}
+    without_sheet_files, folder = str(tmp_path), dataset(sheet_rows=rows, sheet_files=[file])
+    for batch, lookups in enumerate([without_sheet_files, folder]):
+        job = reviews.Progress(Dataset(spark, lookups), Workspace(spark, out))
+        land(job, "sheet_rows", pq.read_table(f"{folder}/sheet_rows.parquet").take([batch]), batch)
+        job.catch_up()
+    assert tuples(job.weekly.read()) == [("SCI", day(7), 0, 0, 2, 0)]
+
+
 def test_a_running_job_sees_exports_that_are_listed_after_its_start(spark, dataset, out):
     weeks = [[{"material_id": 1}], [{"material_id": 1}, {"material_id": 2}]]
     folder = dataset()

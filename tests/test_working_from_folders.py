@@ -1,4 +1,7 @@
-"""Whole weeks of work on real folders of raw files, driven from the command line."""
+"""Whole weeks of work on real folders of raw files, run from the command line.
+
+All files, the damaged ones included, are made up for the tests.
+"""
 
 import json
 import os
@@ -150,6 +153,16 @@ def test_a_faculty_corrected_on_the_central_workbook_gets_the_whole_row(office):
     assert office.sheet("living/LAW/LAW_2024-10-08.xlsx", "Complete data")[0]["vol._no"] == "ix"
 
 
+def test_an_export_saved_over_last_weeks_is_a_new_export(office, settings):
+    state = f"--output-dir={office.root / 'state'}"
+    office.run("ingest_export", state)
+    office.export("first.xlsx", workbook({"Sheet1": [HEADERS, [4]]}), taken=14)
+    office.export("too large to open.xlsx", b"x" * 20_000, taken=1)
+    settings({"spark.sql.sources.binaryFile.maxLength": "10000"})
+    tables = office.run("ingest_export", state)
+    assert values(tables.where("table_name = 'current'")) == [1, 2, 3, 4]
+
+
 def test_a_damaged_export_stops_the_run_only_if_it_is_needed(office, capsys):
     office.export("old.xlsx", b"not a workbook", taken=1)
     assert office.run("latest_export").count() == 3
