@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.workflow import is_deleted
 from rightsledger.operators import changes
+from rightsledger.operators.keyed import lookup
 from rightsledger.plans import common_sql as sql
 from rightsledger.schema import KEY
 from rightsledger.sources.dataset import Source, open_dataset
@@ -58,12 +59,21 @@ def flag_seen_before(spark: SparkSession, source: Source) -> DataFrame:
 def deleted_items(spark: SparkSession, source: Source) -> DataFrame:
     """For each faculty, the items on its sheets that upstream has deleted since."""
     data = open_dataset(spark, source)
-    handed_out = data.faculty_rows()
-    deleted = changes.changed_items(data.newest_items().where(is_deleted()), handed_out)
-    holders = handed_out.groupBy(KEY, "faculty").agg(
-        F.count_distinct("sheet_id").alias("sheet_count")
+    deleted = data.newest_items().where(is_deleted()).select(KEY, "title", "last_change")
+    held = data.faculty_rows().selectExpr(KEY, "faculty", "sheet_id", "last_change AS held_version")
+    holders = (
+        lookup(held, deleted, [KEY], "inner")
+        .groupBy(KEY, "faculty", "title", "last_change")
+        .agg(
+            F.count_distinct("sheet_id").alias("sheet_count"),
+            F.expr("bool_or(held_version <=> last_change) AS was_told"),
+        )
+    )
+    return (
+        holders.selectExpr("*", f"bool_or(was_told) OVER (PARTITION BY {KEY}) AS is_old_news")
+        .where("NOT is_old_news")
+        .select(KEY, "faculty", "sheet_count", "title", "last_change")
     )
-    return holders.join(deleted.select(KEY, "title", "last_change"), KEY)
 
 
 _SHOWN = sql.listed(SHOWN_COLUMNS)
