@@ -11,6 +11,9 @@ WORKBOOK_SUFFIX = ".xlsx"
 # The upstream tool's dated name: export_DD_MM_YYYY.xlsx.
 DATED_EXPORT_NAME = r"^export_([0-9]{2})_([0-9]{2})_([0-9]{4})\.xlsx\z"
 
+# What some file system forbids, what Spark takes for a pattern, and what hides a name.
+UNSAFE_IN_PATH = r'[/\\:*?"<>|\[\]{}%\p{Cntrl}]|^[._]'
+
 
 def file_name(path: Column | str) -> Column:
     """The text after the last slash."""
@@ -56,6 +59,17 @@ def numbered_name(stem: Column | str, number: Column) -> Column:
     return F.concat(F.concat_ws("_", stem, F.when(number > 0, number)), F.lit(WORKBOOK_SUFFIX))
 
 
-def path_safe(text: Column | str) -> Column:
-    """Hand-typed text as a single visible path segment that can't leave its folder."""
-    return F.regexp_replace(text, r'[/\\:*?"<>|\[\]{}\p{Cntrl}]|^[._]', "-")
+def path_safe(text: Column) -> Column:
+    """Hand-typed text as a single visible path segment that can't leave its folder.
+
+    Ordinary names stay as they are. Others are URL-encoded, so that they can be read back.
+    """
+    encoded = F.url_encode(text)
+    for character in "*._":
+        encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):X}"))
+    return F.when(text.rlike(UNSAFE_IN_PATH), encoded).otherwise(text)
+
+
+def from_path_safe(segment: Column) -> Column:
+    """Undo :func:`path_safe`."""
+    return F.coalesce(F.when(segment.contains("%"), F.try_url_decode(segment)), segment)

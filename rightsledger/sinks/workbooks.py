@@ -174,7 +174,8 @@ def _stage(
 def _spread(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
     """Keep an output that fits one workbook in one task, and salt a larger one over several.
 
-    Only the largest outputs get tasks of their own. Any other is below a task's fair share.
+    Only the largest outputs get tasks of their own. Any other is below a task's fair share, and
+    joins the task that its hash picks.
     """
     spark = lines.sparkSession
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.errors import UnreadableInputError
-from rightsledger.functions.filenames import file_name, folder_name, is_csv, is_workbook
+from rightsledger.functions.filenames import (
+    file_name,
+    folder_name,
+    from_path_safe,
+    is_csv,
+    is_workbook,
+)
 from rightsledger.functions.headers import column_name
 from rightsledger.operators.columns import BOOKKEEPING_COLUMNS, empty_frame, require_columns, stack
 from rightsledger.operators.keyed import absent_from, first_per_key, lookup
@@ -235,7 +241,7 @@ def _named_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame
 def _top_entry(spark: SparkSession, root: str) -> Column:
     """The subfolder of ``root`` that a file is in, or its own stem if it lies in ``root``."""
     below_root = F.substr("file_path", F.lit(len(Storage(spark).qualified(root)) + 2))
-    return F.regexp_replace(F.substring_index(below_root, "/", 1), r"\.xlsx\z", "")
+    return from_path_safe(F.regexp_replace(F.substring_index(below_root, "/", 1), r"\.xlsx\z", ""))
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

@@ -93,7 +93,10 @@ def test_iso_dates_are_parsed_strictly(check):
 
 
 def test_typed_names_cannot_leave_their_folder_or_hide(check):
-    check(filenames.path_safe, {"../x": "-.-x", "_a_b": "-a_b", "a\nb*": "a-b-", "É T": "É T"})
+    segments = {"../x": "%2E%2E%2Fx", "_a b": "%5Fa+b", "a\n*": "a%0A%2A", "%41": "%2541"}
+    segments |= {"É T+_1.": "É T+_1."}
+    check(filenames.path_safe, segments)
+    check(filenames.from_path_safe, {safe: typed for typed, safe in segments.items()})
 
 
 def test_older_status_spellings(check):

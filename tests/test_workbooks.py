@@ -107,15 +107,16 @@ def test_a_large_output_is_split_and_a_small_one_is_not(spark, write, tmp_path):
 
 
 def test_existing_files_are_never_touched_even_empty_ones(spark, write, tmp_path):
-    folder = tmp_path / "books" / "É T+%20"
-    folder.mkdir(parents=True)
-    (folder / "É T+%20_2024-10-01.xlsx").write_bytes(b"edited")
-    (folder / "É T+%20_2024-10-01_2.xlsx").touch()
-    for _ in range(2):
-        write(spark.range(2).selectExpr("id", "'É T+%20' AS owner"))
-    endings = [name.removeprefix("É T+%20_2024-10-01") for name in visible_files(folder)]
-    assert endings == [".xlsx", "_1.xlsx", "_2.xlsx", "_3.xlsx"]
-    assert [(folder / name).read_bytes() for name in visible_files(folder)[::2]] == [b"edited", b""]
+    for owner, name in {"É T+": "É T+", "a/b": "a%2Fb"}.items():
+        folder = tmp_path / "books" / name
+        folder.mkdir(parents=True)
+        (folder / f"{name}_2024-10-01.xlsx").write_bytes(b"edited")
+        (folder / f"{name}_2024-10-01_2.xlsx").touch()
+        for _ in range(2):
+            write(spark.range(2).withColumn("owner", F.lit(owner)))
+        files = visible_files(folder)
+        assert files == [f"{name}_2024-10-01{number}.xlsx" for number in ("", "_1", "_2", "_3")]
+        assert [(folder / file).read_bytes() for file in files[::2]] == [b"edited", b""]
 
 
 def test_a_task_that_dies_after_writing_leaves_no_duplicate(spark, write, tmp_path):

@@ -144,12 +144,13 @@ def test_the_archive_can_be_built_from_raw_exports_and_searched(office):
 
 def test_a_faculty_corrected_on_the_central_workbook_gets_the_whole_row(office):
     headers = ["material_id", "faculty", "vol._no"]
-    central = workbook({"Sheet1": [headers, [1, "LAW", "ix"], [2, "SCI"], [3, "SCI"]]})
+    central = workbook({"Sheet1": [headers, [1, "LAW", "ix"], [2, "SCI"], [3, "R/D"]]})
     (office.root / "living").mkdir()
     (office.root / "living/all.xlsx").write_bytes(central)
     (office.root / "living/all_backup_2024-10-01.xlsx").write_bytes(b"never opened")
     written = office.run("refresh_living_workbooks", "--run-date=2024-10-08")
-    assert bag(written) == bag([("LAW", 1), ("SCI", 2)])
+    assert bag(written) == bag([("LAW", 1), ("SCI", 1), ("R/D", 1)])
+    assert office.run("refresh_living_workbooks").count() == 0
     assert office.sheet("living/LAW/LAW_2024-10-08.xlsx", "Complete data")[0]["vol._no"] == "ix"
 
 
