@@ -142,7 +142,8 @@ def replay_current_strict_nulls(spark: SparkSession, source: Source) -> DataFram
     """Rebuild ``current`` under plain SQL comparison, and flag the items that this leaves stale.
 
     A change to or from null triggers no update then. Whether a row counts depends on the rows that
-    counted before it, so each item's rows are folded in order instead of merged as a set.
+    counted before it, so each item's rows are folded in order instead of merged as a set. A row
+    that repeats the one before it can't count, and is left out of the fold.
     """
     differs = " OR ".join(f"stored.state.{name} != next.state.{name}" for name in TRACKED)
     fold = f"""aggregate(
@@ -152,7 +153,7 @@ def replay_current_strict_nulls(spark: SparkSession, source: Source) -> DataFram
             named_struct('state', next.state, 'updates', stored.updates + 1), stored))"""
     sighting = F.struct(*EXPORT_ORDER, bundle(TRACKED).alias("state"))
     return (
-        items_of(open_dataset(spark, source).dated_rows())
+        state_changes(items_of(open_dataset(spark, source).dated_rows()), TRACKED)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(sighting)).alias("timeline"))
         .selectExpr(KEY, f"{fold} AS final", "element_at(timeline, -1).state AS last_seen")
