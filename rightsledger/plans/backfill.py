@@ -110,6 +110,7 @@ class WeeklyCycle:
         self.archive.adopt(self.data).ingest(self.data, step.exports)
 
     def hand_out(self, step: Step) -> None:
+        """No version goes out that a faculty already holds, even on a sheet of a later week."""
         known = stack(
             self.data.faculty_rows().select(*VERSION_KEY),
             self.handed_out.read().select(*VERSION_KEY),

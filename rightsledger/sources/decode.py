@@ -6,8 +6,9 @@ summary and never affects another file.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 from itertools import batched
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from rightsledger.functions.cells import CSV_NULL_TOKENS, NUMBER, TEXT, typed_cell
+from rightsledger.functions.cells import NUMBER, TEXT, typed_cell
 from rightsledger.functions.filenames import CSV_SUFFIX, WORKBOOK_SUFFIX
 from rightsledger.functions.headers import column_name
 from rightsledger.functions.text import quoted
@@ -31,7 +32,7 @@ from rightsledger.schema import (
     ITEM_TYPES,
     KEY,
 )
-from rightsledger.sources.formats import DAMAGE, Workbook, csv_rows
+from rightsledger.sources.formats import DAMAGE, Row, Workbook, csv_rows
 
 ROWS_PER_BATCH = 5_000
 SUMMARY_COLUMNS = ("outcome", "detail", "headers", "data_rows")
@@ -141,6 +142,7 @@ def _decode_batches(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
     for files in batches:
         carried = files.drop_columns(["content"])
         for index, (path, content) in enumerate(zip(files["file_path"], files["content"])):
+            # Nothing is passed on before the whole file has proved intact.
             try:
                 parts = list(_decode_file(layout, path.as_py(), content.as_py()))
             except DAMAGE as damage:
@@ -153,57 +155,56 @@ def _decode_batches(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _decode_file(layout: Layout, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    nulls, day_zero = {None}, None
     if layout.sheet or path.endswith(WORKBOOK_SUFFIX):
         book = Workbook(content)
         sheet = layout.sheet if layout.sheet in book.sheets else list(book.sheets)[0]
-        if layout.sheet not in (None, sheet) and not layout.or_first_sheet:
+        if layout.sheet in (None, sheet) or layout.or_first_sheet:
+            yield from _decode_table(layout, book.rows(sheet), book.day_zero)
+        else:
             yield _records(outcome=["missing_sheet"], detail=[layout.sheet])
-            return
-        rows, day_zero = book.rows(sheet), book.day_zero
     elif path.endswith(CSV_SUFFIX):
-        rows, nulls = csv_rows(content), {None, *CSV_NULL_TOKENS}
+        yield from _decode_table(layout, csv_rows(content), day_zero=None)
     else:
         yield _records(outcome=["unsupported"])
-        return
 
+
+def _decode_table(
+    layout: Layout, rows: Iterator[Row], day_zero: date | None
+) -> Iterator[pa.RecordBatch]:
+    """The data rows, if the headers fit the layout, and then the summary."""
     headers = next((row.texts for row in rows), [])
     if not headers and not layout.sheet:
         raise ValueError("no header row")
     names = headers if layout.sheet else [header and column_name(header) for header in headers]
     faults = layout.faults(names)
-    wanted = [names.index(name) if name in names else -1 for name in layout.types]
-    others = {name: i for i, name in enumerate(names) if name and name not in layout.types}
-
     row_count = 0
     for chunk in batched(rows, ROWS_PER_BATCH):
         row_count += len(chunk)
-        if faults or not layout.types:
-            continue
-        for row in chunk:
-            # Absent columns have index -1, so every row must end in a missing cell.
-            padding = max(len(names) - len(row.texts), 1)
-            row.texts[:] = [None if text in nulls else text for text in row.texts]
-            row.texts.extend([None] * padding)
-            row.kinds.extend([TEXT] * padding)
-        yield _records(
-            row_no=[row.number for row in chunk],
-            texts=[[row.texts[i] for i in wanted] for row in chunk],
-            kinds=["".join([row.kinds[i] for i in wanted]) for row in chunk],
-            day_zero=[day_zero] * len(chunk),
-            other_columns=[
-                [(name, row.texts[i]) for name, i in others.items()]
-                if layout.keep_other_columns
-                else None
-                for row in chunk
-            ],
-        )
+        if layout.types and not faults:
+            yield _aligned(layout, names, chunk, day_zero)
     outcome = "bad_header" if faults else "loaded" if row_count else "empty"
     yield _records(
         outcome=[outcome], detail=[",".join(faults)], headers=[headers], data_rows=[row_count]
     )
 
 
+def _aligned(
+    layout: Layout, names: list[str | None], rows: Sequence[Row], day_zero: date | None
+) -> pa.RecordBatch:
+    """Rows with their cells in the layout's order instead of the file's."""
+    texts = [dict(zip(names, row.texts)) for row in rows]
+    kinds = [dict(zip(names, row.kinds)) for row in rows]
+    others = [name for name in dict.fromkeys(names) if name and name not in layout.types]
+    kept_others = others if layout.keep_other_columns else []
+    return _records(
+        row_no=[row.number for row in rows],
+        texts=[[cells.get(name) for name in layout.types] for cells in texts],
+        kinds=["".join([cells.get(name, TEXT) for name in layout.types]) for cells in kinds],
+        other_columns=[[(name, cells.get(name)) for name in kept_others] for cells in texts],
+        day_zero=[day_zero] * len(rows),
+    )
+
+
 def _records(**columns: list) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
     arrays = [

@@ -16,7 +16,7 @@ from decimal import Decimal
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-from rightsledger.functions.cells import BOOLEAN, FIELD, NUMBER, TEXT
+from rightsledger.functions.cells import BOOLEAN, CSV_NULL_TOKENS, FIELD, NUMBER, TEXT
 
 # Everything that damaged content can raise while it is being split.
 DAMAGE = (
@@ -46,7 +46,7 @@ class Row(NamedTuple):
 
 
 def csv_rows(content: bytes) -> Iterator[Row]:
-    """The records of a strict UTF-8 CSV file. The header is number 0."""
+    """The records of a strict UTF-8 CSV file. The header, number 0, has no null tokens."""
     text = content.decode("utf-8-sig")
     if not RFC_4180.fullmatch(text):
         raise csv.Error("stray quote or carriage return")
@@ -57,7 +57,8 @@ def csv_rows(content: bytes) -> Iterator[Row]:
         width = width or len(fields)
         if len(fields) != width:
             raise csv.Error(f"record {number} has {len(fields)} fields instead of {width}")
-        yield Row(number, fields, [FIELD] * width)
+        texts = [None if number and field in CSV_NULL_TOKENS else field for field in fields]
+        yield Row(number, texts, [FIELD] * width)
 
 
 class Workbook:

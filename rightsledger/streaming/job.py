@@ -28,7 +28,8 @@ class StreamingJob(ABC):
     """A query over the Parquet files that land in ``<workspace>/inbox/<table>/``.
 
     ``inputs`` declares the schema in which each table is read. Producers should write a folder
-    elsewhere and rename it into the inbox, so that its files are seen together.
+    elsewhere and rename it into the inbox, so that its files are seen together. They must list an
+    export or sheet in its catalog first, because rows of unlisted ones are ignored.
 
     After a stop Spark runs the unfinished batch again. Each batch therefore has a tag for its
     writes, and tables skip a tag that they hold already. No job sets a watermark, since rows can be
