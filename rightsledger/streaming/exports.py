@@ -6,10 +6,10 @@ large as that state, and a join with it is cheaper than a state store lookup per
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rightsledger.operators.changes import VERSION_KEY, successive_deltas
+from rightsledger.operators.changes import VERSION_KEY, new_items, successive_deltas
 from rightsledger.operators.columns import init_workflow, stack
 from rightsledger.operators.exports import keyed, with_export_time
-from rightsledger.operators.keyed import absent_from, first_per_key
+from rightsledger.operators.keyed import first_per_key
 from rightsledger.operators.living import central_rows
 from rightsledger.operators.routing import prepare, with_bucket
 from rightsledger.plans import common_sql as sql
@@ -58,9 +58,9 @@ class NewItems(StreamingJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         issued = central_rows(self.data["living_rows"]).select(KEY)
         issued = issued.union(self.emitted.read().select(KEY))
-        unissued = absent_from(with_export_time(batch, self.data["export_files"]), issued, [KEY])
-        firsts = first_per_key(unissued.drop("created_at"), [KEY], *ARRIVAL_ORDER)
-        self.emitted.append(init_workflow(firsts, NOT_CHECKED), tag)
+        rows = with_export_time(batch, self.data["export_files"]).drop("created_at")
+        unissued = new_items(first_per_key(rows, [KEY], *ARRIVAL_ORDER), issued)
+        self.emitted.append(init_workflow(unissued, NOT_CHECKED), tag)
 
 
 class Distribution(StreamingJob):
