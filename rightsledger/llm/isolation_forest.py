@@ -11,50 +11,51 @@ def average_path(count: int) -> float:
 class IsolationForest:
     """Random trees over ``points``. The fewer splits it takes to isolate a point, the odder it is.
 
-    A plain forest can't tell a point far outside its sample from the sample's outermost point.
-    Here each node remembers the range that its split was drawn from. A point at distance ``d``
-    outside a range of width ``w`` is isolated there with probability ``d / (d + w + slack)``, as
-    it would be had it been in the sample. ``slack`` is the deviation that is still unremarkable in
-    a feature that doesn't vary at all.
+    A plain forest can't tell a point far outside its sample from the sample's outermost point. So,
+    as in Guha et al. (2016), a split is drawn evenly from all sides of a node's bounding box, and
+    the box is kept. A point at distance ``d`` from a box whose sides add up to ``w`` is isolated
+    there with probability ``d / (d + w + slack)``, much as if it had been in the sample. Features
+    must have comparable units, in which ``slack`` is a distance that is unremarkable anywhere.
 
     Trees are rows of arrays, in which node ``i`` has the children ``2i + 1`` and ``2i + 2``.
     """
 
-    def __init__(
-        self, points: np.ndarray, trees: int, tree_size: int, seed: int, slack: float = 0.05
-    ):
+    def __init__(self, points: np.ndarray, trees: int, tree_size: int, seed: int, slack: float = 1):
         random = np.random.default_rng(seed)
         self.size, self.slack = min(tree_size, len(points)), slack
         self.depth = max(1, (self.size - 1).bit_length())
-        self.feature = random.integers(points.shape[1], size=(trees, 2 ** (self.depth + 1) - 1))
-        self.low, self.high, self.split, self.steps = np.zeros((4, *self.feature.shape))
+        shape = trees, 2 ** (self.depth + 1) - 1
+        self.feature = np.zeros(shape, np.int16)
+        self.split, self.steps = np.zeros((2, *shape))
+        self.low, self.high = np.zeros((2, trees, 2**self.depth - 1, points.shape[1]), np.float32)
         for tree in range(trees):
             self._grow(tree, 0, random.choice(points, self.size, replace=False), random)
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
-        if node >= 2**self.depth - 1 or (node and len(points) <= 1):
-            self.steps[tree, node] = average_path(len(points))
+        self.steps[tree, node] = average_path(len(points))
+        if node >= 2**self.depth - 1 or not len(points):
             return
-        values = points[:, self.feature[tree, node]]
-        low, high = self.low[tree, node], self.high[tree, node] = values.min(), values.max()
-        split = self.split[tree, node] = random.uniform(low, high)
-        self.steps[tree, node] = 1
-        self._grow(tree, 2 * node + 1, points[values <= split], random)
-        self._grow(tree, 2 * node + 2, points[values > split], random)
+        low, high = self.low[tree, node], self.high[tree, node] = points.min(0), points.max(0)
+        if (sides := high - low).any():
+            feature = self.feature[tree, node] = random.choice(len(sides), p=sides / sides.sum())
+            split = self.split[tree, node] = random.uniform(low[feature], high[feature])
+            self.steps[tree, node] = 1
+            self._grow(tree, 2 * node + 1, points[points[:, feature] <= split], random)
+            self._grow(tree, 2 * node + 2, points[points[:, feature] > split], random)
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """From about 0.5 or less for ordinary points to nearly 1 for those isolated at once."""
+        points = points.astype(np.float32)
         rows, path = np.arange(len(points)), np.zeros(len(points))
         for feature, low, high, split, steps in zip(
             self.feature, self.low, self.high, self.split, self.steps
         ):
             node, not_isolated = np.zeros(len(points), int), np.ones(len(points))
-            width = high - low + self.slack
+            width = (high - low).sum(1) + self.slack
             for _ in range(self.depth):
                 path += not_isolated * steps[node]
-                values = points[rows, feature[node]]
-                outside = np.abs(values - np.clip(values, low[node], high[node]))
-                not_isolated *= width[node] / (width[node] + outside)
-                node = 2 * node + 1 + (values > split[node])
+                nearest = np.minimum(np.maximum(points, low.take(node, 0)), high.take(node, 0))
+                not_isolated *= width[node] / (width[node] + np.abs(points - nearest).sum(1))
+                node = 2 * node + 1 + (points[rows, feature[node]] > split[node])
             path += not_isolated * steps[node]
         return 2 ** (-path / len(self.feature) / max(average_path(self.size), 1))

@@ -36,13 +36,18 @@ STATISTICS = (
     "n_stutters",
 )
 
-# What the forest sees: shares that don't depend on a document's length, all of about equal range.
+# What the forest sees: each statistic as a share of the text, in units of the deviation at which
+# hand-written rules usually object. The added lengths calm the shares of very short texts.
 FEATURES = (
-    "log10(word_chars / n_words)",
-    *(f"{name} / word_chars" for name in COUNTED_CHARACTERS),
-    "n_dup_lines / n_lines",
-    "n_repeat_words / n_words",
-    "n_stutters / n_words",
+    "word_chars / n_words / 4",
+    "n_symbols / (n_words + 20) / 0.1",
+    "n_capitals / (word_chars + 100) / 0.2",
+    "n_digits / (word_chars + 100) / 0.2",
+    "n_stops / (n_words + 20) / 0.3",
+    "n_exclamations / (n_words + 20) / 0.3",
+    "n_dup_lines / (n_lines + 2) / 0.3",
+    "n_repeat_words / (n_words + 20) / 0.2",
+    "n_stutters / (n_words + 20) / 0.1",
 )
 SCORE_STEPS = 1000
 
@@ -91,7 +96,7 @@ def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
     sample_size: int = 8192,
-    trees: int = 100,
+    trees: int = 64,
     tree_size: int = 256,
     seed: int = 0,
 ) -> QualityModel:
