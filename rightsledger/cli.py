@@ -64,7 +64,7 @@ def _options_of(function: Callable) -> dict[str, inspect.Parameter]:
 
 
 def _parsing_of(parameter: inspect.Parameter) -> dict:
-    default = date.today() if parameter.name == "run_date" else parameter.default
+    default = parameter.default
     parsing = {"default": default, "help": None if default is None else "default: %(default)s"}
     kind = parameter.annotation
     if isinstance(kind, UnionType):

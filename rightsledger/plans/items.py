@@ -10,8 +10,8 @@ from rightsledger.functions.filenames import export_date
 from rightsledger.operators import columns, routing
 from rightsledger.operators.filters import of_faculty
 from rightsledger.plans import common_sql as sql
+from rightsledger.runtime import today
 from rightsledger.schema import (
-    DEFAULT_RUN_DATE,
     ENTRY_COLUMNS,
     EXPORT_COLUMNS,
     ITEM_COLUMNS,
@@ -58,9 +58,10 @@ def faculty_slice(spark: SparkSession, source: Source, faculty: str | None = UNM
 
 
 def stamp_dates(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date | None = None
 ) -> DataFrame:
     """Each export row with the day its export was taken and the stamps that a run adds."""
+    run_date = run_date or today()
     rows = open_dataset(spark, source).dated_rows().select("row_id", KEY, "retrieved_on")
     return columns.stamp_dates(rows, export_date=run_date, added_to_sheet_on=run_date)
 
@@ -122,7 +123,7 @@ SELECT {sql.listed(ITEM_COLUMNS)} FROM stored_archive WHERE faculty = 'Unmapped'
 
 STAMP_DATES_SQL = f"""
 SELECT row_id, material_id, created_at::DATE AS retrieved_on,
-       DATE '{DEFAULT_RUN_DATE}' AS export_date, DATE '{DEFAULT_RUN_DATE}' AS added_to_sheet_on
+       current_date AS export_date, current_date AS added_to_sheet_on
 FROM export_rows JOIN export_files USING (export_id)
 """
 

@@ -15,8 +15,8 @@ from rightsledger.operators.living import SHEET_KEY, faculty_sheet_rows
 from rightsledger.operators.reviews import review_tasks
 from rightsledger.operators.routing import route
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import materialize
-from rightsledger.schema import DEFAULT_RUN_DATE, KEY, LONG_EXCERPT, STATUSES
+from rightsledger.runtime import materialize, today
+from rightsledger.schema import KEY, LONG_EXCERPT, STATUSES
 from rightsledger.sources.dataset import Source, open_dataset
 
 
@@ -42,9 +42,10 @@ def progress_overview(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def review_backlog_aging(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date | None = None
 ) -> DataFrame:
     """How long open items have been waiting with each faculty, in bands of four weeks."""
+    run_date = run_date or today()
     age_band = """CASE WHEN age < 42 THEN 'under_42' WHEN age < 70 THEN '42_to_69'
                        WHEN age < 98 THEN '70_to_97' ELSE '98_or_more' END AS age_band"""
     return (
@@ -140,7 +141,7 @@ SELECT faculty,
        CASE WHEN age >= 98 THEN '98_or_more' WHEN age >= 70 THEN '70_to_97'
             WHEN age >= 42 THEN '42_to_69' ELSE 'under_42' END AS age_band,
        count(*) AS open_items, avg(age) AS mean_age, max(age)::INT AS max_age
-FROM (SELECT *, DATE '{DEFAULT_RUN_DATE}' - issued_at::DATE AS age FROM tasks)
+FROM (SELECT *, current_date - issued_at::DATE AS age FROM tasks)
 WHERE finished_at IS NULL GROUP BY ALL
 """
 

@@ -9,8 +9,8 @@ from rightsledger.operators.columns import stack
 from rightsledger.plans import common_sql as sql
 from rightsledger.plans.distribution import finish_last_hand_out, hand_out
 from rightsledger.plans.imports import read_back
-from rightsledger.runtime import run_together
-from rightsledger.schema import ALL_ITEMS_TREE, DEFAULT_RUN_DATE, FACULTY_TREE, KEY
+from rightsledger.runtime import run_together, today
+from rightsledger.schema import ALL_ITEMS_TREE, FACULTY_TREE, KEY
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
 
@@ -26,13 +26,14 @@ def review_round_trip(
     imports_dir: str | None = None,
     mode: Mode = "both",
     only_changes: bool = True,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Collect finished reviews for upstream and hand out new work; return what went which way.
 
     Mode ``read`` only reads the newest export and hands it out. Mode ``export`` only exports the
     faculties' answers. Mode ``both`` does the two, and also takes answers from all-items sheets.
     """
+    run_date = run_date or today()
     if mode not in get_args(Mode):
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(get_args(Mode))}.")
     data = open_dataset(spark, source)

@@ -1,11 +1,13 @@
 """The session, the cluster's shared folder, and helpers for running actions."""
 
+import os
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -37,6 +39,12 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def today() -> date:
+    """The run date of jobs that are given none. ``RIGHTSLEDGER_RUN_DATE`` overrides the clock."""
+    fixed = os.environ.get("RIGHTSLEDGER_RUN_DATE")
+    return date.fromisoformat(fixed) if fixed else date.today()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -24,6 +24,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_run_date():
+    """Keeps results from depending on the day, or on midnight passing during a test."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("RIGHTSLEDGER_RUN_DATE", "2025-01-16")
+        yield
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""

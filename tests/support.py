@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from rightsledger.runtime import today
 from rightsledger.schema import EXPORT_ROWS_SCHEMA
 from rightsledger.sinks.tables import Table
 from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, FIXED_SCHEMAS
@@ -63,7 +64,7 @@ def run_sql(folder: str | Path, statement: str):
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection.sql(statement)
+    return connection.sql(statement.replace("current_date", f"DATE '{today()}'"))
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
