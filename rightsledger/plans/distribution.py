@@ -12,13 +12,13 @@ from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
 from rightsledger.operators.naming import next_free_names, taken_numbers
 from rightsledger.operators.routing import prepare, with_bucket
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together
-from rightsledger.schema import ALL_ITEMS_TREE, DEFAULT_RUN_DATE, ENTRY_COLUMNS, FACULTY_TREE, KEY
+from rightsledger.plans.imports import report_skipped_sheets
+from rightsledger.runtime import run_together, today
+from rightsledger.schema import ALL_ITEMS_TREE, ENTRY_COLUMNS, FACULTY_TREE, KEY
 from rightsledger.sinks.workbooks import Destination, plain_sheets, review_sheets
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 from rightsledger.sources.decode import ENTERED, data_rows, decode
-from rightsledger.sources.files import read_folder
 
 WORK_LIST_COLUMNS = (
     KEY, "change_type", "bucket", "faculty", "retrieved_on", "workflow_status",
@@ -73,17 +73,17 @@ def write_workbooks(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Write the current items as review workbooks, and return their entry sheets as read back."""
+    run_date = run_date or today()
     workspace = Workspace(spark, output_dir)
     items = with_bucket(init_workflow(open_dataset(spark, source).stored("current")))
     written = deliver_to_faculties(items, workspace, F.lit(run_date)).selectExpr(
         "concat(folder, '/', file_name) AS file_path", "owner AS bucket", "file_name"
     )
-    files = read_folder(spark, workspace.path(FACULTY_TREE), with_empty_files=False)
-    own_files = files.select("file_id", "file_path", "content").join(written, "file_path")
-    return data_rows(decode(own_files, ENTERED)).select("bucket", "file_name", *ENTRY_COLUMNS)
+    files = written.withColumn("file_id", F.xxhash64("file_path"))
+    return data_rows(decode(files, ENTERED)).select("bucket", "file_name", *ENTRY_COLUMNS)
 
 
 def output_names(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,6 +110,7 @@ def hand_out(
     run_together(
         data.spark,
         lambda: workspace.store("work_list", delta),
+        lambda: report_skipped_sheets(data, workspace, "skipped_earlier_hand_outs"),
         lambda: workspace.quarantine("export_rows", rejected_rows(rows), ROW_IDENTITY),
     )
     return _deliver_work_list(workspace)

@@ -10,6 +10,7 @@ from rightsledger.functions import filenames
 from rightsledger.functions.dates import iso_text
 from rightsledger.functions.filenames import is_csv, is_workbook
 from rightsledger.functions.headers import column_name_of
+from rightsledger.operators.keyed import absent_from, last_per_key
 from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
 from rightsledger.runtime import run_together
@@ -27,6 +28,7 @@ from rightsledger.sources.decode import (
     skipped_files,
     unidentified_rows,
 )
+from rightsledger.sources.files import FILE_VERSION, with_size
 
 
 def ingest_drop_folder(
@@ -35,15 +37,15 @@ def ingest_drop_folder(
     """Load the dropped files into one item table by date, and report on every file.
 
     Columns are matched by name, and unknown ones are kept in the map ``other_columns``. Bad files
-    and rows without a usable id are quarantined. A file is decoded only once, however often the
-    job runs, unless it is saved again after failing to load.
+    and rows without a usable id are quarantined. Each save of a file is decoded once, however
+    often the job runs, and the report tells of a file's last save.
     """
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir)
-    files, mapping = data["drop_files"], data["department_map"]
+    files, mapping = with_size(data["drop_files"]), data["department_map"]
     landed = workspace.table("decoded_files")
     if landed.exists():
-        landed.append(_decode_dated(_unsettled(files, landed.read())))
+        landed.append(_decode_dated(absent_from(files, file_outcomes(landed.read()), FILE_VERSION)))
     else:
         landed.replace(_decode_dated(files))
 
@@ -97,12 +99,12 @@ def file_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """List all dropped files with their name, size and the export date they stand for."""
     name = filenames.file_name("file_path")
     named_date = filenames.date_in_name(name)
-    return open_dataset(spark, source)["drop_files"].select(
+    return with_size(open_dataset(spark, source)["drop_files"]).select(
         "file_id",
         filenames.folder_name("file_path").alias("folder"),
         name.alias("file_name"),
         filenames.extension(name).alias("extension"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         iso_text(filenames.export_date(name, "created_at")).alias("export_date"),
         F.when(named_date.isNull(), "file_time").otherwise("name").alias("date_source"),
         "modified_at",
@@ -140,15 +142,6 @@ def _decode_dated(files: DataFrame) -> DataFrame:
     return decode(files, RAW_EXPORT).withColumn("retrieved_on", F.to_date("created_at"))
 
 
-def _unsettled(files: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The files that are new, or that failed to load and have been saved since."""
-    is_settled = F.expr(
-        """old.file_id = new.file_id
-           AND (old.outcome = 'loaded' OR old.modified_at <=> new.modified_at)"""
-    )
-    return files.alias("new").join(file_outcomes(decoded).alias("old"), is_settled, "left_anti")
-
-
 def _load(decoded: DataFrame, mapping: DataFrame, workspace: Workspace, tag: str) -> None:
     items = prepare(identified_rows(decoded), mapping).hint("rebalance", "retrieved_on")
     bad_rows = unidentified_rows(decoded).withColumn("quarantine_reason", F.lit("no_usable_id"))
@@ -162,18 +155,19 @@ def _load(decoded: DataFrame, mapping: DataFrame, workspace: Workspace, tag: str
 
 def _load_report(decoded: DataFrame, mapping: DataFrame) -> DataFrame:
     listed = mapping.selectExpr("department", "true AS is_listed")
-    latest_summary = "FILTER (WHERE outcome IS NOT NULL)"
-    return (
+    saves = (
         decoded.join(listed, "department", "left")
-        .groupBy("file_id")
+        .groupBy("file_id", VERSION, "retrieved_on")
         .agg(
-            F.expr(f"max_by(outcome, {VERSION}) {latest_summary} AS outcome"),
-            F.expr(f"max_by(retrieved_on, {VERSION}) {latest_summary} AS retrieved_on"),
+            F.max("outcome").alias("outcome"),
             F.expr("count_if(has_id) AS rows_loaded"),
             F.expr("count_if(outcome IS NULL AND NOT has_id) AS rows_quarantined"),
             F.expr("count_if(has_id AND is_listed IS NULL) AS rows_unmapped"),
         )
     )
+    return last_per_key(saves, ["file_id"], VERSION).select(
+        "file_id", "outcome", "retrieved_on", "rows_loaded", "rows_quarantined", "rows_unmapped"
+    )
 
 
 _LOCATED = """

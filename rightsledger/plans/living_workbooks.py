@@ -6,20 +6,30 @@ those that are there, so no edit can be lost, not even in a file that is open at
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsledger.functions.text import quoted
 from rightsledger.operators.columns import sheet_columns, stack
 from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
+from rightsledger.operators.keyed import first_per_key, lookup
 from rightsledger.operators.living import archive_additions, central_additions, faculty_additions
 from rightsledger.operators.routing import map_faculty
+from rightsledger.plans.drop_folders import scan_files
 from rightsledger.plans.living_sheets import REFRESH_LIVING_SHEETS_SQL
-from rightsledger.schema import DEFAULT_RUN_DATE
+from rightsledger.runtime import today
+from rightsledger.schema import KEY, LIVING_TYPES
+from rightsledger.sinks.tables import Table
 from rightsledger.sinks.workbooks import Destination, plain_sheets
 from rightsledger.sinks.workspace import Workspace
+from rightsledger.sinks.xlsx import MAX_CELL_CHARACTERS
 from rightsledger.sources.dataset import Source, open_dataset
-from rightsledger.sources.files import read_folder
-from rightsledger.sources.folders import read_living_workbooks
+from rightsledger.sources.folders import (
+    LIVING_WORKBOOK,
+    is_volume,
+    living_files,
+    read_living_workbooks,
+)
 
 
 def refresh_living_workbooks(
@@ -27,21 +37,24 @@ def refresh_living_workbooks(
     source: Source,
     output_dir: str | None = None,
     living_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     from_archive: bool = False,
 ) -> DataFrame:
     """Top up the workbooks in ``living_dir`` from the newest export; count the rows written.
 
     With ``from_archive`` they gain the archive's items instead. If there are no workbooks
-    yet, the source's own living sheets are written along.
+    yet, the source's own living sheets are written along. Backups and other files are reported.
     """
+    run_date = run_date or today()
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir, living=living_dir)
     folder = workspace.path("living")
-    if read_folder(spark, folder, with_empty_files=False).isEmpty():
+    files = living_files(spark, folder)
+    workspace.report("skipped_living_files", files.where(~is_volume()))
+    if files.where(is_volume()).isEmpty():
         living = unwritten = data["living_rows"]
     else:
-        living = read_living_workbooks(spark, folder)
+        living = _uncut(read_living_workbooks(files), workspace.table("reports/cut_cells/living"))
         unwritten = living.limit(0)
 
     if from_archive:
@@ -62,6 +75,41 @@ def refresh_living_workbooks(
     )
 
 
+def scan_living_workbooks(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Read the lines of all living workbooks into one typed table; report the files that gave none."""
+    files, workspace = open_dataset(spark, source)["living_workbooks"], Workspace(spark, output_dir)
+    workspace.report("skipped_living_files", files.where(~is_volume()).drop("content"))
+    lines = scan_files(files.where(is_volume()), LIVING_WORKBOOK.only(*LIVING_TYPES), workspace)
+    return lines.select("sheet_name", "file_id", "row_no", *LIVING_TYPES)
+
+
+def _uncut(living: DataFrame, cut_cells: Table) -> DataFrame:
+    """Put back the whole text of the cells that an earlier run had to cut and nobody has edited.
+
+    When such a row is passed on to another sheet, its cell is then cut and reported again.
+    """
+    if not cut_cells.exists():
+        return living
+
+    def as_written(name: Column, text: Column) -> Column:
+        return F.concat(name, F.md5(F.left(text, F.lit(MAX_CELL_CHARACTERS))))
+
+    cells = stack(*map(cut_cells.written_by, cut_cells.versions()))
+    cells = cells.withColumn("cell", as_written(F.col("column_name"), F.col("text")))
+    texts = first_per_key(cells, [KEY, "cell"], "text").groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("cell", "text"))).alias("_whole")
+    )
+    restored = {}
+    for name, kind in living.dtypes:
+        if kind == "string":
+            text = F.col(quoted(name))
+            whole = F.col("_whole")[as_written(F.lit(name), text)]
+            restored[name] = F.coalesce(whole, text)
+    return lookup(living, texts, [KEY]).withColumns(restored).drop("_whole")
+
+
 REFRESH_LIVING_WORKBOOKS_SQL = f"""
 SELECT sheet_name, count(*) AS rows_written FROM ({REFRESH_LIVING_SHEETS_SQL}) GROUP BY sheet_name
 """

@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rightsledger.operators.changes import cell_differences
 from rightsledger.operators.keyed import first_per_key
 from rightsledger.plans.drop_folders import scan_files
+from rightsledger.runtime import materialize
 from rightsledger.schema import COMPLETE_SHEET, EDITABLE_COLUMNS, ITEM_COLUMNS, KEY
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Source, open_dataset
-from rightsledger.sources.decode import ENTERED, HANDED_OUT, decode, file_outcomes, identified_rows
+from rightsledger.sources.decode import (
+    ENTERED,
+    HANDED_OUT,
+    decode,
+    decode_together,
+    file_outcomes,
+    identified_rows,
+)
 
 
 def scan_sheet_tree(
@@ -44,8 +52,8 @@ def workbook_edits(spark: SparkSession, source: Source) -> DataFrame:
     files = open_dataset(spark, source)["review_workbooks"]
     layout = ENTERED.only(KEY, *EDITABLE_COLUMNS)
     in_file = ("file_id", KEY)
-    entered = identified_rows(decode(files, layout))
-    handed_out = identified_rows(decode(files, replace(layout, sheet=COMPLETE_SHEET)))
+    both = decode_together(files, [layout, replace(layout, sheet=COMPLETE_SHEET)], materialize)
+    entered, handed_out = map(identified_rows, both)
     originals = first_per_key(handed_out, in_file, "row_no")
     # Entry rows can repeat an item, so they go first in the comparison, which swaps old and new.
     swapped = cell_differences(entered, originals, EDITABLE_COLUMNS, in_file, carry=["row_no"])

@@ -13,11 +13,10 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +37,13 @@ from rightsledger.schema import (
 )
 from rightsledger.sinks.tables import Table
 from rightsledger.sinks.xlsx import MAX_CELL_CHARACTERS, MAX_SHEET_ROWS, Sheet, workbook_bytes
-from rightsledger.sources.files import read_folder
+from rightsledger.sources.listing import file_system, open_folders, read_bytes
 from rightsledger.storage import Storage
 
-# A task starts another workbook at either limit. That bounds its memory, and keeps the files small
-# enough to work in.
-ROWS_PER_WORKBOOK = 25_000
-BYTES_PER_WORKBOOK = 128 << 20
+# A task starts another workbook when a sheet is full, or when the rows that it holds take this many
+# bytes. The session settings of these names lower either limit for all jobs.
+MAX_ROWS_SETTING, MAX_ROWS = "spark.rightsledger.workbook.maxRows", MAX_SHEET_ROWS - 1
+MAX_BYTES_SETTING, MAX_BYTES = "spark.rightsledger.workbook.maxBytes", 1 << 30
 
 # Salting is slightly uneven, so a task's share aims this far below the row limit.
 FILL = 0.95
@@ -61,6 +60,10 @@ class Destination:
     day: Column
     subfolders: Sequence[Column] = ()
 
+    @property
+    def subfolder(self) -> Column:
+        return F.concat_ws("/", F.lit(""), *map(path_safe, self.subfolders))
+
 
 def plain_sheets(columns: Sequence[str]) -> list[Sheet]:
     """A single sheet with the given columns."""
@@ -86,25 +89,29 @@ def write_workbooks(
     destination: Destination,
     manifest: Table,
     tag: str | None = None,
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    rows_per_workbook: int | None = None,
 ) -> DataFrame:
     """Write the workbooks and return a row for each, with its ``file_name`` and ``row_count``.
 
-    A small output is one workbook. A large one is split over tasks and files, which take the next
-    free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated under the same
-    ``tag`` writes nothing new, but finishes publishing what the first one wrote.
+    An output that fits a sheet is one workbook. A larger one is split over tasks and files, which
+    take the next free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated under
+    the same ``tag`` writes nothing new, but finishes publishing what the first one wrote.
     """
+    spark = rows.sparkSession
+    if rows_per_workbook is None:
+        rows_per_workbook = int(spark.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
     if not 0 < rows_per_workbook < MAX_SHEET_ROWS:
         raise ValueError(f"A sheet holds 1 to {MAX_SHEET_ROWS - 1} rows below its header.")
     ship_with_tasks()
-    storage = Storage(rows.sparkSession)
+    storage = Storage(spark)
     destination = replace(destination, root=storage.qualified(destination.root))
     with storage.temporary_folder(destination.root, keep_on_failure=True) as staging:
         if not (version := manifest.tagged(tag)):
             staged = _stage(rows, sheets, destination, staging, rows_per_workbook)
-            version = manifest.replace(_named(staged, destination.root), tag)
+            version = manifest.replace(_named(staged, rows, destination), tag)
         written = manifest.written_by(version)
         moves = written.selectExpr("staged_path", "concat(folder, '/', file_name) AS path")
+        moves = moves.repartition(spark.sparkContext.defaultParallelism, "path")
         moves.mapInArrow(_move_into_place, "moved int").write.format("noop").mode("append").save()
     return written.drop("staged_path")
 
@@ -122,8 +129,10 @@ def _columns_of(sheets: Sequence[Sheet]) -> list[str]:
     return list(dict.fromkeys(name for sheet in sheets for name in sheet.headers))
 
 
-def _named(staged: DataFrame, root: str) -> DataFrame:
-    existing = read_folder(staged.sparkSession, root).select(
+def _named(staged: DataFrame, rows: DataFrame, destination: Destination) -> DataFrame:
+    """Only the folders that gain a workbook are listed, and by the executors."""
+    folder = F.concat(F.lit(destination.root), destination.subfolder).alias("file_path")
+    existing = open_folders(rows.select(folder).distinct()).select(
         folder_name("file_path").alias("folder"), file_name("file_path").alias("file_name")
     )
     return assign_free_names(staged, taken_numbers(existing), "staged_path")
@@ -145,18 +154,18 @@ def _stage(
     types = dict(require_columns(rows, names).dtypes)
     cells = [_cell_value(quoted(name), types[name]) for name in names]
     # A row's destination travels as one string of three lines: subfolder, day and owner.
-    subfolder = F.concat_ws("/", F.lit(""), *map(path_safe, destination.subfolders))
-    output = F.concat_ws("\n", subfolder, iso_text(destination.day), destination.owner)
+    output = F.concat_ws("\n", destination.subfolder, iso_text(destination.day), destination.owner)
     lines = rows.withColumn("_output", output).selectExpr(
         *[f"{cell} AS cell{place}" for place, cell in enumerate(cells)],
         f"{'row_id' if 'row_id' in types else cells[0]} AS line",
         "_output AS output",
     )
+    max_bytes = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BYTES)))
     staged = (
         _spread(lines, rows_per_workbook)
         .sortWithinPartitions("output", "line")
         .mapInArrow(
-            partial(_write_staged, sheets, staging, rows_per_workbook),
+            partial(_write_staged, sheets, staging, rows_per_workbook, max_bytes),
             "output string, staged_path string, row_count bigint",
         )
     )
@@ -194,11 +203,15 @@ def _spread(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
 
 
 def _write_staged(
-    sheets: Sequence[Sheet], staging: str, max_rows: int, batches: Iterator[pa.RecordBatch]
+    sheets: Sequence[Sheet],
+    staging: str,
+    max_rows: int,
+    max_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    system, folder = _file_system(staging)
+    system, folder = file_system(staging)
     columns = _columns_of(sheets)
-    for output, lines in _workbook_loads(batches, max_rows):
+    for output, lines in _workbook_loads(batches, max_rows, max_bytes):
         rows = pa.table(dict(zip(columns, lines.columns)))
         name = uuid.uuid4().hex
         system.create_dir(folder)
@@ -210,7 +223,7 @@ def _write_staged(
 
 
 def _workbook_loads(
-    batches: Iterator[pa.RecordBatch], max_rows: int
+    batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int
 ) -> Iterator[tuple[str, pa.Table]]:
     """Regroup rows that are sorted by output into the contents of one workbook at a time."""
     output, held, held_rows, held_bytes = None, [], 0, 0
@@ -219,7 +232,7 @@ def _workbook_loads(
         start = 0
         for run_output, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             while start < end:
-                full = held_rows == max_rows or held_bytes >= BYTES_PER_WORKBOOK
+                full = held_rows == max_rows or held_bytes >= max_bytes
                 if held and (full or run_output != output):
                     yield output, pa.Table.from_batches(held)
                     held, held_rows, held_bytes = [], 0, 0
@@ -237,26 +250,14 @@ def _move_into_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Move staged files to their names. One that is gone was moved by an earlier attempt."""
     for batch in batches:
         for move in batch.to_pylist():
-            system, source = _file_system(move["staged_path"])
-            target = _file_system(move["path"])[1]
+            system, source = file_system(move["staged_path"])
+            target = file_system(move["path"])[1]
             staged, present = system.get_file_info([source, target])
             if staged.type == FileType.NotFound:
                 continue
             if present.type == FileType.NotFound:
                 system.create_dir(posixpath.dirname(target))
                 system.move(source, target)
-            elif _content(system, source) != _content(system, target):
+            elif read_bytes(move["staged_path"]) != read_bytes(move["path"]):
                 raise FileExistsError(f"{move['path']} was taken while this run was writing.")
     yield from ()
-
-
-def _content(system: FileSystem, path: str) -> bytes:
-    with system.open_input_stream(path) as file:
-        return file.read()
-
-
-def _file_system(hadoop_path: str) -> tuple[FileSystem, str]:
-    """Arrow's client for a qualified Hadoop path, and the path as that client spells it."""
-    scheme, _, rest = hadoop_path.partition(":")
-    uri_scheme = "s3" if scheme == "s3a" else scheme
-    return FileSystem.from_uri(f"{uri_scheme}:{quote(rest, safe='/:@')}")

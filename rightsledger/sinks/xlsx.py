@@ -20,6 +20,7 @@ UNIX_EPOCH_SERIAL = 25_569
 FIRST_SAFE_SERIAL = 61
 
 ROWS_PER_CHUNK = 2_000
+MARKUP_PER_CELL = 100
 
 # What XML can't hold is written as _xHHHH_, so text that looks like that is escaped too. The hints
 # are bytes without which no UTF-8 text needs either.
@@ -67,7 +68,10 @@ def workbook_bytes(rows: pa.Table, sheets: Sequence[Sheet]) -> bytes:
         for name, xml in _fixed_parts(sheets).items():
             package.writestr(name, DECLARATION + xml)
         for number, sheet in enumerate(sheets, 1):
-            with package.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
+            # Escaping makes a byte seven at worst. Only sheets that may need ZIP64 get it.
+            most_bytes = 7 * rows.nbytes + MARKUP_PER_CELL * rows.num_rows * len(sheet.headers)
+            name, is_huge = f"xl/worksheets/sheet{number}.xml", most_bytes > zipfile.ZIP64_LIMIT
+            with package.open(name, "w", force_zip64=is_huge) as part:
                 part.writelines(_sheet_xml(rows, sheet))
     return buffer.getvalue()
 

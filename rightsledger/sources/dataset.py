@@ -27,7 +27,7 @@ from rightsledger.schema import (
     SHEET_ROWS_SCHEMA,
     ddl,
 )
-from rightsledger.storage import Storage
+from rightsledger.storage import Storage, literal_path
 
 # The archive's tables by the names that users know them by.
 STORED_TABLES = {
@@ -50,6 +50,10 @@ FIXED_SCHEMAS = {
     "review_workbooks": (
         "file_id bigint, file_path string, modified_at timestamp_ntz, content binary"
     ),
+    "living_workbooks": (
+        "file_id bigint, sheet_name string, file_path string, modified_at timestamp_ntz, "
+        "content binary"
+    ),
     "department_map": "department string, faculty string",
     "mapping_revisions": "revision_id bigint, saved_at timestamp_ntz, body string",
 }
@@ -93,6 +97,21 @@ class Dataset:
             raise UnreadableInputError(f"None of the given locations supplies the table {name}.")
         return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
 
+    def parquet_path(self, name: str, landing_dir: str) -> str:
+        """Where a stream finds the table's files. Sources of raw files decode into ``landing_dir``."""
+        path = f"{self.folder}/{name}.parquet"
+        if not (self.folder and Storage(self.spark).exists(path)):
+            self._open(name)  # Fails unless a first run can do without the table.
+        return path
+
+    def read_parquet(self, name: str, path: str) -> DataFrame:
+        """All that is at a table's :meth:`parquet_path` now."""
+        return self.spark.read.parquet(literal_path(path))
+
+    def skipped_sheets(self) -> DataFrame | None:
+        """The files among the review sheets whose entries couldn't be read, if files were read."""
+        return None
+
     def refresh(self) -> None:
         """Forget what has been opened, so that files added since are seen."""
         self._tables = {}

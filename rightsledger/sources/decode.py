@@ -6,10 +6,10 @@ summary and never affects another file.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from rightsledger.functions.cells import NUMBER, TEXT, typed_cell
 from rightsledger.functions.filenames import CSV_SUFFIX, WORKBOOK_SUFFIX
 from rightsledger.functions.headers import column_name
 from rightsledger.functions.text import quoted
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.runtime import Materializer, ship_with_tasks
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -33,6 +33,7 @@ from rightsledger.schema import (
     KEY,
 )
 from rightsledger.sources.formats import DAMAGE, Row, Workbook, csv_rows
+from rightsledger.sources.listing import read_bytes
 
 ROWS_PER_BATCH = 5_000
 SUMMARY_COLUMNS = ("outcome", "detail", "headers", "data_rows")
@@ -81,22 +82,43 @@ class Layout:
 RAW_EXPORT = Layout(EXPORT_TYPES, required=(KEY,), keep_other_columns=True)
 HANDED_OUT = Layout(ITEM_TYPES, COMPLETE_SHEET)
 ENTERED = Layout(ENTRY_TYPES, ENTRY_SHEET, required=ENTRY_COLUMNS, repeats_allowed=True)
+ANY_ENTRY_SHEET = Layout(ENTRY_TYPES, ENTRY_SHEET, repeats_allowed=True, keep_other_columns=True)
 
 
 def decode(files: DataFrame, layout: Layout) -> DataFrame:
-    """Decode ``content``, carrying ``file_id``, ``file_path`` and any other columns along.
+    """Decode each file, carrying ``file_id``, ``file_path`` and any other columns along.
 
-    A file is the unit of work, since neither format can be checked in pieces. Files are spread
-    over the cluster first: that costs little next to parsing them, and evens out the tasks.
+    The bytes come from the column ``content`` or, without one, straight from the path. A file is
+    the unit of work, since neither format can be checked in pieces.
     """
+    return _typed(_read_records(files, [layout]), layout)
+
+
+def decode_together(
+    files: DataFrame, layouts: Sequence[Layout], keep: Materializer
+) -> list[DataFrame]:
+    """:func:`decode` for several sheets of the same files, opening each file once."""
+    records = keep(_read_records(files, layouts))
+    return [_typed(records.where(f"layout = {n}"), layout) for n, layout in enumerate(layouts)]
+
+
+def _read_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Paths are spread over the cluster. Bytes stay where they are read, unless cores would idle."""
     ship_with_tasks()
-    carried = files.drop("content").schema
-    splits = files.select("file_id").rdd.getNumPartitions()
-    tasks = max(splits, files.sparkSession.sparkContext.defaultParallelism)
-    records = files.repartition(tasks, "file_id").mapInArrow(
-        partial(_decode_batches, layout),
-        StructType(carried.fields + from_arrow_schema(RECORD).fields),
-    )
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if "content" not in files.columns:
+        tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        files = files.repartition(tasks, "file_id")
+    elif files.select("file_id").rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_id")
+    fields = files.drop("content").schema.fields + from_arrow_schema(RECORD).fields
+    schema = StructType(fields).add("layout", "integer")
+    return files.mapInArrow(partial(_decode_batches, layouts), schema)
+
+
+def _typed(records: DataFrame, layout: Layout) -> DataFrame:
+    carried = records.drop(*RECORD.names, "layout").schema
     columns = [*map(quoted, carried.names), *SUMMARY_COLUMNS, "row_no"]
     for index, (name, data_type) in enumerate(layout.types.items()):
         text, kind = f"texts[{index}]", f"substr(kinds, {index + 1}, 1)"
@@ -138,25 +160,33 @@ def unidentified_rows(decoded: DataFrame) -> DataFrame:
     return rows.withColumn(KEY, F.lit(None).cast("bigint"))
 
 
-def _decode_batches(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    layouts: Sequence[Layout], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        carried = files.drop_columns(["content"])
-        for index, (path, content) in enumerate(zip(files["file_path"], files["content"])):
-            # Nothing is passed on before the whole file has proved intact.
-            try:
-                parts = list(_decode_file(layout, path.as_py(), content.as_py()))
-            except DAMAGE as damage:
-                parts = [_records(outcome=["unreadable"], detail=[ascii(str(damage))[1:-1]])]
-            for part in parts:
-                about_file = carried.take([index] * part.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    about_file.columns + part.columns, carried.schema.names + RECORD.names
-                )
-
-
-def _decode_file(layout: Layout, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        has_content = "content" in files.schema.names
+        carried = files.drop_columns(["content"] if has_content else [])
+        names = [*carried.schema.names, *RECORD.names, "layout"]
+        for index, path in enumerate(files["file_path"].to_pylist()):
+            content = files["content"][index].as_py() if has_content else read_bytes(path)
+            open_book = cache(partial(Workbook, content))
+            for number, layout in enumerate(layouts):
+                # Nothing is passed on before the whole file has proved intact.
+                try:
+                    parts = list(_decode_file(layout, path, content, open_book))
+                except DAMAGE as damage:
+                    parts = [_records(outcome=["unreadable"], detail=[ascii(str(damage))[1:-1]])]
+                for part in parts:
+                    about_file = carried.take(pa.repeat(index, len(part)))
+                    numbers = pa.repeat(pa.scalar(number, pa.int32()), len(part))
+                    yield pa.record_batch([*about_file.columns, *part.columns, numbers], names)
+
+
+def _decode_file(
+    layout: Layout, path: str, content: bytes, open_book: Callable[[], Workbook]
+) -> Iterator[pa.RecordBatch]:
     if layout.sheet or path.endswith(WORKBOOK_SUFFIX):
-        book = Workbook(content)
+        book = open_book()
         sheet = layout.sheet if layout.sheet in book.sheets else list(book.sheets)[0]
         if layout.sheet in (None, sheet) or layout.or_first_sheet:
             yield from _decode_table(layout, book.rows(sheet), book.day_zero)
@@ -192,15 +222,19 @@ def _aligned(
     layout: Layout, names: list[str | None], rows: Sequence[Row], day_zero: date | None
 ) -> pa.RecordBatch:
     """Rows with their cells in the layout's order instead of the file's."""
-    texts = [dict(zip(names, row.texts)) for row in rows]
-    kinds = [dict(zip(names, row.kinds)) for row in rows]
-    others = [name for name in dict.fromkeys(names) if name and name not in layout.types]
-    kept_others = others if layout.keep_other_columns else []
+    width = len(names)
+    places = {name: place for place, name in enumerate(names) if name}
+    others = [name for name in places if layout.keep_other_columns and name not in layout.types]
+    # Each row is padded to one cell beyond the headers, which stands for the absent columns.
+    wanted = [places.get(name, width) for name in layout.types]
+    texts = [row.texts[:width] + [None] * max(width + 1 - len(row.texts), 1) for row in rows]
+    kinds = ["".join(row.kinds[:width]).ljust(width + 1, TEXT) for row in rows]
+    aligned_kinds = {cells: "".join(cells[place] for place in wanted) for cells in set(kinds)}
     return _records(
         row_no=[row.number for row in rows],
-        texts=[[cells.get(name) for name in layout.types] for cells in texts],
-        kinds=["".join([cells.get(name, TEXT) for name in layout.types]) for cells in kinds],
-        other_columns=[[(name, cells.get(name)) for name in kept_others] for cells in texts],
+        texts=[[cells[place] for place in wanted] for cells in texts],
+        kinds=[aligned_kinds[cells] for cells in kinds],
+        other_columns=[[(name, cells[places[name]]) for name in others] for cells in texts],
         day_zero=[day_zero] * len(rows),
     )
 

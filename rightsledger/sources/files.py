@@ -1,46 +1,49 @@
 """Folders of raw files as tables, and single large exports."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rightsledger.functions.cells import csv_field
 from rightsledger.functions.text import quoted
-from rightsledger.operators.columns import empty_frame, normalize_headers
-from rightsledger.schema import EXPORT_TYPES, RAW_FILES_SCHEMA
+from rightsledger.operators.columns import normalize_headers
+from rightsledger.runtime import materialize
+from rightsledger.schema import EXPORT_TYPES
+from rightsledger.sources.listing import open_folders
 from rightsledger.storage import Storage, literal_path
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What tells one save of a file from another.
+FILE_VERSION = ("file_id", "modified_at", "size_bytes")
 
-# By default a file stream ignores files that are a week older than the newest it has seen.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+def read_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """One row per file that is under ``folder`` now, whatever its name or size.
 
-def read_folder(
-    spark: SparkSession, folder: str, recursive: bool = True, with_empty_files: bool = True
-) -> DataFrame:
-    """One row per file under ``folder``; none if it's missing.
-
-    Content is read only if it is used, and only for files that pass the filters on path and id.
-    ``file_id`` is a hash of the path, so it is the same in every run. File systems keep no time of
-    creation, so ``created_at`` is the time of the last write too.
+    Executors list the subfolders, and no file is opened before it is decoded. ``file_id`` is a hash
+    of the path, so it is the same in every run. File systems keep no time of creation, so
+    ``created_at`` is the time of the last write too. A missing folder has no files.
     """
-    if not Storage(spark).exists(folder):
-        return empty_frame(spark, RAW_FILES_SCHEMA)
-    found = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=recursive)
-    files = _as_raw_files(found)
-    if not with_empty_files:
-        return files
-    # Spark's scans skip zero-byte files, but the listing that it has made already names them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    metadata = "struct(uri AS file_path, timestamp(NULL) AS file_modification_time)"
-    listed = listing.selectExpr(f"{metadata} AS _metadata", "X'' AS content")
-    return files.union(_as_raw_files(listed).join(files, "file_id", "left_anti"))
+    root = F.lit(Storage(spark).qualified(folder)).alias("file_path")
+    entries = open_folders(spark.range(1, numPartitions=1).select(root))
+    if recursive:
+        for to_any_depth in (False, True):
+            spread = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+            entries = open_folders(spread, to_any_depth)
+    return materialize(
+        entries.where("is_file").selectExpr(
+            "xxhash64(file_path) AS file_id",
+            "file_path",
+            "cast(written_at AS timestamp_ntz) AS created_at",
+            "cast(written_at AS timestamp_ntz) AS modified_at",
+            "size_bytes",
+        )
+    )
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_folder` as a stream of the files that land."""
-    landing = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **WATCH_OPTIONS)
-    return _as_raw_files(landing)
+def with_size(files: DataFrame) -> DataFrame:
+    """Files with their ``size_bytes``, which a listing has without reading any content."""
+    if "size_bytes" in files.columns:
+        return files
+    return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
 def csv_headers(spark: SparkSession, path: str) -> list[str]:
@@ -48,32 +51,23 @@ def csv_headers(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(literal_path(path), header=True, escape='"').columns
 
 
-def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, multiline: bool = True, numbered: bool = False
+) -> DataFrame:
     """One CSV export of any size, with standard column names and types. Unknown columns stay text.
 
     A malformed record fails the read. Turn ``multiline`` off if no field holds a line break: Spark
-    can then split the file.
+    can then split the file. ``numbered`` adds a ``row_no`` that rises with the lines.
     """
     schema = ", ".join(f"{quoted(header)} string" for header in csv_headers(spark, path))
     options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST"}
     named = normalize_headers(spark.read.csv(literal_path(path), schema, **options))
-    return named.selectExpr(
+    typed = named.selectExpr(
         *[
             f"{csv_field(quoted(name), EXPORT_TYPES.get(name, 'string'))} AS {quoted(name)}"
             for name in named.columns
         ]
     )
-
-
-def _as_raw_files(found: DataFrame) -> DataFrame:
-    """Everything but the content comes from ``_metadata``, so filters on it skip whole files."""
-    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    path = f"regexp_replace({decoded}, '^([a-z0-9]+):///', '$1:/')"
-    written_at = "cast(_metadata.file_modification_time AS timestamp_ntz)"
-    return found.selectExpr(
-        f"xxhash64({path}) AS file_id",
-        f"{path} AS file_path",
-        f"{written_at} AS created_at",
-        f"{written_at} AS modified_at",
-        "content",
-    )
+    in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    row_no = F.col("_metadata.file_block_start") + in_task
+    return typed.withColumn("row_no", row_no) if numbered else typed

@@ -17,6 +17,7 @@ from rightsledger.functions.filenames import (
 from rightsledger.functions.headers import column_name
 from rightsledger.operators.columns import BOOKKEEPING_COLUMNS, empty_frame, require_columns, stack
 from rightsledger.operators.keyed import absent_from, first_per_key, lookup
+from rightsledger.operators.repair import header_findings, restore_columns
 from rightsledger.runtime import materialize, scratch
 from rightsledger.schema import (
     ADDED_TYPES,
@@ -29,27 +30,34 @@ from rightsledger.schema import (
 )
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
+from rightsledger.sinks.tables import Table
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import STORED_TABLES, Dataset
 from rightsledger.sources.decode import (
-    ENTERED,
+    ANY_ENTRY_SHEET,
     HANDED_OUT,
     RAW_EXPORT,
     Layout,
     data_rows,
     decode,
+    decode_together,
     file_outcomes,
 )
-from rightsledger.sources.files import csv_headers, read_csv_export, read_folder
+from rightsledger.sources.files import FILE_VERSION, csv_headers, read_csv_export, read_folder
 from rightsledger.sources.mapping import latest_valid_revision, mapping_entries, read_mapping_files
 from rightsledger.storage import Storage
 
+STATUS = "workflow_status"
 VERSION_COLUMNS = ("last_change", "status")
 COMPLETE_OR_FIRST = replace(HANDED_OUT, or_first_sheet=True).only(*ENTRY_COLUMNS, *VERSION_COLUMNS)
 LIVING_WORKBOOK = Layout(LIVING_TYPES, required=(KEY,), keep_other_columns=True)
 
 # Spreadsheet programs put a file with this prefix beside every workbook that is open.
 LOCK_FILE_PREFIX = "~$"
+BACKUP_NAME = "_backup_[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# Beside these, a bigint has room for the milliseconds until the year 2109.
+TIE_BITS = 21
 
 
 class Folders(Dataset):
@@ -62,7 +70,7 @@ class Folders(Dataset):
     ``faculties_dir``, ``all_items_dir``
         The dated review workbooks. The first has a subfolder per faculty.
     ``living_dir``
-        The living sheets as workbooks; see :func:`read_living_workbooks`.
+        The living sheets as workbooks; see :func:`living_files`.
     ``drop_dir``
         The folder tree in which outside units drop their exports.
     ``state_dir``
@@ -105,19 +113,51 @@ class Folders(Dataset):
             readers["mapping_revisions"] = lambda: read_mapping_files(spark, mapping_file)
             readers["department_map"] = self._mapping_in_force
         if faculties_dir:
-            readers["review_workbooks"] = lambda: _workbooks(spark, faculties_dir).drop("file_name")
+            readers["review_workbooks"] = lambda: _usable(read_folder(spark, faculties_dir))
         if self._trees:
             readers["raw_sheets"] = self._raw_sheets
             readers["sheet_files"] = self._sheet_files
-            readers["sheet_rows"] = self._sheet_rows
+            readers["read_sheets"] = lambda: read_review_sheets(_usable(self["raw_sheets"]))
+            readers["sheet_rows"] = lambda: _lines_of(self["read_sheets"])
         if living_dir:
-            readers["living_rows"] = lambda: read_living_workbooks(spark, living_dir)
+            readers["living_workbooks"] = lambda: living_files(spark, living_dir)
+            readers["living_rows"] = lambda: read_living_workbooks(self["living_workbooks"])
         if drop_dir:
             readers["drop_files"] = lambda: read_folder(spark, drop_dir)
 
     def _open(self, name: str) -> DataFrame:
         return self._readers[name]() if name in self._readers else super()._open(name)
 
+    def parquet_path(self, name: str, landing_dir: str) -> str:
+        """Decode the raw files that are new or saved again into a table that all streams share."""
+        if name not in self._readers:
+            return super().parquet_path(name, landing_dir)
+        landed = Table(self.spark, f"{landing_dir}/{name}")
+
+        def new(files: DataFrame, *identity: str) -> DataFrame:
+            return absent_from(files, landed.read(), identity) if landed.exists() else files
+
+        if name == "export_rows":
+            landed.append(read_exports(new(self["raw_exports"], "export_id"), self._multiline_csv))
+        elif name == "sheet_rows":
+            read = read_review_sheets(new(_usable(self["raw_sheets"]), "sheet_id"))
+            Table(self.spark, f"{landing_dir}/skipped_sheets").append(_problems_of(read))
+            landed.append(_lines_of(read))
+        else:
+            landed.append(new(self[name], *FILE_VERSION))
+        return landed.path
+
+    def read_parquet(self, name: str, path: str) -> DataFrame:
+        is_landed = name in self._readers
+        return Table(self.spark, path).read() if is_landed else super().read_parquet(name, path)
+
+    def skipped_sheets(self) -> DataFrame | None:
+        if not self._trees:
+            return None
+        others = self["raw_sheets"].where(~_is_usable())
+        others = others.selectExpr("sheet_id", "file_path", "'not_a_workbook' AS problem")
+        return stack(_problems_of(self["read_sheets"]), others)
+
     def raw_headers(self) -> list[str | None]:
         if not self._exports_dir:
             return super().raw_headers() if self.folder else []
@@ -139,7 +179,7 @@ class Folders(Dataset):
         return self["raw_exports"].where(F.col("export_id").isin(export_ids))
 
     def _export_files(self) -> DataFrame:
-        return self["raw_exports"].drop("file_id", "content")
+        return self["raw_exports"].drop("file_id")
 
     def _mapping_in_force(self) -> DataFrame:
         revisions = self["mapping_revisions"]
@@ -154,19 +194,15 @@ class Folders(Dataset):
         for tree, root in self._trees.items():
             owner = _top_entry(self.spark, root) if tree == FACULTY_TREE else F.expr("string(NULL)")
             placed = {"tree": F.lit(tree), "faculty": owner}
-            trees.append(_workbooks(self.spark, root).withColumns(placed))
-        return stack(*trees)
+            trees.append(read_folder(self.spark, root).withColumns(placed))
+        return stack(*trees).withColumn("sheet_id", F.xxhash64(*FILE_VERSION))
 
     def _sheet_files(self) -> DataFrame:
-        return self["raw_sheets"].select(
-            F.col("file_id").alias("sheet_id"),
-            "tree", "faculty", folder_name("file_path").alias("folder"),
-            "file_name", "created_at", "modified_at",
+        return _usable(self["raw_sheets"]).select(
+            "sheet_id", "tree", "faculty", folder_name("file_path").alias("folder"),
+            file_name("file_path").alias("file_name"), "created_at", "modified_at",
         )
 
-    def _sheet_rows(self) -> DataFrame:
-        return read_review_rows(self["raw_sheets"].select("file_id", "file_path", "content"))
-
 
 def read_exports(files: DataFrame, multiline_csv: bool = True) -> DataFrame:
     """Raw export files as ``export_rows``, unknown columns included. A damaged file is an error.
@@ -178,76 +214,116 @@ def read_exports(files: DataFrame, multiline_csv: bool = True) -> DataFrame:
     workbooks = files.where(is_workbook("file_path"))
     parts = [
         empty_frame(spark, EXPORT_ROWS_SCHEMA),
-        _whole_rows(workbooks, RAW_EXPORT, carry=["export_id"]).drop(*ADDED_TYPES),
+        _whole_rows(workbooks, RAW_EXPORT, carry=["export_id", "row_no"]).drop(*ADDED_TYPES),
     ]
-    for file in files.where(is_csv("file_path")).select("export_id", "file_path").collect():
-        rows = read_csv_export(spark, file.file_path, multiline_csv).drop(*reserved)
+    for file in files.where(is_csv("file_path")).collect():
+        if not file.size_bytes:
+            raise UnreadableInputError(f"{file.file_path}: unreadable (no header row)")
+        rows = read_csv_export(spark, file.file_path, multiline_csv, numbered=True).drop(*reserved)
         parts.append(require_columns(rows, [KEY]).withColumn("export_id", F.lit(file.export_id)))
-    return materialize(stack(*parts).withColumn("row_id", F.monotonically_increasing_id()))
+    return materialize(stack(*parts).withColumn("row_id", _row_id("export_id")).drop("row_no"))
 
 
-def read_review_rows(files: DataFrame) -> DataFrame:
-    """Review workbooks as ``sheet_rows``: the entry rows, with the version that was handed out.
+def read_review_sheets(files: DataFrame) -> DataFrame:
+    """Review workbooks as ``sheet_rows``, plus a row with the ``problem`` of each damaged one.
 
-    A workbook without a usable entry sheet gives the rows of its complete sheet, which is where
-    all-items workbooks are edited. Damaged ones give nothing; ``validate_workbooks`` lists them.
+    Rows come from the entry sheet, whose headers are mended where that is safe, with the version
+    that was handed out. Only a workbook without an entry sheet is edited in its complete sheet. If
+    the entry sheet is beyond repair, the complete one still tells what was handed out, but its rows
+    have no status, so that they can't pass for answers.
     """
     with scratch(files.sparkSession) as keep:
-        entered = keep(decode(files, ENTERED))
-        complete = keep(data_rows(decode(files, COMPLETE_OR_FIRST)))
-        in_file = ("file_id", KEY)
-        versions = first_per_key(complete, in_file, "row_no").select(*in_file, *VERSION_COLUMNS)
-        with_entries = file_outcomes(entered).where("outcome IN ('loaded', 'empty')")
-        rows = stack(
-            lookup(data_rows(entered), versions, in_file),
-            absent_from(complete, with_entries, ["file_id"]),
+        files = files.selectExpr("sheet_id AS file_id", "file_path")
+        entered, complete = decode_together(files, [ANY_ENTRY_SHEET, COMPLETE_OR_FIRST], keep)
+        outcomes = file_outcomes(entered)
+        headers = keep(header_findings(outcomes.where("headers IS NOT NULL")))
+        lost = headers.where("outcome = 'rejected'").groupBy("file_id").agg(
+            F.concat_ws(" ", F.lit("bad_header:"), F.sort_array(F.collect_set("column_name")))
         )
-        return materialize(
-            _with_row_ids(rows).selectExpr(
-                "row_id", "file_id AS sheet_id", *ENTRY_COLUMNS, *VERSION_COLUMNS
+        is_list = F.expr(f"array_contains(headers, '{KEY}') AND array_contains(headers, '{STATUS}')")
+        lists = file_outcomes(complete).where("outcome != 'bad_header'").where(is_list)
+        verdicts = keep(
+            outcomes.join(lost.toDF("file_id", "lost"), "file_id", "left")
+            .join(lists.selectExpr("file_id", "true AS is_list"), "file_id", "left")
+            .selectExpr(
+                "file_id",
+                "file_path",
+                "headers IS NOT NULL AND lost IS NULL AS has_entries",
+                """CASE WHEN outcome = 'missing_sheet' AND is_list THEN NULL
+                        WHEN headers IS NULL THEN concat(outcome, ': ', detail)
+                        ELSE lost END AS problem""",
             )
         )
+        complete, in_file = data_rows(complete), ("file_id", KEY)
+        versions = first_per_key(complete, in_file, "row_no").select(*in_file, *VERSION_COLUMNS)
+        stand_ins = verdicts.where("NOT has_entries").select("file_id", "problem")
+        rows = stack(
+            lookup(restore_columns(entered.where("outcome IS NULL"), headers), versions, in_file),
+            lookup(complete, stand_ins, ["file_id"], "inner").withColumn(
+                STATUS, F.when(F.isnull("problem"), F.col(STATUS))
+            ),
+        )
+        lines = rows.select(_row_id("file_id"), "file_id", *ENTRY_COLUMNS, *VERSION_COLUMNS)
+        problems = verdicts.where("problem IS NOT NULL").drop("has_entries")
+        return materialize(stack(lines, problems).withColumnRenamed("file_id", "sheet_id"))
 
 
-def read_living_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Living sheets as ``living_rows``, with everything that people have entered.
+def living_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the living sheets: ``<folder>/<sheet_name>.xlsx`` or ``<folder>/<sheet_name>/*``."""
+    return read_folder(spark, folder).withColumn("sheet_name", _top_entry(spark, folder))
 
-    A sheet is the first tab of ``<folder>/<sheet_name>.xlsx`` and of all workbooks under
-    ``<folder>/<sheet_name>/``. Files with ``_backup_`` in their name are passed over.
-    """
-    files = _workbooks(spark, folder).where(~F.col("file_name").contains("_backup_"))
-    files = files.withColumn("sheet_name", _top_entry(spark, folder))
-    rows = _whole_rows(files, LIVING_WORKBOOK, carry=["file_id", "row_no", "sheet_name"])
-    return materialize(_with_row_ids(rows).drop("file_id", "row_no"))
 
+def is_volume() -> Column:
+    """Whether a file holds lines of its living sheet, unlike lock files and dated backups."""
+    return _is_usable() & ~file_name("file_path").rlike(BACKUP_NAME)
 
-def _export_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The id covers the file's time too, since a new export may be saved over an old one."""
-    files = _named_files(spark, folder, recursive=False)
-    files = files.withColumn("export_id", F.xxhash64("file_path", "modified_at"))
-    return files.where(is_csv("file_name") | is_workbook("file_name"))
 
+def read_living_workbooks(files: DataFrame) -> DataFrame:
+    """The first tabs of the volumes among ``files`` as ``living_rows``, with all that was entered."""
+    carry = ["file_id", "row_no", "sheet_name"]
+    rows = _whole_rows(files.where(is_volume()), LIVING_WORKBOOK, carry)
+    return rows.withColumn("row_id", _row_id("file_id")).drop("file_id", "row_no")
 
-def _workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return _named_files(spark, folder, recursive=True).where(is_workbook("file_name"))
 
+def _lines_of(read_sheets: DataFrame) -> DataFrame:
+    return read_sheets.where("problem IS NULL").drop("file_path", "problem")
 
-def _named_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
-    files = read_folder(spark, folder, recursive, with_empty_files=False)
+
+def _problems_of(read_sheets: DataFrame) -> DataFrame:
+    return read_sheets.where("problem IS NOT NULL").select("sheet_id", "file_path", "problem")
+
+
+def _export_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """An export's id is the time of its arrival, followed by a hash that breaks ties.
+
+    So ids rise in order of arrival, stay the same from run to run, and differ if a new export is
+    saved over an old one.
+    """
+    arrival = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', modified_at)"
+    files = read_folder(spark, folder, recursive=False).where(is_csv("file_path") | _is_usable())
     files = files.withColumn("file_name", file_name("file_path"))
+    tie_break = F.pmod(F.xxhash64("file_name", "size_bytes"), F.lit(1 << TIE_BITS))
+    files = files.withColumn("export_id", F.shiftleft(F.expr(arrival), TIE_BITS) + tie_break)
     return files.where(~F.col("file_name").startswith(LOCK_FILE_PREFIX))
 
 
+def _is_usable() -> Column:
+    return is_workbook("file_path") & ~file_name("file_path").startswith(LOCK_FILE_PREFIX)
+
+
+def _usable(files: DataFrame) -> DataFrame:
+    return files.where(_is_usable())
+
+
 def _top_entry(spark: SparkSession, root: str) -> Column:
     """The subfolder of ``root`` that a file is in, or its own stem if it lies in ``root``."""
     below_root = F.substr("file_path", F.lit(len(Storage(spark).qualified(root)) + 2))
     return from_path_safe(F.regexp_replace(F.substring_index(below_root, "/", 1), r"\.xlsx\z", ""))
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique ``row_id`` that rises with the lines of each file. Store the result at once."""
-    in_order = rows.repartition("file_id").sortWithinPartitions("file_id", "row_no")
-    return in_order.withColumn("row_id", F.monotonically_increasing_id())
+def _row_id(file: str) -> Column:
+    """An id that is the same in every run and rises with the ``row_no`` within each ``file``."""
+    return (F.shiftrightunsigned(F.xxhash64(file), 2) + F.col("row_no")).alias("row_id")
 
 
 def _whole_rows(files: DataFrame, layout: Layout, carry: Sequence[str]) -> DataFrame:

@@ -33,6 +33,18 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+    def stamp(self, path: str) -> str:
+        """A text that names a folder, or a file as it was last written."""
+        system, location = self._locate(path)
+        if not self.exists(path) or self.is_folder(path):
+            return self.qualified(path)
+        status = system.getFileStatus(location)
+        return f"{self.qualified(path)} {status.getModificationTime()} {status.getLen()}"
+
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         system.mkdirs(location)

@@ -11,7 +11,7 @@ from tests.support import executed_plan, tuples
 REPORTS = {
     name: job.run for name, job in jobs().items() if "output_dir" not in job.run.__annotations__
 }
-DECODE_FILES = {"validate_workbooks", "workbook_edits"}
+DECODE_FILES = {"validate_workbooks"}
 NORMALISE_UNICODE = {"unmapped_departments"}
 
 

@@ -102,3 +102,21 @@ def test_a_watched_folder_is_taken_up_where_it_was_left(spark, drop_dir, out):
     assert run() == [(1, None, 1)]
     (drop_dir / "next.csv").write_text("Material id,Title\n1,first\n1,second\n")
     assert run() == [(1, "second", 2)]
+
+
+def test_hidden_names_and_new_saves_of_a_loaded_file_are_loaded(spark, awkward, tmp_path, out):
+    folder = tmp_path / "drops"
+    for key, name in enumerate(["u/_b.csv", "_v/c.csv", ".w/x/y/.d.csv"]):
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text(f"Material id\n{key}\n")
+    (folder / "u/empty.csv").touch()
+
+    def run():
+        source = Folders(spark, drop_dir=str(folder), tables_dir=awkward)
+        report = ingest_drop_folder(spark, source, out).where("retrieved_on IS NOT NULL")
+        return values(report, "rows_loaded")
+
+    assert run() == [0, 1, 1, 1]
+    (folder / "u/_b.csv").write_text("Material id\n7\n8\n9\n")
+    assert run() == run() == [0, 1, 1, 3]
+    assert values(Workspace(spark, out).table("dropped_items").read()) == [0, 1, 2, 7, 8, 9]

@@ -12,6 +12,8 @@ import pytest
 
 from rightsledger.catalog import jobs
 from rightsledger.cli import build_parser, main
+from rightsledger.schema import ENTRY_COLUMNS
+from rightsledger.sinks.workspace import Workspace
 from tests.raw_files import by_header, read_workbook, workbook
 from tests.support import bag, day, noon, stop_before_commit, values, visible_files
 
@@ -173,6 +175,59 @@ def test_a_damaged_export_stops_the_run_only_if_it_is_needed(office, capsys):
     assert not (office.root / "faculties").exists()
 
 
+@pytest.mark.parametrize("name", ["new.xlsx", "new.csv"])
+def test_an_empty_newest_export_is_not_passed_over(office, capsys, name):
+    office.export(name, b"", taken=20)
+    assert office.run("latest_export") is None
+    assert f"{name}: unreadable" in capsys.readouterr().err
+
+
+def test_a_renamed_header_is_mended_and_a_lost_one_reported(office):
+    def returned(key, **renamed):
+        row = {"material_id": key, "workflow_status": "Done", "manual_classification": "open access"}
+        entry = [[renamed.get(name, name) for name in ENTRY_COLUMNS], map(row.get, ENTRY_COLUMNS)]
+        complete = [[*row, "last_change"], [*row.values(), day(1)]]
+        return workbook({"Complete data": complete, "Data entry": list(map(list, entry))})
+
+    folder, state = office.root / "faculties/SCI", office.root / "state"
+    folder.mkdir(parents=True)
+    (folder / "mended.xlsx").write_bytes(returned(1, remarks="Remarks"))
+    (folder / "lost.xlsx").write_bytes(returned(2, remarks="scope"))
+    (folder / "cut.xlsx").write_bytes(returned(3)[:100])
+    (folder / "note.txt").touch()
+    assert values(office.run("import_sheet", f"--output-dir={state}")) == [1]
+    skipped = Workspace(office.spark, state).table("reports/skipped_sheets").read()
+    problems = [problem.split(" ")[0] for problem in values(skipped, "problem")]
+    assert problems == ["bad_header:", "not_a_workbook", "unreadable:"]
+    assert values(office.run("snapshot_delta")) == [3]
+
+
+def test_raw_exports_arrive_in_order_and_keep_their_ids(office):
+    state = office.root / "state"
+    for week in range(1, 6):
+        text = f"{','.join(HEADERS)}\n1,Physics,Book 1,2024-10-0{week + 1},-,iv\nNA,,,,,\n"
+        office.export(f"{9 - week}.csv", text.encode(), taken=7 + week)
+        if week in (3, 5):
+            events = office.run("stream_change_feed", f"--output-dir={state}")
+    assert values(events, "new_value") == [str(day(number)) for number in range(2, 7)]
+    assert not (state / "late_rows/table_version=1").exists()
+
+    def identities(job):
+        return set(bag(office.run(job).select("export_id", "row_id", "material_id")))
+
+    assert identities("latest_export") < identities("prepare_export")
+
+
+def test_a_cut_cell_is_reported_again_when_it_is_passed_on(office):
+    state = office.root / "state"
+    office.export("long.csv", f"Material ID,Title\n1,{'x' * 40_000}".encode(), taken=8)
+    office.run("refresh_living_workbooks", "--run-date=2024-10-08", f"--output-dir={state}")
+    office.edit("living/all/all_2024-10-08.xlsx", "Complete data", 1, faculty="LAW")
+    assert bag(office.run("refresh_living_workbooks", f"--output-dir={state}")) == bag([("LAW", 1)])
+    report = Workspace(office.spark, state).table("reports/cut_cells/living").read()
+    assert values(report, "length") == [40_000]
+
+
 def test_every_job_is_a_command():
     parser = build_parser()
     for name, job in jobs().items():
