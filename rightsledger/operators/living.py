@@ -18,7 +18,7 @@ from rightsledger.operators.keyed import absent_from, first_per_key, last_per_ke
 from rightsledger.schema import CENTRAL_SHEET, EDITABLE_COLUMNS, KEY, NO_REMARKS, NOT_CHECKED
 
 SHEET_KEY = ("sheet_name", KEY)
-ENTERED_COLUMNS = (*EDITABLE_COLUMNS, "workflow_remarks", "sheet_name")
+ENTERED_COLUMNS = (*EDITABLE_COLUMNS, "workflow_remarks", "sheet_name", "row_id")
 
 
 def central_rows(living: DataFrame) -> DataFrame:
@@ -61,6 +61,7 @@ def faculty_additions(living: DataFrame, run_date: date | Column) -> DataFrame:
 
 def archive_additions(living: DataFrame, archive: DataFrame, run_date: date) -> DataFrame:
     """The rows that all sheets gain from the first-seen archive: per item, its earliest there."""
+    archive = archive.drop("export_id")
     unseen = absent_from(on_own_sheets(keyed(archive)), living, SHEET_KEY)
     stable_tie_break = F.xxhash64(bundle(archive.columns))
     earliest = first_per_key(unseen, SHEET_KEY, "retrieved_on", stable_tie_break)
@@ -83,14 +84,14 @@ def count_updates(living: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def overlay_entries(archive: DataFrame, living: DataFrame) -> DataFrame:
-    """The archive with what people entered laid over it exactly as typed, nulls included.
+def item_entries(living: DataFrame) -> DataFrame:
+    """Each item's entry: its last row on a faculty sheet, or else its last on the central one."""
+    return last_per_key(keyed(living), [KEY], F.col("sheet_name") != CENTRAL_SHEET, "row_id")
 
-    An item's entry is its last row on a faculty sheet, or else its last on the central one.
-    """
-    ranked = keyed(living).withColumn("on_faculty_sheet", F.col("sheet_name") != CENTRAL_SHEET)
-    entries = last_per_key(ranked, [KEY], "on_faculty_sheet", "row_id")
-    entries = entries.select(KEY, bundle(ENTERED_COLUMNS).alias("_entry"))
+
+def overlay_entries(archive: DataFrame, living: DataFrame) -> DataFrame:
+    """The archive with each item's entry laid over it exactly as typed, nulls included."""
+    entries = item_entries(living).select(KEY, bundle(ENTERED_COLUMNS).alias("_entry"))
     archive = widened(archive, living.select(*ENTERED_COLUMNS))
     entered = {n: F.expr(f"if(_entry IS NULL, {n}, _entry.{n})") for n in ENTERED_COLUMNS}
     return lookup(archive, entries, [KEY]).withColumns(entered).drop("_entry")

@@ -10,23 +10,34 @@
 Any number of exports is merged in one pass, with the result of merging them one after another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle, quoted
-from rightsledger.operators.columns import require_columns, widened
+from rightsledger.operators.columns import require_columns, stack, widened
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
+    ROW_IDENTITY,
     ROW_ORDER,
     items_of,
     keyed,
-    rejection_reason,
+    rejected_rows,
+)
+from rightsledger.operators.keyed import (
+    absent_from,
+    first_per_key,
+    last_per_key,
+    lookup,
+    present_in,
 )
-from rightsledger.operators.keyed import absent_from, last_per_key, lookup
+from rightsledger.runtime import Materializer
 from rightsledger.schema import KEY, TRACKED
 
 STATE_KEY = (KEY, *TRACKED)
 VERDICT_COLUMNS = ("is_unlogged", "is_unarchived", "latest_state")
+LINK_COLUMNS = ("version_id", "previous_version")
 ID_LANES = 100_000
 
 # Orders candidates for an item's first row: the earliest export, and within it the last line.
@@ -34,44 +45,34 @@ FIRST_SIGHTING = "struct(created_at, export_id, ~row_id AS reversed_row_id)"
 
 
 def triage(
-    dated_rows: DataFrame, current: DataFrame, history: DataFrame, archive: DataFrame
+    dated_rows: DataFrame,
+    current: DataFrame,
+    history: DataFrame,
+    archive: DataFrame,
+    keep: Materializer,
 ) -> DataFrame:
     """Reduce export rows to what the three tables need of them; most only repeat last week's.
 
-    Left are the rejected rows, which get a ``quarantine_reason``, and the first row of every state,
-    which tells whether it ``is_unlogged``. An item's very first row also tells whether the item
-    ``is_unarchived``, and has its ``latest_state``: where and how it was last seen. Rows that no
-    table will store keep only their key and tracked columns.
+    Left are the rejected rows, which get a ``quarantine_reason``, and the first rows of items and of
+    the states that are ``is_unlogged``. An item's first row also tells whether the item
+    ``is_unarchived``, and has its ``latest_state``: where and how it was last seen.
 
-    The verdicts are worked out on those columns alone. Whole rows are shuffled just once, by their
-    unique ``row_id``, and a hash join with the much narrower verdicts spares sorting them.
+    The verdicts are worked out on the key and the tracked columns alone. The other columns are
+    fetched only for the rows that some table will store, and are null elsewhere.
     """
-    slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER)
-    verdicts = _verdicts(items_of(slim), current, history, archive)
-    details = [quoted(name) for name in dated_rows.columns if name not in slim.columns]
-    return (
-        dated_rows.join(verdicts.hint("shuffle_hash"), "row_id", "left")
-        .where("_is_echo IS NOT TRUE")
-        .withColumn("quarantine_reason", F.when(F.isnull("_is_echo"), rejection_reason()))
-        .selectExpr(
-            *[
-                f"if(_is_stored, NULL, {name}) AS {name}" if name in details else name
-                for name in map(quoted, dated_rows.columns)
-            ],
-            "quarantine_reason",
-            *VERDICT_COLUMNS,
-        )
+    slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER, "retrieved_on")
+    verdicts = keep(stack(_verdicts(items_of(slim), current, history, archive), rejected_rows(slim)))
+    wanted = verdicts.where("_is_stored IS NOT TRUE").select(
+        *ROW_IDENTITY, "quarantine_reason", *VERDICT_COLUMNS
     )
+    whole = keep(dated_rows.join(wanted, list(ROW_IDENTITY)))
+    return stack(whole, verdicts.where("_is_stored").drop("_is_stored"))
 
 
 def _verdicts(
     items: DataFrame, current: DataFrame, history: DataFrame, archive: DataFrame
 ) -> DataFrame:
-    """Per kept line, the verdict columns and two that only :func:`triage` needs.
-
-    ``_is_echo``: an earlier export of the batch has the same state. ``_is_stored``: every table
-    that would take the whole row has its own already.
-    """
+    """The lines that matter with their verdicts. ``_is_stored``: no table needs the whole row."""
     of_item = Window.partitionBy(KEY).orderBy(*EXPORT_ORDER)
     of_state = Window.partitionBy(*STATE_KEY).orderBy(*EXPORT_ORDER)
     to_the_end = of_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -80,27 +81,42 @@ def _verdicts(
         {
             "is_first": F.row_number().over(of_item) == 1,
             "last_seen": F.last(seen).over(to_the_end),
-            "_is_echo": F.row_number().over(of_state) > 1,
+            "is_echo": F.row_number().over(of_state) > 1,
             "first_sighting": F.expr(FIRST_SIGHTING),
         }
-    )
+    ).where("NOT is_echo")
     in_current = widened(current, lines.select("first_sighting")).selectExpr(
         KEY, "true AS in_current", "first_sighting AS current_since"
     )
-    in_archive = archive.selectExpr(KEY, "true AS in_archive").distinct()
-    in_history = history.selectExpr(*STATE_KEY, "true AS in_history").distinct()
+    in_archive = _held_since(archive, [KEY], "archived_since")
     lines = lines.join(in_current, KEY, "left").join(in_archive, KEY, "left")
-    is_known_item = "in_current AND in_archive AND (first_sighting < current_since) IS NOT TRUE"
-    return lookup(lines, in_history, STATE_KEY, null_safe=TRACKED).selectExpr(
-        "row_id",
-        "_is_echo",
-        f"in_history AND (NOT is_first OR {is_known_item}) AS _is_stored",
-        "in_history IS NULL AS is_unlogged",
-        "is_first AND in_archive IS NULL AS is_unarchived",
-        "if(is_first, last_seen, NULL) AS latest_state",
+    is_unlogged = "(logged_since <= retrieved_on) IS NOT TRUE"
+    is_unarchived = f"archived_since IS NULL OR (retrieved_on < archived_since AND {is_unlogged})"
+    is_current = "in_current AND (first_sighting < current_since) IS NOT TRUE"
+    return (
+        lookup(lines, _held_since(history, STATE_KEY, "logged_since"), STATE_KEY, null_safe=TRACKED)
+        .where(f"is_first OR {is_unlogged}")
+        .selectExpr(
+            *items.columns,
+            f"{is_unlogged} AS is_unlogged",
+            f"is_first AND ({is_unarchived}) AS is_unarchived",
+            "if(is_first, last_seen, NULL) AS latest_state",
+            f"{is_current} AND NOT (is_unlogged OR is_unarchived) AS _is_stored",
+        )
     )
 
 
+def _held_since(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per key, the day from which on a sighting adds nothing to the table.
+
+    A merged row, which has an ``export_id``, gives way if a late export shows an earlier sighting.
+    A row that the table was taken over with never does.
+    """
+    is_merged = "export_id IS NOT NULL" if "export_id" in table.columns else "false"
+    since = F.expr(f"min(if({is_merged}, retrieved_on, DATE '0001-01-01'))")
+    return table.groupBy(*keys).agg(since.alias(name))
+
+
 def states_in(triaged: DataFrame) -> DataFrame:
     return triaged.where("quarantine_reason IS NULL").drop("quarantine_reason")
 
@@ -113,8 +129,23 @@ def states_to_log(states: DataFrame) -> DataFrame:
     return states.where("is_unlogged").drop(*VERDICT_COLUMNS)
 
 
-def items_to_archive(states: DataFrame) -> DataFrame:
-    return states.where("is_unarchived").drop(*VERDICT_COLUMNS, *ROW_ORDER)
+def items_to_archive(
+    states: DataFrame, backlog: DataFrame | None = None, first_export_id: int | None = None
+) -> DataFrame:
+    """What the archive gains: the unarchived items, and the ``backlog`` that only the history has.
+
+    The backlog is archived along with the first export. So where that has an item of the backlog
+    too, the earliest rows win among those that the history holds afterwards.
+    """
+    items = states.where("is_unarchived")
+    if backlog is not None:
+        is_rival = F.col("is_unlogged")
+        if first_export_id is not None:
+            is_rival &= F.col("export_id") == first_export_id
+        rivals = stack(backlog, present_in(items.where(is_rival), backlog, [KEY]))
+        winners = earliest_rows(rivals, earliest_days(rivals))
+        items = stack(absent_from(items, backlog, [KEY]), winners)
+    return items.drop(*VERDICT_COLUMNS, *LINK_COLUMNS, "created_at", "row_id")
 
 
 def net_effect(states: DataFrame) -> DataFrame:
@@ -164,6 +195,15 @@ def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> Data
     return pairs.selectExpr(*map(merged, old.columns), action)
 
 
+def first_unlogged(dated_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The first row of every state that the history lacks, found on the narrow columns alone."""
+    slim = items_of(dated_rows.select(*STATE_KEY, *ROW_ORDER, "retrieved_on"))
+    logged = _held_since(history, STATE_KEY, "logged_since")
+    firsts = first_per_key(slim, STATE_KEY, *EXPORT_ORDER)
+    wanted = lookup(firsts, logged, STATE_KEY, "left_anti", TRACKED, "logged_since <= retrieved_on")
+    return dated_rows.join(wanted, list(ROW_IDENTITY), "left_semi")
+
+
 def unlogged_states(states: DataFrame, history: DataFrame, null_safe: bool = True) -> DataFrame:
     """The states that the history lacks. With ``null_safe`` off, so does any that holds a null."""
     return absent_from(states, history, STATE_KEY, null_safe=TRACKED if null_safe else ())
@@ -188,6 +228,28 @@ def link_versions(new_states: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def items_out_of_order(linked: DataFrame, history: DataFrame) -> DataFrame:
+    """The items with a ``linked`` state that is older than one that an earlier merge logged."""
+    merged = history.where("export_id IS NOT NULL").groupBy(KEY)
+    newest = merged.agg(F.max("retrieved_on").alias("_newest"))
+    return earliest_days(linked).join(newest, KEY).where("retrieved_on < _newest").select(KEY)
+
+
+def relinked(history: DataFrame, items: DataFrame) -> DataFrame:
+    """The history with the merged states of ``items`` as first seen, and linked by their dates."""
+    rows = lookup(history, items.withColumn("_is_affected", F.lit(True)), [KEY])
+    moves = "_is_affected AND export_id IS NOT NULL"
+    order = ("retrieved_on", "version_id")
+    heads = last_per_key(rows.where("_is_affected AND export_id IS NULL"), [KEY], *order)
+    before = F.lag("version_id").over(Window.partitionBy(KEY).orderBy(*order))
+    moved = (
+        first_per_key(rows.where(moves), STATE_KEY, *order)
+        .join(heads.selectExpr(KEY, "version_id AS _head"), KEY, "left")
+        .withColumn("previous_version", F.coalesce(before, "_head"))
+    )
+    return stack(rows.where(f"({moves}) IS NOT TRUE"), moved).drop("_is_affected", "_head")
+
+
 def earliest_days(history: DataFrame) -> DataFrame:
     """Each item with its earliest ``retrieved_on``."""
     return keyed(history).groupBy(KEY).agg(F.min("retrieved_on").alias("retrieved_on"))

@@ -5,12 +5,14 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsledger.functions.text import bundle
 from rightsledger.operators import merges
 from rightsledger.operators.changes import new_items
 from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_ORDER
 from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
+from rightsledger.runtime import materialize, scratch
 from rightsledger.schema import KEY, NOT_CHECKED, TRACKED
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.workspace import Workspace
@@ -62,8 +64,11 @@ def upsert_current(
     data = open_dataset(spark, source)
     table = Archive(Workspace(spark, output_dir)).current
     before = table.read() if table.exists() else data.stored("current")
-    table.replace(merges.upsert(before, _newest_items(data), null_safe))
-    return table.read().selectExpr(
+    sightings = {"first_sighting": F.expr(merges.FIRST_SIGHTING), "last_sighting": bundle(ROW_ORDER)}
+    items = _newest_items(data).withColumns(sightings).drop(*ROW_ORDER)
+    merged = materialize(merges.upsert(before, items, null_safe))
+    table.replace(merged.drop("merge_action"))
+    return merged.selectExpr(
         KEY, "merge_action AS action", *TRACKED, "title", "department", "faculty", "retrieved_on"
     )
 
@@ -72,8 +77,9 @@ def append_history(spark: SparkSession, source: Source, output_dir: str | None =
     """Log every state that occurs in an export but not in the history; return the new rows."""
     data = open_dataset(spark, source)
     archive = Archive(Workspace(spark, output_dir)).adopt(data, ["item_history"])
-    states = merges.states_in(archive.triage(data.dated_rows()))
-    appended = archive.log(prepare(states, data["department_map"], NOT_CHECKED))
+    states = merges.first_unlogged(data.dated_rows(), archive.history.read())
+    with scratch(spark) as keep:
+        appended = archive.log(prepare(states, data["department_map"], NOT_CHECKED), keep)
     return appended.select(KEY, "export_id", "retrieved_on", *TRACKED, "title", "faculty")
 
 
@@ -84,7 +90,8 @@ def archive_insert_new(
     data = open_dataset(spark, source)
     table = Archive(Workspace(spark, output_dir)).adopt(data, ["archive"]).first_seen
     before = table.read()
-    inserted = table.written_by(table.append(new_items(_newest_items(data), before)))
+    unknown = new_items(_newest_items(data).drop("created_at", "row_id"), before)
+    inserted = table.written_by(table.append(unknown))
     shown = ("retrieved_on", "workflow_status", "faculty", "title", "classification")
     return stack(
         before.withColumn("inserted", F.lit(False)), inserted.withColumn("inserted", F.lit(True))
@@ -101,7 +108,7 @@ def archive_from_history(
 
 
 def _newest_items(data: Dataset) -> DataFrame:
-    return prepare(data.newest_items(), data["department_map"], NOT_CHECKED).drop(*ROW_ORDER)
+    return prepare(data.newest_items(), data["department_map"], NOT_CHECKED)
 
 
 _MERGED_CURRENT = f"""

@@ -1,7 +1,6 @@
 """Catching up on the weekly cycle for every export that it hasn't been run for."""
 
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from rightsledger.operators.exports import (
     items_of,
     list_exports,
 )
-from rightsledger.operators.keyed import last_per_key
+from rightsledger.operators.keyed import absent_from, last_per_key, lookup, present_in
 from rightsledger.operators.living import central_additions, faculty_additions
 from rightsledger.operators.reviews import SHEET_ROW_IDENTITY, answers_in, failed_answers
 from rightsledger.operators.routing import map_faculty, prepare, with_bucket
@@ -24,7 +23,7 @@ from rightsledger.plans import common_sql as sql
 from rightsledger.plans.distribution import deliver_work
 from rightsledger.plans.imports import send_upstream
 from rightsledger.runtime import run_together
-from rightsledger.schema import KEY
+from rightsledger.schema import FACULTY_TREE, KEY
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
 from rightsledger.sinks.workspace import Workspace
@@ -45,7 +44,8 @@ def weekly_cycle_backfill(
     """Run the whole weekly cycle for every export, and return what each export brought about.
 
     Per export the cycle merges it into the archive, hands out its new and changed items, tops up
-    the living sheets, and sends upstream the answers saved since the export before it.
+    the living sheets, and sends upstream the answers saved since the export before it. A sheet that
+    turns up after its export has been through the cycle goes with the next one, or else the last.
 
     Each stage handles all exports of a step in one pass, with the outcome of going week by week.
     ``exports_per_step`` (default: all) limits how much work a stop can cost.
@@ -56,17 +56,17 @@ def weekly_cycle_backfill(
     cycle = WeeklyCycle(open_dataset(spark, source), workspace)
     while step := cycle.next_step(exports_per_step):
         cycle.run(step)
+    cycle.send_answers(cycle.finished.read().orderBy(*map(F.desc, EXPORT_ORDER)).limit(1))
     return cycle.summary()
 
 
 @dataclass(frozen=True)
 class Step:
-    """Exports that go through the cycle together, and up to when sheets were read back before."""
+    """Exports that go through the cycle together."""
 
     tag: str
     exports: list[Export]
     catalog: DataFrame
-    read_back_until: datetime | None
 
 
 class WeeklyCycle:
@@ -83,6 +83,10 @@ class WeeklyCycle:
         self.living = LivingSheets(workspace)
         self.started = workspace.table("journal/started", CATALOG_SCHEMA)
         self.finished = workspace.table("journal/finished", CATALOG_SCHEMA)
+        self.sheets_read = workspace.table(
+            "journal/sheets_read", "sheet_id bigint, modified_at timestamp_ntz"
+        )
+        self._sent = None
         self.handed_out = workspace.table(
             "handed_out", f"export_id bigint, {KEY} bigint, last_change date"
         )
@@ -98,8 +102,7 @@ class WeeklyCycle:
         if version is None:
             return None
         catalog = self.started.written_by(version)
-        before = list_exports(done, last=1)
-        return Step(tag, list_exports(catalog), catalog, before[0].created_at if before else None)
+        return Step(tag, list_exports(catalog), catalog)
 
     def run(self, step: Step) -> None:
         stages = (self.ingest, self.hand_out, self.refresh_living_sheets, self.read_back)
@@ -138,20 +141,41 @@ class WeeklyCycle:
         living.top_up(per_faculty, f"{step.tag}, faculties")
 
     def read_back(self, step: Step) -> None:
-        """A sheet is read back by the first export taken at or after its save."""
+        self.send_answers(step.catalog)
+
+    def send_answers(self, catalog: DataFrame) -> None:
+        """Read each save of a sheet once, with the first export in ``catalog`` that isn't older.
+
+        The saves are recorded before they are read, so a stopped run's are finished first.
+        """
+        self._send_last_recorded()
+        save = ["sheet_id", "modified_at"]
+        sheets = self.data["sheet_files"].where(F.col("tree") == FACULTY_TREE)
         runs = F.sort_array(F.collect_list(F.struct(*EXPORT_ORDER)))
-        saved = (
-            self.data.faculty_rows()
-            .withColumn("runs", step.catalog.agg(runs).scalar())
+        due = (
+            absent_from(sheets, self.sheets_read.read(), save)
+            .withColumn("runs", catalog.agg(runs).scalar())
             .withColumn("run", F.expr("get(filter(runs, run -> run.created_at >= modified_at), 0)"))
-            .selectExpr("* EXCEPT (runs, run)", "run.export_id", "date(run.created_at) AS sent_on")
+            .selectExpr(*save, "run.export_id", "date(run.created_at) AS sent_on")
             .where("export_id IS NOT NULL")
         )
-        if step.read_back_until:
-            saved = saved.where(f"modified_at > TIMESTAMP_NTZ '{step.read_back_until}'")
+        if self.sheets_read.append(present_in(due, self.data["sheet_rows"], ["sheet_id"])):
+            self._send_last_recorded()
+
+    def _send_last_recorded(self) -> None:
+        """An answer on a late sheet stays behind if a later answer has gone upstream already."""
+        versions = self.sheets_read.versions()
+        if not versions or versions[-1] == self._sent:
+            return
+        tag, sheets = f"sheets {versions[-1].number}", self.sheets_read.written_by(versions[-1])
+        saved = self.data.faculty_rows().join(sheets, ["sheet_id", "modified_at"])
+        sent = self.workspace.table("sent_answers", saved.schema).read_before(tag)
+        newest = widened(sent, saved).groupBy(KEY).agg(F.max("modified_at").alias("_newest"))
         answers = last_per_key(answers_in(saved), [KEY, "export_id"], "modified_at", "row_id")
+        answers = lookup(answers, newest, [KEY], "left_anti", condition="modified_at < _newest")
         self.workspace.quarantine("sheet_rows", failed_answers(saved), SHEET_ROW_IDENTITY)
-        send_upstream(answers, self.data, self.workspace, F.col("sent_on"), step.tag)
+        send_upstream(answers, self.data, self.workspace, F.col("sent_on"), tag)
+        self._sent = versions[-1]
 
     def summary(self) -> DataFrame:
         """Per finished export, the rows that it left in each of the cycle's tables."""

@@ -15,8 +15,8 @@ from rightsledger.operators.living import (
 )
 from rightsledger.operators.routing import map_faculty
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together
-from rightsledger.schema import DEFAULT_RUN_DATE, KEY
+from rightsledger.runtime import run_together, today
+from rightsledger.schema import KEY
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
 from rightsledger.sinks.tables import VERSION
@@ -33,12 +33,13 @@ def refresh_living_sheets(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Top up the central sheet from the newest export, then the faculty sheets from that one.
 
     Returns every row of every sheet afterwards.
     """
+    run_date = run_date or today()
     living = _refresh_central(open_dataset(spark, source), Workspace(spark, output_dir), run_date)
     living.top_up(faculty_additions(living.read(), run_date))
     return living.read().select(*SHOWN_COLUMNS)
@@ -48,9 +49,10 @@ def refresh_central_sheet(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Top up only the central sheet, so that it can be checked first; return all its rows."""
+    run_date = run_date or today()
     living = _refresh_central(open_dataset(spark, source), Workspace(spark, output_dir), run_date)
     return central_rows(living.read()).select(*SHOWN_COLUMNS)
 
@@ -59,9 +61,10 @@ def sync_faculty_sheets(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Pass the central sheet's items on to the faculty sheets that lack them; return those rows."""
+    run_date = run_date or today()
     living = LivingSheets(Workspace(spark, output_dir)).adopt(open_dataset(spark, source))
     added = living.top_up(faculty_additions(living.read(), run_date))
     return added.select(*[name for name in SHOWN_COLUMNS if name != "row_id"])
@@ -71,22 +74,21 @@ def archive_and_publish(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Ingest the last two exports, then top up all living sheets from the archive.
 
-    Whatever an earlier, stopped run logged but didn't archive is archived first. Returns the rows
-    that the sheets gained.
+    Returns the rows that the sheets gained.
     """
+    run_date = run_date or today()
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir)
     archive, living = Archive(workspace), LivingSheets(workspace)
-
-    def update_archive() -> None:
-        archive.adopt(data).repair()
-        archive.ingest(data, data.exports(last=2))
-
-    run_together(spark, update_archive, lambda: living.adopt(data))
+    run_together(
+        spark,
+        lambda: archive.adopt(data).ingest(data, data.exports(last=2)),
+        lambda: living.adopt(data),
+    )
     added = living.top_up(archive_additions(living.read(), archive.first_seen.read(), run_date))
     return added.select("sheet_name", KEY, "retrieved_on", "added_to_sheet_on")
 
@@ -150,14 +152,14 @@ central AS (
     SELECT {_SHOWN} FROM living_rows WHERE sheet_name = 'all'
     UNION ALL
     SELECT 'all', NULL, material_id, faculty, title, manual_classification, remarks,
-           'not checked', NULL, DATE '{DEFAULT_RUN_DATE}'
+           'not checked', NULL, current_date
     FROM newest_items ANTI JOIN (FROM living_rows WHERE sheet_name = 'all') USING (material_id))
 """
 
 _PASSED_ON = f"""
 SELECT sheet_name, material_id, faculty, title, manual_classification, remarks,
        'not checked' AS workflow_status, '-' AS workflow_remarks,
-       DATE '{DEFAULT_RUN_DATE}' AS added_to_sheet_on
+       current_date AS added_to_sheet_on
 FROM (SELECT * REPLACE ({sql.bucket()} AS sheet_name) FROM central WHERE material_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY row_id DESC) = 1)
 ANTI JOIN living_rows USING (sheet_name, material_id)
@@ -178,19 +180,26 @@ WITH central AS (FROM living_rows WHERE sheet_name = 'all') {_PASSED_ON}
 
 ARCHIVE_AND_PUBLISH_SQL = f"""
 WITH {sql.EXPORTS},
+older AS (SELECT greatest(max(position) - 1, 1) AS position FROM exports),
+logged_by_older AS (
+    SELECT material_id, faculty, retrieved_on FROM stored_history
+    UNION ALL
+    SELECT material_id, faculty, retrieved_on FROM items i JOIN older USING (position)
+    WHERE NOT EXISTS (FROM stored_history h
+                      WHERE h.material_id = i.material_id AND {sql.same_tracked("h", "i")})),
 candidates AS (
     SELECT material_id, faculty, retrieved_on, -1 AS preference FROM stored_archive
     UNION ALL (
-        SELECT material_id, faculty, retrieved_on, 0 FROM stored_history
+        SELECT material_id, faculty, retrieved_on, 0 FROM logged_by_older
         QUALIFY rank() OVER (PARTITION BY material_id ORDER BY retrieved_on) = 1)
     UNION ALL
     SELECT material_id, faculty, retrieved_on, position FROM items
-    WHERE position >= (SELECT max(position) - 1 FROM exports)),
+    WHERE position >= (FROM older)),
 archive AS (
     SELECT * FROM candidates WHERE material_id IS NOT NULL
     QUALIFY preference = min(preference) OVER (PARTITION BY material_id))
 SELECT sheet_name, material_id, min(retrieved_on) AS retrieved_on,
-       DATE '{DEFAULT_RUN_DATE}' AS added_to_sheet_on
+       current_date AS added_to_sheet_on
 FROM (SELECT *, unnest(['all', {sql.bucket()}]) AS sheet_name FROM archive)
 ANTI JOIN living_rows USING (sheet_name, material_id)
 GROUP BY sheet_name, material_id

@@ -52,7 +52,7 @@ def version_chain(spark: SparkSession, source: Source, output_dir: str | None =
         )
     )
     # The windows run on the tracked columns alone. Whole rows are fetched afterwards.
-    versions = rows.join(links.hint("shuffle_hash"), "row_id")
+    versions = rows.join(links, "row_id")
     is_latest = F.isnull("superseded_on")
     return workspace.store_split(versions, is_latest, "latest_versions", "old_versions").select(
         KEY, "version_no", "previous_version", "old_versions", "export_id", "last_modified",

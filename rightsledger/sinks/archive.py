@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.operators import merges
-from rightsledger.operators.changes import common_items, new_items
 from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
+from rightsledger.operators.keyed import absent_from, present_in
 from rightsledger.operators.routing import prepare
 from rightsledger.runtime import Materializer, materialize, run_together, scratch
-from rightsledger.schema import NOT_CHECKED
+from rightsledger.schema import KEY, NOT_CHECKED
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, STORED_TABLES, Dataset
 
-HISTORY_ONLY_COLUMNS = ("version_id", "previous_version", "export_id")
-
 
 class Archive:
     """``current``, ``item_history`` and the first-seen ``archive`` in a workspace.
@@ -58,76 +56,88 @@ class Archive:
         if self.applied.exists():
             exports = self.pending(chosen)
         if exports:
-            self.merge(data.dated_rows(exports), data["department_map"])
+            self.merge(data.dated_rows(exports), data["department_map"], exports[0].export_id)
             unrecorded = chosen.join(self.applied.read(), "export_id", "left_anti")
             self.applied.append(unrecorded.select("export_id", "file_name", "created_at"))
 
-    def merge(self, dated_rows: DataFrame, mapping: DataFrame, tag: str | None = None) -> None:
+    def merge(
+        self, dated_rows: DataFrame, mapping: DataFrame, first_export_id: int | None = None
+    ) -> None:
         """Merge the rows of any number of exports into all three tables.
 
-        ``current`` ends up the same in whatever order exports are merged. The other two only grow,
-        so they keep the row from the export that brought a state or an item first.
+        A late export never overwrites newer values, but its sightings take the place of those that
+        were merged from later days. The archive is written before the history that it is derived
+        from, so that a repeated merge decides as the stopped one did.
         """
         spark = self.workspace.spark
         with scratch(spark) as keep:
             triaged, backlog = run_together(
-                spark, lambda: keep(self.triage(dated_rows)), lambda: self._backlog(keep)
+                spark, lambda: self.triage(dated_rows, keep), lambda: self._backlog(keep)
             )
             states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
             rejects = merges.rejects_in(triaged)
+
+            def archive_and_log() -> None:
+                self._archive(merges.items_to_archive(states, backlog, first_export_id), keep)
+                self.log(merges.states_to_log(states), keep)
+
             run_together(
                 spark,
-                lambda: self._update_current(states, tag),
-                lambda: self.log(states, tag),
-                lambda: self._archive(merges.items_to_archive(states), backlog, tag),
+                archive_and_log,
+                lambda: self._update_current(states),
                 lambda: self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY),
             )
         self._may_have_backlog = False
 
-    def triage(self, dated_rows: DataFrame) -> DataFrame:
+    def triage(self, dated_rows: DataFrame, keep: Materializer) -> DataFrame:
         """What the tables, as they are now, need of these rows."""
         return merges.triage(
-            dated_rows, self.current.read(), self.history.read(), self.first_seen.read()
+            dated_rows, self.current.read(), self.history.read(), self.first_seen.read(), keep
         )
 
-    def log(self, states: DataFrame, tag: str | None = None) -> DataFrame:
-        """Append the triaged states that the history has never held, and return them as written."""
-        linked = merges.link_versions(merges.states_to_log(states), self.history.read())
-        rows = linked.drop("created_at", "row_id")
-        version = self.history.append(rows, tag)
+    def log(self, states: DataFrame, keep: Materializer) -> DataFrame:
+        """Add unlogged states to the history, and return them as written.
+
+        They are appended, unless some are older than states merged before and so change links.
+        """
+        history = self.history.read()
+        rows = merges.link_versions(states, history).drop("created_at", "row_id")
+        if "export_id" in history.columns:
+            rows = keep(rows)
+            late = keep(merges.items_out_of_order(rows, history))
+            if not late.isEmpty():
+                self.history.replace(merges.relinked(stack(history, rows), late))
+                return materialize(present_in(self.history.read(), rows, ["version_id"]))
+        version = self.history.append(rows)
         return self.history.written_by(version) if version else rows.limit(0)
 
     def repair(self) -> DataFrame:
         """Archive the items that only the history holds, and return those history rows."""
         missing = self._unarchived_rows(self.history.read(), materialize)
-        self.first_seen.append(missing.drop(*HISTORY_ONLY_COLUMNS))
+        self.first_seen.append(missing.drop(*merges.LINK_COLUMNS))
         return missing
 
-    def _update_current(self, states: DataFrame, tag: str | None) -> None:
+    def _update_current(self, states: DataFrame) -> None:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
-        self.current.replace(merged.drop("merge_action"), tag)
-
-    def _archive(self, items: DataFrame, backlog: DataFrame | None, tag: str | None) -> None:
-        """Add ``items`` and the backlog. For an item in both, the earliest rows win."""
-        if backlog is not None:
-            rivals = stack(backlog, merges.unlogged_states(common_items(items, backlog), backlog))
-            winners = merges.earliest_rows(rivals, merges.earliest_days(rivals))
-            items = stack(winners.drop(*HISTORY_ONLY_COLUMNS), new_items(items, backlog))
-        self.first_seen.append(items, tag)
+        self.current.replace(merged.drop("merge_action"))
+
+    def _archive(self, items: DataFrame, keep: Materializer) -> None:
+        """Append ``items``, unless some take the place of rows merged from a later export."""
+        archive = self.first_seen.read()
+        if "export_id" in archive.columns:
+            items = keep(items)
+            if not present_in(archive, items, [KEY]).isEmpty():
+                self.first_seen.replace(stack(absent_from(archive, items, [KEY]), items))
+                return
+        self.first_seen.append(items)
 
     def _backlog(self, keep: Materializer) -> DataFrame | None:
-        """What the adopted history holds and the archive lacks; the first merge clears it.
-
-        Rows logged by a merge don't count, because a merge that stopped halfway is repeated.
-        """
+        """What the history holds and the archive lacks. A run's first merge clears it."""
         if not (self._may_have_backlog and self.history.exists()):
             return None
-        inherited = self.history.read()
-        if "export_id" in inherited.columns:
-            inherited = inherited.where("export_id IS NULL")
-        return keep(self._unarchived_rows(inherited, keep))
+        return keep(self._unarchived_rows(self.history.read(), keep))
 
     def _unarchived_rows(self, history: DataFrame, keep: Materializer) -> DataFrame:
         # Once stored, the few ids are known to be few, so whole history rows needn't be shuffled.
-        unarchived = keep(new_items(merges.earliest_days(history), self.first_seen.read()))
+        unarchived = keep(absent_from(merges.earliest_days(history), self.first_seen.read(), [KEY]))
         return merges.earliest_rows(history, unarchived)

@@ -1,13 +1,18 @@
 """The living sheets as one versioned table with a folder per sheet."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rightsledger.functions.text import bundle
+from rightsledger.operators.columns import stack
+from rightsledger.operators.keyed import absent_from
+from rightsledger.operators.living import SHEET_KEY
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import FIRST_RUN_SCHEMAS, Dataset
 
 
 class LivingSheets:
-    """Rows are only ever appended, so edits survive and every earlier version is a backup."""
+    """People's sheets and what runs have added to them. Every earlier version is a backup."""
 
     def __init__(self, workspace: Workspace):
         self.table = workspace.table(
@@ -15,8 +20,24 @@ class LivingSheets:
         )
 
     def adopt(self, data: Dataset) -> "LivingSheets":
-        """On the first run, start from a copy of the sheets that ``data`` brings along."""
-        self.table.create_if_missing(data["living_rows"])
+        """Take over the sheets as ``data`` has them now, with every edit made since the last run.
+
+        Added rows, which have no ``row_id``, stay until their sheet holds their item. So do the
+        sheets that ``data`` doesn't have at all. Nothing is written if nobody changed anything.
+        """
+        theirs = data["living_rows"]
+        if not self.table.exists():
+            self.table.replace(theirs)
+            return self
+        self.table.check_backup()
+        ours = self.read()
+        present = stack(
+            theirs,
+            absent_from(ours.where("row_id IS NULL"), theirs, SHEET_KEY),
+            absent_from(ours.where("row_id IS NOT NULL"), theirs, ["sheet_name"]),
+        )
+        if _differ(ours, present):
+            self.table.replace(present)
         return self
 
     def read(self) -> DataFrame:
@@ -32,3 +53,10 @@ class LivingSheets:
         # The central sheet takes half of all rows; rebalancing splits it and packs the small ones.
         version = self.table.append(additions.hint("rebalance", "sheet_name"), tag)
         return self.table.written_by(version)
+
+
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    """Compare two tables by the sums of their rows' hashes, which takes no shuffle."""
+    rows = stack(old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1)))
+    row_hash = F.xxhash64(F.to_json(bundle(rows.drop("_sign").columns))).cast("decimal(20)")
+    return bool(rows.agg(F.sum(row_hash * F.col("_sign"))).first()[0])
