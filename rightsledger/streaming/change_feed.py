@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.text import bundle, differing_cells
 from rightsledger.operators.columns import stack
-from rightsledger.operators.exports import items_of, keyed, with_export_time
+from rightsledger.operators.exports import ROW_ORDER, items_of
 from rightsledger.plans import common_sql as sql
 from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import EXPORT_TYPES, KEY, TRACKED, ddl
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
-from rightsledger.streaming.job import StreamingJob
+from rightsledger.streaming.job import OnceOnly, WholeExports
 
 STATE_TYPES = {name: EXPORT_TYPES[name] for name in (KEY, *TRACKED)}
 EVENT_SCHEMA = (
@@ -19,7 +19,7 @@ EVENT_SCHEMA = (
 )
 
 
-class ChangeFeed(StreamingJob):
+class ChangeFeed(WholeExports, OnceOnly):
     """Compares each arriving row with its item's last applied one.
 
     A row from an export taken before that one is late: it goes to ``late_rows`` and emits nothing.
@@ -27,6 +27,7 @@ class ChangeFeed(StreamingJob):
 
     name = "change_feed"
     inputs = {"export_rows": f"export_id bigint, row_id bigint, {ddl(STATE_TYPES)}"}
+    identity = ("export_id",)
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
@@ -36,16 +37,15 @@ class ChangeFeed(StreamingJob):
             "last_applied", f"{ddl(STATE_TYPES)}, created_at timestamp_ntz"
         )
 
-    def stream(self) -> DataFrame:
-        return keyed(self.inbox("export_rows"))
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        return items_of(self.unseen(batch.select(*STATE_TYPES, *ROW_ORDER, "retrieved_on")))
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        arrivals = items_of(with_export_time(batch, self.data["export_files"]))
+    def apply(self, rows: DataFrame, tag: str) -> None:
         with scratch(self.spark) as keep:
-            timeline = keep(_judged(stack(arrivals, self.last_applied.read_before(tag))))
+            timeline = keep(_judged(stack(rows, self.last_applied.read_before(tag))))
             changes = timeline.where("before IS NOT NULL").withColumn("after", bundle(TRACKED))
             cells = F.inline(differing_cells("before", "after", TRACKED))
-            late = timeline.where("is_late").select(*arrivals.columns)
+            late = timeline.where("is_late").select(*rows.columns)
             state = timeline.where("is_last_applied").select(*STATE_TYPES, "created_at")
             run_together(
                 self.spark,
@@ -80,7 +80,7 @@ def stream_change_feed(
 ) -> DataFrame:
     """Stream all exports in order of arrival, and return an event per changed tracked value."""
     job = ChangeFeed(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.events.read()
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.operators.keyed import last_per_key
-from rightsledger.runtime import run_together, scratch
-from rightsledger.schema import EXPORT_TYPES, KEY, RAW_FILES_SCHEMA, ddl
+from rightsledger.runtime import run_together
+from rightsledger.schema import EXPORT_TYPES, KEY, ddl
 from rightsledger.sinks.best_rows import BestRows
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
@@ -16,55 +16,55 @@ from rightsledger.sources.decode import (
     skipped_files,
     unidentified_rows,
 )
-from rightsledger.sources.files import watch_folder
-from rightsledger.streaming.job import StreamingJob
-
-ITEM_SCHEMA = f"file_id bigint, created_at timestamp_ntz, {ddl(EXPORT_TYPES)}, file_count bigint"
+from rightsledger.sources.files import FILE_VERSION, with_size
+from rightsledger.sources.folders import Folders
+from rightsledger.streaming.job import AnyOrder, OnceOnly
 
+ITEM_SCHEMA = (
+    "file_id bigint, created_at timestamp_ntz, modified_at timestamp_ntz, "
+    f"{ddl(EXPORT_TYPES)}, file_count bigint"
+)
 
-class DropFolder(StreamingJob):
-    """Keeps every item's latest row. Bad files and rows are quarantined and stop nothing.
 
-    With ``drop_dir`` it watches that folder tree of raw files instead of its inbox.
-    """
+class DropFolder(AnyOrder, OnceOnly):
+    """Keeps every item's latest row. Bad files and rows are quarantined and stop nothing."""
 
     name = "drop_folder"
-    inputs = {"drop_files": RAW_FILES_SCHEMA}
+    unit = ("file_id",)
+    identity = FILE_VERSION
 
-    def __init__(self, data: Dataset, workspace: Workspace, drop_dir: str | None = None):
+    def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
-        self.drop_dir = drop_dir
+        self.inputs = {"drop_files": data["drop_files"].schema.toNullable().toDDL()}
         table = workspace.table("latest_dropped_items", ITEM_SCHEMA)
-        self.items = BestRows(table, rank=("created_at", "file_id"), counter="file_count")
+        rank = ("created_at", "file_id", "modified_at")
+        self.items = BestRows(table, rank, counter="file_count")
         self.bad_files = workspace.table("quarantine/streamed_files")
         self.bad_rows = workspace.table("quarantine/streamed_rows")
 
     def stream(self) -> DataFrame:
-        if self.drop_dir:
-            return watch_folder(self.spark, self.drop_dir)
-        return self.inbox("drop_files")
+        return with_size(self.arrivals("drop_files"))
+
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        return decode(self.unseen(batch), RAW_EXPORT)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        with scratch(self.spark) as keep:
-            decoded = keep(decode(batch, RAW_EXPORT))
-            per_file = last_per_key(identified_rows(decoded), [KEY, "file_id"], "row_no")
-            run_together(
-                self.spark,
-                lambda: self.items.merge(per_file.selectExpr("*", "1L AS file_count"), tag),
-                lambda: self.bad_files.append(skipped_files(decoded), tag),
-                lambda: self.bad_rows.append(unidentified_rows(decoded), tag),
-            )
+    def apply(self, rows: DataFrame, tag: str) -> None:
+        per_file = last_per_key(identified_rows(rows), [KEY, *FILE_VERSION], "row_no")
+        run_together(
+            self.spark,
+            lambda: self.items.merge(per_file.selectExpr("*", "1L AS file_count"), tag),
+            lambda: self.bad_files.append(skipped_files(rows), tag),
+            lambda: self.bad_rows.append(unidentified_rows(rows), tag),
+        )
 
 
 def stream_drop_folder(
     spark: SparkSession, source: Source, output_dir: str | None = None, drop_dir: str | None = None
 ) -> DataFrame:
     """Stream the dropped files, or those in ``drop_dir``, and return each item's latest row."""
-    job = DropFolder(open_dataset(spark, source), Workspace(spark, output_dir), drop_dir)
-    if drop_dir:
-        job.catch_up()
-    else:
-        job.replay()
+    data = Folders(spark, drop_dir=drop_dir) if drop_dir else open_dataset(spark, source)
+    job = DropFolder(data, Workspace(spark, output_dir))
+    job.catch_up()
     return job.items.read().select(
         KEY, "file_id", F.to_date("created_at").alias("retrieved_on"),
         "title", "classification", "status", "file_count",

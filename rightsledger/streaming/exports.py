@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rightsledger.operators.changes import VERSION_KEY, new_items, successive_deltas
 from rightsledger.operators.columns import init_workflow, stack
-from rightsledger.operators.exports import keyed, with_export_time
+from rightsledger.operators.exports import keyed
 from rightsledger.operators.keyed import first_per_key
 from rightsledger.operators.living import central_rows
 from rightsledger.operators.routing import prepare, with_bucket
@@ -17,12 +17,12 @@ from rightsledger.schema import ADDED_TYPES, EXPORT_ROWS_SCHEMA, KEY, NOT_CHECKE
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
-from rightsledger.streaming.job import StreamingJob
+from rightsledger.streaming.job import WholeExports
 
 ARRIVAL_ORDER = ("export_id", "row_id")
 
 
-class Ingest(StreamingJob):
+class Ingest(WholeExports):
     """Folds exports into the archive tables. A late one never overwrites newer values."""
 
     name = "ingest"
@@ -32,15 +32,11 @@ class Ingest(StreamingJob):
         super().__init__(data, workspace)
         self.archive = Archive(workspace).adopt(data)
 
-    def stream(self) -> DataFrame:
-        return self.inbox("export_rows")
+    def process(self, batch: DataFrame) -> None:
+        self.archive.merge(batch, self.data["department_map"])
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        rows = with_export_time(batch, self.data["export_files"])
-        self.archive.merge(rows, self.data["department_map"], tag)
 
-
-class NewItems(StreamingJob):
+class NewItems(WholeExports):
     """Appends each item that the central living sheet lacks once, when it first arrives."""
 
     name = "new_items"
@@ -52,18 +48,15 @@ class NewItems(StreamingJob):
             "new_items", f"{EXPORT_ROWS_SCHEMA}, retrieved_on date, workflow_status string"
         )
 
-    def stream(self) -> DataFrame:
-        return keyed(self.inbox("export_rows"))
-
-    def process(self, batch: DataFrame, tag: str) -> None:
+    def process(self, batch: DataFrame) -> None:
         issued = central_rows(self.data["living_rows"]).select(KEY)
         issued = issued.union(self.emitted.read().select(KEY))
-        rows = with_export_time(batch, self.data["export_files"]).drop("created_at")
+        rows = keyed(batch).drop("created_at")
         unissued = new_items(first_per_key(rows, [KEY], *ARRIVAL_ORDER), issued)
-        self.emitted.append(init_workflow(unissued, NOT_CHECKED), tag)
+        self.emitted.append(init_workflow(unissued, NOT_CHECKED))
 
 
-class Distribution(StreamingJob):
+class Distribution(WholeExports):
     """Delivers every version of an item once, to a folder per bucket and date."""
 
     name = "distribution"
@@ -75,24 +68,20 @@ class Distribution(StreamingJob):
         schema = f"{EXPORT_ROWS_SCHEMA}, {ddl(ADDED_TYPES)}, change_type string, bucket string"
         self.delivered = workspace.table("deliveries", schema, partition_by=self.folders)
 
-    def stream(self) -> DataFrame:
-        return keyed(self.inbox("export_rows"))
-
-    def process(self, batch: DataFrame, tag: str) -> None:
+    def process(self, batch: DataFrame) -> None:
         known = stack(
             self.data.faculty_rows().select(*VERSION_KEY),
             self.delivered.read().select(*VERSION_KEY),
         )
-        rows = with_export_time(batch, self.data["export_files"]).drop("created_at")
-        delta = successive_deltas(rows, known, ARRIVAL_ORDER)
+        delta = successive_deltas(keyed(batch).drop("created_at"), known, ARRIVAL_ORDER)
         work = with_bucket(prepare(delta, self.data["department_map"]))
-        self.delivered.append(work.hint("rebalance", *self.folders), tag)
+        self.delivered.append(work.hint("rebalance", *self.folders))
 
 
 def stream_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Stream all exports into the three archive tables, and return ``current`` afterwards."""
     job = Ingest(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.archive.current.read().select(KEY, *TRACKED, "title", "faculty", "retrieved_on")
 
 
@@ -101,7 +90,7 @@ def stream_new_items(
 ) -> DataFrame:
     """Stream all exports, and return the first row of every item new to the central sheet."""
     job = NewItems(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.emitted.read().select(
         KEY, *ARRIVAL_ORDER, "retrieved_on", "workflow_status", "department", "title", "status"
     )
@@ -112,7 +101,7 @@ def stream_distribute_changes(
 ) -> DataFrame:
     """Stream all exports to the faculties' folders, and return every delivered row."""
     job = Distribution(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.delivered.read().select(
         "row_id", KEY, "last_change", "export_id", "change_type", "bucket", "retrieved_on",
         "title", "status",

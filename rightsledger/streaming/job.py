@@ -1,114 +1,166 @@
-"""What the streaming jobs share: an inbox, a checkpoint, and writes that survive a replay."""
+"""What the streaming jobs share: a file stream over the source, and writes that survive a replay."""
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from rightsledger.runtime import run_together
+from rightsledger.operators.columns import empty_frame, widened
+from rightsledger.operators.exports import with_export_time
+from rightsledger.operators.keyed import absent_from
+from rightsledger.sinks.tables import Version
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset
-from rightsledger.sources.files import WATCH_OPTIONS
-from rightsledger.storage import Storage
+from rightsledger.storage import Storage, literal_path
 
-REPLAY_BATCHES = 3
-
-# For each table, SQL for the number of the parcel that a row lands in during a replay.
-PARCELS = {
-    "export_rows": "export_id",
-    "sheet_rows": f"pmod(xxhash64(sheet_id), {REPLAY_BATCHES})",
-    "drop_files": f"pmod(xxhash64(file_id), {REPLAY_BATCHES})",
-}
+# Whatever has arrived is worked off in this many batches or more, so a stop never costs all of it.
+FEWEST_BATCHES = 3
 
 
 class StreamingJob(ABC):
-    """A query over the Parquet files that land in ``<workspace>/inbox/<table>/``.
+    """A query over the Parquet files of the source's tables, with a checkpoint of its own.
 
-    ``inputs`` declares the schema in which each table is read. Producers should write a folder
-    elsewhere and rename it into the inbox, so that its files are seen together. They must list an
-    export or sheet in its catalog first, because rows of unlisted ones are ignored.
+    ``inputs`` declares the columns of each table. Producers add files to a table's folder, after
+    listing their export or sheet in its catalog. A table that is a single file, or that is moved,
+    is read again whenever it has changed. Jobs recognise what they have seen by its content, so
+    neither that nor a batch repeated after a stop changes a result.
 
-    After a stop Spark runs the unfinished batch again. Each batch therefore has a tag for its
-    writes, and tables skip a tag that they hold already. No job sets a watermark, since rows can be
-    months late and none may be dropped.
+    No job sets a watermark, since rows can be months late and none may be dropped.
     """
 
     name: str
     inputs: Mapping[str, str]
-    output_mode = "append"
 
     def __init__(self, data: Dataset, workspace: Workspace):
         self.data = data
         self.workspace = workspace
         self.spark = workspace.spark
+        self.paths: dict[str, str] = {}
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """The streaming DataFrame whose batches :meth:`process` gets."""
+        """The streaming DataFrame of what arrives."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Bring the job's tables up to date with one batch."""
+    def batches(self, arrived: DataFrame) -> Iterator[DataFrame]:
+        """Cut what one trigger brought into batches. Spark can't, as it never splits a file."""
 
-    def inbox_path(self, table: str) -> str:
-        return self.workspace.path(f"inbox/{table}")
-
-    def inbox(self, table: str) -> DataFrame:
-        Storage(self.spark).make_folder(self.inbox_path(table))
-        reader = self.spark.readStream.schema(self.inputs[table]).options(**WATCH_OPTIONS)
-        return reader.parquet(self.inbox_path(table))
+    @abstractmethod
+    def process(self, batch: DataFrame) -> None:
+        """Bring the job's tables up to date with one batch."""
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running. The lookup tables are opened anew for each batch."""
+        """Keep running. The lookup tables are opened anew for each trigger."""
 
-        def with_fresh_lookups(batch: DataFrame, batch_id: int) -> None:
+        def with_fresh_lookups(arrived: DataFrame, number: int) -> None:
             self.data.refresh()
-            self._process(batch, batch_id)
+            self._work_off(arrived, number)
 
         writer = self._writer().foreachBatch(with_fresh_lookups)
         return writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
-        """Process what has landed since the last run, and stop."""
-        writer = self._writer().foreachBatch(self._process)
+        """Process what has arrived since the last run, and stop."""
+        writer = self._writer().foreachBatch(self._work_off)
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def replay(self, batches: int = REPLAY_BATCHES) -> None:
-        """Feed the dataset's own rows through the job, to backfill it.
-
-        All rows are copied unchanged and land in ``batches`` deliveries, each of which is picked up
-        by a restart from the checkpoint. Exports land whole and in order of arrival; sheets and
-        files land whole and in no particular order. What has landed before doesn't land again.
-        """
-        storage = Storage(self.spark)
-        with storage.temporary_folder(self.workspace.root) as staging:
-            copies = [partial(self._stage, table, f"{staging}/{table}") for table in self.inputs]
-            parcels = dict(zip(self.inputs, run_together(self.spark, *copies)))
-            for batch in range(batches):
-                for table, names in parcels.items():
-                    first, end = (len(names) * n // batches for n in (batch, batch + 1))
-                    for name in names[first:end]:
-                        target = f"{self.inbox_path(table)}/{name}"
-                        storage.publish(f"{staging}/{table}/{name}", target)
-                self.catch_up()
-
-    def _stage(self, table: str, folder: str) -> list[str]:
-        """Copy a table into one folder per parcel, and return their names in order of landing."""
-        columns = StructType.fromDDL(self.inputs[table]).names
-        rows = self.data[table].selectExpr(*columns, f"{PARCELS[table]} AS parcel")
-        rows.write.partitionBy("parcel").parquet(folder)
-        names = [n for n in Storage(self.spark).children(folder) if n.startswith("parcel=")]
-        return sorted(names, key=lambda name: int(name.removeprefix("parcel=")))
+    def arrivals(self, table: str, **options: int) -> DataFrame:
+        """The rows of the files that appear in a table. None is ever too old to be taken."""
+        path = self.paths[table]
+        folder, _, name = literal_path(path).rpartition("/")
+        pattern = f"{folder}/{name}" if Storage(self.spark).is_folder(path) else f"{folder}/{{{name}}}"
+        reader = self.spark.readStream.schema(self.inputs[table])
+        rows = reader.options(maxFileAge="36500d", **options).parquet(pattern)
+        return rows.select(*empty_frame(self.spark, self.inputs[table]).columns)
 
     def _writer(self) -> DataStreamWriter:
-        checkpoint = self.workspace.path(f"checkpoints/{self.name}")
-        writer = self.stream().writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", checkpoint)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # The query id belongs to the checkpoint. With a new checkpoint, batch ids start over.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"query {query_id} batch {batch_id}")
+        landing = self.workspace.path("landed")
+        self.paths = {table: self.data.parquet_path(table, landing) for table in self.inputs}
+        stamps = "\n".join(map(Storage(self.spark).stamp, self.paths.values()))
+        edition = hashlib.sha256(stamps.encode()).hexdigest()[:16]
+        checkpoint = self.workspace.path(f"checkpoints/{self.name}/{edition}")
+        return self.stream().writeStream.option("checkpointLocation", checkpoint)
+
+    def _work_off(self, arrived: DataFrame, number: int) -> None:
+        for batch in self.batches(arrived):
+            self.process(batch)
+
+
+class WholeExports(StreamingJob):
+    """Takes listed exports whole and by ascending id, at most ``exports_per_batch`` at a time.
+
+    An export's rows can be spread over files in any order. So the stream tells which exports have
+    gained rows, and a batch reads just those from the table, with the dates from the catalog.
+    """
+
+    exports_per_batch = 16
+
+    def stream(self) -> DataFrame:
+        return self.arrivals("export_rows").select("export_id")
+
+    def batches(self, arrived: DataFrame) -> Iterator[DataFrame]:
+        ids = sorted(export_id for (export_id,) in arrived.dropna().distinct().collect())
+        if not ids:
+            return
+        declared = empty_frame(self.spark, self.inputs["export_rows"])
+        rows = widened(self.data.read_parquet("export_rows", self.paths["export_rows"]), declared)
+        for some in batched(ids, min(self.exports_per_batch, ceil(len(ids) / FEWEST_BATCHES))):
+            yield with_export_time(rows.where(F.col("export_id").isin(*some)), self.data["export_files"])
+
+
+class AnyOrder(StreamingJob):
+    """Takes about ``bytes_per_trigger`` of files at a time, in batches by the hash of a ``unit``."""
+
+    unit: Sequence[str]
+    bytes_per_trigger = 64 << 30
+
+    def arrivals(self, table: str, **options: int) -> DataFrame:
+        return super().arrivals(table, maxBytesPerTrigger=self.bytes_per_trigger, **options)
+
+    def batches(self, arrived: DataFrame) -> Iterator[DataFrame]:
+        for number in range(FEWEST_BATCHES):
+            yield arrived.where(F.pmod(F.xxhash64(*self.unit), F.lit(FEWEST_BATCHES)) == number)
+
+
+class OnceOnly(StreamingJob):
+    """For jobs that count, and so must not take in any row twice.
+
+    Rows whose ``identity`` is new are first appended to the job's log. Each version of the log is
+    then applied under its number as a tag, and tables skip a tag that they hold already.
+    """
+
+    identity: Sequence[str]
+
+    def __init__(self, data: Dataset, workspace: Workspace):
+        super().__init__(data, workspace)
+        self.log = workspace.table(f"taken_in/{self.name}")
+        self._may_have_stopped = True
+
+    @abstractmethod
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        """The rows to log for a batch, of which :meth:`unseen` has removed the known ones."""
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, tag: str) -> None:
+        """Bring the job's tables up to date with the log's newest rows."""
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        if not self.log.exists():
+            return rows
+        return absent_from(rows, self.log.read(), self.identity, null_safe=self.identity)
+
+    def process(self, batch: DataFrame) -> None:
+        if self._may_have_stopped and self.log.exists():
+            self._apply_version(self.log.versions()[-1])
+        self._may_have_stopped = True
+        if version := self.log.append(self.take_in(batch)):
+            self._apply_version(version)
+        self._may_have_stopped = False
+
+    def _apply_version(self, version: Version) -> None:
+        self.apply(self.log.written_by(version), f"{self.name} {version.number}")

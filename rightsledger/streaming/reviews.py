@@ -7,9 +7,16 @@ from rightsledger.functions.dates import week_start
 from rightsledger.functions.workflow import is_done, standard_status
 from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import keyed, with_export_time
-from rightsledger.operators.reviews import answer_rank, answers_in, failed_answers, with_sheet_file
+from rightsledger.operators.keyed import absent_from, first_per_key, present_in
+from rightsledger.operators.reviews import (
+    SHEET_ROW_IDENTITY,
+    answer_rank,
+    answers_in,
+    failed_answers,
+    with_sheet_file,
+)
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import run_together, scratch
+from rightsledger.runtime import run_together
 from rightsledger.schema import (
     ALL_ITEMS_TREE,
     DONE,
@@ -24,7 +31,7 @@ from rightsledger.schema import (
 from rightsledger.sinks.best_rows import BestRows
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
-from rightsledger.streaming.job import StreamingJob
+from rightsledger.streaming.job import AnyOrder, OnceOnly
 
 STATUS_COUNTS = ("todo_rows", "in_progress_rows", "done_rows", "invalid_rows")
 VERDICT = (KEY, "manual_classification")
@@ -32,11 +39,13 @@ VERDICT_SCHEMA = f"{KEY} bigint, manual_classification string"
 CONFIRMATION_DAYS = 28
 
 
-class Answers(StreamingJob):
+class Answers(AnyOrder, OnceOnly):
     """Keeps each item's best answer ready for import. A late sheet never displaces a better one."""
 
     name = "answers"
     inputs = {"sheet_rows": SHEET_ROWS_SCHEMA}
+    unit = ("sheet_id",)
+    identity = SHEET_ROW_IDENTITY
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
@@ -45,57 +54,69 @@ class Answers(StreamingJob):
         self.failed = workspace.table("quarantine/streamed_sheet_rows")
 
     def stream(self) -> DataFrame:
-        return self.inbox("sheet_rows").where(is_done())
+        return self.arrivals("sheet_rows").where(is_done())
+
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        trees = [FACULTY_TREE, ALL_ITEMS_TREE]
+        return self.unseen(with_sheet_file(batch, self.data["sheet_files"], trees))
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        saved = with_sheet_file(batch, self.data["sheet_files"], [FACULTY_TREE, ALL_ITEMS_TREE])
+    def apply(self, rows: DataFrame, tag: str) -> None:
         run_together(
             self.spark,
-            lambda: self.best.merge(answers_in(saved).selectExpr("*", "1L AS answers"), tag),
-            lambda: self.failed.append(failed_answers(saved), tag),
+            lambda: self.best.merge(answers_in(rows).selectExpr("*", "1L AS answers"), tag),
+            lambda: self.failed.append(failed_answers(rows), tag),
         )
 
 
-class Progress(StreamingJob):
+class Progress(AnyOrder, OnceOnly):
     """Publishes weekly row counts per faculty and status after every batch.
 
-    The state store counts per sheet. So rows combine before any shuffle or join, and a sheet whose
-    file is listed only later is counted from then on.
+    A batch adds its counts per save of a sheet, and only a sheet's last save is published. Rows
+    whose sheet isn't listed yet wait in a table until it is.
     """
 
     name = "progress"
-    inputs = {"sheet_rows": "sheet_id bigint, workflow_status string"}
-    output_mode = "complete"
+    inputs = {"sheet_rows": "row_id bigint, sheet_id bigint, workflow_status string"}
+    unit = ("sheet_id",)
+    identity = SHEET_ROW_IDENTITY
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
         counts = ", ".join(f"{name} bigint" for name in STATUS_COUNTS)
+        self.waiting = workspace.table("unlisted_sheet_rows", self.inputs["sheet_rows"])
+        self.per_sheet = workspace.table("sheet_progress")
         self.weekly = workspace.table(
             "weekly_progress", f"faculty string, week_start date, {counts}"
         )
 
     def stream(self) -> DataFrame:
-        rows = self.inbox("sheet_rows").select("sheet_id", standard_status().alias("status"))
-        return rows.groupBy("sheet_id").agg(
+        return self.arrivals("sheet_rows")
+
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        files, rows = self.data["sheet_files"], batch
+        if self.waiting.exists():
+            rows = stack(batch, self.waiting.read()).dropDuplicates(["sheet_id", "row_id"])
+        self.waiting.append(absent_from(batch, files, ["sheet_id"]))
+        return self.unseen(with_sheet_file(rows, files, [FACULTY_TREE]))
+
+    def apply(self, rows: DataFrame, tag: str) -> None:
+        save = ["sheet_id", "modified_at"]
+        counted = rows.withColumn("status", standard_status()).groupBy(*save, "faculty").agg(
             F.expr(f"count_if(status = '{TODO}') AS todo_rows"),
             F.expr(f"count_if(status = '{IN_PROGRESS}') AS in_progress_rows"),
             F.expr(f"count_if(status = '{DONE}') AS done_rows"),
             F.expr(f"count_if((status IN {STATUSES}) IS NOT TRUE) AS invalid_rows"),
         )
+        self.per_sheet.append(counted, tag)
+        sheets = present_in(self.per_sheet.read(), self.data["sheet_files"], save)
+        weeks = sheets.groupBy("faculty", week_start("modified_at").alias("week_start"))
+        self.weekly.replace(weeks.agg(*[F.sum(name).alias(name) for name in STATUS_COUNTS]), tag)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        with scratch(self.spark) as keep:
-            # The state store commits only what is read, and a join may skip part of its input.
-            sheets = with_sheet_file(keep(batch), self.data["sheet_files"], [FACULTY_TREE])
-            weeks = sheets.groupBy("faculty", week_start("modified_at").alias("week_start"))
-            totals = [F.sum(name).alias(name) for name in STATUS_COUNTS]
-            self.weekly.replace(weeks.agg(*totals), tag)
 
-
-class Confirmations(StreamingJob):
+class Confirmations(AnyOrder, OnceOnly):
     """Matches answers with the exports that show their class upstream within four weeks.
 
-    Either side can arrive first by any margin, so both must be kept whole. They are kept in Parquet
+    Either side can arrive first by any margin, so both must be kept whole. They are kept in the log
     rather than in a stream-stream join's state store, where one partition would have to hold all
     answers of a hot item. An item has one sighting per class and export, so matches are few.
     """
@@ -105,43 +126,43 @@ class Confirmations(StreamingJob):
         "sheet_rows": f"row_id bigint, sheet_id bigint, workflow_status string, {VERDICT_SCHEMA}",
         "export_rows": f"export_id bigint, {VERDICT_SCHEMA}",
     }
+    unit = ("sheet_id", "export_id")
+    identity = (*VERDICT, "row_id", "modified_at", "export_id")
 
     def __init__(self, data: Dataset, workspace: Workspace):
         super().__init__(data, workspace)
-        self.answers = workspace.table(
-            "seen_answers", f"{VERDICT_SCHEMA}, row_id bigint, modified_at timestamp_ntz"
-        )
-        self.sightings = workspace.table(
-            "seen_upstream", f"{VERDICT_SCHEMA}, export_id bigint, created_at timestamp_ntz"
-        )
         self.confirmed = workspace.table(
             "confirmations", f"row_id bigint, export_id bigint, {VERDICT_SCHEMA}, lag_days int"
         )
 
     def stream(self) -> DataFrame:
         has_verdict = F.col("manual_classification").isin(*REVIEW_CLASSES)
-        upstream = keyed(self.inbox("export_rows")).where(has_verdict)
-        return stack(answers_in(self.inbox("sheet_rows")), upstream)
+        upstream = keyed(self.arrivals("export_rows")).where(has_verdict)
+        return stack(answers_in(self.arrivals("sheet_rows")), upstream)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
+    def take_in(self, batch: DataFrame) -> DataFrame:
         """The batch mixes both sides. Each lookup keeps the rows that have its kind of id."""
-        old_answers, old_sightings = self.answers.read_before(tag), self.sightings.read_before(tag)
         answers = with_sheet_file(batch, self.data["sheet_files"], [FACULTY_TREE])
-        answers = answers.select(*old_answers.columns)
         sightings = with_export_time(batch, self.data["export_files"])
-        sightings = sightings.select(*old_sightings.columns).distinct().subtract(old_sightings)
-        new_answers, new_sightings = run_together(
-            self.spark,
-            lambda: self.answers.written_by(self.answers.append(answers, tag)),
-            lambda: self.sightings.written_by(self.sightings.append(sightings, tag)),
-        )
-        old_answers = _near(old_answers, "modified_at", new_sightings, "created_at")
-        old_sightings = _near(old_sightings, "created_at", new_answers, "modified_at")
-        matches = stack(
-            _confirming(new_answers, stack(old_sightings, new_sightings)),
-            _confirming(old_answers, new_sightings),
-        )
-        self.confirmed.append(matches, tag)
+        return self.unseen(stack(_answers(answers), _sightings(sightings).distinct()))
+
+    def apply(self, rows: DataFrame, tag: str) -> None:
+        logged, new_answers, new_sightings = self.log.read(), _answers(rows), _sightings(rows)
+        answers = _near(_answers(logged), "modified_at", new_sightings, "created_at")
+        sightings = _near(_sightings(logged), "created_at", new_answers, "modified_at")
+        matches = stack(_confirming(new_answers, sightings), _confirming(answers, new_sightings))
+        # A pair is found twice if both sides are new, or if its sheet is saved again.
+        pair = ["row_id", "export_id"]
+        fresh = absent_from(first_per_key(matches, pair, "lag_days"), self.confirmed.read(), pair)
+        self.confirmed.append(fresh, tag)
+
+
+def _answers(rows: DataFrame) -> DataFrame:
+    return rows.where("row_id IS NOT NULL").select(*VERDICT, "row_id", "modified_at")
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    return rows.where("export_id IS NOT NULL").select(*VERDICT, "export_id", "created_at")
 
 
 def _near(kept: DataFrame, kept_time: str, new: DataFrame, new_time: str) -> DataFrame:
@@ -168,7 +189,7 @@ def stream_review_answers(
 ) -> DataFrame:
     """Stream all saved sheets, and return each item's best answer and its number of answers."""
     job = Answers(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.best.read().select(
         *VERDICT, "scope", "remarks", "sheet_id", "tree", "modified_at", "answers"
     )
@@ -179,7 +200,7 @@ def stream_review_progress(
 ) -> DataFrame:
     """Stream all saved sheets, and return their rows per faculty, week of saving and status."""
     job = Progress(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.weekly.read()
 
 
@@ -188,7 +209,7 @@ def stream_import_confirmations(
 ) -> DataFrame:
     """Stream all sheets and exports, and return a row per answer and export that confirms it."""
     job = Confirmations(open_dataset(spark, source), Workspace(spark, output_dir))
-    job.replay()
+    job.catch_up()
     return job.confirmed.read()
 
 

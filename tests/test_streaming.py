@@ -1,6 +1,8 @@
 """Stops, batch boundaries and arrival order don't change what the streaming jobs produce."""
 
 import random
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,8 +21,8 @@ from tests.support import (
     stop_before_commit,
     tuples,
     values,
+    visible_files,
     weekly_exports,
-    write_dataset,
 )
 
 
@@ -29,13 +31,20 @@ def assert_matches_sql(rows, folder, name):
     assert bag(rows.select(*expected.columns)) == bag(expected.fetchall())
 
 
-def land(job, table, rows, name):
-    Path(job.inbox_path(table)).mkdir(parents=True, exist_ok=True)
-    hidden = Path(job.inbox_path(table), f".{name}")
+def land(folder, table, rows, name):
+    hidden = Path(folder, f"{table}.parquet", f".{name}")
     pq.write_table(rows, hidden)
     hidden.rename(hidden.with_name(f"{name}.parquet"))
 
 
+def awaiting(folder, tables, copy):
+    """A copy of a dataset in which ``tables`` are folders that nothing has landed in yet."""
+    shutil.copytree(folder, copy, ignore=lambda *_: [f"{table}.parquet" for table in tables])
+    for table in tables:
+        Path(copy, f"{table}.parquet").mkdir()
+    return str(copy)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
@@ -67,7 +76,8 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, awkward, out, na
     ],
 )
 def test_batches_may_cut_through_files(spark, awkward, out, name, job_class, result, any_order):
-    job = job_class(Dataset(spark, awkward), Workspace(spark, out))
+    folder = awaiting(awkward, job_class.inputs, f"{out}-source")
+    job = job_class(Dataset(spark, folder), Workspace(spark, out))
     for batch in range(3):
         for table in job.inputs:
             rows = pq.read_table(f"{awkward}/{table}.parquet")
@@ -76,7 +86,7 @@ def test_batches_may_cut_through_files(spark, awkward, out, name, job_class, res
             else:
                 rows = rows.sort_by([("export_id", "ascending"), ("row_id", "ascending")])
             size = len(rows) // 3 + 1
-            land(job, table, rows.slice(batch * size, size), batch)
+            land(folder, table, rows.slice(batch * size, size), batch)
         job.catch_up()
     assert_matches_sql(result(job).read(), awkward, name)
 
@@ -85,8 +95,8 @@ def test_a_replayed_batch_changes_none_of_the_archive_tables(spark, awkward, out
     data = Dataset(spark, awkward)
     job = exports.Ingest(data, Workspace(spark, out))
     contents = []
-    for tag in ("first delivery", "second delivery"):
-        job.process(data["export_rows"], tag)
+    for _ in range(2):
+        job.process(data.dated_rows())
         tables = job.archive.tables.values()
         contents.append([bag(t.read().drop("first_sighting", "last_sighting")) for t in tables])
     assert contents[0] == contents[1]
@@ -108,26 +118,64 @@ def test_late_rows_are_set_aside_but_a_late_export_can_introduce_an_item(spark,
 def test_rows_count_once_their_sheet_is_listed(spark, dataset, tmp_path, out):
     rows = [{"row_id": n, "sheet_id": 1, "workflow_status": "Done"} for n in range(2)]
     file = {"sheet_id": 1, "tree": "faculties", "faculty": "SCI", "modified_at": noon(9)}
-    without_sheet_files, folder = str(tmp_path), dataset(sheet_rows=rows, sheet_files=[file])
-    for batch, lookups in enumerate([without_sheet_files, folder]):
-        job = reviews.Progress(Dataset(spark, lookups), Workspace(spark, out))
-        land(job, "sheet_rows", pq.read_table(f"{folder}/sheet_rows.parquet").take([batch]), batch)
+    complete = dataset(sheet_rows=rows, sheet_files=[file])
+    folder = awaiting(dataset(), ["sheet_rows"], tmp_path / "source")
+    for line in range(2):
+        job = reviews.Progress(Dataset(spark, folder), Workspace(spark, out))
+        land(folder, "sheet_rows", pq.read_table(f"{complete}/sheet_rows.parquet").take([line]), line)
         job.catch_up()
+        shutil.copy(f"{complete}/sheet_files.parquet", folder)
     assert tuples(job.weekly.read()) == [("SCI", day(7), 0, 0, 2, 0)]
 
 
-def test_a_running_job_sees_exports_that_are_listed_after_its_start(spark, dataset, out):
+def test_a_running_job_sees_exports_that_are_listed_after_its_start(spark, dataset, tmp_path, out):
     weeks = [[{"material_id": 1}], [{"material_id": 1}, {"material_id": 2}]]
-    folder = dataset()
+    folder = awaiting(dataset(), ["export_rows"], tmp_path / "source")
     job = exports.NewItems(Dataset(spark, folder), Workspace(spark, out))
     query = job.start("100 milliseconds")
     try:
         for week in (1, 2):
-            write_dataset(Path(folder), **weekly_exports(*weeks[:week]))
-            this_week = [("export_id", "=", week)]
-            rows = pq.read_table(f"{folder}/export_rows.parquet", filters=this_week)
-            land(job, "export_rows", rows, week)
+            so_far = dataset(**weekly_exports(*weeks[:week]))
+            shutil.copy(f"{so_far}/export_files.parquet", folder)
+            rows = pq.read_table(f"{so_far}/export_rows.parquet", filters=[("export_id", "=", week)])
+            land(folder, "export_rows", rows, week)
             query.processAllAvailable()
     finally:
         query.stop()
     assert values(job.emitted.read(), "export_id") == [1, 2]
+
+
+def test_streams_share_a_folder_and_take_up_rewritten_tables(spark, awkward, tmp_path, out):
+    streams = {name: job for name, job in jobs().items() if name.startswith("stream_")}
+    folder = shutil.copytree(awkward, tmp_path / "source")
+    units = {"export_rows": "export_id", "sheet_rows": "sheet_id", "drop_files": "file_id"}
+    for table, unit in units.items():
+        early = pq.read_table(f"{awkward}/{table}.parquet", filters=[(unit, "<", 4)])
+        pq.write_table(early, folder / f"{table}.parquet")
+
+    with ThreadPoolExecutor(4) as pool:
+        # What is delivered depends on the sheets known at the time, so that stream starts later.
+        starters = [job for name, job in streams.items() if name != "stream_distribute_changes"]
+        list(pool.map(lambda job: job.run(spark, folder, out), starters))
+        shutil.copytree(awkward, folder, dirs_exist_ok=True)
+        results = dict(zip(streams, pool.map(lambda j: j.run(spark, folder, out), streams.values())))
+    for name, rows in results.items():
+        if streams[name].sql:
+            assert_matches_sql(rows, awkward, name)
+        else:
+            assert bag(rows) == bag(streams[name].run(spark, awkward))
+
+    written = visible_files(out)
+    for job in streams.values():
+        job.run(spark, folder, out)
+    assert visible_files(out) == written
+
+
+def test_only_the_last_save_of_a_sheet_counts_as_progress(spark, dataset, out):
+    for saved, status in ((9, "ToDo"), (16, "Done")):
+        file = {"sheet_id": 1, "tree": "faculties", "faculty": "SCI", "modified_at": noon(saved)}
+        row = {"row_id": 1, "sheet_id": 1, "workflow_status": status}
+        weekly = reviews.stream_review_progress(
+            spark, dataset(sheet_rows=[row], sheet_files=[file]), out
+        )
+    assert tuples(weekly) == [("SCI", day(14), 0, 0, 1, 0)]
