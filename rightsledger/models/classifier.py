@@ -1,7 +1,7 @@
 """A classifier over bags of tokens.
 
-It is multinomial naive Bayes on a capped vocabulary. Training is a few counting passes however
-much data there is, the model's size is fixed, and scoring needs no shuffle.
+It is multinomial naive Bayes on hashed tokens, so no token is ever dropped. Training is a few
+counting passes however much data there is, the model's size is bounded, and scoring needs no shuffle.
 """
 
 import uuid
@@ -9,16 +9,22 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.storage import Storage
 
-VOCABULARY_SIZE = 1 << 17
+HASH_SLOTS = 1 << 20
 SMOOTHING = 0.5
 
+# Only the slots in use become features, since smoothing the empty ones would drown small classes.
+_HASHING = f"""
+SELECT *, transform(tokens, token -> string(pmod(xxhash64(token), {HASH_SLOTS}))) AS slots
+FROM __THIS__
+"""
+
 
 def word_tokens(column: str) -> str:
     """SQL for the distinct lower-case words of a text column, marked with the column's name."""
@@ -38,7 +44,8 @@ def train(examples: DataFrame, label: str) -> PipelineModel | None:
         return None
     stages = [
         StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        SQLTransformer(statement=_HASHING),
+        CountVectorizer(inputCol="slots", outputCol="features", vocabSize=HASH_SLOTS),
         NaiveBayes(labelCol="label_index", smoothing=SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -51,8 +58,8 @@ def suggest(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """
     if model is None:
         return rows.selectExpr("*", "string(NULL) AS suggested", "double(NULL) AS confidence")
-    indexer, vectorizer, bayes = model.stages
-    scored = bayes.transform(vectorizer.transform(rows))
+    indexer, hasher, vectorizer, bayes = model.stages
+    scored = bayes.transform(vectorizer.transform(hasher.transform(rows)))
     return scored.select(
         *rows.columns,
         F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("suggested"),
