@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import keyed
 from rightsledger.operators.keyed import lookup
 from rightsledger.schema import (
@@ -118,17 +119,17 @@ def restore_columns(rows: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def item_clues(export_rows: DataFrame) -> DataFrame:
+def item_clues(*tables: DataFrame) -> DataFrame:
     """Every url and description that each item has had. Store it: it's read several times."""
-    return keyed(export_rows).select(KEY, "url", *DESCRIPTION).distinct()
+    return keyed(stack(*[rows.select(KEY, "url", *DESCRIPTION) for rows in tables])).distinct()
 
 
 def repair_ids(rows: DataFrame, sightings: DataFrame) -> DataFrame:
     """Recover erased and mistyped ids from :func:`item_clues`, and add ``id_finding``.
 
     A url that belongs to one item supplies a missing id. It overrules a typed id only if that id
-    is in no export, or if the row's title is that item's too. Failing the url, a missing id is
-    taken from the one item with the row's title, owner and course.
+    is in no export, or if the row's title is that item's too. Failing the url, a missing or
+    unknown id is taken from the one item with the row's title, owner and course, or else rejected.
     """
     clues = {"by_url": ("url",), "by_url_and_title": ("url", "title"), "by_text": DESCRIPTION}
     for name, columns in clues.items():
@@ -137,7 +138,7 @@ def repair_ids(rows: DataFrame, sightings: DataFrame) -> DataFrame:
 
     typed = F.col(KEY)
     from_url = F.when(F.isnull("is_known"), F.col("by_url")).otherwise(F.col("by_url_and_title"))
-    fixed = F.coalesce(from_url, typed, "by_text")
+    fixed = F.coalesce(from_url, F.when(F.col("is_known"), typed), "by_text")
     method = F.when(from_url.isNotNull(), "url").when(fixed.isNotNull(), "description")
     finding = _finding(KEY, F.col("id_text"), fixed, F.coalesce(method, F.lit("no_matching_item")))
     is_intact = (typed == fixed).eqNullSafe(True)

@@ -1,9 +1,13 @@
 """Saving what can be saved from damaged review sheets, before their rows are rejected."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsledger.functions.text import non_empty
 from rightsledger.operators.columns import stack
+from rightsledger.operators.keyed import last_per_key, lookup
 from rightsledger.operators.repair import (
     FINDING_FIELDS,
     header_findings,
@@ -11,13 +15,13 @@ from rightsledger.operators.repair import (
     repair_rows,
     restore_columns,
 )
-from rightsledger.runtime import run_together, scratch
-from rightsledger.schema import ENTRY_COLUMNS, ENTRY_SHEET, ENTRY_TYPES, KEY
+from rightsledger.operators.reviews import answers_in
+from rightsledger.plans.imports import send_upstream
+from rightsledger.runtime import run_together, scratch, today
+from rightsledger.schema import ALL_ITEMS_TREE, ENTRY_COLUMNS, FACULTY_TREE, KEY
 from rightsledger.sinks.workspace import Workspace
-from rightsledger.sources.dataset import Source, open_dataset
-from rightsledger.sources.decode import Layout, decode, file_outcomes
-
-ANY_ENTRY_SHEET = Layout(ENTRY_TYPES, ENTRY_SHEET, repeats_allowed=True, keep_other_columns=True)
+from rightsledger.sources.dataset import Dataset, Source, open_dataset
+from rightsledger.sources.decode import ANY_ENTRY_SHEET, decode, file_outcomes
 
 
 def repair_damaged_sheets(
@@ -29,14 +33,54 @@ def repair_damaged_sheets(
     ``repaired`` or ``rejected``, and has no ``row_no`` if it concerns a header or a whole file.
     Rows that are usable afterwards go to table ``repaired_rows``, others to ``unrepaired_rows``.
     """
+    return _repair(open_dataset(spark, source), Workspace(spark, output_dir))
+
+
+def import_repaired_answers(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    imports_dir: str | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Repair all returned sheets and workbooks, and send each item's best answer upstream.
+
+    A faculty's sheet or workbook outranks the all-items sheet, then a later save an earlier one,
+    then a loaded sheet a raw workbook. ``repaired`` tells whether a cell or header had to be fixed.
+    """
     data = open_dataset(spark, source)
-    workspace = Workspace(spark, output_dir)
-    place = ("source", "file_id", "row_no")
+    workspace = Workspace(spark, output_dir, imports=imports_dir)
+    findings = _repair(data, workspace)
+    place = ["source", "file_id"]
+    mended = findings.where("row_no IS NULL").selectExpr(*place, "true AS is_mended").distinct()
+    rows = workspace.table("repaired_rows").read()
+    answers = answers_in(rows.where(F.col("tree").isin(FACULTY_TREE, ALL_ITEMS_TREE)))
+    is_loaded = F.col("source") == "sheet"
+    rank = [F.col("tree") == FACULTY_TREE, "modified_at", is_loaded]
+    best = last_per_key(answers, [KEY], *rank, F.when(~is_loaded, F.col("file_id")), "row_no")
+    best = lookup(best, mended, place).withColumns(
+        {
+            "repaired": F.expr("size(findings) > 0 OR is_mended IS TRUE"),
+            "source": F.when(is_loaded, "sheet_rows").otherwise("review_workbooks"),
+            "line": F.col("row_no"),
+        }
+    )
+    best = best.select(*ENTRY_COLUMNS, *place, "line", "modified_at", "repaired")
+    sent = send_upstream(best, data, workspace, F.lit(run_date or today()))
+    texts = [non_empty(name).alias(name) for name in ("scope", "remarks", "title")]
+    return sent.select(
+        KEY, "manual_classification", *texts, *place, F.col("line").alias("row_no"), "repaired"
+    )
+
+
+def _repair(data: Dataset, workspace: Workspace) -> DataFrame:
+    """Store the usable and the other rows, report the lost files, and return all findings."""
+    spark, place = data.spark, ("source", "file_id", "row_no")
     with scratch(spark) as keep:
         decoded, clues = run_together(
             spark,
             lambda: keep(decode(data["review_workbooks"], ANY_ENTRY_SHEET)),
-            lambda: keep(item_clues(data["export_rows"])),
+            lambda: keep(item_clues(data["export_rows"], data.stored("current"))),
         )
         files = file_outcomes(decoded)
         headers = keep(header_findings(files.where("headers IS NOT NULL")))
@@ -44,10 +88,11 @@ def repair_damaged_sheets(
             "file_id", "'rejected' AS outcome", "outcome AS method"
         )
         workbook_rows = restore_columns(decoded.where("outcome IS NULL"), headers).selectExpr(
-            "'workbook' AS source", "file_id", "row_no", "modified_at", "id_text", *ENTRY_COLUMNS
+            "'workbook' AS source", "file_id", "row_no", "modified_at", f"'{FACULTY_TREE}' AS tree",
+            "id_text", *ENTRY_COLUMNS,
         )
         sheet_rows = data.saved_rows().selectExpr(
-            "'sheet' AS source", "sheet_id AS file_id", "row_id AS row_no", "modified_at",
+            "'sheet' AS source", "sheet_id AS file_id", "row_id AS row_no", "modified_at", "tree",
             f"string({KEY}) AS id_text", *ENTRY_COLUMNS,
         )
         rows = repair_rows(stack(sheet_rows, workbook_rows), clues)
@@ -56,4 +101,7 @@ def repair_damaged_sheets(
             rows.selectExpr(*place, "inline(findings)"),
             stack(headers, lost_files).selectExpr("'workbook' AS source", "*"),
         )
+        lost = stack(headers, lost_files).where("outcome = 'rejected'")
+        lost = lost.selectExpr("file_id", "method AS reason", "column_name")
+        workspace.report("skipped_files", files.select("file_id", "file_path").join(lost, "file_id"))
         return workspace.report("repairs", findings.select(*place, *FINDING_FIELDS))

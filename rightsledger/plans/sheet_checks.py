@@ -1,14 +1,15 @@
 """Checks of the dated review sheets and of the living sheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsledger.functions.filenames import is_workbook
 from rightsledger.functions.workflow import is_done
 from rightsledger.operators.changes import cell_differences, unmatched_cells
 from rightsledger.operators.columns import stack
-from rightsledger.operators.keyed import lookup
-from rightsledger.operators.living import central_rows
+from rightsledger.operators.exports import keyed
+from rightsledger.operators.keyed import last_per_key, lookup
+from rightsledger.operators.living import central_rows, faculty_sheet_rows
 from rightsledger.operators.reviews import check_rows, with_row_counts
 from rightsledger.operators.routing import route
 from rightsledger.plans import common_sql as sql
@@ -77,6 +78,34 @@ def compare_sheet_archive(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def diff_living_sheets(spark: SparkSession, source: Source) -> DataFrame:
+    """Cell by cell, where faculty sheets differ from the central one, and all from the archive.
+
+    Against the central sheet's last row of an item, null counts as empty. Against the archive, a
+    cell differs if none of its item's rows there has its value; the smallest of theirs is shown.
+    """
+    data = open_dataset(spark, source)
+    living, archive = data["living_rows"], data.stored("archive")
+    place = ["row_id", "sheet_name"]
+    central = last_per_key(keyed(central_rows(living)), [KEY], "row_id")
+    from_central = cell_differences(
+        faculty_sheet_rows(living), central, DESCRIPTIVE_COLUMNS, carry=place, blank_is_null=True
+    ).withColumnsRenamed({"old_value": "sheet_value", "new_value": "baseline_value"})
+
+    def by_name(value: str) -> Column:
+        return F.expr(f"map({sql.listed(DRIFT_COLUMNS, "'{}', " + value)})")
+
+    smallest = archive.groupBy(KEY).agg(by_name("min(string({}))").alias("archived"))
+    drifted = unmatched_cells(living, archive, DRIFT_COLUMNS, carry=place)
+    from_archive = lookup(drifted, smallest, [KEY]).withColumns(
+        {"sheet_value": F.col("old_value"), "baseline_value": F.expr("archived[column_name]")}
+    )
+    return stack(
+        from_central.withColumn("baseline", F.lit("central")),
+        from_archive.withColumn("baseline", F.lit("archive")),
+    ).select("row_id", "baseline", "column_name", "sheet_name", KEY, "sheet_value", "baseline_value")
+
+
 def misfiled_items(spark: SparkSession, source: Source) -> DataFrame:
     """Items on one faculty's living sheet that now belong to another."""
     data = open_dataset(spark, source)
@@ -145,6 +174,26 @@ GROUP BY sheet_name
 """
 COMPARE_SHEET_ARCHIVE_SQL = sql.listed(DRIFT_COLUMNS, _DRIFT, "UNION ALL")
 
+_FROM_CENTRAL = """
+SELECT l.row_id, 'central' AS baseline, '{}' AS column_name, l.sheet_name, material_id,
+       coalesce(l.{}::VARCHAR, '') AS sheet_value, coalesce(c.{}::VARCHAR, '') AS baseline_value
+FROM living_rows l JOIN central c USING (material_id)
+WHERE l.sheet_name != 'all' AND sheet_value != baseline_value
+"""
+_FROM_ARCHIVE = """
+SELECT row_id, 'archive', '{}', sheet_name, material_id, l.{}::VARCHAR, min(a.{}::VARCHAR)
+FROM living_rows l JOIN stored_archive a USING (material_id)
+GROUP BY ALL HAVING bool_and(l.{} IS DISTINCT FROM a.{})
+"""
+
+DIFF_LIVING_SHEETS_SQL = f"""
+WITH central AS MATERIALIZED (
+    FROM living_rows WHERE sheet_name = 'all'
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY material_id))
+{sql.listed(DESCRIPTIVE_COLUMNS, _FROM_CENTRAL, "UNION ALL")}
+UNION ALL {sql.listed(DRIFT_COLUMNS, _FROM_ARCHIVE, "UNION ALL")}
+"""
+
 MISFILED_ITEMS_SQL = f"""
 WITH {sql.EXPORTS}
 SELECT sheet_name, i.material_id, bucket, i.department,

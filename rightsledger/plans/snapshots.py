@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rightsledger.errors import NoExportError, OutputExistsError
+from rightsledger.errors import NoExportError, OutputExistsError, UnreadableInputError
 from rightsledger.functions.filenames import is_workbook
 from rightsledger.operators.columns import init_workflow, sheet_columns, stamp_dates
 from rightsledger.operators.exports import EXPORT_ORDER, Export, list_exports
 from rightsledger.operators.keyed import absent_from, last_per_key
+from rightsledger.operators.living import central_rows
 from rightsledger.operators.routing import map_faculty, with_bucket
 from rightsledger.plans import common_sql as sql
+from rightsledger.runtime import today
 from rightsledger.schema import (
     ALL_ITEMS_TREE,
-    DEFAULT_RUN_DATE,
     EXPORT_COLUMNS,
     EXPORT_ROWS_SCHEMA,
     KEY,
@@ -30,13 +31,17 @@ from rightsledger.sources.dataset import Dataset, Source, open_dataset
 from rightsledger.storage import Storage
 
 SNAPSHOT_SCHEMA = f"{EXPORT_ROWS_SCHEMA}, snapshot_date date, faculty string"
+LATEST_SNAPSHOT = ("snapshot_date", "modified_at", "export_id")
+SPLIT_COLUMNS = (
+    "row_id", "bucket", "faculty", "export_date", "workflow_status", "workflow_remarks", KEY
+)
 
 
 def archive_snapshot(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     replace: bool = False,
 ) -> DataFrame:
     """Store the export workbook that was saved last under its date, with an all-items list.
@@ -44,6 +49,7 @@ def archive_snapshot(
     Fails before writing if that date is stored already, unless ``replace`` is set, or if its list
     for this run date exists.
     """
+    run_date = run_date or today()
     data = open_dataset(spark, source)
     workspace = Workspace(spark, output_dir)
     export = _last_workbook(data, order=("modified_at", "export_id"))
@@ -75,21 +81,40 @@ def archive_faculty_snapshot(
     Fails before writing anything if that date's all-items list exists.
     """
     data = open_dataset(spark, source)
-    workspace = Workspace(spark, output_dir)
-    export = _last_workbook(data, order=("snapshot_date", "modified_at", "export_id"))
-    root = workspace.path("faculty_copies")
-    _refuse_existing(spark, f"{root}/{ALL_ITEMS_TREE}/{export.snapshot_date}")
+    export = _last_workbook(data, order=LATEST_SNAPSHOT)
+    rows = _split(_processed(data, export), export.snapshot_date, Workspace(spark, output_dir))
+    return rows.select(*SPLIT_COLUMNS, "department", "title")
+
+
+def split_checked_list(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Split the central sheet, as checked, into workbooks per faculty under the latest snapshot's date.
+
+    Each row goes to the faculty typed in it, with the central team's classes and remarks but a fresh
+    workflow. Fails before writing if the sheet has no rows, or if that date's all-items list exists.
+    """
+    data = open_dataset(spark, source)
+    day = _last_workbook(data, order=LATEST_SNAPSHOT).snapshot_date
+    checked = central_rows(data["living_rows"]).drop("sheet_name")
+    if checked.isEmpty():
+        raise UnreadableInputError("The central sheet has no rows.")
+    rows = _split(checked, day, Workspace(spark, output_dir), "checked_copies")
+    return rows.select(*SPLIT_COLUMNS, "title", "manual_classification", "scope", "remarks")
 
-    rows = stamp_dates(_processed(data, export), export_date=export.snapshot_date)
-    rows = with_bucket(init_workflow(rows, NOT_CHECKED, NO_REMARKS))
+
+def _split(
+    rows: DataFrame, day: date, workspace: Workspace, name: str = "faculty_copies"
+) -> DataFrame:
+    """Write ``rows`` with a fresh workflow to ``<bucket>/<day>/`` and to the all-items list."""
+    root = workspace.path(name)
+    _refuse_existing(workspace.spark, f"{root}/{ALL_ITEMS_TREE}/{day}")
+    rows = with_bucket(init_workflow(stamp_dates(rows, export_date=day), NOT_CHECKED, NO_REMARKS))
     copies = rows.withColumn("copy_for", F.explode(F.array("bucket", F.lit(ALL_ITEMS_TREE))))
-    owner, day = F.col("copy_for"), F.lit(export.snapshot_date.isoformat())
-    destination = Destination(root, owner, day, [owner, day])
-    workspace.deliver("faculty_copies", copies, plain_sheets(sheet_columns(rows)), destination)
-    return rows.select(
-        "row_id", "bucket", "faculty", "export_date", "workflow_status", "workflow_remarks",
-        KEY, "department", "title",
-    )
+    owner, dated = F.col("copy_for"), F.lit(day.isoformat())
+    destination = Destination(root, owner, dated, [owner, dated])
+    workspace.deliver(name, copies, plain_sheets(sheet_columns(rows)), destination)
+    return rows
 
 
 def backfill_snapshots(
@@ -160,7 +185,7 @@ workbooks AS (
 
 ARCHIVE_SNAPSHOT_SQL = f"""
 WITH {sql.EXPORTS}, {_WORKBOOKS}
-SELECT row_id, export_id, snapshot_date, DATE '{DEFAULT_RUN_DATE}' AS export_date, faculty,
+SELECT row_id, export_id, snapshot_date, current_date AS export_date, faculty,
        {sql.EXPORT_COLUMNS}
 FROM routed
 JOIN (FROM workbooks ORDER BY modified_at DESC, export_id DESC LIMIT 1) USING (export_id)
@@ -175,6 +200,14 @@ JOIN (FROM workbooks ORDER BY snapshot_date DESC, modified_at DESC, export_id DE
 USING (export_id)
 """
 
+SPLIT_CHECKED_LIST_SQL = f"""
+WITH {_WORKBOOKS}
+SELECT row_id, {sql.bucket()} AS bucket, faculty,
+       (SELECT max(snapshot_date) FROM workbooks) AS export_date, 'not checked' AS workflow_status,
+       '-' AS workflow_remarks, material_id, title, manual_classification, scope, remarks
+FROM living_rows WHERE sheet_name = 'all'
+"""
+
 BACKFILL_SNAPSHOTS_SQL = f"""
 WITH {sql.EXPORTS}
 SELECT retrieved_on AS snapshot_date, export_id, count(*) AS row_count,

@@ -1,7 +1,6 @@
 """Column sets and value domains of the review process."""
 
 from collections.abc import Mapping
-from datetime import date
 
 KEY = "material_id"
 
@@ -103,10 +102,6 @@ CENTRAL_SHEET = "all"
 FACULTY_TREE = "faculties"
 ALL_ITEMS_TREE = "all_items"
 
-# "Today" for callers that name no run date. It is fixed so that results can be reproduced; the
-# command line passes the real date.
-DEFAULT_RUN_DATE = date(2025, 1, 16)
-
 
 def ddl(types: Mapping[str, str]) -> str:
     """Render column types as a schema string."""

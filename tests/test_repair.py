@@ -1,11 +1,11 @@
 """Repairs restore what was meant and refuse to guess. All damage here is made up for the tests."""
 
 from rightsledger.operators.reviews import check_rows
-from rightsledger.plans.repairs import repair_damaged_sheets
+from rightsledger.plans.repairs import import_repaired_answers, repair_damaged_sheets
 from rightsledger.schema import ENTRY_COLUMNS
 from rightsledger.sinks.workspace import Workspace
 from tests.raw_files import workbook
-from tests.support import bag, noon, table_rows, tuples, values, weekly_exports
+from tests.support import bag, noon, table_rows, tuples, values, visible_files, weekly_exports
 
 ITEMS = [
     {"material_id": key, "url": url, "title": title, "owner": "o", "course_name": "c"}
@@ -41,9 +41,11 @@ DAMAGE = [
     ({"material_id": 99}, ("material_id", "10", "url")),
     ({"material_id": 11}, ("material_id", "10", "url")),
     ({"material_id": 11, "title": "B"}, None),
-    ({"material_id": 99, "url": "of a vanished item"}, None),
+    ({"material_id": 99, "url": "of a vanished item"}, ("material_id", "10", "description")),
     ({"material_id": None, "url": None}, ("material_id", "10", "description")),
     ({"material_id": None, "url": "u", "title": "C"}, ("material_id", None, "no_matching_item")),
+    ({"material_id": 999, "url": None}, ("material_id", "10", "description")),
+    ({"material_id": 999, "url": None, "title": "?"}, ("material_id", None, "no_matching_item")),
 ]
 
 
@@ -111,6 +113,30 @@ def test_recovered_ids_are_the_true_ones_and_no_row_is_lost(spark, samples, out)
     assert from_sheets.count() == len(table_rows(folder, "sheet_rows"))
 
 
+def test_repaired_answers_go_upstream(spark, dataset, out):
+    headers = [name.capitalize() if name == "remarks" else name for name in ENTRY_COLUMNS]
+    book = workbook({"Data entry": [headers, [(SOUND | ITEMS[1]).get(n) for n in ENTRY_COLUMNS]]})
+    typed = [{"material_id": 999, "workflow_status": "Klaar", "scope": ""}, {"workflow_status": "?"}]
+    typed += [ITEMS[2], ITEMS[1] | {"manual_classification": "lange overname"}]
+    folder = dataset(
+        **weekly_exports(ITEMS[:2]),
+        stored_current=ITEMS[2:],
+        sheet_files=[{"sheet_id": 1, "tree": "faculties", "modified_at": noon(1)}],
+        sheet_rows=[SOUND | row | {"sheet_id": 1, "row_id": n} for n, row in enumerate(typed)],
+        review_workbooks=[
+            {"file_id": 5, "file_path": "a.xlsx", "modified_at": noon(2), "content": book}
+        ],
+    )
+    assert bag(import_repaired_answers(spark, folder, out)) == bag(
+        [
+            (10, "open access", None, None, "A", "sheet_rows", 1, 0, True),
+            (11, "open access", None, None, "B", "review_workbooks", 5, 2, True),
+            (12, "open access", None, None, "C", "sheet_rows", 1, 2, False),
+        ]
+    )
+    assert visible_files(f"{out}/imports") == ["import_2025-01-16.xlsx"]
+
+
 def test_repaired_rows_of_awkward_sheets_are_all_valid(spark, awkward, out):
     repair_damaged_sheets(spark, awkward, out)
     repaired = Workspace(spark, out).table("repaired_rows").read()

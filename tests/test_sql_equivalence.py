@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rightsledger.catalog import jobs
-from rightsledger.errors import NoExportError
+from rightsledger.errors import NoExportError, UnreadableInputError
 from tests.support import bag, run_sql, weekly_exports, write_dataset
 
 JOBS = jobs()
@@ -48,6 +48,8 @@ def test_matches_sql(results, folders, name, data):
 def test_copes_with_one_empty_export_and_nothing_else(results, folders, name, data):
     if name == "archive_snapshot":
         assert isinstance(results[name, data].exception(), NoExportError)
+    elif name == "split_checked_list":
+        assert isinstance(results[name, data].exception(), UnreadableInputError)
     elif name == "approx_distinct_overview":
         assert results[name, data].result()[1] == bag([("total", None, None, 0, 0, 0, 0)])
     else:
