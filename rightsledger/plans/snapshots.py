@@ -65,8 +65,8 @@ def archive_snapshot(
 
     snapshots.store(rows)
     stored = snapshots.read_date(day)
-    today = F.lit(run_date.isoformat())
-    destination = Destination(lists, F.lit(ALL_ITEMS_TREE), today, [today])
+    dated = F.lit(run_date.isoformat())
+    destination = Destination(lists, F.lit(ALL_ITEMS_TREE), dated, [dated])
     workspace.deliver("central_copies", stored, plain_sheets(sheet_columns(stored)), destination)
     return stored.selectExpr(
         "row_id", "export_id", "snapshot_date", "export_date", "faculty", *EXPORT_COLUMNS
