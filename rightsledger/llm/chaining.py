@@ -41,8 +41,8 @@ def merge_seeds(seeds: Iterable[tuple[int, int]], width: int) -> list[Match]:
     """Join the seeds (start, source start) that touch on one diagonal into longer matches."""
     matches: list[Match] = []
     for shift, start in sorted((source - start, start) for start, source in seeds):
-        end = start + width
-        if matches and matches[-1].source_end - matches[-1].end == shift and start <= matches[-1].end:
+        end, last = start + width, matches[-1] if matches else None
+        if last and last.source_end - last.end == shift and start <= last.end:
             start = matches.pop().start
         matches.append(Match(start, end, start + shift, end + shift))
     return sorted(matches)
@@ -81,7 +81,7 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list
 
 
 def align(words: list, source: list, chain: Sequence[Match], max_edits: int) -> Iterator[Match]:
-    """Close the gaps of a chain, break it where one takes over ``max_edits``, and extend the ends."""
+    """Close a chain's gaps, break it where one takes over ``max_edits``, and extend the ends."""
     passage = chain[0]
     for match in chain[1:]:
         gaps = words[passage.end : match.start], source[passage.source_end : match.source_start]

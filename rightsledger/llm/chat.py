@@ -33,7 +33,7 @@ def format_conversations(
     learn_end_marker: bool = False,
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) and encode each conversation once.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; encode conversations once.
 
     Returns the rendered ``text``, its ``token_ids``, their ``token_starts`` and ``token_ends`` in
     code points, and a ``loss_mask`` over the texts of ``loss_roles`` (and, on request, their end

@@ -94,4 +94,5 @@ def _with_recipes(chunked: DataFrame, keep: Materializer) -> DataFrame:
         .groupBy("row_no")
         .agg(F.sort_array(F.collect_list(F.struct("place", "rank"))).alias("ranks"))
     )
-    return rows.join(keep(ranks), "row_no", "left").withColumn("recipe", F.struct("hashes", "ranks"))
+    rows = rows.join(keep(ranks), "row_no", "left")
+    return rows.withColumn("recipe", F.struct("hashes", "ranks"))

@@ -18,10 +18,10 @@ _DIGEST = ["owner", "check"]
 def link_near_copies(docs: DataFrame, count_links: bool = False, **options) -> DataFrame:
     """Link all documents whose sets of shingles are similar enough, and label the components.
 
-    A set holds the distinct runs of ``width`` words (5), with A-Z lower-cased; a shorter text is one
-    shingle. Two sets are linked if their intersection is ``threshold`` (0.75) of their union or more.
-    Shingles are compared by 64-bit hashes. Apart from that the join is exact: every filter is a
-    proven bound, and nothing is sampled or capped.
+    A set holds the distinct runs of ``width`` words (5), with A-Z lower-cased; a shorter text is
+    one shingle. Two sets are linked if their intersection is ``threshold`` (0.75) of their union or
+    more. Shingles are compared by 64-bit hashes. Apart from that the join is exact: every filter is
+    a proven bound, and nothing is sampled or capped.
 
     Returns for every row its ``doc_id``, ``n_shingles``, and the smallest id that links lead to as
     ``component_id``. ``count_links`` adds ``n_links``, the number of other rows linked to it. That
@@ -39,7 +39,7 @@ def link_near_copies(docs: DataFrame, count_links: bool = False, **options) -> D
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Of each component of :func:`link_near_copies`, the one row with the smallest id, unchanged."""
+    """Of each component of :func:`link_near_copies`, the row with the smallest id, unchanged."""
     firsts = _join(docs, False, **options).where("id = first.id AND variant = first.variant")
     return keep_only(docs, firsts.select(*KEY).distinct())
 

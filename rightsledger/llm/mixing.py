@@ -71,9 +71,8 @@ def mix(
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(f"[^{SPACE}]+")) + 1
     names = [(F.col(level) if isinstance(level, str) else level).cast("string") for level in levels]
-    rows = boxed(
-        docs, F.array(*names).alias("path"), F.greatest(tokens, F.lit(0)).cast("long").alias("tokens")
-    )
+    tokens = F.greatest(tokens, F.lit(0)).cast("long")
+    rows = boxed(docs, F.array(*names).alias("path"), tokens.alias("tokens"))
     # A document's place in its leaf's last, partial epoch.
     turn = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "whole_epochs", *KEY), 1)
 

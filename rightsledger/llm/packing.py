@@ -14,7 +14,7 @@ from rightsledger.llm.encoding import Encoder, encodes_by_word, read_tokenizer
 from rightsledger.llm.text_arrays import blocks, from_bytes
 from rightsledger.runtime import materialize, ship_with_tasks
 
-PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
+PIECE_COLUMNS = dict(doc_id="long", piece="int", start="long", length="long", ids="binary")
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -22,8 +22,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     Returns ``doc_id``, ``piece`` (from 0), the ``start`` of the piece in its document, its
     ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers. All pieces of a document
-    but the last are ``capacity`` long. A null or empty text is just ``end_id``. Every row is encoded
-    on its own, so ids may be null or repeated. Extra columns are ignored.
+    but the last are ``capacity`` long. A null or empty text is just ``end_id``. Every row is
+    encoded on its own, so ids may be null or repeated. Extra columns are ignored.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")
@@ -56,8 +56,8 @@ def pack(
     """Give each piece a ``sequence_id`` and a gapless ``offset`` there, filling ``capacity``.
 
     Pieces are dealt by hash into shards of about ``shard_size``, and each shard is streamed through
-    :class:`OpenBins`. A shard's pieces arrive in waves that fill about half of the open bins, longest
-    first within a wave, so that short pieces come when there are gaps for them.
+    :class:`OpenBins`. A shard's pieces arrive in waves that fill about half of the open bins,
+    longest first within a wave, so that short pieces come when there are gaps for them.
 
     Only ``length`` is read; it must be from 1 to ``capacity``. The other columns, which may be
     null or named like the results, ride along. Repeated rows are each placed, and equal lengths
@@ -100,7 +100,7 @@ def pack(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into a row per sequence: its ``ids``, ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

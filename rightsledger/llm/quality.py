@@ -63,10 +63,11 @@ class QualityModel:
 def assess_quality(docs: DataFrame, labels: DataFrame, **fitting: int) -> DataFrame:
     """Judge every row by a model fitted to ``labels``, reading the texts once.
 
-    Returns ``doc_id``, the :func:`rule_statistics`, ``base_failed``, ``anomaly_score`` and ``kept``.
-    Null and empty texts have no words and fail the base rules. Each row is judged by its own whole
-    text, so ids may be null or repeated, and equal texts get equal verdicts. A score equal to the
-    threshold is kept. Extra columns are ignored, and an empty table gives an empty result.
+    Returns ``doc_id``, the :func:`rule_statistics`, ``base_failed``, ``anomaly_score`` and
+    ``kept``. Null and empty texts have no words and fail the base rules. Each row is judged by its
+    own whole text, so ids may be null or repeated, and equal texts get equal verdicts. A score
+    equal to the threshold is kept. Extra columns are ignored, and an empty table gives an empty
+    result.
     """
     measured = materialize(rule_statistics(docs.select("doc_id", "text")).drop("text"))
     return judge(measured, fit_quality_model(measured, labels, **fitting))

@@ -104,7 +104,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's findings as ``kind:start:end``, with counts and a digest of the base ones."""
+    """Every document's findings as ``kind:start:end``, and a summary of the base ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

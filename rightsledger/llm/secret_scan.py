@@ -87,7 +87,8 @@ def scan_secrets(
         return ledger.where(F.array_contains(current, F.col("rule_version")))
 
     # A blob's text is fetched from just one of its holders, so a popular blob is no hot key.
-    held = versions.select(blob, metadata_hash(versions).alias("holder"), whole_text().alias("text"))
+    holder = metadata_hash(versions).alias("holder")
+    held = versions.select(blob, holder, whole_text().alias("text"))
     seen = read_ledger().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
     with working_tables(spark) as keep:
         pending = keep(

@@ -71,10 +71,11 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     run of ``min_words`` words that an earlier document has is covered. Passages with edits are
     found if two separate seeds survive in them.
 
-    Returns ``doc_id``, ``source_id``, the word ranges ``start:end`` and ``source_start:source_end``,
-    and the ``edits`` between them. Passages can overlap. Repeats within a document don't count, and
-    rows with the same id and text are one document. Null and short texts have no passages. Null
-    ids, extra columns and empty tables are treated as :mod:`documents` says.
+    Returns ``doc_id``, ``source_id``, the word ranges ``start:end`` and
+    ``source_start:source_end``, and the ``edits`` between them. Passages can overlap. Repeats
+    within a document don't count, and rows with the same id and text are one document. Null and
+    short texts have no passages. Null ids, extra columns and empty tables are treated as
+    :mod:`documents` says.
     """
     return _passages(docs, search).select(
         doc_id_of("id").alias("doc_id"), doc_id_of("source_id").alias("source_id"), *Match._fields
@@ -82,7 +83,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Cut what :func:`find_repeated_passages` finds, with the white space after it, out of ``text``.
+    """Cut what :func:`find_repeated_passages` finds, and the space after it, out of ``text``.
 
     Returns every row, with its ``removed_words`` and the ``passages`` found in it. A text without
     any, a null one included, is returned as it is. Repeated rows get the same result.

@@ -34,8 +34,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def random_words(seed: int, count: int) -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices("aeioubdklmnprst", k=chance.randint(2, 8))) for _ in range(count)]
+    chance, letters = random.Random(seed), "aeioubdklmnprst"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

@@ -45,9 +45,9 @@ def test_the_masked_tokens_decode_to_the_assistant_texts(spark):
     rows = [(1, 0, "user", "Hi."), (1, 1, "assistant", " A </turn> 😀.\n"), (1, 2, "user", "Bye")]
     tokenizer = load_tokenizer(read_tokenizer(CHAT_TOKENIZER))
     tokenizer.add_special_tokens(list(MARKERS))
-    for learn_end_marker, ending in ((False, ""), (True, "</turn>")):
+    for learn, ending in ((False, ""), (True, "</turn>")):
         turns = turns_frame(spark, rows)
-        [row] = dicts(format_conversations(turns, CHAT_TOKENIZER, learn_end_marker=learn_end_marker))
+        [row] = dicts(format_conversations(turns, CHAT_TOKENIZER, learn_end_marker=learn))
         assert row["text"] == (
             "<turn>user<text>Hi.</turn><turn>assistant<text> A <\\/turn> 😀.\n</turn>"
             "<turn>user<text>Bye</turn>"

@@ -1,5 +1,7 @@
 """The junk texts here are made up for the tests."""
 
+from itertools import count, cycle
+
 import corpus_pipeline
 from rightsledger.runtime import materialize
 from tests.llm.corpus import dicts, frame, prose, random_words, with_clashing_columns
@@ -17,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = [prose(n, 120) for n in range(30)] + [prose(30, 60_000)]
     texts += [" ".join(f"{word}$$$" for word in random_words(n, 90)) for n in range(3)] + [None, ""]
     texts += [texts[0].replace(" ", "  "), texts[1].replace(texts[1].split()[50], "other")]
-    rows = [(n, text, ("en", "de", None)[n % 3], ("src1", None)[n % 2]) for n, text in enumerate(texts)]
+    rows = list(zip(count(), texts, cycle(["en", "de", None]), cycle(["src1", None])))
     rows += [rows[2], (None, prose(31, 120), "en", "src1")]
     folder = write_tables(spark, tmp_path, rows, [(n, int(n <= 30)) for n in range(33)])
 

@@ -35,7 +35,8 @@ def test_colliding_hashes_merge_nothing(spark, monkeypatch):
 
 
 def test_one_row_stays_also_among_repeated_rows_and_null_ids(spark):
-    rows = [(5, "a"), (5, "a"), (5, "b"), (None, "a"), (None, "c"), (None, "c"), (-1, None), (2, "")]
+    rows = [(5, "a"), (5, "a"), (5, "b"), (None, "a"), (None, "c"), (None, "c")]
+    rows += [(-1, None), (2, "")]
     docs = with_clashing_columns(documents(spark, rows))
     groups = group_exact_copies(docs).where("kept").select("doc_id", "keep_id", "group_size")
     assert bag(groups) == bag([(5, 5, 3), (5, 5, 1), (None, None, 2), (-1, -1, 2)])

@@ -52,7 +52,9 @@ def drifting_texts():
     return texts + ODD_TEXTS
 
 
-@pytest.mark.parametrize("count_links, width, percent", [(False, 5, 75), (True, 5, 75), (True, 2, 90)])
+@pytest.mark.parametrize(
+    "count_links, width, percent", [(False, 5, 75), (True, 5, 75), (True, 2, 90)]
+)
 def test_the_join_matches_all_pairs(spark, count_links, width, percent):
     texts = drifting_texts()
     options = {"width": width, "threshold": percent / 100, "page_size": 200, "bucket_size": 2000}
@@ -79,7 +81,8 @@ def test_crowds_and_boilerplate_open_few_groups(spark, monkeypatch):
 def test_one_row_of_each_component_stays(spark):
     long = " ".join(random_words(0, 200_000))
     stay = [(1, long), (3, "a b"), (3, "c"), (None, "d"), (7, None), (8, ""), (9, " ")]
-    docs = with_clashing_columns(documents(spark, [*stay, (2, long + " x"), (3, "a b"), (None, "C")]))
+    go = [(2, long + " x"), (3, "a b"), (None, "C")]
+    docs = with_clashing_columns(documents(spark, stay + go))
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id", "text")) == bag(stay)

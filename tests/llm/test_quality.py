@@ -28,7 +28,8 @@ def plainly(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = len({i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(5)})
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeats = len({start + step for start in starts for step in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -53,7 +54,8 @@ def test_statistics_match_a_plain_count(spark, samples):
 def test_far_points_score_higher_even_where_the_sample_is_constant():
     points = np.random.default_rng(0).normal(0.5, 0.05, (500, 3)) * [1, 1, 0]
     forest = IsolationForest(points, trees=100, tree_size=128, seed=0)
-    centre, far, off_the_constant = forest.score(np.array([[0.5, 0.5, 0], [2, 2, 0], [0.5, 0.5, 1]]))
+    probes = np.array([[0.5, 0.5, 0], [2, 2, 0], [0.5, 0.5, 1]])
+    centre, far, off_the_constant = forest.score(probes)
     assert centre < np.quantile(forest.score(points), 0.99) < min(far, off_the_constant)
 
 

@@ -25,6 +25,7 @@ def test_a_query_matches_its_sql(spark, samples, query, statement):
 def test_the_training_mix_meets_its_weights(spark, samples):
     drawn = dicts(queries.source_mix(spark, str(samples / "sf0.1")))
     total = sum(row["n_tokens"] for row in drawn)
-    for column, name, share in [("domain", "web", 0.45), ("domain", "news", 0.15), ("lang", "es", 0.14)]:
+    shares = [("domain", "web", 0.45), ("domain", "news", 0.15), ("lang", "es", 0.14)]
+    for column, name, share in shares:
         own = sum(row["n_tokens"] for row in drawn if row[column] == name)
         assert own / total == pytest.approx(share, abs=0.01)

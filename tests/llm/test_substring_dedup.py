@@ -57,7 +57,8 @@ def test_the_first_chain_is_the_best_there_is(seeds):
 
 
 def test_passages_are_aligned_through_edits(spark):
-    edited = PASSAGE[:30] + ["changed"] + PASSAGE[31:70] + PASSAGE[72:120] + ["added"] + PASSAGE[120:]
+    edited = PASSAGE[:30] + ["changed"] + PASSAGE[31:70]
+    edited += PASSAGE[72:120] + ["added"] + PASSAGE[120:]
     texts = [
         text(random_words(1, 10), PASSAGE, random_words(2, 10)),
         text(random_words(3, 25), edited, random_words(4, 25)),

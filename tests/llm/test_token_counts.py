@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, dicts, documents, plan_of, prose, with_c
 from tests.support import bag, table_rows
 
 FRAGMENTS = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "Á", ".", "<s>", "😀", "\x00"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +20,7 @@ def counter():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_cutting_at_spaces_changes_no_count(counter, texts):
     expected = [len(counter.model.encode(text)) for text in texts]
     assert counter.count(pa.array(texts)).tolist() == expected
@@ -27,7 +28,7 @@ def test_cutting_at_spaces_changes_no_count(counter, texts):
 
 def test_whole_tokens_are_not_merged_again(counter, monkeypatch):
     merged, merge = [], counter._merged_lengths
-    monkeypatch.setattr(counter, "_merged_lengths", lambda parts: merged.extend(parts) or merge(parts))
+    monkeypatch.setattr(counter, "_merged_lengths", lambda new: merged.extend(new) or merge(new))
     counter.count(pa.array(["the house of qzxjv and qzxjv"]))
     assert merged == ["qzxjv"]
 
