@@ -1,7 +1,8 @@
 """A classifier over bags of tokens.
 
 It is multinomial naive Bayes on hashed tokens, so no token is ever dropped. Training is a few
-counting passes however much data there is, the model's size is bounded, and scoring needs no shuffle.
+counting passes however much data there is, the model's size is bounded, and scoring needs no
+shuffle.
 """
 
 import uuid

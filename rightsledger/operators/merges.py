@@ -53,15 +53,16 @@ def triage(
 ) -> DataFrame:
     """Reduce export rows to what the three tables need of them; most only repeat last week's.
 
-    Left are the rejected rows, which get a ``quarantine_reason``, and the first rows of items and of
-    the states that are ``is_unlogged``. An item's first row also tells whether the item
+    Left are the rejected rows, which get a ``quarantine_reason``, and the first rows of items and
+    of the states that are ``is_unlogged``. An item's first row also tells whether the item
     ``is_unarchived``, and has its ``latest_state``: where and how it was last seen.
 
     The verdicts are worked out on the key and the tracked columns alone. The other columns are
     fetched only for the rows that some table will store, and are null elsewhere.
     """
     slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER, "retrieved_on")
-    verdicts = keep(stack(_verdicts(items_of(slim), current, history, archive), rejected_rows(slim)))
+    verdicts = _verdicts(items_of(slim), current, history, archive)
+    verdicts = keep(stack(verdicts, rejected_rows(slim)))
     wanted = verdicts.where("_is_stored IS NOT TRUE").select(
         *ROW_IDENTITY, "quarantine_reason", *VERDICT_COLUMNS
     )

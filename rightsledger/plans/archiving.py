@@ -64,8 +64,8 @@ def upsert_current(
     data = open_dataset(spark, source)
     table = Archive(Workspace(spark, output_dir)).current
     before = table.read() if table.exists() else data.stored("current")
-    sightings = {"first_sighting": F.expr(merges.FIRST_SIGHTING), "last_sighting": bundle(ROW_ORDER)}
-    items = _newest_items(data).withColumns(sightings).drop(*ROW_ORDER)
+    seen = {"first_sighting": F.expr(merges.FIRST_SIGHTING), "last_sighting": bundle(ROW_ORDER)}
+    items = _newest_items(data).withColumns(seen).drop(*ROW_ORDER)
     merged = materialize(merges.upsert(before, items, null_safe))
     table.replace(merged.drop("merge_action"))
     return merged.selectExpr(

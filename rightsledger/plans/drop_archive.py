@@ -29,10 +29,10 @@ def archive_drop_folders(
 ) -> DataFrame:
     """Build current, history and first-seen tables from raw exports; return all their rows.
 
-    ``key`` and ``tracked`` can be any export columns, or a file's ``folder``. Keep them the same for
-    one ``output_dir``, into whose tables a later run merges the files that are new or saved again.
-    Skipped files are reported. Rows with a null in their key are quarantined, as are all but the
-    last row of a key within a file.
+    ``key`` and ``tracked`` can be any export columns, or a file's ``folder``. Keep them the same
+    for one ``output_dir``, into whose tables a later run merges the files that are new or saved
+    again. Skipped files are reported. Rows with a null in their key are quarantined, as are all but
+    the last row of a key within a file.
     """
     if unknown := [name for name in (*key, *tracked) if name not in KNOWN_COLUMNS]:
         raise ColumnError(f"Unknown columns: {', '.join(unknown)}")

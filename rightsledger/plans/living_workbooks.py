@@ -78,7 +78,7 @@ def refresh_living_workbooks(
 def scan_living_workbooks(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the lines of all living workbooks into one typed table; report the files that gave none."""
+    """Read all living workbooks into one typed table, and report the files that gave no lines."""
     files, workspace = open_dataset(spark, source)["living_workbooks"], Workspace(spark, output_dir)
     workspace.report("skipped_living_files", files.where(~is_volume()).drop("content"))
     lines = scan_files(files.where(is_volume()), LIVING_WORKBOOK.only(*LIVING_TYPES), workspace)

@@ -103,5 +103,6 @@ def _repair(data: Dataset, workspace: Workspace) -> DataFrame:
         )
         lost = stack(headers, lost_files).where("outcome = 'rejected'")
         lost = lost.selectExpr("file_id", "method AS reason", "column_name")
-        workspace.report("skipped_files", files.select("file_id", "file_path").join(lost, "file_id"))
+        paths = files.select("file_id", "file_path")
+        workspace.report("skipped_files", paths.join(lost, "file_id"))
         return workspace.report("repairs", findings.select(*place, *FINDING_FIELDS))

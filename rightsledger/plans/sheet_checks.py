@@ -100,10 +100,13 @@ def diff_living_sheets(spark: SparkSession, source: Source) -> DataFrame:
     from_archive = lookup(drifted, smallest, [KEY]).withColumns(
         {"sheet_value": F.col("old_value"), "baseline_value": F.expr("archived[column_name]")}
     )
-    return stack(
+    cells = stack(
         from_central.withColumn("baseline", F.lit("central")),
         from_archive.withColumn("baseline", F.lit("archive")),
-    ).select("row_id", "baseline", "column_name", "sheet_name", KEY, "sheet_value", "baseline_value")
+    )
+    return cells.select(
+        "row_id", "baseline", "column_name", "sheet_name", KEY, "sheet_value", "baseline_value"
+    )
 
 
 def misfiled_items(spark: SparkSession, source: Source) -> DataFrame:

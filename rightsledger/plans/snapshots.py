@@ -89,10 +89,11 @@ def archive_faculty_snapshot(
 def split_checked_list(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the central sheet, as checked, into workbooks per faculty under the latest snapshot's date.
+    """Split the checked central sheet into faculty workbooks, dated like the latest snapshot.
 
-    Each row goes to the faculty typed in it, with the central team's classes and remarks but a fresh
-    workflow. Fails before writing if the sheet has no rows, or if that date's all-items list exists.
+    Each row goes to the faculty typed in it, with the central team's classes and remarks but a
+    fresh workflow. Fails before writing if the sheet has no rows, or if that date's all-items list
+    exists.
     """
     data = open_dataset(spark, source)
     day = _last_workbook(data, order=LATEST_SNAPSHOT).snapshot_date

@@ -94,8 +94,8 @@ def write_workbooks(
     """Write the workbooks and return a row for each, with its ``file_name`` and ``row_count``.
 
     An output that fits a sheet is one workbook. A larger one is split over tasks and files, which
-    take the next free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated under
-    the same ``tag`` writes nothing new, but finishes publishing what the first one wrote.
+    take the next free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated
+    under the same ``tag`` writes nothing new, but finishes publishing what the first one wrote.
     """
     spark = rows.sparkSession
     if rows_per_workbook is None:

@@ -98,7 +98,7 @@ class Dataset:
         return empty_frame(self.spark, FIRST_RUN_SCHEMAS[name])
 
     def parquet_path(self, name: str, landing_dir: str) -> str:
-        """Where a stream finds the table's files. Sources of raw files decode into ``landing_dir``."""
+        """Where a stream finds the table's files. Raw files are decoded into ``landing_dir``."""
         path = f"{self.folder}/{name}.parquet"
         if not (self.folder and Storage(self.spark).exists(path)):
             self._open(name)  # Fails unless a first run can do without the table.

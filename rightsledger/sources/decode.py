@@ -103,7 +103,7 @@ def decode_together(
 
 
 def _read_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Paths are spread over the cluster. Bytes stay where they are read, unless cores would idle."""
+    """Paths are spread over the cluster. Bytes are moved only if cores would idle otherwise."""
     ship_with_tasks()
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism

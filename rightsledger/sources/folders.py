@@ -240,7 +240,7 @@ def read_review_sheets(files: DataFrame) -> DataFrame:
         lost = headers.where("outcome = 'rejected'").groupBy("file_id").agg(
             F.concat_ws(" ", F.lit("bad_header:"), F.sort_array(F.collect_set("column_name")))
         )
-        is_list = F.expr(f"array_contains(headers, '{KEY}') AND array_contains(headers, '{STATUS}')")
+        is_list = F.array_contains("headers", KEY) & F.array_contains("headers", STATUS)
         lists = file_outcomes(complete).where("outcome != 'bad_header'").where(is_list)
         verdicts = keep(
             outcomes.join(lost.toDF("file_id", "lost"), "file_id", "left")
@@ -269,7 +269,7 @@ def read_review_sheets(files: DataFrame) -> DataFrame:
 
 
 def living_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of the living sheets: ``<folder>/<sheet_name>.xlsx`` or ``<folder>/<sheet_name>/*``."""
+    """The living sheets' files in ``folder``: ``<sheet_name>.xlsx`` and ``<sheet_name>/*``."""
     return read_folder(spark, folder).withColumn("sheet_name", _top_entry(spark, folder))
 
 
@@ -279,7 +279,7 @@ def is_volume() -> Column:
 
 
 def read_living_workbooks(files: DataFrame) -> DataFrame:
-    """The first tabs of the volumes among ``files`` as ``living_rows``, with all that was entered."""
+    """The first tabs of the volumes among ``files`` as ``living_rows``, with all columns."""
     carry = ["file_id", "row_no", "sheet_name"]
     rows = _whole_rows(files.where(is_volume()), LIVING_WORKBOOK, carry)
     return rows.withColumn("row_id", _row_id("file_id")).drop("file_id", "row_no")

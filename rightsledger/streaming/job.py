@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a file stream over the source, and writes that survive a replay."""
+"""What the streaming jobs share: a file stream, batches, and writes that survive a replay."""
 
 import hashlib
 from abc import ABC, abstractmethod
@@ -73,9 +73,10 @@ class StreamingJob(ABC):
         """The rows of the files that appear in a table. None is ever too old to be taken."""
         path = self.paths[table]
         folder, _, name = literal_path(path).rpartition("/")
-        pattern = f"{folder}/{name}" if Storage(self.spark).is_folder(path) else f"{folder}/{{{name}}}"
+        # Spark watches a single file, or a folder that isn't there yet, only through a pattern.
+        pattern = name if Storage(self.spark).is_folder(path) else f"{{{name}}}"
         reader = self.spark.readStream.schema(self.inputs[table])
-        rows = reader.options(maxFileAge="36500d", **options).parquet(pattern)
+        rows = reader.options(maxFileAge="36500d", **options).parquet(f"{folder}/{pattern}")
         return rows.select(*empty_frame(self.spark, self.inputs[table]).columns)
 
     def _writer(self) -> DataStreamWriter:
@@ -110,11 +111,12 @@ class WholeExports(StreamingJob):
         declared = empty_frame(self.spark, self.inputs["export_rows"])
         rows = widened(self.data.read_parquet("export_rows", self.paths["export_rows"]), declared)
         for some in batched(ids, min(self.exports_per_batch, ceil(len(ids) / FEWEST_BATCHES))):
-            yield with_export_time(rows.where(F.col("export_id").isin(*some)), self.data["export_files"])
+            batch = rows.where(F.col("export_id").isin(*some))
+            yield with_export_time(batch, self.data["export_files"])
 
 
 class AnyOrder(StreamingJob):
-    """Takes about ``bytes_per_trigger`` of files at a time, in batches by the hash of a ``unit``."""
+    """Takes about ``bytes_per_trigger`` at a time, in batches by the hash of a ``unit``."""
 
     unit: Sequence[str]
     bytes_per_trigger = 64 << 30

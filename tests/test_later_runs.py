@@ -40,7 +40,8 @@ def test_edits_between_two_runs_take_effect(spark, dataset, out):
 
     versions = Workspace(spark, out).table("living_sheets").versions()
     rows = living_sheets.refresh_living_sheets(spark, edited, out)
-    assert bag(rows.select(*shown)) == bag([("all", 1, "mine"), ("all", 2, None), *on_faculty_sheets])
+    on_central_sheet = [("all", 1, "mine"), ("all", 2, None)]
+    assert bag(rows.select(*shown)) == bag(on_central_sheet + on_faculty_sheets)
     assert Workspace(spark, out).table("living_sheets").versions() == versions
 
 
@@ -75,7 +76,8 @@ def test_a_late_exports_sightings_win_in_all_three_tables(spark, dataset, out):
     stream_ingest(spark, dataset(**tables), out)
     assert states(spark, out, "current") == [(1, "B", day(2)), (2, "A", day(2))]
     assert states(spark, out, "archive") == [(1, "A", day(2)), (2, "A", day(2))]
-    assert states(spark, out, "item_history") == [(1, "A", day(2)), (1, "B", day(9)), (2, "A", day(2))]
+    all_states = [(1, "A", day(2)), (1, "B", day(9)), (2, "A", day(2))]
+    assert states(spark, out, "item_history") == all_states
 
     history = Workspace(spark, out).table("item_history").read().where("material_id = 1")
     older, newer = history.orderBy("retrieved_on").collect()

@@ -116,8 +116,9 @@ def test_recovered_ids_are_the_true_ones_and_no_row_is_lost(spark, samples, out)
 def test_repaired_answers_go_upstream(spark, dataset, out):
     headers = [name.capitalize() if name == "remarks" else name for name in ENTRY_COLUMNS]
     book = workbook({"Data entry": [headers, [(SOUND | ITEMS[1]).get(n) for n in ENTRY_COLUMNS]]})
-    typed = [{"material_id": 999, "workflow_status": "Klaar", "scope": ""}, {"workflow_status": "?"}]
-    typed += [ITEMS[2], ITEMS[1] | {"manual_classification": "lange overname"}]
+    typed = [{"material_id": 999, "workflow_status": "Klaar", "scope": ""}]
+    typed += [{"workflow_status": "?"}, ITEMS[2]]
+    typed += [ITEMS[1] | {"manual_classification": "lange overname"}]
     folder = dataset(
         **weekly_exports(ITEMS[:2]),
         stored_current=ITEMS[2:],

@@ -122,7 +122,8 @@ def test_rows_count_once_their_sheet_is_listed(spark, dataset, tmp_path, out):
     folder = awaiting(dataset(), ["sheet_rows"], tmp_path / "source")
     for line in range(2):
         job = reviews.Progress(Dataset(spark, folder), Workspace(spark, out))
-        land(folder, "sheet_rows", pq.read_table(f"{complete}/sheet_rows.parquet").take([line]), line)
+        row = pq.read_table(f"{complete}/sheet_rows.parquet").take([line])
+        land(folder, "sheet_rows", row, line)
         job.catch_up()
         shutil.copy(f"{complete}/sheet_files.parquet", folder)
     assert tuples(job.weekly.read()) == [("SCI", day(7), 0, 0, 2, 0)]
@@ -137,7 +138,8 @@ def test_a_running_job_sees_exports_that_are_listed_after_its_start(spark, datas
         for week in (1, 2):
             so_far = dataset(**weekly_exports(*weeks[:week]))
             shutil.copy(f"{so_far}/export_files.parquet", folder)
-            rows = pq.read_table(f"{so_far}/export_rows.parquet", filters=[("export_id", "=", week)])
+            this_week = [("export_id", "=", week)]
+            rows = pq.read_table(f"{so_far}/export_rows.parquet", filters=this_week)
             land(folder, "export_rows", rows, week)
             query.processAllAvailable()
     finally:
@@ -158,8 +160,8 @@ def test_streams_share_a_folder_and_take_up_rewritten_tables(spark, awkward, tmp
         starters = [job for name, job in streams.items() if name != "stream_distribute_changes"]
         list(pool.map(lambda job: job.run(spark, folder, out), starters))
         shutil.copytree(awkward, folder, dirs_exist_ok=True)
-        results = dict(zip(streams, pool.map(lambda j: j.run(spark, folder, out), streams.values())))
-    for name, rows in results.items():
+        results = list(pool.map(lambda job: job.run(spark, folder, out), streams.values()))
+    for name, rows in zip(streams, results):
         if streams[name].sql:
             assert_matches_sql(rows, awkward, name)
         else:

@@ -48,9 +48,8 @@ def test_cells_that_differ_from_the_central_sheet_and_the_archive(spark, dataset
     living = numbered(
         item(1, sheet_name="all", title="b"), item(1, sheet_name="SCI", title="c", scope="")
     )
-    archive = [item(1, title="b"), item(1, title="a")]
-    found = sheet_checks.diff_living_sheets(spark, dataset(living_rows=living, stored_archive=archive))
-    assert bag(found) == bag(
+    folder = dataset(living_rows=living, stored_archive=[item(1, title="b"), item(1, title="a")])
+    assert bag(sheet_checks.diff_living_sheets(spark, folder)) == bag(
         [
             (2, "central", "title", "SCI", 1, "c", "b"),
             (2, "archive", "title", "SCI", 1, "c", "a"),
@@ -147,7 +146,7 @@ def test_the_checked_list_is_split_by_the_faculties_typed_in_it(spark, dataset,
     assert [path.split("/")[0] for path in others] == ["all_items", "no_faculty_found"]
     book = read_workbook(Path(out, "checked_copies", law).read_bytes())
     [(_, cells)] = by_header(book["Complete data"])[1]
-    assert (cells["manual_classification"], cells["workflow_status"]) == ("open access", "not checked")
+    assert [cells[name] for name in ANSWER] == ["not checked", "open access"]
     with pytest.raises(OutputExistsError):
         snapshots.split_checked_list(spark, folder, out)
 

@@ -184,7 +184,7 @@ def test_an_empty_newest_export_is_not_passed_over(office, capsys, name):
 
 def test_a_renamed_header_is_mended_and_a_lost_one_reported(office):
     def returned(key, **renamed):
-        row = {"material_id": key, "workflow_status": "Done", "manual_classification": "open access"}
+        row = dict(material_id=key, workflow_status="Done", manual_classification="open access")
         entry = [[renamed.get(name, name) for name in ENTRY_COLUMNS], map(row.get, ENTRY_COLUMNS)]
         complete = [[*row, "last_change"], [*row.values(), day(1)]]
         return workbook({"Complete data": complete, "Data entry": list(map(list, entry))})
