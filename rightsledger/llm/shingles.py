@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rightsledger.llm.text_arrays import Words, map_blocks, per_text, window_hashes
 
@@ -19,7 +18,7 @@ _SHARED = 0
 
 
 def token_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's sorted tokens, with A-Z lower-cased. Fewer than ``width`` words make one token."""
+    """Each text's sorted tokens, with A-Z lower-cased. Under ``width`` words make one token."""
     words = Words(pc.ascii_lower(texts))
     windows = window_hashes(words.hashes, width).view(np.int64)
     sets = []
@@ -57,7 +56,8 @@ def count_private_tokens(rows: DataFrame, width: int, total: int, bucket_size: i
 
     The ``total`` tokens are dealt into buckets of about ``bucket_size``, within which 32 bits tell
     them apart. They travel packed in arrays, each once per block of texts however common it is.
-    Tokens that are confused look shared, so a count can be too low but never too high.
+    The buckets' counts travel packed too, by ranges of owners. Tokens that are confused look
+    shared, so a count can be too low but never too high.
     """
     buckets = max(1, -(-total // bucket_size))
 
@@ -88,16 +88,27 @@ def count_private_tokens(rows: DataFrame, width: int, total: int, bucket_size: i
             if sum(len(cells) for cells, _ in held) > 2 * bucket_size:
                 held = [_sole_owners(*map(np.concatenate, zip(*held)))]
         _, owners = _sole_owners(*map(np.concatenate, zip(*held)))
-        counted = np.unique(owners[owners != _SHARED], return_counts=True)
-        yield pa.record_batch(list(counted), ["owner", "n_private"])
+        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        ranges = (owners >> 32) * buckets >> 32
+        starts = np.flatnonzero(_is_new(ranges))
+        columns = [ranges[starts], _lists(owners, starts), _lists(counts.astype(np.int32), starts)]
+        yield pa.record_batch(columns, ["range", "owners", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners = totals = np.zeros(0, np.int64)
+        for batch in batches:
+            more, counts = (column.flatten().to_numpy() for column in batch.columns[1:])
+            owners, places = np.unique(np.append(owners, more), return_inverse=True)
+            totals = np.bincount(places, np.append(totals, counts)).astype(np.int64)
+        yield pa.record_batch([owners, totals], ["owner", "n_private"])
 
     schema = "bucket long, owners array<long>, counts array<int>, cells array<int>"
     return (
         map_blocks(rows.select("text"), deal, schema)
         .groupBy("bucket")
-        .applyInArrow(count, "owner long, n_private long")
-        .groupBy("owner")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(count, "range long, owners array<long>, counts array<int>")
+        .groupBy("range")
+        .applyInArrow(add_up, "owner long, n_private long")
     )
 
 
