@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rightsledger.operators.keyed import lookup
+from rightsledger.operators.keyed import lookup, present_in
 from rightsledger.runtime import Materializer
 
 
@@ -110,11 +110,12 @@ def open_groups(
     """
     targets = members.withColumnRenamed("group", "target")
     totals = targets.groupBy("target").agg(F.ceil(F.sum("size") / page_size).alias("pages"))
+    in_page = F.collect_list(F.struct("tokens", "copies"))
     pages = (
-        lookup(targets, totals.join(candidates, "target", "left_semi"), ["target"], "inner")
+        lookup(targets, present_in(totals, candidates, ["target"]), ["target"], "inner")
         .groupBy("target", F.pmod(F.xxhash64("node"), F.col("pages")))
-        .agg(F.collect_list(F.struct("tokens", "copies")).alias("sets"), F.min("size").alias("least"))
-        .select("target", "sets", "least", F.array_distinct(F.flatten("sets.tokens")).alias("union"))
+        .agg(in_page.alias("sets"), F.min("size").alias("least"))
+        .selectExpr("target", "sets", "least", "array_distinct(flatten(sets.tokens)) AS `union`")
     )
     tokens, size = F.col("tokens"), F.col("size")
     bound = F.size(F.array_intersect("union", tokens))
@@ -123,9 +124,9 @@ def open_groups(
         F.lit(0).cast("long"),
         lambda total, other: total + other["copies"],
     )
+    queries = candidates.join(members.select("node", "group", "size", "tokens"), "node")
     return (
-        candidates.join(members.select("node", "group", "size", "tokens"), "node")
-        .join(pages, "target")
+        lookup(queries, pages, ["target"], "inner")
         .where(jaccard.reached(bound, size, F.col("least")))
         .groupBy("node", "group", "target")
         .agg(F.sum(linked).alias("copies"))
