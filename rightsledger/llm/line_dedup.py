@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1) ->
     )
     with working_tables(docs.sparkSession) as keep:
         nominated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-        candidates = keep(lookup(chunks, keep(nominated), ["hash"], "left_semi"))
+        # Nominations and cuts grow with the corpus, so neither is ever broadcast.
+        candidates = keep(lookup(chunks, keep(nominated).hint("merge"), ["hash"], "left_semi"))
         firsts = first_per_key(candidates, ["hash", "content"], *KEY, "start")
         cuts = materialize(
             lookup(candidates, firsts.select(*KEY, "start"), [*KEY, "start"], "left_anti")
@@ -39,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1) ->
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
         )
 
-    rows = lookup(boxed(docs), cuts, KEY).withColumn(
+    rows = lookup(boxed(docs), cuts.hint("merge"), KEY).withColumn(
         "lines", F.when(F.col("cuts").isNotNull(), F.split("row.text", "\n"))
     )
     between_cuts = F.expr(
