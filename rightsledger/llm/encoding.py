@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from array import array
 from pathlib import Path
 
@@ -27,6 +28,10 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+# Added tokens, such as <|endoftext|>, must stay in one piece.
+_ADDED_SIGNS = "<|/>"
+_PUNCTUATION = [ord(sign) for sign in string.punctuation if sign not in _ADDED_SIGNS]
+_IS_PUNCTUATION = np.isin(np.arange(256), _PUNCTUATION)
 
 
 def read_tokenizer(file: str) -> bytes:
@@ -53,20 +58,20 @@ def encodes_by_word(definition: bytes) -> bool:
         (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and not settings["model"].get("dropout")
-        and all(token[0] == "<" and token.strip("<|/>").isalnum() for token in added)
+        and all(token[0] == "<" and token.strip(_ADDED_SIGNS).isalnum() for token in added)
     )
 
 
-class Encoder:
+class Encoder(dict[bytes, bytes]):
     """Encodes blocks of texts, without added special tokens, into 32-bit ids.
 
-    With ``by_word``, each distinct word is encoded once, and up to ``memory`` words are remembered.
+    With ``by_word``, texts are cut into words. The encoder maps up to ``memory`` of them to their
+    ids, and works out those that are missing.
     """
 
-    def __init__(self, definition: bytes, by_word: bool, memory: int = 400_000):
+    def __init__(self, definition: bytes, by_word: bool, memory: int = 800_000):
         self.tokenizer = load_tokenizer(definition)
         self.by_word, self.memory = by_word, memory
-        self.known: dict[bytes, bytes] = {}
         if by_word:
             self.merge = self.tokenizer.model.tokenize
             normalize = self.tokenizer.normalizer.normalize_str
@@ -76,24 +81,34 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         data, bounds = as_bytes(texts)
-        is_start = np.zeros(len(data), bool)
-        if self.by_word:
-            is_start = is_space(data)
-            after_letter = (data[:-1] | 32) - np.uint8(ord("a")) < 26
-            is_start[1:] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_start = _word_starts(data) if self.by_word else np.zeros(len(data), bool)
         parts, first_part = split_before(data, bounds, is_start)
-        distinct = [self.known.get(p) or self._encode_part(p) for p in parts.dictionary.to_pylist()]
+        distinct = list(map(self.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)))
         ids, part_bounds = as_bytes(pa.array(distinct, pa.large_binary()).take(parts.indices))
         return ids.view(np.uint32), part_bounds[first_part] // 4
 
-    def _encode_part(self, part: bytes) -> bytes:
+    def __missing__(self, part: bytes) -> bytes:
         word = part.lstrip().decode()
-        if self.by_word and word.isalpha() and max(word) <= _LATIN_LETTERS[-1]:
-            # Such a word is one pre-token, prepared letter by letter, so it only needs merging.
-            ids = [token.id for token in self.merge(word.translate(self.prepared))]
-        else:
+        if not (self.by_word and word.isalpha() and (word.isascii() or max(word) < "\u0100")):
             ids = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
-        if len(part) <= 32 and len(self.known) < self.memory:
-            self.known[part] = encoded
+            encoded = array("I", ids).tobytes()
+        elif (plain := f" {word.lower()}".encode()) != part:
+            encoded = self[plain]
+        else:
+            # Such a word is one pre-token, prepared letter by letter, so it only needs merging.
+            prepared = word if word.isascii() else word.translate(self.prepared)
+            encoded = array("I", [token.id for token in self.merge(prepared)]).tobytes()
+        if len(part) <= 32:
+            if len(self) >= self.memory:
+                self.clear()
+            self[part] = encoded
         return encoded
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark white space, and punctuation after a Latin letter. No pre-token goes across these."""
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != "÷".encode()[1])
+    is_start = is_space(data)
+    is_start[1:] |= is_letter[:-1] & _IS_PUNCTUATION[data[1:]]
+    return is_start
