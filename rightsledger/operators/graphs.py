@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rightsledger.operators.columns import stack
 from rightsledger.operators.keyed import lookup
-from rightsledger.runtime import materialize, scratch
+from rightsledger.runtime import Materializer, materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,6 +61,11 @@ def follow_links(rows: DataFrame, node: str, link: str) -> DataFrame:
     This is pointer doubling: an unfinished walk appends the whole walk of the row it has got to,
     so its length doubles with each pass. Finished walks aren't written again.
     """
+    with scratch(rows.sparkSession) as keep:
+        return materialize(_walk(rows, node, link, keep))
+
+
+def _walk(rows: DataFrame, node: str, link: str, keep: Materializer) -> DataFrame:
     walks = rows.selectExpr(
         "*",
         f"slice(array({node}), 1, 0) AS path",
@@ -86,5 +91,5 @@ def follow_links(rows: DataFrame, node: str, link: str) -> DataFrame:
                         ELSE onward.ending END AS ending""",
             )
         )
-        walks = materialize(extended)
+        walks = keep(extended)
     return stack(walks, *finished).drop("next_node")

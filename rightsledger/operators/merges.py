@@ -32,7 +32,7 @@ from rightsledger.operators.keyed import (
     lookup,
     present_in,
 )
-from rightsledger.runtime import Materializer
+from rightsledger.runtime import Materializer, materialize
 from rightsledger.schema import KEY, TRACKED
 
 STATE_KEY = (KEY, *TRACKED)
@@ -49,7 +49,7 @@ def triage(
     current: DataFrame,
     history: DataFrame,
     archive: DataFrame,
-    keep: Materializer,
+    keep: Materializer = materialize,
 ) -> DataFrame:
     """Reduce export rows to what the three tables need of them; most only repeat last week's.
 

@@ -12,7 +12,7 @@ from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_ORDER
 from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import materialize, scratch
+from rightsledger.runtime import materialize
 from rightsledger.schema import KEY, NOT_CHECKED, TRACKED
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.workspace import Workspace
@@ -77,9 +77,10 @@ def append_history(spark: SparkSession, source: Source, output_dir: str | None =
     """Log every state that occurs in an export but not in the history; return the new rows."""
     data = open_dataset(spark, source)
     archive = Archive(Workspace(spark, output_dir)).adopt(data, ["item_history"])
-    states = merges.first_unlogged(data.dated_rows(), archive.history.read())
-    with scratch(spark) as keep:
-        appended = archive.log(prepare(states, data["department_map"], NOT_CHECKED), keep)
+    rows = data.dated_rows()
+    states = merges.first_unlogged(rows, archive.history.read())
+    states = prepare(states, data["department_map"], NOT_CHECKED)
+    appended = archive.log(states, archive.is_late(rows))
     return appended.select(KEY, "export_id", "retrieved_on", *TRACKED, "title", "faculty")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.operators import merges
-from rightsledger.operators.columns import stack
+from rightsledger.operators.columns import stack, widened
 from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
 from rightsledger.operators.keyed import absent_from, present_in
 from rightsledger.operators.routing import prepare
@@ -71,15 +71,18 @@ class Archive:
         """
         spark = self.workspace.spark
         with scratch(spark) as keep:
-            triaged, backlog = run_together(
-                spark, lambda: self.triage(dated_rows, keep), lambda: self._backlog(keep)
+            triaged, backlog, is_late = run_together(
+                spark,
+                lambda: self.triage(dated_rows, keep),
+                lambda: self._backlog(keep),
+                lambda: self.is_late(dated_rows),
             )
             states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
             rejects = merges.rejects_in(triaged)
 
             def archive_and_log() -> None:
-                self._archive(merges.items_to_archive(states, backlog, first_export_id), keep)
-                self.log(merges.states_to_log(states), keep)
+                self._archive(merges.items_to_archive(states, backlog, first_export_id), is_late)
+                self.log(merges.states_to_log(states), is_late)
 
             run_together(
                 spark,
@@ -95,19 +98,29 @@ class Archive:
             dated_rows, self.current.read(), self.history.read(), self.first_seen.read(), keep
         )
 
-    def log(self, states: DataFrame, keep: Materializer) -> DataFrame:
+    def is_late(self, dated_rows: DataFrame) -> bool:
+        """Whether some of these rows are older than rows that earlier merges have stored."""
+        tables = (self.history.read(), self.first_seen.read())
+        if not (tables := [rows for rows in tables if "export_id" in rows.columns]):
+            return False
+        merged = stack(*tables).where("export_id IS NOT NULL")
+        oldest = dated_rows.agg(F.min("retrieved_on")).first()[0]
+        return not merged.where(F.col("retrieved_on") > F.lit(oldest)).isEmpty()
+
+    def log(self, states: DataFrame, is_late: bool) -> DataFrame:
         """Add unlogged states to the history, and return them as written.
 
-        They are appended, unless some are older than states merged before and so change links.
+        They are appended, unless they are late and change the links of states merged before.
         """
         history = self.history.read()
         rows = merges.link_versions(states, history).drop("created_at", "row_id")
-        if "export_id" in history.columns:
-            rows = keep(rows)
-            late = keep(merges.items_out_of_order(rows, history))
-            if not late.isEmpty():
-                self.history.replace(merges.relinked(stack(history, rows), late))
-                return materialize(present_in(self.history.read(), rows, ["version_id"]))
+        if is_late:
+            rows = materialize(rows)
+            history = widened(history, rows)
+            affected = materialize(merges.items_out_of_order(rows, history))
+            if not affected.isEmpty():
+                self.history.replace(merges.relinked(stack(history, rows), affected))
+                return present_in(self.history.read(), rows, ["version_id"])
         version = self.history.append(rows)
         return self.history.written_by(version) if version else rows.limit(0)
 
@@ -121,15 +134,13 @@ class Archive:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
         self.current.replace(merged.drop("merge_action"))
 
-    def _archive(self, items: DataFrame, keep: Materializer) -> None:
+    def _archive(self, items: DataFrame, is_late: bool) -> None:
         """Append ``items``, unless some take the place of rows merged from a later export."""
         archive = self.first_seen.read()
-        if "export_id" in archive.columns:
-            items = keep(items)
-            if not present_in(archive, items, [KEY]).isEmpty():
-                self.first_seen.replace(stack(absent_from(archive, items, [KEY]), items))
-                return
-        self.first_seen.append(items)
+        if is_late and not present_in(archive, items, [KEY]).isEmpty():
+            self.first_seen.replace(stack(absent_from(archive, items, [KEY]), items))
+        else:
+            self.first_seen.append(items)
 
     def _backlog(self, keep: Materializer) -> DataFrame | None:
         """What the history holds and the archive lacks. A run's first merge clears it."""

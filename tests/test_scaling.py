@@ -1,8 +1,10 @@
 """Properties of the query plans that decide whether they hold up on large, skewed data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rightsledger.catalog import jobs
 from rightsledger.operators.keyed import absent_from, last_per_key, lookup
@@ -11,6 +13,10 @@ from tests.support import executed_plan, tuples
 REPORTS = {
     name: job.run for name, job in jobs().items() if "output_dir" not in job.run.__annotations__
 }
+WRITERS = (
+    "weekly_cycle_backfill", "archive_and_publish", "review_round_trip", "append_history",
+    "version_chain", "import_final_data", "import_repaired_answers", "archive_drop_folders",
+)
 DECODE_FILES = {"validate_workbooks"}
 NORMALISE_UNICODE = {"unmapped_departments"}
 
@@ -59,6 +65,23 @@ def test_reports_avoid_plan_nodes_that_do_not_scale(spark, awkward, settings, na
     assert bool(re.search("Python|InArrow", plan)) == (name in DECODE_FILES | NORMALISE_UNICODE)
 
 
+def test_what_jobs_write_avoids_those_nodes_too(spark, awkward, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(planned(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: jobs()[name].run(spark, awkward), WRITERS))
+    assert len(plans) > 2 * len(WRITERS)
+    for plan in plans:
+        assert not re.search("Broadcast|Cartesian|ShuffledHashJoin|BatchEvalPython", plan)
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
