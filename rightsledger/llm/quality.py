@@ -112,9 +112,7 @@ def fit_quality_model(
     passing = measured.where("NOT base_failed").select("doc_id", _features().alias("features"))
     with working_tables(measured.sparkSession) as keep:
         labelled = keep(lookup(passing, verdicts, ["doc_id"], "inner"))
-        drawn = labelled.where("good").orderBy(F.xxhash64(F.lit(seed), "doc_id", "features"))
-        sample = [row.features for row in drawn.limit(sample_size).collect()]
-        if not sample:
+        if not (sample := _sample(labelled.where("good"), sample_size, seed)):
             return QualityModel()
         forest = IsolationForest(np.array(sample), trees, tree_size, seed)
         step = F.ceil(_anomaly_score(forest, F.col("features")) * SCORE_STEPS).alias("step")
@@ -139,6 +137,13 @@ def judge(measured: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("kept", ~F.col("base_failed") & is_ordinary)
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> list[list[float]]:
+    """The features of ``size`` random rows. Only about twice as many leave their partitions."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "features"), F.lit(max(rows.count(), 1)))
+    drawn = rows.where(lot < 2 * size + 100).orderBy(lot, "features").limit(size)
+    return [row.features for row in drawn.collect()]
+
+
 def _features() -> Column:
     return F.array(*(F.expr(f"if(n_words > 0, {feature}, 0)") for feature in FEATURES))
 
