@@ -13,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rightsledger.llm.encoding import load_tokenizer, read_tokenizer
-from rightsledger.llm.text_arrays import as_columns, map_blocks
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.llm.text_arrays import as_columns, map_blocks, prepare_tasks
 
 # The template: a turn is BEGIN, its role, MIDDLE, its text, END.
 BEGIN, MIDDLE, END = MARKERS = "<turn>", "<text>", "</turn>"
@@ -155,6 +154,6 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         for some in batched(summaries, 10_000):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    ship_with_tasks()
+    prepare_tasks()
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(audit, schema)

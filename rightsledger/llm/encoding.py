@@ -69,7 +69,7 @@ class Encoder(dict[bytes, bytes]):
     ids, and works out those that are missing.
     """
 
-    def __init__(self, definition: bytes, by_word: bool, memory: int = 800_000):
+    def __init__(self, definition: bytes, by_word: bool, memory: int = 600_000):
         self.tokenizer = load_tokenizer(definition)
         self.by_word, self.memory = by_word, memory
         if by_word:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rightsledger.llm.documents import unboxed, whole_text
 from rightsledger.llm.encoding import Encoder, encodes_by_word, read_tokenizer
-from rightsledger.llm.text_arrays import blocks, from_bytes
-from rightsledger.runtime import materialize, ship_with_tasks
+from rightsledger.llm.text_arrays import blocks, from_bytes, prepare_tasks, release_memory
+from rightsledger.runtime import materialize
 
 PIECE_COLUMNS = dict(doc_id="long", piece="int", start="long", length="long", ids="binary")
 
@@ -44,8 +44,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
             content = from_bytes(ids, 4 * np.append(0, np.cumsum(length)))
             columns = [block["doc_id"].take(row), piece.astype(np.int32), start, length, content]
             yield pa.record_batch(columns, list(PIECE_COLUMNS))
+        del encoder
+        release_memory()
 
-    ship_with_tasks()
+    prepare_tasks()
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return rows.mapInArrow(cut, ", ".join(map(" ".join, PIECE_COLUMNS.items())))
 
@@ -68,7 +70,7 @@ def pack(
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     length = length.otherwise(F.raise_error(f"Every piece must be 1 to {capacity} tokens long."))
     rows = pieces.select(F.struct("*").alias("row"), length.alias("length"))
-    ship_with_tasks()
+    prepare_tasks()
     tell_apart = F.arrow_udf(_tell_apart, "long")
     rows = materialize(rows.withColumn("lot", F.xxhash64(tell_apart(F.xxhash64(F.to_json("row"))))))
 

@@ -5,14 +5,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.llm.documents import unboxed, whole_text, working_tables
 from rightsledger.llm.isolation_forest import IsolationForest
-from rightsledger.llm.text_arrays import Words, per_text, scramble, window_hashes
+from rightsledger.llm.text_arrays import Words, per_text, prepare_tasks, scramble, window_hashes
 from rightsledger.operators.keyed import lookup
-from rightsledger.runtime import materialize, ship_with_tasks
+from rightsledger.runtime import materialize
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -35,20 +35,21 @@ STATISTICS = (
     "n_repeat_words",
     "n_stutters",
 )
-
-# What the forest sees: each statistic as a share of the text, in units of the deviation at which
-# hand-written rules usually object. The added lengths calm the shares of very short texts.
-FEATURES = (
-    "word_chars / n_words / 4",
-    "n_symbols / (n_words + 20) / 0.1",
-    "n_capitals / (word_chars + 100) / 0.2",
-    "n_digits / (word_chars + 100) / 0.2",
-    "n_stops / (n_words + 20) / 0.3",
-    "n_exclamations / (n_words + 20) / 0.3",
-    "n_dup_lines / (n_lines + 2) / 0.3",
-    "n_repeat_words / (n_words + 20) / 0.2",
-    "n_stutters / (n_words + 20) / 0.1",
-)
+_MEASURED = (*STATISTICS, "base_failed")
+
+# What the forest sees: statistic / (length + padding) / unit. The unit is the deviation at which
+# hand-written rules usually object, and the padding calms the shares of very short texts.
+FEATURES = {
+    "word_chars": ("n_words", 0, 4),
+    "n_symbols": ("n_words", 20, 0.1),
+    "n_capitals": ("word_chars", 100, 0.2),
+    "n_digits": ("word_chars", 100, 0.2),
+    "n_stops": ("n_words", 20, 0.3),
+    "n_exclamations": ("n_words", 20, 0.3),
+    "n_dup_lines": ("n_lines", 2, 0.3),
+    "n_repeat_words": ("n_words", 20, 0.2),
+    "n_stutters": ("n_words", 20, 0.1),
+}
 SCORE_STEPS = 1000
 
 
@@ -59,6 +60,13 @@ class QualityModel:
     forest: IsolationForest | None = None
     threshold: float = 1.0
 
+    def judge(self, statistics: pa.Array) -> pa.Array:
+        """Each row's ``anomaly_score`` (null if the base rules failed), and if it is ``kept``."""
+        failed = statistics.field("base_failed").to_numpy(zero_copy_only=False)
+        scores = self.forest.score(_features(statistics)) if self.forest else np.zeros(len(failed))
+        columns = [pa.array(scores, mask=failed), pa.array(~failed & (scores <= self.threshold))]
+        return pa.StructArray.from_arrays(columns, ["anomaly_score", "kept"])
+
 
 def assess_quality(docs: DataFrame, labels: DataFrame, **fitting: int) -> DataFrame:
     """Judge every row by a model fitted to ``labels``, reading the texts once.
@@ -75,8 +83,9 @@ def assess_quality(docs: DataFrame, labels: DataFrame, **fitting: int) -> DataFr
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **fitting: int) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, unchanged. Texts are read twice, not shuffled."""
-    measured = rule_statistics(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    return unboxed(judge(measured, fit_quality_model(measured, labels, **fitting)).where("kept"))
+    model = fit_quality_model(rule_statistics(docs.select("doc_id", "text")), labels, **fitting)
+    is_kept = per_text(lambda texts: model.judge(_statistics(texts)).field("kept"), "boolean")
+    return docs.where(is_kept(whole_text()))
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -86,11 +95,10 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words in a window
     of five that the text has more than once, and ``n_stutters`` those equal to the word before.
     """
-    measure = per_text(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
+    fields = ", ".join(f"{name} long" for name in STATISTICS)
+    measure = per_text(_statistics, f"{fields}, base_failed boolean")
     rows = docs.select(F.struct("*").alias("row"), measure(whole_text()).alias("found"))
-    found = {name: F.col("found")[name] for name in STATISTICS}
-    too_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
-    return unboxed(rows, **found, base_failed=(found["n_words"] < MIN_WORDS) | too_repetitive)
+    return unboxed(rows, **{name: F.col("found")[name] for name in _MEASURED})
 
 
 def fit_quality_model(
@@ -109,14 +117,15 @@ def fit_quality_model(
     good and bad ones are among these, nothing is rejected beyond the base rules.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    passing = measured.where("NOT base_failed").select("doc_id", _features().alias("features"))
+    passing = measured.where("NOT base_failed").select("doc_id", *_MEASURED)
     with working_tables(measured.sparkSession) as keep:
         labelled = keep(lookup(passing, verdicts, ["doc_id"], "inner"))
         if not (sample := _sample(labelled.where("good"), sample_size, seed)):
             return QualityModel()
-        forest = IsolationForest(np.array(sample), trees, tree_size, seed)
-        step = F.ceil(_anomaly_score(forest, F.col("features")) * SCORE_STEPS).alias("step")
-        histogram = labelled.select("good", step).groupBy("good", "step").count().collect()
+        points = _features(sample.to_struct_array().combine_chunks())
+        forest = IsolationForest(points, trees, tree_size, seed)
+        step = F.ceil(F.col("anomaly_score") * SCORE_STEPS)
+        histogram = judge(labelled, QualityModel(forest)).groupBy("good", step).count().collect()
 
     counts = np.zeros((2, SCORE_STEPS + 1), int)
     for good, step, count in histogram:
@@ -131,29 +140,30 @@ def fit_quality_model(
 
 def judge(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly_score`` (null if the base rules failed) and ``kept`` to measured rows."""
-    score = _anomaly_score(model.forest, _features()) if model.forest else F.lit(0.0)
-    scored = measured.withColumn("anomaly_score", F.when(~F.col("base_failed"), score))
-    is_ordinary = F.col("anomaly_score") <= model.threshold
-    return scored.withColumn("kept", ~F.col("base_failed") & is_ordinary)
-
+    prepare_tasks()
 
-def _sample(rows: DataFrame, size: int, seed: int) -> list[list[float]]:
-    """The features of ``size`` random rows. Only about twice as many leave their partitions."""
-    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "features"), F.lit(max(rows.count(), 1)))
-    drawn = rows.where(lot < 2 * size + 100).orderBy(lot, "features").limit(size)
-    return [row.features for row in drawn.collect()]
+    def run(statistics: pa.Array) -> pa.Array:
+        return model.judge(statistics)
 
+    verdict = F.arrow_udf(run, "anomaly_score double, kept boolean").asNondeterministic()
+    rows = measured.select(F.struct("*").alias("row"), verdict(F.struct(*_MEASURED)).alias("found"))
+    return unboxed(rows, anomaly_score=F.col("found.anomaly_score"), kept=F.col("found.kept"))
 
-def _features() -> Column:
-    return F.array(*(F.expr(f"if(n_words > 0, {feature}, 0)") for feature in FEATURES))
 
+def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    """The statistics of ``size`` random rows. Only about twice as many leave their partitions."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *STATISTICS), F.lit(max(rows.count(), 1)))
+    drawn = rows.where(lot < 2 * size + 100).orderBy(lot, *STATISTICS).limit(size)
+    return drawn.select(*STATISTICS).toArrow()
 
-def _anomaly_score(forest: IsolationForest, features: Column) -> Column:
-    def score(points: pa.Array) -> pa.Array:
-        return pa.array(forest.score(points.flatten().to_numpy().reshape(-1, len(FEATURES))))
 
-    ship_with_tasks()
-    return F.arrow_udf(score, "double").asNondeterministic()(features)
+def _features(statistics: pa.StructArray) -> np.ndarray:
+    counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    shares = [
+        counts[name] / np.maximum(counts[length] + padding, 1) / unit
+        for name, (length, padding, unit) in FEATURES.items()
+    ]
+    return np.stack(shares, axis=1)
 
 
 def _statistics(texts: pa.Array) -> pa.StructArray:
@@ -186,8 +196,10 @@ def _statistics(texts: pa.Array) -> pa.StructArray:
     hashes = words.hashes ^ scramble(words.text_of.astype(np.uint64))
     found["n_stutters"] = count(hashes[:-1] == hashes[1:], words.first)
     found["n_repeat_words"] = count(_in_repeated_window(words, hashes), words.first)
+    too_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * words.counts
+    base_failed = pa.array((words.counts < MIN_WORDS) | too_repetitive)
     columns = [pa.array(found[name], pa.int64()) for name in STATISTICS]
-    return pa.StructArray.from_arrays(columns, STATISTICS)
+    return pa.StructArray.from_arrays([*columns, base_failed], _MEASURED)
 
 
 def _in_repeated_window(words: Words, hashes: np.ndarray) -> np.ndarray:

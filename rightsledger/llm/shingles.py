@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from rightsledger.llm.text_arrays import Words, map_blocks, per_text, window_hashes
+from rightsledger.llm.text_arrays import Words, map_blocks, per_text, release_memory, window_hashes
 
 SKETCH_SIZE = 8
 
@@ -93,6 +93,8 @@ def count_private_tokens(rows: DataFrame, width: int, total: int, bucket_size: i
         starts = np.flatnonzero(_is_new(ranges))
         columns = [ranges[starts], _lists(owners, starts), _lists(counts.astype(np.int32), starts)]
         yield pa.record_batch(columns, ["range", "owners", "counts"])
+        held.clear()
+        release_memory()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = totals = np.zeros(0, np.int64)

@@ -24,10 +24,11 @@ from rightsledger.llm.text_arrays import (
     from_bytes,
     map_blocks,
     per_text,
+    prepare_tasks,
     window_hashes,
 )
 from rightsledger.operators.keyed import lookup
-from rightsledger.runtime import materialize, ship_with_tasks
+from rightsledger.runtime import materialize
 
 _SOURCE_KEY = ["source_id", "source_variant"]
 _PASSAGES = """id long, variant long, source_id long,
@@ -94,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     has_passages = F.col("passages").isNotNull()
     passages = F.coalesce(F.sort_array("passages"), F.array())
 
-    ship_with_tasks()
+    prepare_tasks()
     cut = F.arrow_udf(_cut, "text string, removed_words long")
     to_cut = F.when(has_passages, F.col("row.text")).otherwise("")
     return unboxed(
@@ -191,7 +192,7 @@ def _chains(shared: DataFrame, search: PassageSearch) -> DataFrame:
             found.append(pa.array([strong], pa.list_(pa.list_(pa.list_(pa.int32())))))
         return pa.concat_arrays(found)
 
-    ship_with_tasks()
+    prepare_tasks()
     chains = F.arrow_udf(chain_all, "array<array<array<int>>>").asNondeterministic()
     return (
         _later(shared)

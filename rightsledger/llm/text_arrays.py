@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,13 +18,32 @@ from rightsledger.runtime import ship_with_tasks
 # A task's arrays take a small multiple of this, or of its longest text.
 BLOCK_BYTES = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut ``texts`` into runs of whole texts of about ``size`` bytes."""
-    block_of = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+def prepare_tasks() -> None:
+    """Ship this package with the tasks, and send them small batches unless told otherwise.
+
+    A batch is held several times, by the JVM outside its heap and by the Python worker.
+    """
+    ship_with_tasks()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * BLOCK_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since Spark keeps Python workers alive when idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def blocks(texts: pa.Array) -> Iterator[slice]:
+    """Cut ``texts`` into runs of whole texts of about ``BLOCK_BYTES``."""
+    block_of = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
     starts = np.flatnonzero(np.diff(block_of, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
@@ -40,18 +59,21 @@ def map_blocks(
         for batch in batches:
             for block in blocks(batch[by]):
                 yield pa.record_batch(list(function(batch[block])), schema=arrow_schema)
+        release_memory()
 
-    ship_with_tasks()
+    prepare_tasks()
     return rows.mapInArrow(run, schema)
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[[Column], Column]:
     """Turn a function of a block of texts into a column function that Spark evaluates just once."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[block]) for block in blocks(texts)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[block]) for block in blocks(texts))
+        release_memory()
 
-    ship_with_tasks()
+    prepare_tasks()
     return F.arrow_udf(run, ddl).asNondeterministic()
 
 

@@ -1,7 +1,5 @@
 """Counting tokens, running the merges only for pre-tokens that aren't one token already."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,8 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from rightsledger.llm.documents import unboxed, whole_text
 from rightsledger.llm.encoding import load_tokenizer, read_tokenizer
-from rightsledger.llm.text_arrays import BLOCK_BYTES, as_bytes, blocks, split_before
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.llm.text_arrays import as_bytes, per_text, split_before
 
 # How SentencePiece spells a space.
 _PIECE_SPACE = "▁"
@@ -32,17 +29,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 4096) -> Dat
     """
     kind = PieceCounter if tokenizer_file.endswith(".model") else PreTokenCounter
     counter = kind(read_tokenizer(tokenizer_file))
-
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in blocks(texts, 2 * BLOCK_BYTES):
-                yield pa.array(counter.count(texts[block]), pa.int64())
-
-    ship_with_tasks()
+    count = per_text(lambda texts: pa.array(counter.count(texts), pa.int64()), "long")
     rows = docs.select(
         F.struct("*").alias("row"),
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        F.arrow_udf(count, "long").asNondeterministic()(whole_text()).alias("n_tokens"),
+        count(whole_text()).alias("n_tokens"),
     )
     n_tokens = F.col("n_tokens")
     return unboxed(rows, n_bytes=F.col("n_bytes"), n_tokens=n_tokens, over_limit=n_tokens > limit)
