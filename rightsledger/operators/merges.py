@@ -50,24 +50,21 @@ def triage(
     history: DataFrame,
     archive: DataFrame,
     keep: Materializer = materialize,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Reduce export rows to what the three tables need of them; most only repeat last week's.
 
-    Left are the rejected rows, which get a ``quarantine_reason``, and the first rows of items and
-    of the states that are ``is_unlogged``. An item's first row also tells whether the item
-    ``is_unarchived``, and has its ``latest_state``: where and how it was last seen.
+    Left are the first rows of items and of the states that are ``is_unlogged``. An item's first row
+    also tells whether the item ``is_unarchived``, and has its ``latest_state``: where and how it
+    was last seen.
 
-    The verdicts are worked out on the key and the tracked columns alone. The other columns are
-    fetched only for the rows that some table will store, and are null elsewhere.
+    The verdicts are worked out on the key and the tracked columns alone. Returns the rows that some
+    table will store, with all their columns, and the others with just those.
     """
     slim = require_columns(dated_rows, STATE_KEY).select(*STATE_KEY, *ROW_ORDER, "retrieved_on")
-    verdicts = _verdicts(items_of(slim), current, history, archive)
-    verdicts = keep(stack(verdicts, rejected_rows(slim)))
-    wanted = verdicts.where("_is_stored IS NOT TRUE").select(
-        *ROW_IDENTITY, "quarantine_reason", *VERDICT_COLUMNS
-    )
-    whole = keep(dated_rows.join(wanted, list(ROW_IDENTITY)))
-    return stack(whole, verdicts.where("_is_stored").drop("_is_stored"))
+    verdicts = keep(_verdicts(items_of(slim), current, history, archive))
+    wanted = verdicts.where("_is_stored IS NOT TRUE").selectExpr(*ROW_IDENTITY, *VERDICT_COLUMNS)
+    whole = dated_rows.join(wanted, list(ROW_IDENTITY))
+    return whole, verdicts.where("_is_stored").drop("_is_stored")
 
 
 def _verdicts(
@@ -118,12 +115,10 @@ def _held_since(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return table.groupBy(*keys).agg(since.alias(name))
 
 
-def states_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("quarantine_reason IS NULL").drop("quarantine_reason")
-
-
-def rejects_in(triaged: DataFrame) -> DataFrame:
-    return triaged.where("quarantine_reason IS NOT NULL").drop(*VERDICT_COLUMNS)
+def rejects_in(dated_rows: DataFrame) -> DataFrame:
+    """The rejected rows with their ``quarantine_reason``, found on the key alone."""
+    reasons = rejected_rows(dated_rows.select(KEY, *ROW_IDENTITY)).drop(KEY)
+    return dated_rows.join(reasons, list(ROW_IDENTITY))
 
 
 def states_to_log(states: DataFrame) -> DataFrame:

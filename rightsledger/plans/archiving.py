@@ -12,9 +12,8 @@ from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import ROW_ORDER
 from rightsledger.operators.routing import prepare
 from rightsledger.plans import common_sql as sql
-from rightsledger.runtime import materialize
 from rightsledger.schema import KEY, NOT_CHECKED, TRACKED
-from rightsledger.sinks.archive import Archive
+from rightsledger.sinks.archive import Archive, is_late
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import Dataset, Source, open_dataset
 
@@ -24,8 +23,8 @@ STATE_COLUMNS = (KEY, *TRACKED, "title", "faculty", "retrieved_on")
 def ingest_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the newest export into the three tables, and return all their rows afterwards."""
     data = open_dataset(spark, source)
-    archive = Archive(Workspace(spark, output_dir)).adopt(data)
-    archive.ingest(data, data.exports(last=1))
+    archive = Archive(Workspace(spark, output_dir))
+    archive.ingest(data, data.exports(last=1), adopt=True)
     return stack(
         *[
             table.read().selectExpr(f"'{name}' AS table_name", *STATE_COLUMNS)
@@ -66,7 +65,7 @@ def upsert_current(
     before = table.read() if table.exists() else data.stored("current")
     seen = {"first_sighting": F.expr(merges.FIRST_SIGHTING), "last_sighting": bundle(ROW_ORDER)}
     items = _newest_items(data).withColumns(seen).drop(*ROW_ORDER)
-    merged = materialize(merges.upsert(before, items, null_safe))
+    merged = merges.upsert(before, items, null_safe)
     table.replace(merged.drop("merge_action"))
     return merged.selectExpr(
         KEY, "merge_action AS action", *TRACKED, "title", "department", "faculty", "retrieved_on"
@@ -80,7 +79,7 @@ def append_history(spark: SparkSession, source: Source, output_dir: str | None =
     rows = data.dated_rows()
     states = merges.first_unlogged(rows, archive.history.read())
     states = prepare(states, data["department_map"], NOT_CHECKED)
-    appended = archive.log(states, archive.is_late(rows))
+    appended = archive.log(states, is_late(rows, archive.history.read()))
     return appended.select(KEY, "export_id", "retrieved_on", *TRACKED, "title", "faculty")
 
 

@@ -110,7 +110,7 @@ class WeeklyCycle:
         self.finished.append(step.catalog, step.tag)
 
     def ingest(self, step: Step) -> None:
-        self.archive.adopt(self.data).ingest(self.data, step.exports)
+        self.archive.ingest(self.data, step.exports, adopt=True)
 
     def hand_out(self, step: Step) -> None:
         """No version goes out that a faculty already holds, even on a sheet of a later week."""

@@ -86,7 +86,7 @@ def archive_and_publish(
     archive, living = Archive(workspace), LivingSheets(workspace)
     run_together(
         spark,
-        lambda: archive.adopt(data).ingest(data, data.exports(last=2)),
+        lambda: archive.ingest(data, data.exports(last=2), adopt=True),
         lambda: living.adopt(data),
     )
     added = living.top_up(archive_additions(living.read(), archive.first_seen.read(), run_date))

@@ -1,13 +1,13 @@
 """The three archive tables, and the record of the exports that were merged into them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.operators import merges
-from rightsledger.operators.columns import stack, widened
+from rightsledger.operators.columns import require_columns, stack, widened
 from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
 from rightsledger.operators.keyed import absent_from, present_in
 from rightsledger.operators.routing import prepare
@@ -49,84 +49,95 @@ class Archive:
         """The exports in the catalog that haven't been merged, oldest first."""
         return list_exports(export_files.join(self.applied.read(), "export_id", "left_anti"))
 
-    def ingest(self, data: Dataset, exports: Sequence[Export]) -> None:
-        """Merge those of ``exports`` that are pending, and then record them as applied."""
+    def ingest(self, data: Dataset, exports: Sequence[Export], adopt: bool = False) -> None:
+        """Merge those of ``exports`` that are pending, and then record them as applied.
+
+        ``adopt`` does what :meth:`adopt` does, while the exports are being looked through.
+        """
         files = data["export_files"]
         chosen = files.where(F.col("export_id").isin([export.export_id for export in exports]))
         if self.applied.exists():
             exports = self.pending(chosen)
+            chosen = chosen.join(self.applied.read(), "export_id", "left_anti")
         if exports:
-            self.merge(data.dated_rows(exports), data["department_map"], exports[0].export_id)
-            unrecorded = chosen.join(self.applied.read(), "export_id", "left_anti")
-            self.applied.append(unrecorded.select("export_id", "file_name", "created_at"))
+            rows, mapping = data.dated_rows(exports), data["department_map"]
+            self.merge(rows, mapping, exports[0].export_id, data if adopt else None)
+            self.applied.append(chosen.select("export_id", "file_name", "created_at"))
+        elif adopt:
+            self.adopt(data)
 
     def merge(
-        self, dated_rows: DataFrame, mapping: DataFrame, first_export_id: int | None = None
+        self,
+        dated_rows: DataFrame,
+        mapping: DataFrame,
+        first_export_id: int | None = None,
+        adopt_from: Dataset | None = None,
     ) -> None:
         """Merge the rows of any number of exports into all three tables.
 
         A late export never overwrites newer values, but its sightings take the place of those that
-        were merged from later days. The archive is written before the history that it is derived
+        were merged from later days. The archive is committed before the history that it is derived
         from, so that a repeated merge decides as the stopped one did.
         """
         spark = self.workspace.spark
+
+        def before(name: str) -> DataFrame:
+            table = self.tables[name]
+            return adopt_from.stored(name) if adopt_from and not table.exists() else table.read()
+
+        def triage() -> tuple[DataFrame, DataFrame]:
+            whole, others = merges.triage(dated_rows, current, history, archive, keep)
+            return keep(prepare(whole, mapping, NOT_CHECKED)), others
+
+        def find_backlog() -> DataFrame | None:
+            """What the history holds and the archive lacks. A run's first merge clears it."""
+            return keep(_unarchived(history, archive, keep)) if self._may_have_backlog else None
+
+        def set_rejects_aside() -> None:
+            self.workspace.quarantine("export_rows", merges.rejects_in(dated_rows), ROW_IDENTITY)
+
+        def update_archive() -> None:
+            self._archive(merges.items_to_archive(states, backlog, first_export_id), late)
+
+        require_columns(dated_rows, merges.STATE_KEY)
+        current, history, archive = run_together(spark, *[partial(before, n) for n in self.tables])
         with scratch(spark) as keep:
-            triaged, backlog, is_late = run_together(
+            (states, others), backlog, late, *_ = run_together(
                 spark,
-                lambda: self.triage(dated_rows, keep),
-                lambda: self._backlog(keep),
-                lambda: self.is_late(dated_rows),
+                triage,
+                find_backlog,
+                lambda: is_late(dated_rows, history, archive),
+                lambda: adopt_from and self.adopt(adopt_from),
+                set_rejects_aside,
             )
-            states = prepare(merges.states_in(triaged), mapping, NOT_CHECKED)
-            rejects = merges.rejects_in(triaged)
-
-            def archive_and_log() -> None:
-                self._archive(merges.items_to_archive(states, backlog, first_export_id), is_late)
-                self.log(merges.states_to_log(states), is_late)
-
             run_together(
                 spark,
-                archive_and_log,
-                lambda: self._update_current(states),
-                lambda: self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY),
+                lambda: self.log(merges.states_to_log(states), late, after=update_archive),
+                lambda: self._update_current(stack(states, others)),
             )
         self._may_have_backlog = False
 
-    def triage(self, dated_rows: DataFrame, keep: Materializer) -> DataFrame:
-        """What the tables, as they are now, need of these rows."""
-        return merges.triage(
-            dated_rows, self.current.read(), self.history.read(), self.first_seen.read(), keep
-        )
-
-    def is_late(self, dated_rows: DataFrame) -> bool:
-        """Whether some of these rows are older than rows that earlier merges have stored."""
-        tables = (self.history.read(), self.first_seen.read())
-        if not (tables := [rows for rows in tables if "export_id" in rows.columns]):
-            return False
-        merged = stack(*tables).where("export_id IS NOT NULL")
-        oldest = dated_rows.agg(F.min("retrieved_on")).first()[0]
-        return not merged.where(F.col("retrieved_on") > F.lit(oldest)).isEmpty()
-
-    def log(self, states: DataFrame, is_late: bool) -> DataFrame:
-        """Add unlogged states to the history, and return them as written.
-
-        They are appended, unless they are late and change the links of states merged before.
+    def log(self, states: DataFrame, late: bool, after: Callable = lambda: None) -> DataFrame:
+        """Add unlogged states to the history once ``after`` has run, and return them as written.
+
+        They are appended, unless they are ``late`` and change the links of states merged before.
         """
         history = self.history.read()
         rows = merges.link_versions(states, history).drop("created_at", "row_id")
-        if is_late:
+        if late:
             rows = materialize(rows)
             history = widened(history, rows)
             affected = materialize(merges.items_out_of_order(rows, history))
             if not affected.isEmpty():
+                after()
                 self.history.replace(merges.relinked(stack(history, rows), affected))
                 return present_in(self.history.read(), rows, ["version_id"])
-        version = self.history.append(rows)
+        version = self.history.append(rows, after=after)
         return self.history.written_by(version) if version else rows.limit(0)
 
     def repair(self) -> DataFrame:
         """Archive the items that only the history holds, and return those history rows."""
-        missing = self._unarchived_rows(self.history.read(), materialize)
+        missing = _unarchived(self.history.read(), self.first_seen.read(), materialize)
         self.first_seen.append(missing.drop(*merges.LINK_COLUMNS))
         return missing
 
@@ -134,21 +145,25 @@ class Archive:
         merged = merges.upsert(self.current.read(), merges.net_effect(states))
         self.current.replace(merged.drop("merge_action"))
 
-    def _archive(self, items: DataFrame, is_late: bool) -> None:
+    def _archive(self, items: DataFrame, late: bool) -> None:
         """Append ``items``, unless some take the place of rows merged from a later export."""
         archive = self.first_seen.read()
-        if is_late and not present_in(archive, items, [KEY]).isEmpty():
+        if late and not present_in(archive, items, [KEY]).isEmpty():
             self.first_seen.replace(stack(absent_from(archive, items, [KEY]), items))
         else:
             self.first_seen.append(items)
 
-    def _backlog(self, keep: Materializer) -> DataFrame | None:
-        """What the history holds and the archive lacks. A run's first merge clears it."""
-        if not (self._may_have_backlog and self.history.exists()):
-            return None
-        return keep(self._unarchived_rows(self.history.read(), keep))
 
-    def _unarchived_rows(self, history: DataFrame, keep: Materializer) -> DataFrame:
-        # Once stored, the few ids are known to be few, so whole history rows needn't be shuffled.
-        unarchived = keep(absent_from(merges.earliest_days(history), self.first_seen.read(), [KEY]))
-        return merges.earliest_rows(history, unarchived)
+def is_late(dated_rows: DataFrame, *tables: DataFrame) -> bool:
+    """Whether some of these rows are older than rows that earlier merges put in ``tables``."""
+    if not (tables := [rows for rows in tables if "export_id" in rows.columns]):
+        return False
+    merged = stack(*tables).where("export_id IS NOT NULL")
+    oldest = dated_rows.agg(F.min("retrieved_on")).first()[0]
+    return not merged.where(F.col("retrieved_on") > F.lit(oldest)).isEmpty()
+
+
+def _unarchived(history: DataFrame, archive: DataFrame, keep: Materializer) -> DataFrame:
+    # Once stored, the few ids are known to be few, so whole history rows needn't be shuffled.
+    days = keep(absent_from(merges.earliest_days(history), archive, [KEY]))
+    return merges.earliest_rows(history, days)

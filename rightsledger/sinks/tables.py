@@ -15,9 +15,10 @@ expired by whatever retention policy the storage has.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from rightsledger.errors import BackupError, ConcurrentWriteError
 from rightsledger.operators.columns import empty_frame
+from rightsledger.runtime import run_together
 from rightsledger.storage import Storage
 
 VERSION = "table_version"
@@ -113,9 +115,14 @@ class Table:
             return self.read().limit(0)
         return self._scan([self._folder(version.number)], [version]).drop(VERSION)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Version | None:
-        """Add rows, matching columns by name. Without rows, no version is made."""
-        return self._write(rows, replaces=False, tag=tag)
+    def append(
+        self, rows: DataFrame, tag: str | None = None, after: Callable[[], object] | None = None
+    ) -> Version | None:
+        """Add rows, matching columns by name. Without rows, no version is made.
+
+        ``after`` runs while the rows are written, and they count only once it has succeeded.
+        """
+        return self._write(rows, replaces=False, tag=tag, after=after)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -189,12 +196,18 @@ class Table:
         rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.to(schema.toNullable()) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, replaces: bool, tag: str | None) -> Version | None:
+    def _write(
+        self, rows: DataFrame, replaces: bool, tag: str | None, after: Callable | None = None
+    ) -> Version | None:
         if done := self.tagged(tag):
             return done
         number = self._next_number()
         with self._storage.temporary_folder(self.path) as work:
-            rows.write.partitionBy(*self.partition_by).parquet(work)
+            write = partial(rows.write.partitionBy(*self.partition_by).parquet, work)
+            if after:
+                run_together(self.spark, write, after)
+            else:
+                write()
             if not replaces and self._is_empty(work):
                 return None
             return self._commit(work, number, replaces, tag, rows.schema)

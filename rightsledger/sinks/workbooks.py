@@ -111,7 +111,7 @@ def write_workbooks(
             version = manifest.replace(_named(staged, rows, destination), tag)
         written = manifest.written_by(version)
         moves = written.selectExpr("staged_path", "concat(folder, '/', file_name) AS path")
-        moves = moves.repartition(spark.sparkContext.defaultParallelism, "path")
+        moves = moves.repartition("path")
         moves.mapInArrow(_move_into_place, "moved int").write.format("noop").mode("append").save()
     return written.drop("staged_path")
 
