@@ -7,18 +7,23 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rightsledger.llm.encoding import load_tokenizer, read_tokenizer
 from rightsledger.llm.text_arrays import as_columns, map_blocks, prepare_tasks
+from rightsledger.operators.keyed import lookup
+from rightsledger.runtime import materialize
 
 # The template: a turn is BEGIN, its role, MIDDLE, its text, END.
 BEGIN, MIDDLE, END = MARKERS = "<turn>", "<text>", "</turn>"
 _TURN = f"(?s){BEGIN}(.*?){MIDDLE}(.*?){END}"
 
+_CONVERSATION = ["conv_id"]
+_TURN_ORDER = ["turn", "role", "text"]
+
 _FORMATTED = """conv_id long, part long, text string, token_ids array<int>, token_starts array<int>,
     token_ends array<int>, loss_mask array<boolean>"""
 _AUDITED = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
@@ -39,26 +44,30 @@ def format_conversations(
     markers). The three markers are added to the vocabulary, so no token straddles a turn's edge.
     Inside roles and texts, :func:`escape` defuses them and the tokenizer's own special tokens.
 
-    A conversation is one row with ``part`` 0, unless its turn numbers go beyond ``turns_per_part``.
-    It then continues in further parts, whose tokens in a row are exactly those of the whole.
+    A conversation is one row with ``part`` 0, unless it has more than ``turns_per_part`` turns.
+    It then continues in further parts, whose tokens in a row are exactly those of the whole. No
+    task holds more than a part, however the turns are numbered and however often they repeat.
 
     Turns are ordered by ``turn`` with nulls first, and ties by role and text.
     Repeated rows are repeated turns. A null role or text is empty, and rows with a null ``conv_id``
     form one conversation. Extra columns are ignored, and an empty table gives an empty result.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must have room for a turn.")
     tokenizer = load_tokenizer(read_tokenizer(tokenizer_file))
     tokenizer.add_special_tokens(list(MARKERS))
     controls = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special]
 
     def render(turn: Column) -> Column:
         role, text = escape(turn["role"], controls), escape(turn["text"], controls)
-        return F.concat(F.lit(BEGIN), role, F.lit(MIDDLE), text, F.lit(END))
+        once = F.concat(F.lit(BEGIN), role, F.lit(MIDDLE), text, F.lit(END))
+        return F.repeat(once, turn["copies"])
 
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    turns = turns.select(F.col("conv_id").cast("long"), *_TURN_ORDER).fillna("", ["role", "text"])
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "copies")))
     rendered = (
-        turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
-        .fillna("", ["role", "text"])
-        .groupBy("conv_id", F.expr(f"greatest(turn DIV {turns_per_part}, 0)").alias("part"))
+        _in_parts(turns, turns_per_part)
+        .groupBy("conv_id", "part")
         .agg(F.array_join(F.transform(in_order, render), "").alias("text"))
     )
 
@@ -78,6 +87,54 @@ def format_conversations(
     return map_blocks(rendered, encode_block, _FORMATTED)
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part`` of at most ``size`` turns, and its number of ``copies`` there.
+
+    Only the ids are read to find the long conversations, and only these are sorted.
+    """
+    counts = turns.groupBy("conv_id").count()
+    long_ids = materialize(counts.where(F.col("count") > size).select("conv_id"))
+    in_one_part = {"part": F.lit(0).cast("long"), "copies": F.lit(1)}
+    if long_ids.isEmpty():
+        return turns.withColumns(in_one_part)
+
+    short, long = (
+        lookup(turns, long_ids, _CONVERSATION, how, null_safe=_CONVERSATION)
+        for how in ("left_anti", "left_semi")
+    )
+    parts = f"explode(sequence(start DIV {size}, (end - 1) DIV {size})) AS part"
+    copies = f"int(least(end, (part + 1) * {size}) - greatest(start, part * {size})) AS copies"
+    split = _with_places(long).selectExpr("*", parts).selectExpr(*turns.columns, "part", copies)
+    return short.withColumns(in_one_part).unionByName(split)
+
+
+def _with_places(turns: DataFrame) -> DataFrame:
+    """The distinct turns, each with the places ``start:end`` of its copies in the conversation.
+
+    The sorted turns are cut into runs of even length. A turn's place is the total of the earlier
+    runs plus a running sum within its own, so no window spans a whole conversation.
+    """
+    runs = materialize(
+        turns.groupBy("conv_id", *_TURN_ORDER)
+        .agg(F.count("*").alias("copies"))
+        .repartitionByRange("conv_id", *_TURN_ORDER)
+        .withColumn("run", F.spark_partition_id())
+    )
+    in_run = [*_CONVERSATION, "run"]
+    up_to_run = F.sum("total").over(Window.partitionBy("conv_id").orderBy("run"))
+    up_to_turn = F.sum("copies").over(Window.partitionBy(*in_run).orderBy(*_TURN_ORDER))
+    offsets = (
+        runs.groupBy(*in_run)
+        .agg(F.sum("copies").alias("total"))
+        .select(*in_run, (up_to_run - F.col("total")).alias("before"))
+    )
+    return (
+        lookup(runs, offsets, in_run, "inner", null_safe=_CONVERSATION)
+        .withColumn("end", F.col("before") + up_to_turn)
+        .withColumn("start", F.col("end") - F.col("copies"))
+    )
+
+
 def overlapping(starts: np.ndarray, ends: np.ndarray, spans: Iterable[tuple]) -> np.ndarray:
     """Mark the tokens, given by their sorted offsets, that share a character with some span."""
     mask = np.zeros(len(starts), bool)

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 from hypothesis import given
@@ -89,6 +90,24 @@ def test_parts_give_the_tokens_and_digests_of_the_whole(spark):
         assert row["loss_sha256"] == sha256(loss.encode()).hexdigest()
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    conversations = {
+        1: [(7, "user", f"tied {n:03}") for n in range(95)],
+        2: [(0, "user", "before"), *[(1, "assistant", "again")] * 43, (2, "user", "after")],
+        3: [(n * 10**12, "user", "far apart") for n in range(10)],
+        None: [(n - 50, "assistant", str(n)) for n in range(11)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    turns = turns_frame(spark, rows[::-1])
+    found = dicts(read_back(format_conversations(turns, CHAT_TOKENIZER, turns_per_part=10)))
+    assert {(r["conv_id"], r["part"]): [turn["text"] for turn in r["turns"]] for r in found} == {
+        (conv_id, part): [text for _, _, text in own]
+        for conv_id, turns in conversations.items()
+        for part, own in enumerate(batched(turns, 10))
+    }
+
+
 def test_an_empty_table_has_no_conversations(spark):
     formatted = format_conversations(turns_frame(spark, []), CHAT_TOKENIZER)
     assert dicts(audit_conversations(formatted)) == []
