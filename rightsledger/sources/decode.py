@@ -6,19 +6,20 @@ summary and never affects another file.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Sized
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from rightsledger.functions.cells import NUMBER, TEXT, typed_cell
+from rightsledger.functions.cells import FIELD, NUMBER, TEXT, typed_cell
 from rightsledger.functions.filenames import CSV_SUFFIX, WORKBOOK_SUFFIX
 from rightsledger.functions.headers import column_name
 from rightsledger.functions.text import quoted
@@ -32,7 +33,7 @@ from rightsledger.schema import (
     ITEM_TYPES,
     KEY,
 )
-from rightsledger.sources.formats import DAMAGE, Row, Workbook, csv_rows
+from rightsledger.sources.formats import DAMAGE, Row, Workbook, csv_table
 from rightsledger.sources.listing import read_bytes
 
 ROWS_PER_BATCH = 5_000
@@ -78,6 +79,9 @@ class Layout:
         suspects = [*self.required, *([] if self.repeats_allowed else counts)]
         return [name for name in dict.fromkeys(suspects) if counts[name] != 1]
 
+    def other_columns(self, names: Iterable[str]) -> list[str]:
+        return [name for name in names if self.keep_other_columns and name not in self.types]
+
 
 RAW_EXPORT = Layout(EXPORT_TYPES, required=(KEY,), keep_other_columns=True)
 HANDED_OUT = Layout(ITEM_TYPES, COMPLETE_SHEET)
@@ -189,42 +193,71 @@ def _decode_file(
         book = open_book()
         sheet = layout.sheet if layout.sheet in book.sheets else list(book.sheets)[0]
         if layout.sheet in (None, sheet) or layout.or_first_sheet:
-            yield from _decode_table(layout, book.rows(sheet), book.day_zero)
+            rows = book.rows(sheet)
+            headers = next((row.texts for row in rows), [])
+            align = partial(_aligned_cells, book.day_zero)
+            yield from _decode_table(layout, headers, batched(rows, ROWS_PER_BATCH), align)
         else:
             yield _records(outcome=["missing_sheet"], detail=[layout.sheet])
     elif path.endswith(CSV_SUFFIX):
-        yield from _decode_table(layout, csv_rows(content), day_zero=None)
+        headers, records = csv_table(content)
+        places = range(len(records))
+        chunks = (places[start : start + ROWS_PER_BATCH] for start in places[::ROWS_PER_BATCH])
+        yield from _decode_table(layout, headers, chunks, partial(_aligned_fields, records))
     else:
         yield _records(outcome=["unsupported"])
 
 
 def _decode_table(
-    layout: Layout, rows: Iterator[Row], day_zero: date | None
+    layout: Layout, headers: list[str | None], chunks: Iterable[Sized], align: Callable
 ) -> Iterator[pa.RecordBatch]:
     """The data rows, if the headers fit the layout, and then the summary."""
-    headers = next((row.texts for row in rows), [])
     if not headers and not layout.sheet:
         raise ValueError("no header row")
     names = headers if layout.sheet else [header and column_name(header) for header in headers]
     faults = layout.faults(names)
+    places = {name: place for place, name in enumerate(names) if name}
     row_count = 0
-    for chunk in batched(rows, ROWS_PER_BATCH):
+    for chunk in chunks:
         row_count += len(chunk)
         if layout.types and not faults:
-            yield _aligned(layout, names, chunk, day_zero)
+            yield align(layout, places, chunk)
     outcome = "bad_header" if faults else "loaded" if row_count else "empty"
     yield _records(
         outcome=[outcome], detail=[",".join(faults)], headers=[headers], data_rows=[row_count]
     )
 
 
-def _aligned(
-    layout: Layout, names: list[str | None], rows: Sequence[Row], day_zero: date | None
+def _aligned_fields(
+    records: pa.Table, layout: Layout, places: Mapping[str, int], rows: range
 ) -> pa.RecordBatch:
-    """Rows with their cells in the layout's order instead of the file's."""
-    width = len(names)
-    places = {name: place for place, name in enumerate(names) if name}
-    others = [name for name in places if layout.keep_other_columns and name not in layout.types]
+    """CSV records with their fields in the layout's order. No field becomes a Python object."""
+    length = len(rows)
+    # All columns end to end, and then one of nulls that stands for the absent columns.
+    parts = [part for column in records[rows.start : rows.stop].columns for part in column.chunks]
+    fields = pa.concat_arrays([*parts, pa.nulls(length, pa.string())])
+
+    def row_by_row(names: Sequence[str]) -> tuple[np.ndarray, pa.Array]:
+        columns = np.array([places.get(name, records.num_columns) for name in names], int)
+        order = np.add.outer(np.arange(length), columns * length).ravel()
+        return np.arange(length + 1, dtype=np.int32) * len(names), fields.take(order)
+
+    others = layout.other_columns(places)
+    bounds, values = row_by_row(others)
+    return _records(
+        row_no=np.arange(rows.start, rows.stop) + 1,
+        texts=pa.ListArray.from_arrays(*row_by_row(list(layout.types))),
+        kinds=pa.repeat(FIELD * len(layout.types), length),
+        other_columns=pa.MapArray.from_arrays(bounds, pa.array(others * length, "string"), values),
+    )
+
+
+def _aligned_cells(
+    day_zero: date, layout: Layout, places: Mapping[str, int], rows: Sequence[Row]
+) -> pa.RecordBatch:
+    """A sheet's rows with their cells in the layout's order instead of the file's."""
+    width = max(places.values(), default=-1) + 1
+    others = layout.other_columns(places)
     # Each row is padded to one cell beyond the headers, which stands for the absent columns.
     wanted = [places.get(name, width) for name in layout.types]
     texts = [row.texts[:width] + [None] * max(width + 1 - len(row.texts), 1) for row in rows]
@@ -239,7 +272,7 @@ def _aligned(
     )
 
 
-def _records(**columns: list) -> pa.RecordBatch:
+def _records(**columns: Sized) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
     arrays = [
         pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type)

@@ -16,7 +16,10 @@ from decimal import Decimal
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-from rightsledger.functions.cells import BOOLEAN, CSV_NULL_TOKENS, FIELD, NUMBER, TEXT
+import pyarrow as pa
+from pyarrow.csv import ConvertOptions, ParseOptions, ReadOptions, read_csv
+
+from rightsledger.functions.cells import BOOLEAN, CSV_NULL_TOKENS, NUMBER, TEXT
 
 # Everything that damaged content can raise while it is being split.
 DAMAGE = (
@@ -45,20 +48,23 @@ class Row(NamedTuple):
     kinds: list[str]
 
 
-def csv_rows(content: bytes) -> Iterator[Row]:
-    """The records of a strict UTF-8 CSV file. The header, number 0, has no null tokens."""
+def csv_table(content: bytes) -> tuple[list[str], pa.Table]:
+    """The headers of a strict UTF-8 CSV file, and its records as text with the null tokens null."""
     text = content.decode("utf-8-sig")
     if not RFC_4180.fullmatch(text):
         raise csv.Error("stray quote or carriage return")
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    width = None
-    for number, fields in enumerate(records):
-        width = width or len(fields)
-        if len(fields) != width:
-            raise csv.Error(f"record {number} has {len(fields)} fields instead of {width}")
-        texts = [None if number and field in CSV_NULL_TOKENS else field for field in fields]
-        yield Row(number, texts, [FIELD] * width)
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+    if not (headers := next(filter(None, csv.reader(lines)), [])):
+        return headers, pa.table({})
+    types = {str(place): pa.string() for place in range(len(headers))}
+    records = read_csv(
+        pa.BufferReader(content),
+        ReadOptions(column_names=list(types), block_size=len(content) + 1, use_threads=False),
+        ParseOptions(newlines_in_values=True),
+        ConvertOptions(column_types=types, null_values=CSV_NULL_TOKENS, strings_can_be_null=True),
+    )
+    return headers, records.slice(1)
 
 
 class Workbook:
