@@ -100,6 +100,8 @@ class Archive:
             self._archive(merges.items_to_archive(states, backlog, first_export_id), late)
 
         require_columns(dated_rows, merges.STATE_KEY)
+        for appended in (self.history, self.first_seen, self.applied):
+            appended.compact()
         current, history, archive = run_together(spark, *[partial(before, n) for n in self.tables])
         with scratch(spark) as keep:
             (states, others), backlog, late, *_ = run_together(

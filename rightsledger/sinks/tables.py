@@ -15,7 +15,7 @@ expired by whatever retention policy the storage has.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -36,6 +36,8 @@ VERSION = "table_version"
 RECORD_FILE = "_version.json"
 PENDING_FILE = "_pending.json"
 
+COMPACT_AT_SETTING, COMPACT_AT = "spark.rightsledger.table.compactAtVersions", 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -70,29 +72,25 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        found = []
-        for number in self._numbers():
-            record = f"{self._folder(number)}/{RECORD_FILE}"
-            if number not in self._records and self._storage.exists(record):
-                self._records[number] = Version(**json.loads(self._storage.read_text(record)))
-            if number in self._records:
-                found.append(self._records[number])
-        return found
+        return list(self._newest_first())[::-1]
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return any(self._newest_first())
 
     def tagged(self, tag: str | None) -> Version | None:
         """The version written under ``tag``, if there is one."""
         if tag is None:
             return None
-        return next((version for version in self.versions() if version.tag == tag), None)
+        return next((version for version in self._newest_first() if version.tag == tag), None)
 
     def in_force(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the table: the last replacement and the appends after it."""
-        versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        start = max((i for i, version in enumerate(versions) if version.replaces), default=0)
-        return versions[start:]
+        versions = []
+        for version in self._newest_first(as_of):
+            versions.append(version)
+            if version.replaces:
+                break
+        return versions[::-1]
 
     def read(self, as_of: int | None = None, with_version: bool = False) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``.
@@ -124,9 +122,21 @@ class Table:
         """
         return self._write(rows, replaces=False, tag=tag, after=after)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, after: Callable[[], object] | None = None
+    ) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, replaces=True, tag=tag)
+        return self._write(rows, replaces=True, tag=tag, after=after)
+
+    def compact(self) -> None:
+        """Fold the versions in force into one if there are many, so that reads stay cheap.
+
+        The rows don't change, and the folded versions can still be read by number or tag.
+        """
+        limit = int(self.spark.conf.get(COMPACT_AT_SETTING, str(COMPACT_AT)))
+        if len(self.in_force()) >= max(limit, 2):
+            self.check_backup()
+            self.replace(self.read())
 
     def create_if_missing(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -179,6 +189,17 @@ class Table:
         names = (re.fullmatch(rf"{VERSION}=(\d+)", n) for n in self._storage.children(self.path))
         return sorted(int(name[1]) for name in names if name)
 
+    def _newest_first(self, as_of: int | None = None) -> Iterator[Version]:
+        """The complete versions. A record is opened only when it is reached, and only once."""
+        for number in reversed(self._numbers()):
+            if as_of is not None and number > as_of:
+                continue
+            record = f"{self._folder(number)}/{RECORD_FILE}"
+            if number not in self._records and self._storage.exists(record):
+                self._records[number] = Version(**json.loads(self._storage.read_text(record)))
+            if number in self._records:
+                yield self._records[number]
+
     def _next_number(self) -> int:
         return max(self._numbers(), default=0) + 1
 

@@ -25,7 +25,7 @@ from rightsledger.functions.filenames import dated_stem, file_name, folder_name,
 from rightsledger.functions.text import quoted
 from rightsledger.operators.columns import raw_headers_for, require_columns
 from rightsledger.operators.naming import assign_free_names, taken_numbers
-from rightsledger.runtime import ship_with_tasks
+from rightsledger.runtime import scratch, ship_with_tasks
 from rightsledger.schema import (
     COMPLETE_SHEET,
     ENTRY_COLUMNS,
@@ -49,6 +49,7 @@ MAX_BYTES_SETTING, MAX_BYTES = "spark.rightsledger.workbook.maxBytes", 1 << 30
 FILL = 0.95
 
 CELL_TYPES = ("boolean", "date", "tinyint", "smallint", "int", "bigint", "float", "double")
+LONG_ROW = f"struct<{KEY}: bigint, texts: map<string, string>>"
 
 
 @dataclass(frozen=True)
@@ -90,12 +91,15 @@ def write_workbooks(
     manifest: Table,
     tag: str | None = None,
     rows_per_workbook: int | None = None,
+    cut_cells: Table | None = None,
 ) -> DataFrame:
     """Write the workbooks and return a row for each, with its ``file_name`` and ``row_count``.
 
     An output that fits a sheet is one workbook. A larger one is split over tasks and files, which
     take the next free names (``_1``, ``_2`` and so on), as does a repeated run. A run repeated
     under the same ``tag`` writes nothing new, but finishes publishing what the first one wrote.
+
+    The cells that are too long for a sheet go to ``cut_cells`` whole, from the pass that writes.
     """
     spark = rows.sparkSession
     if rows_per_workbook is None:
@@ -107,8 +111,10 @@ def write_workbooks(
     destination = replace(destination, root=storage.qualified(destination.root))
     with storage.temporary_folder(destination.root, keep_on_failure=True) as staging:
         if not (version := manifest.tagged(tag)):
-            staged = _stage(rows, sheets, destination, staging, rows_per_workbook)
-            version = manifest.replace(_named(staged, rows, destination), tag)
+            with scratch(spark) as keep:
+                staged = keep(_stage(rows, sheets, destination, staging, rows_per_workbook))
+                report = cut_cells and partial(cut_cells.replace, _overlong_cells(staged), tag)
+                version = manifest.replace(_named(staged), tag, after=report)
         written = manifest.written_by(version)
         moves = written.selectExpr("staged_path", "concat(folder, '/', file_name) AS path")
         moves = moves.repartition("path")
@@ -116,12 +122,9 @@ def write_workbooks(
     return written.drop("staged_path")
 
 
-def overlong_cells(rows: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """The cells that :func:`write_workbooks` has to cut, each with its whole text."""
-    types = dict(rows.dtypes)
-    texts = [name for name in _columns_of(sheets) if types[name] == "string"]
-    suspect = " OR ".join(f"octet_length({quoted(name)}) > {MAX_CELL_CHARACTERS}" for name in texts)
-    cells = rows.where(suspect).unpivot(KEY, list(map(quoted, texts)), "column_name", "text")
+def _overlong_cells(staged: DataFrame) -> DataFrame:
+    """The cells that had to be cut, each with its whole text."""
+    cells = staged.selectExpr(f"long_row.{KEY}", "explode(long_row.texts) AS (column_name, text)")
     return cells.withColumn("length", F.length("text")).where(f"length > {MAX_CELL_CHARACTERS}")
 
 
@@ -129,19 +132,28 @@ def _columns_of(sheets: Sequence[Sheet]) -> list[str]:
     return list(dict.fromkeys(name for sheet in sheets for name in sheet.headers))
 
 
-def _named(staged: DataFrame, rows: DataFrame, destination: Destination) -> DataFrame:
+def _named(staged: DataFrame) -> DataFrame:
     """Only the folders that gain a workbook are listed, and by the executors."""
-    folder = F.concat(F.lit(destination.root), destination.subfolder).alias("file_path")
-    existing = open_folders(rows.select(folder).distinct()).select(
+    files = staged.where("staged_path IS NOT NULL").drop("long_row")
+    existing = open_folders(files.selectExpr("folder AS file_path").distinct()).select(
         folder_name("file_path").alias("folder"), file_name("file_path").alias("file_name")
     )
-    return assign_free_names(staged, taken_numbers(existing), "staged_path")
+    return assign_free_names(files, taken_numbers(existing), "staged_path")
 
 
 def _cell_value(column: str, data_type: str) -> str:
     return column if data_type in CELL_TYPES else f"left(string({column}), {MAX_CELL_CHARACTERS})"
 
 
+def _long_row(names: Sequence[str], types: dict[str, str]) -> Column:
+    """A row's id and its uncut ``texts``, if one of these may be too long for a cell."""
+    texts = [name for name in names if types[name] == "string"]
+    is_long = [f"octet_length({quoted(name)}) > {MAX_CELL_CHARACTERS}" for name in texts]
+    by_name = F.map_from_arrays(F.lit(texts), F.expr(f"array({', '.join(map(quoted, texts))})"))
+    key = F.col(KEY) if KEY in types else F.lit(None)
+    return F.when(F.expr(" OR ".join(is_long) or "false"), F.struct(key, by_name).cast(LONG_ROW))
+
+
 def _stage(
     rows: DataFrame,
     sheets: Sequence[Sheet],
@@ -149,16 +161,17 @@ def _stage(
     staging: str,
     rows_per_workbook: int,
 ) -> DataFrame:
-    """A row per workbook that a task has put in ``staging``, with where it belongs."""
+    """A row per workbook put in ``staging``, with where it belongs, and one per ``long_row``."""
     names = _columns_of(sheets)
     types = dict(require_columns(rows, names).dtypes)
     cells = [_cell_value(quoted(name), types[name]) for name in names]
     # A row's destination travels as one string of three lines: subfolder, day and owner.
     output = F.concat_ws("\n", destination.subfolder, iso_text(destination.day), destination.owner)
-    lines = rows.withColumn("_output", output).selectExpr(
+    lines = rows.withColumns({"_output": output, "_long_row": _long_row(names, types)}).selectExpr(
         *[f"{cell} AS cell{place}" for place, cell in enumerate(cells)],
         f"{'row_id' if 'row_id' in types else cells[0]} AS line",
         "_output AS output",
+        "_long_row AS long_row",
     )
     max_bytes = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BYTES)))
     staged = (
@@ -166,7 +179,7 @@ def _stage(
         .sortWithinPartitions("output", "line")
         .mapInArrow(
             partial(_write_staged, sheets, staging, rows_per_workbook, max_bytes),
-            "output string, staged_path string, row_count bigint",
+            f"output string, staged_path string, row_count bigint, long_row {LONG_ROW}",
         )
     )
     subfolder, day, owner = (F.split("output", "\n", 3)[line] for line in range(3))
@@ -177,6 +190,7 @@ def _stage(
         dated_stem(path_safe(owner), day).alias("stem"),
         "staged_path",
         "row_count",
+        "long_row",
     )
 
 
@@ -198,7 +212,8 @@ def _spread(lines: DataFrame, rows_per_workbook: int) -> DataFrame:
 
     ranges = F.from_json(F.lit(json.dumps(task_ranges)), "map<string, array<int>>")
     task = f"coalesce(own[0] + pmod(salt, own[1]), pmod(hash(output), {tasks or 1}))"
-    assigned = lines.withColumns({"own": ranges[F.col("output")], "salt": F.hash("*")})
+    salt = F.expr(f"hash({', '.join(lines.drop('long_row').columns)})")
+    assigned = lines.withColumns({"own": ranges[F.col("output")], "salt": salt})
     return assigned.repartitionById(tasks or 1, F.expr(task)).drop("own", "salt")
 
 
@@ -217,9 +232,9 @@ def _write_staged(
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}") as file:
             file.write(workbook_bytes(rows, sheets))
-        yield pa.record_batch(
-            {"output": [output], "staged_path": [f"{staging}/{name}"], "row_count": [len(rows)]}
-        )
+        book = {"output": [output], "staged_path": [f"{staging}/{name}"], "row_count": [len(rows)]}
+        records = [pa.table(book), lines.select(["long_row"]).drop_null()]
+        yield from pa.concat_tables(records, promote_options="default").to_batches()
 
 
 def _workbook_loads(

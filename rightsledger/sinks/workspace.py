@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rightsledger.operators.keyed import absent_from
-from rightsledger.runtime import new_run_folder, run_together
+from rightsledger.runtime import new_run_folder
 from rightsledger.sinks.tables import Table
-from rightsledger.sinks.workbooks import Destination, overlong_cells, write_workbooks
+from rightsledger.sinks.workbooks import Destination, write_workbooks
 from rightsledger.sinks.xlsx import Sheet
 
 
@@ -50,6 +50,7 @@ class Workspace:
         """Set rows aside for someone to look at. One whose ``identity`` is there isn't added."""
         table = self.table(f"quarantine/{name}")
         if table.exists():
+            table.compact()
             rows = absent_from(rows, table.read(), identity, null_safe=identity)
         table.append(rows)
 
@@ -63,12 +64,8 @@ class Workspace:
     ) -> DataFrame:
         """Write workbooks, report the cells that had to be cut, and return the list of files.
 
-        ``rows`` is read twice, so it should be a stored table rather than a costly plan.
+        The destinations of ``rows`` are counted first, so pass a stored table, not a costly plan.
         """
         manifest = self.table(f"manifests/{name}")
-        written, _ = run_together(
-            self.spark,
-            lambda: write_workbooks(rows, sheets, destination, manifest, tag),
-            lambda: self.report(f"cut_cells/{name}", overlong_cells(rows, sheets), tag),
-        )
-        return written
+        cut_cells = self.table(f"reports/cut_cells/{name}")
+        return write_workbooks(rows, sheets, destination, manifest, tag, cut_cells=cut_cells)
