@@ -24,8 +24,8 @@ _TURN = f"(?s){BEGIN}(.*?){MIDDLE}(.*?){END}"
 _CONVERSATION = ["conv_id"]
 _TURN_ORDER = ["turn", "role", "text"]
 
-_FORMATTED = """conv_id long, part long, text string, token_ids array<int>, token_starts array<int>,
-    token_ends array<int>, loss_mask array<boolean>"""
+_FORMATTED = """conv_id long, part long, is_whole boolean, text string, token_ids array<int>,
+    token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"""
 _AUDITED = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long, loss_tokens long"""
 
@@ -44,9 +44,9 @@ def format_conversations(
     markers). The three markers are added to the vocabulary, so no token straddles a turn's edge.
     Inside roles and texts, :func:`escape` defuses them and the tokenizer's own special tokens.
 
-    A conversation is one row with ``part`` 0, unless it has more than ``turns_per_part`` turns.
-    It then continues in further parts, whose tokens in a row are exactly those of the whole. No
-    task holds more than a part, however the turns are numbered and however often they repeat.
+    A conversation is one row that ``is_whole``, unless it has more than ``turns_per_part`` turns.
+    It then has a row per ``part`` (from 0), whose tokens in a row are exactly those of the whole.
+    No group exceeds a part, however the turns are numbered and however often they repeat.
 
     Turns are ordered by ``turn`` with nulls first, and ties by role and text.
     Repeated rows are repeated turns. A null role or text is empty, and rows with a null ``conv_id``
@@ -67,7 +67,7 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "copies")))
     rendered = (
         _in_parts(turns, turns_per_part)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "is_whole")
         .agg(F.array_join(F.transform(in_order, render), "").alias("text"))
     )
 
@@ -94,7 +94,7 @@ def _in_parts(turns: DataFrame, size: int) -> DataFrame:
     """
     counts = turns.groupBy("conv_id").count()
     long_ids = materialize(counts.where(F.col("count") > size).select("conv_id"))
-    in_one_part = {"part": F.lit(0).cast("long"), "copies": F.lit(1)}
+    in_one_part = {"part": F.lit(0).cast("long"), "copies": F.lit(1), "is_whole": F.lit(True)}
     if long_ids.isEmpty():
         return turns.withColumns(in_one_part)
 
@@ -105,7 +105,7 @@ def _in_parts(turns: DataFrame, size: int) -> DataFrame:
     parts = f"explode(sequence(start DIV {size}, (end - 1) DIV {size})) AS part"
     copies = f"int(least(end, (part + 1) * {size}) - greatest(start, part * {size})) AS copies"
     split = _with_places(long).selectExpr("*", parts).selectExpr(*turns.columns, "part", copies)
-    return short.withColumns(in_one_part).unionByName(split)
+    return short.withColumns(in_one_part).unionByName(split.withColumn("is_whole", F.lit(False)))
 
 
 def _with_places(turns: DataFrame) -> DataFrame:
@@ -179,11 +179,13 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Summarise what :func:`read_back` finds, to be held against the conversations' source.
 
     ``turns_sha256`` covers the role, a line break, the text and a line break of each turn, and
-    ``loss_sha256`` the text under the mask. Parts are digested one by one and never joined.
+    ``loss_sha256`` the text under the mask. A whole conversation is digested where it is. Only the
+    parts of longer ones are shuffled with their texts, to be digested one by one and never joined.
     """
     parts = read_back(formatted).selectExpr(
         "conv_id",
         "part",
+        "is_whole",
         r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS turns",
         "loss_text AS loss",
         "size(turns) AS n_turns",
@@ -193,12 +195,17 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         "size(array_remove(loss_mask, false)) AS loss_tokens",
     )
     schema = StructType.fromDDL(_AUDITED)
-    arrow_schema, counts = to_arrow_schema(schema), parts.columns[4:]
+    arrow_schema, counts = to_arrow_schema(schema), parts.columns[5:]
+    for name in ("turns", "loss"):
+        parts = parts.withColumn(f"{name}_sha256", F.sha2(name, 256))
+        parts = parts.withColumn(name, F.when(~F.col("is_whole"), F.col(name)))
 
     def summarise(conv_id: int | None, own: Iterable[dict]) -> dict:
         totals = dict.fromkeys(counts, 0)
         digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
         for part in own:
+            if part["is_whole"]:
+                return part
             totals = {name: total + part[name] for name, total in totals.items()}
             for name, digest in digests.items():
                 digest.update(part[name].encode())
