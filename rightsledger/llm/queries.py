@@ -1,7 +1,8 @@
 """Each operator with its production settings, applied to a folder of Parquet tables.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``) and, for the quality
-rules, ``labels`` (``doc_id``, ``quality``).
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``). The quality rules also
+need ``labels`` (``doc_id``, ``quality``), and chat formatting reads ``conversations`` (``conv_id``,
+``turn``, ``role``, ``text``).
 """
 
 from dataclasses import replace
@@ -9,11 +10,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsledger.llm.chat import format_conversations
 from rightsledger.llm.exact_dedup import group_exact_copies
 from rightsledger.llm.jaccard_join import link_near_copies
 from rightsledger.llm.line_dedup import remove_repeated_lines
 from rightsledger.llm.mixing import ANY, Recipe, mix
-from rightsledger.llm.packing import cut_pieces, pack
+from rightsledger.llm.packing import assemble_sequences, cut_pieces, pack
 from rightsledger.llm.quality import assess_quality
 from rightsledger.llm.secret_scan import BASE_RULES, scan_secrets
 from rightsledger.llm.substring_dedup import remove_repeated_passages
@@ -64,6 +66,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation's rendered text, token ids and loss mask."""
+    return format_conversations(read_table(spark, folder, "conversations"), CHAT_TOKENIZER)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that came earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, folder).select("doc_id", "text"))
@@ -81,6 +88,13 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(read_table(spark, folder))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document starts in them."""
+    docs = read_table(spark, folder)
+    pieces = cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return assemble_sequences(pack(pieces, SEQUENCE_LENGTH))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the training mix, once for each epoch that draws them."""
     drawn = mix(read_table(spark, folder), TRAINING_MIX, mixing_levels())
@@ -103,7 +117,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, folder).select("doc_id", "text"))
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+def secret_scan(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """Every document's findings as ``kind:start:end``, and a summary of the base ones."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -114,7 +128,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_table(spark, folder).select("doc_id", "text")).select(
+    return scan_secrets(read_table(spark, folder).select("doc_id", "text"), ledger_dir).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
