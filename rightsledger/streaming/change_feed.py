@@ -41,6 +41,8 @@ class ChangeFeed(WholeExports, OnceOnly):
         return items_of(self.unseen(batch.select(*STATE_TYPES, *ROW_ORDER, "retrieved_on")))
 
     def apply(self, rows: DataFrame, tag: str) -> None:
+        self.events.compact()
+        self.late_rows.compact()
         with scratch(self.spark) as keep:
             timeline = keep(_judged(stack(rows, self.last_applied.read_before(tag))))
             changes = timeline.where("before IS NOT NULL").withColumn("after", bundle(TRACKED))

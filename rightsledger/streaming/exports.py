@@ -49,6 +49,7 @@ class NewItems(WholeExports):
         )
 
     def process(self, batch: DataFrame) -> None:
+        self.emitted.compact()
         issued = central_rows(self.data["living_rows"]).select(KEY)
         issued = issued.union(self.emitted.read().select(KEY))
         rows = keyed(batch).drop("created_at")
@@ -69,6 +70,7 @@ class Distribution(WholeExports):
         self.delivered = workspace.table("deliveries", schema, partition_by=self.folders)
 
     def process(self, batch: DataFrame) -> None:
+        self.delivered.compact()
         known = stack(
             self.data.faculty_rows().select(*VERSION_KEY),
             self.delivered.read().select(*VERSION_KEY),

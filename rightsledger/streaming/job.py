@@ -133,7 +133,8 @@ class OnceOnly(StreamingJob):
     """For jobs that count, and so must not take in any row twice.
 
     Rows whose ``identity`` is new are first appended to the job's log. Each version of the log is
-    then applied under its number as a tag, and tables skip a tag that they hold already.
+    then applied under its number as a tag, and tables skip a tag that they hold already. The log is
+    compacted only when all of it has been applied.
     """
 
     identity: Sequence[str]
@@ -157,8 +158,10 @@ class OnceOnly(StreamingJob):
         return absent_from(rows, self.log.read(), self.identity, null_safe=self.identity)
 
     def process(self, batch: DataFrame) -> None:
-        if self._may_have_stopped and self.log.exists():
-            self._apply_version(self.log.versions()[-1])
+        logged = self.log.in_force()
+        if self._may_have_stopped and logged and not logged[-1].replaces:
+            self._apply_version(logged[-1])
+        self.log.compact()
         self._may_have_stopped = True
         if version := self.log.append(self.take_in(batch)):
             self._apply_version(version)

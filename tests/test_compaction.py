@@ -1,9 +1,13 @@
 """Tables that are appended to for a long time."""
 
+import pytest
+
 from rightsledger.sinks.tables import COMPACT_AT_SETTING, Table
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.storage import Storage
-from tests.support import values
+from rightsledger.streaming.change_feed import stream_change_feed
+from rightsledger.streaming.exports import stream_distribute_changes
+from tests.support import bag, values
 
 
 def test_compaction_keeps_the_rows_the_tags_and_the_past(spark, out, settings):
@@ -39,3 +43,14 @@ def test_a_quarantine_is_folded_and_still_holds_each_row_once(spark, out, settin
         workspace.quarantine("rows", spark.range(size, numPartitions=1), ["id"])
     table = workspace.table("quarantine/rows")
     assert (len(table.in_force()), values(table.read(), "id")) == (2, [0, 1, 2, 3])
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [(stream_change_feed, "taken_in/change_feed"), (stream_distribute_changes, "deliveries")],
+)
+def test_compaction_does_not_change_a_streams_result(spark, awkward, out, settings, stream, table):
+    expected = bag(stream(spark, awkward))
+    settings({COMPACT_AT_SETTING: "2"})
+    assert bag(stream(spark, awkward, out)) == expected
+    assert Workspace(spark, out).table(table).in_force()[0].replaces
