@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rightsledger.llm.encoding import load_tokenizer, read_tokenizer
-from rightsledger.llm.text_arrays import as_columns, map_blocks, prepare_tasks
+from rightsledger.llm.encoding import (
+    ByteEncoder,
+    PartEncoder,
+    load_tokenizer,
+    read_tokenizer,
+    spells_out_bytes,
+)
+from rightsledger.llm.text_arrays import blocks, prepare_tasks, release_memory
 from rightsledger.operators.keyed import lookup
 from rightsledger.runtime import materialize
 
@@ -57,6 +63,8 @@ def format_conversations(
     tokenizer = load_tokenizer(read_tokenizer(tokenizer_file))
     tokenizer.add_special_tokens(list(MARKERS))
     controls = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special]
+    definition, schema = tokenizer.to_str().encode(), StructType.fromDDL(_FORMATTED)
+    kind = ByteEncoder if spells_out_bytes(definition) else PartEncoder
 
     def render(turn: Column) -> Column:
         role, text = escape(turn["role"], controls), escape(turn["text"], controls)
@@ -71,20 +79,31 @@ def format_conversations(
         .agg(F.array_join(F.transform(in_order, render), "").alias("text"))
     )
 
-    def encode(text: str) -> tuple:
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).T
-        spans = [
+    def loss_spans(text: str) -> list[tuple[int, int]]:
+        return [
             (turn.start(2), turn.end(0 if learn_end_marker else 2))
             for turn in re.finditer(_TURN, text)
             if turn[1] in loss_roles
         ]
-        return np.array(encoding.ids, np.int32), starts, ends, overlapping(starts, ends, spans)
 
-    def encode_block(block: pa.RecordBatch) -> list:
-        return [*block.columns, *as_columns(list(map(encode, block["text"].to_pylist())), 4)]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kind(definition)
+        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+            ids, starts, ends, bounds = encoder.encode_with_offsets(block["text"])
+            masks = [
+                overlapping(starts[first:end], ends[first:end], loss_spans(text))
+                for text, (first, end) in zip(block["text"].to_pylist(), pairwise(bounds))
+            ]
+            per_token = [
+                pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+                for values in (ids, starts, ends, np.concatenate(masks))
+            ]
+            yield pa.record_batch([*block.columns, *per_token], schema.names)
+        del encoder
+        release_memory()
 
-    return map_blocks(rendered, encode_block, _FORMATTED)
+    prepare_tasks()
+    return rendered.mapInArrow(encode, schema)
 
 
 def _in_parts(turns: DataFrame, size: int) -> DataFrame:

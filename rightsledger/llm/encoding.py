@@ -5,10 +5,12 @@ import os
 import string
 from array import array
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rightsledger.llm.text_arrays import as_bytes, is_space, split_before
 
@@ -34,6 +36,15 @@ _PUNCTUATION = [ord(sign) for sign in string.punctuation if sign not in _ADDED_S
 _IS_PUNCTUATION = np.isin(np.arange(256), _PUNCTUATION)
 
 
+class Tokens(NamedTuple):
+    """The tokens of some texts in a row. Text ``t`` has those at ``bounds[t]:bounds[t + 1]``."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+
 def read_tokenizer(file: str) -> bytes:
     """The bytes of a tokenizer file, which travel with the tasks so that executors need no copy.
 
@@ -62,53 +73,152 @@ def encodes_by_word(definition: bytes) -> bool:
     )
 
 
-class Encoder(dict[bytes, bytes]):
+def spells_out_bytes(definition: bytes) -> bool:
+    """Whether this is a plain byte-level BPE: its tokens spell the text, and end where words do."""
+    settings = json.loads(definition)
+    model, split = settings["model"], settings["pre_tokenizer"] or {}
+
+    def stays_whole(added: dict) -> bool:
+        is_cut = _byte_word_starts(np.frombuffer(added["content"].encode(), np.uint8)).any()
+        return not (is_cut or added["lstrip"] or added["rstrip"] or added["single_word"])
+
+    return (
+        not settings["normalizer"]
+        and (split.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(map(stays_whole, settings["added_tokens"]))
+    )
+
+
+class PartEncoder(dict[bytes, bytes]):
     """Encodes blocks of texts, without added special tokens, into 32-bit ids.
 
-    With ``by_word``, texts are cut into words. The encoder maps up to ``memory`` of them to their
-    ids, and works out those that are missing.
+    The encoder maps up to ``memory`` short parts of texts to their ids, and works out those that
+    are missing. Here a text is one part; subclasses know where their tokenizer allows a cut.
     """
 
-    def __init__(self, definition: bytes, by_word: bool, memory: int = 600_000):
-        self.tokenizer = load_tokenizer(definition)
-        self.by_word, self.memory = by_word, memory
-        if by_word:
-            self.merge = self.tokenizer.model.tokenize
-            normalize = self.tokenizer.normalizer.normalize_str
-            split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-            self.prepared = {ord(c): split(normalize(c))[0][0] for c in _LATIN_LETTERS}
+    def __init__(self, definition: bytes, memory: int = 600_000):
+        self.tokenizer, self.memory = load_tokenizer(definition), memory
+        self.merge = self.tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         data, bounds = as_bytes(texts)
-        is_start = _word_starts(data) if self.by_word else np.zeros(len(data), bool)
-        parts, first_part = split_before(data, bounds, is_start)
+        parts, first_part = split_before(data, bounds, self._part_starts(data))
         distinct = list(map(self.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)))
         ids, part_bounds = as_bytes(pa.array(distinct, pa.large_binary()).take(parts.indices))
         return ids.view(np.uint32), part_bounds[first_part] // 4
 
+    def encode_with_offsets(self, texts: pa.Array) -> Tokens:
+        """The tokens of one or more texts, each with the code points of its text that it covers."""
+        found = []
+        for text in texts.to_pylist():
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            offsets = np.array(encoding.offsets, np.int32).reshape(-1, 2)
+            found.append((np.array(encoding.ids, np.int32), *offsets.T))
+        bounds = np.cumsum([0, *(len(ids) for ids, _, _ in found)])
+        return Tokens(*map(np.concatenate, zip(*found)), bounds)
+
     def __missing__(self, part: bytes) -> bytes:
-        word = part.lstrip().decode()
-        if not (self.by_word and word.isalpha() and (word.isascii() or max(word) < "\u0100")):
-            ids = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
-            encoded = array("I", ids).tobytes()
-        elif (plain := f" {word.lower()}".encode()) != part:
-            encoded = self[plain]
-        else:
-            # Such a word is one pre-token, prepared letter by letter, so it only needs merging.
-            prepared = word if word.isascii() else word.translate(self.prepared)
-            encoded = array("I", [token.id for token in self.merge(prepared)]).tobytes()
+        encoded = self._encode_part(part)
         if len(part) <= 32:
             if len(self) >= self.memory:
                 self.clear()
             self[part] = encoded
         return encoded
 
+    def _part_starts(self, data: np.ndarray) -> np.ndarray:
+        return np.zeros(len(data), bool)
+
+    def _encode_part(self, part: bytes) -> bytes:
+        ids = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _merged(self, pre_token: str) -> bytes:
+        return array("I", [token.id for token in self.merge(pre_token)]).tobytes()
+
+
+class Encoder(PartEncoder):
+    """Cuts texts into words if ``by_word``, which :func:`encodes_by_word` must allow."""
+
+    def __init__(self, definition: bytes, by_word: bool, memory: int = 600_000):
+        super().__init__(definition, memory)
+        self.by_word = by_word
+        if by_word:
+            normalize = self.tokenizer.normalizer.normalize_str
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.prepared = {ord(c): split(normalize(c))[0][0] for c in _LATIN_LETTERS}
+
+    def _part_starts(self, data: np.ndarray) -> np.ndarray:
+        return _word_starts(data) if self.by_word else super()._part_starts(data)
+
+    def _encode_part(self, part: bytes) -> bytes:
+        if not (self.by_word and _is_latin_word(word := part.lstrip().decode())):
+            return super()._encode_part(part)
+        if (plain := f" {word.lower()}".encode()) != part:
+            return self[plain]
+        # Such a word is one pre-token, prepared letter by letter, so it only needs merging.
+        return self._merged(word if word.isascii() else word.translate(self.prepared))
+
+
+class ByteEncoder(PartEncoder):
+    """For a tokenizer that :func:`spells_out_bytes`, whose offsets follow from the ids alone."""
+
+    def __init__(self, definition: bytes, memory: int = 600_000):
+        super().__init__(definition, memory)
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.prepared = {ord(c): split(c)[0][0] for c in f" {_LATIN_LETTERS}"}
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in self.tokenizer.get_added_tokens_decoder().items():
+            self.n_bytes[number] = len(added.content.encode())
+
+    def encode_with_offsets(self, texts: pa.Array) -> Tokens:
+        """As above. A token that has only some of a code point's bytes covers all of it."""
+        data, byte_bounds = as_bytes(texts)
+        ids, bounds = self.encode(texts)
+        edges = np.append(0, np.cumsum(self.n_bytes[ids]))
+        # How many code points begin before each byte.
+        begun = np.cumsum(np.append(False, data >> 6 != 0b10), dtype=np.int32)
+        origins = np.repeat(begun[byte_bounds[:-1]], np.diff(bounds))
+        starts, ends = begun[edges[:-1] + 1] - 1, begun[edges[1:]]
+        return Tokens(ids.view(np.int32), starts - origins, ends - origins, bounds)
+
+    def _part_starts(self, data: np.ndarray) -> np.ndarray:
+        return _byte_word_starts(data)
+
+    def _encode_part(self, part: bytes) -> bytes:
+        if _is_latin_word((word := part.decode()).removeprefix(" ")):
+            return self._merged(word.translate(self.prepared))
+        return super()._encode_part(part)
+
+
+def _is_latin_word(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
+def _ends_latin_letter(data: np.ndarray) -> np.ndarray:
+    marks = (data | 32) - np.uint8(ord("a")) < 26
+    marks[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != "÷".encode()[1])
+    return marks
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark white space, and punctuation after a Latin letter. No pre-token goes across these."""
-    is_letter = (data | 32) - np.uint8(ord("a")) < 26
-    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != "÷".encode()[1])
     is_start = is_space(data)
-    is_start[1:] |= is_letter[:-1] & _IS_PUNCTUATION[data[1:]]
+    is_start[1:] |= _ends_latin_letter(data)[:-1] & _IS_PUNCTUATION[data[1:]]
+    return is_start
+
+
+def _byte_word_starts(data: np.ndarray) -> np.ndarray:
+    """Like :func:`_word_starts`, but runs of white space stay whole, and a word leaves its tag."""
+    is_letter = _ends_latin_letter(data)
+    is_visible = is_letter | (data > ord(" ")) & (data <= ord("~"))
+    is_start = np.zeros(len(data), bool)
+    is_start[1:] = _word_starts(data)[1:] & is_visible[:-1]
+    is_start[1:] |= (data[:-1] == ord(">")) & is_letter[1:]
     return is_start
