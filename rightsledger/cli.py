@@ -12,15 +12,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType, UnionType
 
+from pyspark.sql import SparkSession
+
 from rightsledger.catalog import jobs
 from rightsledger.errors import LedgerError
-from rightsledger.runtime import get_session
+from rightsledger.runtime import get_session, run_scope
 from rightsledger.sources.folders import Folders
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     spark = get_session(options["master"])
+    with run_scope(spark):
+        return _run(spark, options)
+
+
+def _run(spark: SparkSession, options: dict) -> int:
     run = options["run"]
     try:
         source = Folders(spark, **{name: options[name] for name in _options_of(Folders)})

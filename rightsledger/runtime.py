@@ -30,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Kept in the session, so that other threads and the sessions of streams see it too.
+_RUN_SCOPE = "spark.rightsledger.internal.runScope"
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
@@ -69,6 +72,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     computation, and gives the planner the true size of the result.
     """
     spark = rows.sparkSession
+    folder = folder or spark.conf.get(_RUN_SCOPE, None)
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_run_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -81,6 +85,22 @@ def scratch(spark: SparkSession) -> Iterator[Materializer]:
         yield lambda rows: materialize(rows, folder)
 
 
+@contextmanager
+def run_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the jobs in this block when it ends, also after a failure.
+
+    A job's result can still read such tables, so save it within the block. What jobs deliver stays.
+    The scope covers the whole session: give runs that overlap in time a session each.
+    """
+    outer = spark.conf.get(_RUN_SCOPE, "")
+    with Storage(spark).temporary_folder(f"{shared_folder(spark)}/rightsledger") as folder:
+        spark.conf.set(_RUN_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_SCOPE, outer)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

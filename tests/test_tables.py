@@ -1,10 +1,11 @@
 from pathlib import Path
+from urllib.parse import urlparse
 from unittest import mock
 
 import pytest
 
 from rightsledger.errors import BackupError, ConcurrentWriteError
-from rightsledger.runtime import materialize, scratch, shared_folder
+from rightsledger.runtime import materialize, run_scope, run_together, scratch, shared_folder
 from rightsledger.sinks.best_rows import BestRows
 from rightsledger.sinks.tables import SnapshotTable, Table
 from tests.support import bag, day, tuples, values, visible_files
@@ -99,6 +100,21 @@ def test_best_rows_survive_compaction_and_late_batches(spark, out):
     assert bag(best.read()) == bag([(100, 9, 4), (0, 5, 1), (1, 9, 1), (2, 1, 1), (3, 7, 1)])
 
 
+def test_a_run_scope_removes_only_its_own_tables_also_after_a_failure(spark):
+    def stored():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored()
+    with pytest.raises(ZeroDivisionError), run_scope(spark):
+        with run_scope(spark):
+            inner = stored()
+        [threaded] = run_together(spark, stored)
+        assert threaded.exists() and not inner.exists()
+        raise ZeroDivisionError
+    assert before.exists() and not threaded.exists()
+    assert stored().parents[1] == before.parents[1]
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_scratch_is_removed(spark):
     with scratch(spark) as keep:
         temporary = keep(spark.range(3))
