@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from rightsledger.llm import queries
-from rightsledger.runtime import get_session
+from rightsledger.runtime import get_session, run_scope
 
 JOBS = (
     queries.formatted_conversations,
@@ -37,7 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
-    job(get_session(), **options).write.parquet(output)
+    spark = get_session()
+    with run_scope(spark):
+        job(spark, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

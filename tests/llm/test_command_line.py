@@ -1,10 +1,13 @@
 """The corpus jobs as commands. The credential and the chat turn are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rightsledger.llm.__main__ import main
+from rightsledger.runtime import shared_folder
 
 
 @pytest.fixture
@@ -27,8 +30,11 @@ def test_a_secret_scan_fills_the_ledger_it_is_given(run, tmp_path):
     assert len(pq.read_table(tmp_path / "ledger")["blob"].unique()) == 2
 
 
-def test_short_documents_share_a_training_sequence(run):
+def test_short_documents_share_a_training_sequence_and_no_table_is_left(spark, run):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
     [sequence] = run("training_sequences")
+    assert set(shared.rglob("*.parquet")) == before
     assert sequence["doc_ids"] == [1, 2]
     assert sequence["ids"].endswith(2 * (1).to_bytes(4, "little"))
 
