@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 # At a passage's loose ends, an edit is accepted only for more than this many words gained.
@@ -17,6 +18,10 @@ class Match(NamedTuple):
     source_end: int
     edits: int = 0
 
+    @property
+    def length(self) -> int:
+        return min(self.end - self.start, self.source_end - self.source_start)
+
 
 class PrefixMaximum:
     """A Fenwick tree: the greatest value offered at any of the places from 1 to some place."""
@@ -96,6 +101,16 @@ def align(words: list, source: list, chain: Sequence[Match], max_edits: int) ->
     yield _extended(words, source, passage, max_edits)
 
 
+def extensions(words: list, source: list, match: Match, reach: int, widest_gap: int) -> list[Match]:
+    """The ways to extend a match by up to ``reach`` words at either end, the best one first."""
+    sides = (words, match.start, match.end), (source, match.source_start, match.source_end)
+    before = (text[max(start - reach, 0) : start][::-1] for text, start, _ in sides)
+    after = (text[end : end + reach] for text, _, end in sides)
+    ends = product(_loose_ends(*before, widest_gap), _loose_ends(*after, widest_gap))
+    options = (_with_ends(match, back, on) for back, on in ends)
+    return sorted(options, key=lambda option: _EDIT_PRICE * option.edits - option.length)
+
+
 def edit_distance(left: list, right: list, limit: int) -> int | None:
     """The fewest words to insert, delete or replace, or None if that is more than ``limit``."""
     if left == right:
@@ -107,9 +122,13 @@ def edit_distance(left: list, right: list, limit: int) -> int | None:
 
 
 def _extended(words: list, source: list, passage: Match, max_edits: int) -> Match:
-    start, end, source_start, source_end, edits = passage
+    start, end, source_start, source_end, _ = passage
     back = _best_prefixes(words[:start][::-1], source[:source_start][::-1], max_edits)
-    on = _best_prefixes(words[end:], source[source_end:], max_edits)
+    return _with_ends(passage, back, _best_prefixes(words[end:], source[source_end:], max_edits))
+
+
+def _with_ends(passage: Match, back: tuple[int, int, int], on: tuple[int, int, int]) -> Match:
+    start, end, source_start, source_end, edits = passage
     edits += back[2] + on[2]
     return Match(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
 
@@ -126,16 +145,35 @@ def _best_prefixes(left: list, right: list, limit: int) -> tuple[int, int, int]:
     return best
 
 
+def _loose_ends(left: list, right: list, widest_gap: int) -> list[tuple[int, int, int]]:
+    """The lengths and edits of the prefixes that end in equal words and are at least half equal.
+
+    Those are left out that get no further in either text than others do with no more edits.
+    """
+    ends = [(0, 0, 0)]
+    for edits, front in enumerate(_wavefronts(left, right, max(len(left), len(right)) // 2)):
+        for own, other in sorted(((n, n + shift) for shift, n in front.items()), reverse=True):
+            if own and other and left[own - 1] == right[other - 1] and max(own, other) >= 2 * edits:
+                if not any(own <= end[0] and other <= end[1] for end in reversed(ends)):
+                    ends.append((own, other, edits))
+        if edits - ends[-1][2] >= widest_gap:
+            break
+    return ends
+
+
 def _wavefronts(left: list, right: list, limit: int) -> Iterator[dict[int, int]]:
     """For 0 to ``limit`` edits, how far into ``left`` each diagonal gets (Ukkonen, 1985)."""
-    front = {0: -1}
+    front, size, other_size = {0: -1}, len(left), len(right)
     for edits in range(limit + 1):
-        before, front = front, {}
-        for shift in range(-min(edits, len(left)), min(edits, len(right)) + 1):
-            last = min(len(left), len(right) - shift)
-            replaced, deleted = before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1
-            reached = min(max(replaced, deleted, before.get(shift - 1, 0)), last)
+        before, front = front.get, {}
+        for shift in range(-min(edits, size), min(edits, other_size) + 1):
+            reached = before(shift, -1) + 1
+            if (deleted := before(shift + 1, -1) + 1) > reached:
+                reached = deleted
+            if (inserted := before(shift - 1, 0)) > reached:
+                reached = inserted
+            last = size if size + shift < other_size else other_size - shift
             while reached < last and left[reached] == right[reached + shift]:
                 reached += 1
-            front[shift] = reached
+            front[shift] = reached if reached < last else last
         yield front

@@ -1,24 +1,28 @@
 """Finding and removing passages that an earlier document has too, word for word or nearly."""
 
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rightsledger.llm.chaining import Match, align, collinear_chains, merge_seeds
-from rightsledger.llm.documents import (
-    KEY,
-    boxed,
-    doc_id_of,
-    texts,
-    texts_of,
-    unboxed,
-    working_tables,
+from rightsledger.llm.chaining import Match, align, collinear_chains, extensions
+from rightsledger.llm.documents import KEY, boxed, doc_id_of, texts, unboxed, working_tables
+from rightsledger.llm.seed_join import (
+    RUN,
+    SEED,
+    as_records,
+    packed,
+    shared_runs,
+    starts_group,
+    unpacked,
 )
 from rightsledger.llm.text_arrays import (
     Words,
+    as_bytes,
     as_columns,
     blocks,
     from_bytes,
@@ -27,28 +31,35 @@ from rightsledger.llm.text_arrays import (
     prepare_tasks,
     window_hashes,
 )
-from rightsledger.operators.keyed import lookup
-from rightsledger.runtime import materialize
+from rightsledger.operators.keyed import first_per_key, lookup
+from rightsledger.runtime import Materializer, materialize
 
-_SOURCE_KEY = ["source_id", "source_variant"]
-_PASSAGES = """id long, variant long, source_id long,
-    start int, end int, source_start int, source_end int, edits int"""
+_PASSAGES = "doc long, source long, start int, end int, source_start int, source_end int, edits int"
+# More matches than this are screened in several parts, one after another, to save disk.
+_PART_MATCHES, _MOST_PARTS = 1 << 21, 4
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how hard to look. All lengths are in words.
 
-    A passage has at least ``min_words``, and at most ``max_edit_rate`` edits per word. Of every
-    ``window`` consecutive runs of ``seed_words``, the one with the smallest hash is a seed. A word
-    skipped between seeds costs a chain ``gap_cost``. A gap or loose end may take ``max_gap_edits``,
-    and ends are extended by up to ``reach`` words beyond the outer seeds.
+    A passage has at least ``min_words``, and at most ``max_edit_rate`` edits per word. It begins
+    and ends with equal words, and at least half of each loose end is equal, so unrelated text never
+    pads a shorter repeat.
+
+    Of every ``window`` consecutive runs of ``seed_words``, the one with the smallest hash is a
+    seed. An edit in every fifth word leaves only four equal words in a row, so by default each run
+    of four is a seed. Sparser seeds are cheaper, but miss passages without ``seeded`` equal words.
+
+    A word skipped between seeds costs a chain ``gap_cost``. A gap or loose end may take
+    ``max_gap_edits``, or more where a match would otherwise be in no passage. Ends are extended by
+    up to ``reach`` words beyond the outer seeds.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.2
-    seed_words: int = 7
-    window: int = 12
+    seed_words: int = 4
+    window: int = 1
     gap_cost: float = 0.05
     max_gap_edits: int = 8
     reach: int = 96
@@ -62,6 +73,15 @@ class PassageSearch:
         """Texts with this many equal words in a row are sure to share a seed."""
         return self.seed_words + self.window - 1
 
+    @property
+    def leeway(self) -> int:
+        """The edits that a gap or the shortest passage may have."""
+        return max(self.max_gap_edits, int(self.max_edit_rate * self.min_words))
+
+    def accepts(self, passage: Match) -> bool:
+        length = passage.length
+        return length >= self.min_words and passage.edits <= self.max_edit_rate * length
+
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """List the passages that a document shares with one that has a smaller id.
@@ -69,8 +89,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     Every seed is joined to its first occurrence in the corpus, so a passage in n documents makes n
     matches, not n². The matches between two documents are chained and the chains aligned. Last, the
     stretches in which all seeds repeat are checked word for word. That makes it certain that every
-    run of ``min_words`` words that an earlier document has is covered. Passages with edits are
-    found if two separate seeds survive in them.
+    run of ``min_words`` words that an earlier document has is covered. A single seed is enough
+    for a passage with edits to be aligned.
 
     Returns ``doc_id``, ``source_id``, the word ranges ``start:end`` and
     ``source_start:source_end``, and the ``edits`` between them. Passages can overlap. Repeats
@@ -107,177 +127,286 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    fewest_seeds = min(2, (search.min_words - search.seed_words + 1) // search.window)
     with working_tables(docs.sparkSession) as keep:
-        shared = keep(_with_first_occurrence(_seeds(texts(docs), search)))
-        involved = (
-            shared.groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set("start")).alias("shared_seeds"))
-            .where(F.size("shared_seeds") >= fewest_seeds)
+        coded = keep(_coded(docs, search))
+        runs = shared_runs(
+            coded.select("doc", "data"), lambda rows: _seeds(rows, search), search.seed_words, keep
         )
-        involved = texts_of(docs, involved)
-        involved = keep(involved.withColumn("words", _word_codes(F.col("text"))).drop("text"))
-        aligned = keep(_aligned(_chains(shared, search), involved, search))
-
-        covering = aligned.selectExpr(*KEY, "start AS covered_from", "end AS covered_to")
-        missed = lookup(
-            _verbatim(involved, aligned, search),
-            covering,
-            KEY,
-            "left_anti",
-            condition="covered_from <= start AND end <= covered_to",
-        )
-        return materialize(aligned.unionByName(missed).distinct())
+        found = _passages_around(runs, coded, search, keep)
+        found = found.unionByName(_outside(_verbatim(coded, runs, found, search, keep), found))
 
+        found = lookup(found.distinct(), coded.select("doc", *KEY), ["doc"], "inner")
+        sources = coded.selectExpr("doc AS source", "id AS source_id")
+        return materialize(lookup(found, sources, ["source"], "inner").drop("doc", "source"))
 
-def _seeds(rows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Winnow each text (Schleimer, Wilkerson and Aiken, 2003) to its seeds and their ``start``."""
-
-    def winnow(block: pa.RecordBatch) -> list:
-        words = Words(block["text"])
-        hashes = window_hashes(words.hashes, search.seed_words).view(np.int64)
-        place = np.arange(len(words.starts)) - words.first[words.text_of]
-        # The low byte says where in a window the minimum is, and thins out runs of equal hashes.
-        ranks = hashes >> 8 << 8 | place[: len(hashes)] % search.window
-        least = ranks.copy()
-        for step in range(1, min(search.window, len(ranks))):
-            np.minimum(least[:-step], ranks[step:], out=least[:-step])
-        windows = words.window_starts(search.seeded)
-        is_seed = np.zeros(len(hashes), bool)
-        is_seed[windows + ((least[windows] & 255) - place[windows]) % search.window] = True
-        seeds = np.flatnonzero(is_seed)
-        keys = block.select(KEY).take(words.text_of[seeds])
-        return [*keys.columns, place[seeds].astype(np.int32), hashes[seeds]]
-
-    return map_blocks(rows, winnow, "id long, variant long, start int, seed long")
-
-
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Keep the seeds that several documents have, each with the place where it first occurs."""
-    holder = F.xxhash64(*KEY)
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct(*KEY, "start")).alias("first"), F.min(holder) < F.max(holder))
-        .toDF("seed", "first", "is_shared")
-        .where("is_shared")
-        .select("seed", "first.*")
-        .toDF("seed", *_SOURCE_KEY, "source_start")
-    )
-    return lookup(seeds, firsts, ["seed"], "inner").drop("seed")
 
+def _coded(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Number the documents that are long enough for a passage, in the order of their keys.
 
-def _later(shared: DataFrame) -> DataFrame:
-    return shared.where("id != source_id OR variant != source_variant")
-
-
-def _word_codes(text: Column) -> Column:
-    """A text as four bytes of hash per word, from which Spark can slice any range of words."""
+    ``data`` has four bytes of hash per word and ``sketch`` has one, so Spark can slice any range.
+    A sketch has no zeros, which stand for the space beyond a text.
+    """
 
     def codes(texts: pa.Array) -> pa.Array:
         words = Words(texts)
         return from_bytes(words.hashes.astype("<u4"), 4 * words.first)
 
-    return per_text(codes, "binary")(text)
-
+    def sketches(codes: pa.Array) -> pa.Array:
+        data, bounds = as_bytes(codes)
+        return from_bytes(np.maximum(data[::4], 1), bounds // 4)
 
-def _chains(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """One row per ``chain`` of matches that covers at least two seeds' worth of words."""
-
-    def chain_all(starts: pa.Array, source_starts: pa.Array) -> pa.Array:
-        found = []
-        for own, source in zip(starts, source_starts):
-            seeds = zip(own.values.to_numpy().tolist(), source.values.to_numpy().tolist())
-            chains = collinear_chains(merge_seeds(seeds, search.seed_words), search.gap_cost)
-            strong = [c for c in chains if sum(m.end - m.start for m in c) >= 2 * search.seed_words]
-            found.append(pa.array([strong], pa.list_(pa.list_(pa.list_(pa.int32())))))
-        return pa.concat_arrays(found)
-
-    prepare_tasks()
-    chains = F.arrow_udf(chain_all, "array<array<array<int>>>").asNondeterministic()
+    rows = texts(docs).select(*KEY, per_text(codes, "binary")("text").alias("data"))
     return (
-        _later(shared)
-        .groupBy(*KEY, *_SOURCE_KEY)
-        .agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"))
-        .where("size(seeds) > 1")
-        .withColumn("chains", chains("seeds.start", "seeds.source_start"))
-        .select(*KEY, *_SOURCE_KEY, F.explode("chains").alias("chain"))
+        first_per_key(rows.where(F.length("data") >= 4 * search.min_words), KEY, "id")
+        .repartitionByRange(*KEY)
+        .sortWithinPartitions(*KEY)
+        .withColumn("doc", F.monotonically_increasing_id())
+        .withColumn("sketch", per_text(sketches, "binary")("data"))
     )
 
 
-def _aligned(chains: DataFrame, involved: DataFrame, search: PassageSearch) -> DataFrame:
-    """Fetch the words around each chain from both documents, and align them."""
-
-    def around(start_field: int) -> Column:
-        start = F.greatest(F.col("chain")[0][start_field] - search.reach, F.lit(0))
-        end = F.element_at("chain", -1)[start_field + 1] + search.reach
-        return F.substring("words", 4 * start + 1, 4 * (end - start))
-
-    words = involved.select(*KEY, "words")
-    pairs = chains.join(words, KEY).withColumn("own", around(0)).drop("words")
-    pairs = pairs.join(words.toDF(*_SOURCE_KEY, "words"), _SOURCE_KEY)
-    pairs = pairs.select(*KEY, "source_id", "chain", "own", around(2).alias("source"))
+def _seeds(block: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+    """Winnow each text (Schleimer, Wilkerson and Aiken, 2003) to its seeds and their ``start``."""
+    data, bounds = as_bytes(block["data"])
+    counts = np.diff(bounds) // 4
+    hashes = window_hashes(data.view("<u4"), search.seed_words)
+    place = np.arange(len(data) // 4, dtype=np.int32) - np.repeat(bounds[:-1] // 4, counts)
+    seeds = np.flatnonzero(place <= np.repeat(counts - search.seeded, counts))
+    if search.window > 1:
+        # The low byte says where in a window the minimum is, and thins out runs of equal hashes.
+        ranks = hashes.view(np.int64) >> 8 << 8 | place[: len(hashes)] % search.window
+        least = ranks.copy()
+        for step in range(1, min(search.window, len(ranks))):
+            np.minimum(least[:-step], ranks[step:], out=least[:-step])
+        seeds = np.unique(seeds + ((least[seeds] & 255) - place[seeds]) % search.window)
+    doc = np.repeat(block["doc"].to_numpy(), counts)
+    return as_records(SEED, hashes[seeds], place[seeds], doc[seeds])
+
+
+def _outside(ranges: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ranges ``start:end`` that lie within none of their document's passages."""
+    covering = passages.selectExpr("doc", "start AS covered_from", "end AS covered_to")
+    is_covered = "covered_from <= start AND end <= covered_to"
+    return lookup(ranges, covering, ["doc"], "left_anti", condition=is_covered)
+
+
+def _as_passages(runs: np.ndarray) -> list[np.ndarray]:
+    doc, source, start, end = (runs[name] for name in ("doc", "source", "start", "end"))
+    return [doc, source, start, end, start + runs["shift"], end + runs["shift"], np.zeros_like(end)]
+
+
+def _listed(runs: DataFrame) -> DataFrame:
+    return map_blocks(runs, lambda b: _as_passages(unpacked(b["data"], RUN)), _PASSAGES, by="data")
+
+
+def _passages_around(
+    runs: DataFrame, coded: DataFrame, search: PassageSearch, keep: Materializer
+) -> DataFrame:
+    """Chain and align the runs. Short, lone ones are mostly stock phrases, so they are screened."""
+    chains = keep(_chains(runs, search))
+    is_slight = F.col("chain").isNull() & (F.col("end") - F.col("start") < search.min_words)
+    slight, promising = chains.where(is_slight), [chains.where(~is_slight)]
+    parts = min(slight.count() // _PART_MATCHES + 1, _MOST_PARTS)
+    for part in range(parts):
+        own = slight.where(F.pmod(F.xxhash64("doc"), F.lit(parts)) == part)
+        promising.append(keep(_screened(own, coded, search)))
+    promising = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), promising)
+    return keep(_aligned(promising, coded, search))
+
+
+def _chains(runs: DataFrame, search: PassageSearch) -> DataFrame:
+    """One row per chain, with the ranges that it spans. ``chain`` is null for a lone match."""
+    chain_type = pa.list_(pa.list_(pa.int32()))
+
+    def chain_all(block: pa.RecordBatch) -> list:
+        runs = unpacked(block["data"], RUN)
+        runs = runs.compress(runs["doc"] != runs["source"])
+        is_first = starts_group(runs["doc"], runs["source"])
+        is_last = np.roll(is_first, -1)
+        ranges, found = np.column_stack(_as_passages(runs)[2:]), []
+        for first, last in np.flatnonzero(is_first != is_last).reshape(-1, 2).tolist():
+            matches = sorted(map(Match._make, ranges[first : last + 1].tolist()))
+            for chain in collinear_chains(matches, search.gap_cost):
+                span = chain[0]._replace(end=chain[-1].end, source_end=chain[-1].source_end)
+                pair = runs["doc"][first], runs["source"][first]
+                found.append((*pair, *span, chain if len(chain) > 1 else None))
+        lone = runs.compress(is_first & is_last)
+        lone = [*map(pa.array, _as_passages(lone)), pa.nulls(len(lone), chain_type)]
+        chained = as_columns(found, len(lone))
+        return [pa.concat_arrays([a, pa.array(b, a.type)]) for a, b in zip(lone, chained)]
+
+    return map_blocks(runs, chain_all, f"{_PASSAGES}, chain array<array<int>>", by="data")
+
+
+def _with_words(matches: DataFrame, words: DataFrame, piece) -> DataFrame:
+    """Add ``piece(start, end)`` of both documents' ``words``, as ``own`` and ``other``."""
+    own, other = (piece(F.col(f"{side}start"), F.col(f"{side}end")) for side in ("", "source_"))
+    matches = matches.join(words.toDF("doc", "words"), "doc").withColumn("own", own).drop("words")
+    matches = matches.join(words.toDF("source", "words"), "source")
+    return matches.withColumn("other", other).drop("words")
+
+
+def _screened(matches: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
+    """Drop the matches whose surroundings are too unlike to make a passage of them.
+
+    A word costs an edit at least if the other text lacks it within ``leeway`` of its place.
+    """
+    reach = search.reach
+
+    def flanks(start: Column, end: Column) -> Column:
+        skipped = F.greatest(start - reach, F.lit(0))
+        before = F.substring("words", skipped + 1, start - skipped)
+        after = F.substring("words", end + 1, reach)
+        return F.concat(F.lpad(before, reach, F.lit(b"\0")), F.rpad(after, reach, F.lit(b"\0")))
+
+    def fewest_edits(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        is_near = own == other
+        for shift in range(1, search.leeway + 1):
+            is_near[shift:] |= own[shift:] == other[:-shift]
+            is_near[:-shift] |= own[:-shift] == other[shift:]
+        edits = np.zeros((reach + 1, own.shape[1]), np.float32)
+        for size, is_edit in enumerate(~is_near | (own == 0)):
+            edits[size + 1] = edits[size] + is_edit
+        return edits
+
+    def spare_edits(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For each size of a loose end, the most that it can leave of the edits it may have."""
+        own, other = np.ascontiguousarray(own), np.ascontiguousarray(other)
+        sizes, edits = np.arange(reach + 1, dtype=np.float32)[:, None], fewest_edits(own, other)
+        spare = search.max_edit_rate * sizes - np.maximum(edits, fewest_edits(other, own))
+        return np.where(2 * edits <= sizes, spare, -np.inf)
+
+    def screen(block: pa.RecordBatch) -> list:
+        own, other = (unpacked(block[n], "u1").reshape(len(block), -1).T for n in ("own", "other"))
+        before = spare_edits(own[:reach][::-1], other[:reach][::-1])
+        after = np.maximum.accumulate(spare_edits(own[reach:], other[reach:])[::-1])[::-1]
+        size, row = np.nonzero(before > -np.inf)
+        length = (block["end"].to_numpy() - block["start"].to_numpy())[row]
+        lacking = np.clip(search.min_words - length - size, 0, reach)
+        spare = before[size, row] + search.max_edit_rate * length + after[lacking, row]
+        return block.drop_columns(["own", "other"]).take(np.unique(row[spare > -1e-3])).columns
+
+    rows = _with_words(matches, coded.select("doc", "sketch"), flanks)
+    rows = rows.select("doc", "source", *Match._fields, "own", "other")
+    return map_blocks(rows, screen, _PASSAGES, by="own")
+
+
+def _aligned(chains: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
+    """Fetch the words around the chains from both documents, and align them."""
+
+    def around(start: Column, end: Column) -> Column:
+        start = F.greatest(start - search.reach, F.lit(0))
+        return F.substring("words", 4 * start + 1, 4 * (end + search.reach - start))
 
     def align_block(block: pa.RecordBatch) -> list:
         found = []
-        for *keys, chain, own, source in zip(*(column.to_pylist() for column in block.columns)):
-            skipped, source_skipped = (max(chain[0][field] - search.reach, 0) for field in (0, 2))
-            origin = np.array([skipped, skipped, source_skipped, source_skipped, 0])
-            matches = list(map(Match._make, (chain - origin).tolist()))
-            own, source = (np.frombuffer(codes, "<u4").tolist() for codes in (own, source))
-            for passage in align(own, source, matches, search.max_gap_edits):
-                length = min(passage.end - passage.start, passage.source_end - passage.source_start)
-                if length >= search.min_words and passage.edits <= search.max_edit_rate * length:
-                    found.append((*keys, *(passage + origin).tolist()))
-        return as_columns(found, 8)
-
+        for *keys, chains, own, source in zip(*(column.to_pylist() for column in block.columns)):
+            found += [(*keys, *passage) for passage in _align_all(own, source, chains, search)]
+        return as_columns(found, 7)
+
+    pairs = chains.groupBy("doc", "source").agg(
+        F.collect_list(F.coalesce("chain", F.array(F.array(*Match._fields)))).alias("chains"),
+        *(F.min(name).alias(name) for name in ("start", "source_start")),
+        *(F.max(name).alias(name) for name in ("end", "source_end")),
+    )
+    pairs = _with_words(pairs, coded.select("doc", "data"), around)
+    pairs = pairs.select("doc", "source", "chains", "own", "other")
     return map_blocks(pairs, align_block, _PASSAGES, by="own")
 
 
-def _verbatim(involved: DataFrame, aligned: DataFrame, search: PassageSearch) -> DataFrame:
+def _align_all(own: bytes, source: bytes, chains: list, search: PassageSearch) -> list[Match]:
+    """Align two documents' chains, longest first. Passages within earlier ones are left out."""
+
+    def origin_of(chain: list) -> tuple[int, int]:
+        return max(chain[0][0] - search.reach, 0), max(chain[0][2] - search.reach, 0)
+
+    def moved(match, by: int, source_by: int) -> Match:
+        start, end, source_start, source_end, edits = match
+        return Match(start + by, end + by, source_start + source_by, source_end + source_by, edits)
+
+    # A text that repeats itself has the same surroundings again and again.
+    @lru_cache(search.min_words)
+    def passages_in(own: bytes, source: bytes, chain: tuple[Match, ...]) -> list[Match]:
+        own, source = (np.frombuffer(codes, "<u4").tolist() for codes in (own, source))
+        return _passages_in(own, source, list(chain), search)
+
+    skipped, source_skipped = map(min, zip(*map(origin_of, chains)))
+    found, covered_to = [], np.zeros(len(own) // 4, np.int32)
+    for chain in sorted(chains, key=lambda chain: (chain[0][0] - chain[-1][1], chain)):
+        start, source_start = origin_of(chain)
+        end, source_end = chain[-1][1] + search.reach, chain[-1][3] + search.reach
+        for passage in passages_in(
+            own[4 * (start - skipped) : 4 * (end - skipped)],
+            source[4 * (source_start - source_skipped) : 4 * (source_end - source_skipped)],
+            tuple(moved(match, -start, -source_start) for match in chain),
+        ):
+            passage = moved(passage, start, source_start)
+            inside = covered_to[passage.start - skipped : passage.end - skipped]
+            if inside[0] < passage.end:
+                found.append(passage)
+                np.maximum(inside, passage.end, out=inside)
+    return found
+
+
+def _passages_in(own: list, source: list, chain: list[Match], search: PassageSearch) -> list[Match]:
+    """Align the chain. Where that is too short or too edited, try other ends around each match."""
+    fewest_equal = search.min_words * (1 - search.max_edit_rate) - 1e-9
+    if sum(match.length for match in chain) < fewest_equal:
+        if (Counter(own) & Counter(source)).total() < fewest_equal:
+            return []
+    found = list(filter(search.accepts, align(own, source, chain, search.max_gap_edits)))
+
+    def is_left_out(match: Match) -> bool:
+        return not any(p.start <= match.start and match.end <= p.end for p in found)
+
+    left_out = list(filter(is_left_out, chain))
+    equal = min(sum(match.length for match in left_out), 2 * search.min_words)
+    rate = min(search.max_edit_rate, 0.5)
+    widest_gap = max(search.leeway, round(equal * rate / (1 - rate)))
+    for match in filter(is_left_out, left_out):
+        options = extensions(own, source, match, search.reach, widest_gap)
+        if passage := next(filter(search.accepts, options), None):
+            found.append(passage)
+    return found
+
+
+def _verbatim(
+    coded: DataFrame, runs: DataFrame, found: DataFrame, search: PassageSearch, keep: Materializer
+) -> DataFrame:
     """Find word-for-word repeats whose seeds lead to different documents and so form no chain.
 
     A run of ``min_words`` can be repeated only if each of its windows has a shared seed. These runs
     are matched whole, except within passages that are known to be exact repeats already.
     """
-    exact = aligned.where("edits = 0").groupBy(*KEY).agg(F.collect_list(F.array("start", "end")))
-    rows = involved.join(exact.toDF(*KEY, "exact"), KEY, "left")
+    ranges = F.collect_set(F.array("start", "end"))
+    both_sides = "stack(2, doc, start, end, source, source_start, source_end) AS (doc, start, end)"
+    shared = _listed(runs).selectExpr(both_sides).groupBy("doc").agg(ranges.alias("shared"))
+    exact = found.where("edits = 0").groupBy("doc").agg(ranges.alias("exact"))
+    rows = coded.select("doc", "data").join(shared, "doc").join(exact, "doc", "left")
     windows_in_run = search.min_words - search.seeded + 1
 
-    def runs(block: pa.RecordBatch) -> list:
-        starts, hashes = [], []
-        for codes, seeds, exact in zip(block["words"], block["shared_seeds"], block["exact"]):
-            codes = np.frombuffer(codes.as_buffer(), "<u4")
-            is_shared = np.zeros(len(codes) - search.seed_words + 1, bool)
-            is_shared[seeds.values.to_numpy()] = True
-            lacks_seed = _moving_sums(is_shared, search.window) == 0
-            is_open = _moving_sums(lacks_seed, windows_in_run) == 0
-            for start, end in exact.as_py() or ():
-                is_open[start : end - search.min_words + 1] = False
-            starts.append(own := np.flatnonzero(is_open).astype(np.int32))
-            whole = window_hashes(codes, search.min_words) if len(own) else np.zeros(0, np.uint64)
-            hashes.append(whole[own].view(np.int64))
-        keys = block.select(KEY).take(np.repeat(np.arange(len(block)), list(map(len, starts))))
-        return [*keys.columns, np.concatenate(starts), np.concatenate(hashes)]
-
-    seeds = map_blocks(rows, runs, "id long, variant long, start int, seed long", by="words")
-    diagonal = [*KEY, *_SOURCE_KEY, "shift"]
-    island = F.col("start") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("start"))
-    return (
-        _later(_with_first_occurrence(seeds))
-        .withColumn("shift", F.col("source_start") - F.col("start"))
-        .withColumn("island", island)
-        .groupBy(*diagonal, "island")
-        .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
-        .selectExpr(
-            *KEY,
-            "source_id",
-            "start",
-            "end",
-            "start + shift AS source_start",
-            "end + shift AS source_end",
-            "0 AS edits",
-        )
-    )
+    def whole_runs(block: pa.RecordBatch) -> list:
+        data, bounds = as_bytes(block["data"])
+        codes, first = data.view("<u4"), bounds // 4
+
+        def fits_into(ranges: pa.Array, width: int) -> np.ndarray:
+            starts, ends = ranges.flatten().flatten().to_numpy().reshape(-1, 2).T
+            offsets = np.repeat(first[:-1], ranges.value_lengths().fill_null(0).to_numpy())
+            opened = np.bincount(offsets + starts, minlength=len(codes) + 1)
+            closed = np.bincount(offsets + ends - width + 1, minlength=len(codes) + 1)
+            return np.cumsum(opened - closed)[: len(codes) - width + 1] > 0
+
+        lacks_seed = _moving_sums(fits_into(block["shared"], search.seed_words), search.window) == 0
+        is_open = _moving_sums(lacks_seed, windows_in_run) == 0
+        starts = np.flatnonzero(is_open & ~fits_into(block["exact"], search.min_words))
+        row = np.searchsorted(first, starts, "right") - 1
+        hashes = window_hashes(codes, search.min_words)[starts]
+        seeds = as_records(SEED, hashes, starts - first[row], block["doc"].to_numpy()[row])
+        return [packed(seeds.compress(starts + search.min_words <= first[row + 1]))]
+
+    seeds = keep(map_blocks(rows, whole_runs, "data binary", by="data"))
+    whole = shared_runs(seeds, lambda rows: unpacked(rows["data"], SEED), search.min_words, keep)
+    return _listed(whole).where("doc != source")
 
 
 def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from functools import cache
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rightsledger.llm import seed_join, substring_dedup
 from rightsledger.llm.chaining import collinear_chains, edit_distance, merge_seeds
 from rightsledger.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import (
@@ -99,6 +100,57 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_real(spark, samples)
         assert edit_distance(own, source, p["edits"]) is not None
 
 
+def test_passages_are_found_wherever_their_edits_fall(spark):
+    # The passages and their edits are made up for the test.
+    chance = random.Random(2)
+    plans = [
+        (50, range(3, 50, 5)),
+        (50, range(3, 40, 4)),
+        (50, range(20, 30)),
+        (50, [1, 48]),
+        (75, range(30, 45)),
+        *((n, chance.sample(range(4, n - 4), n // 5)) for n in [*range(50, 90)] * 8),
+    ]
+    texts, expected = [], {}
+    for n, (length, places) in enumerate(plans):
+        passage = random_words(100 + n, length)
+        edited = list(passage)
+        for place in sorted(places, reverse=True):
+            kinds = [["changed"]] if n < 100 else [["changed"], [], ["added", passage[place]]]
+            edited[place : place + 1] = chance.choice(kinds)
+        texts += [text([f"a{n}"] * 9, passage, [f"b{n}"] * 9), text([f"c{n}"] * 5, edited)]
+        if min(length, len(edited)) >= max(50, 5 * plain_distance(passage, edited)):
+            expected[2 * n + 1] = 2 * n
+
+    passages = dicts(find_repeated_passages(documents(spark, list(enumerate(texts)))))
+    assert len(expected) > 200
+    assert expected.items() <= {(p["doc_id"], p["source_id"]) for p in passages}
+    for p in passages:
+        own = words_of(texts[p["doc_id"]])[p["start"] : p["end"]]
+        source = words_of(texts[p["source_id"]])[p["source_start"] : p["source_end"]]
+        assert min(len(own), len(source)) >= max(50, 5 * plain_distance(own, source))
+
+
+def test_working_in_parts_changes_nothing(spark, monkeypatch):
+    texts = [text(random_words(n + 1, 9), PASSAGE[:30], [str(n)], PASSAGE[31:60]) for n in range(9)]
+    texts += [text(random_words(n, 40), PASSAGE[:20]) for n in (10, 11)]
+    monkeypatch.setattr(seed_join, "_SHARD_SEEDS", 200)
+    monkeypatch.setattr(seed_join, "_PART_SHARDS", 2)
+    monkeypatch.setattr(substring_dedup, "_PART_MATCHES", 2)
+    found = find_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert bag(found) == bag((n, 0, 9, 69, 9, 69, 1) for n in range(1, 9))
+
+
+def test_a_passage_that_repeats_itself_is_cut_to_its_end(spark):
+    # The stuttering texts are made up for the test.
+    texts = [
+        text(["la"] * 6, ["pause"], random_words(1, 120), ["la"] * 54),
+        text(["start"], ["la"] * 130, ["end"]),
+    ]
+    cleaned = remove_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert bag(cleaned.select("text", "removed_words")) == bag([(texts[0], 0), ("start end", 130)])
+
+
 def test_odd_rows_are_cut_or_left_alone(spark):
     passage, long = text(PASSAGE), text(random_words(1, 100_000))
     before_and_after = [
