@@ -1,6 +1,6 @@
 """Joining every seed to its first occurrence. Seeds are too many for a row each: arrays travel."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsledger.llm.documents import working_tables
-from rightsledger.llm.text_arrays import as_bytes, from_bytes, map_blocks, release_memory, scramble
+from rightsledger.llm.text_arrays import (
+    as_bytes,
+    blocks,
+    from_bytes,
+    map_blocks,
+    release_memory,
+    scramble,
+)
 from rightsledger.runtime import Materializer
 
 SEED = np.dtype([("seed", "<u8"), ("start", "<i4"), ("doc", "<i8")])
@@ -46,33 +53,35 @@ def starts_group(*columns: np.ndarray) -> np.ndarray:
 
 def shared_runs(
     rows: DataFrame,
-    seeds_of: Callable[[pa.RecordBatch], np.ndarray],
+    seeds_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     width: int,
     keep: Materializer,
 ) -> DataFrame:
     """Match each repeated seed of ``width`` words with its first occurrence, in any document.
 
-    ``seeds_of`` makes ``SEED`` records from a block of ``rows``, which is sized by its ``data``.
+    ``seeds_of`` makes arrays of ``SEED`` records from a block of ``rows``, sized by its ``data``.
     Matches that touch on one diagonal are merged: words ``start:end`` of ``doc`` stand ``shift``
     words later in ``source``. Returns a stored table whose ``data`` holds these ``RUN`` records,
     sorted by ``doc`` and ``source``. All runs of a document are in one row.
     """
     spark = rows.sparkSession
-    counts = map_blocks(rows, lambda block: [[len(seeds_of(block))]], "seeds long", by="data")
+    counts = map_blocks(rows, lambda b: [list(map(len, seeds_of(b)))], "seeds long", by="data")
     needed = (counts.agg(F.sum("seeds")).first()[0] or 0) // _SHARD_SEEDS + 1
     parts = min(-(-needed // _PART_SHARDS), _MOST_PARTS)
     shards = max(-(-needed // parts), spark.sparkContext.defaultParallelism)
     ddl = ", ".join(map(" ".join, _PARCELS.items()))
 
     def hits_in(part: int) -> DataFrame:
-        def deal(block: pa.RecordBatch) -> list:
-            seeds = seeds_of(block)
-            seeds = seeds.compress(seeds["seed"] % parts == part)
-            is_repeat = _first_occurrences(seeds)[0] != np.arange(len(seeds))
-            return _parcels(seeds, seeds["seed"] // parts % shards, is_repeat).columns
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch[own] for batch in batches for own in blocks(batch["data"])):
+                for seeds in seeds_of(block):
+                    seeds = seeds.compress(seeds["seed"] % parts == part)
+                    is_repeat = _first_occurrences(seeds)[0] != np.arange(len(seeds))
+                    yield _parcels(seeds, seeds["seed"] // parts % shards, is_repeat)
+            release_memory()
 
         return (
-            map_blocks(rows, deal, ddl, by="data")
+            rows.mapInArrow(deal, ddl)
             .repartitionById(shards, F.col("shard"))
             .sortWithinPartitions("is_repeat")
             .mapInArrow(lambda batches: _hits(batches, parts * shards), ddl)

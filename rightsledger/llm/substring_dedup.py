@@ -1,6 +1,7 @@
 """Finding and removing passages that an earlier document has too, word for word or nearly."""
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 
@@ -29,6 +30,7 @@ from rightsledger.llm.text_arrays import (
     map_blocks,
     per_text,
     prepare_tasks,
+    scramble,
     window_hashes,
 )
 from rightsledger.operators.keyed import first_per_key, lookup
@@ -37,6 +39,8 @@ from rightsledger.runtime import Materializer, materialize
 _PASSAGES = "doc long, source long, start int, end int, source_start int, source_end int, edits int"
 # More matches than this are screened in several parts, one after another, to save disk.
 _PART_MATCHES, _MOST_PARTS = 1 << 21, 4
+# A task makes about this many pairs of seeds at a time.
+_BATCH_PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -87,10 +91,12 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """List the passages that a document shares with one that has a smaller id.
 
     Every seed is joined to its first occurrence in the corpus, so a passage in n documents makes n
-    matches, not n². The matches between two documents are chained and the chains aligned. Last, the
-    stretches in which all seeds repeat are checked word for word. That makes it certain that every
-    run of ``min_words`` words that an earlier document has is covered. A single seed is enough
-    for a passage with edits to be aligned.
+    matches, not n². The matches between two documents are chained and the chains aligned, even a
+    single seed. As the parts of a passage may be older than the whole, nearby seeds that lead to
+    different places are then paired, and each pair is joined to its own first occurrence. So an
+    edited passage is found if its source is the first to hold one of its seeds or of these pairs.
+    Last, the stretches in which all seeds repeat are checked word for word. That makes it certain
+    that every run of ``min_words`` words that an earlier document has is covered.
 
     Returns ``doc_id``, ``source_id``, the word ranges ``start:end`` and
     ``source_start:source_end``, and the ``edits`` between them. Passages can overlap. Repeats
@@ -129,10 +135,12 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with working_tables(docs.sparkSession) as keep:
         coded = keep(_coded(docs, search))
-        runs = shared_runs(
-            coded.select("doc", "data"), lambda rows: _seeds(rows, search), search.seed_words, keep
-        )
-        found = _passages_around(runs, coded, search, keep)
+        words = coded.select("doc", "data")
+        runs = shared_runs(words, lambda rows: [_seeds(rows, search)], search.seed_words, keep)
+        found = _passages_around(_chains(runs, search), coded, search, keep)
+        paired = shared_runs(runs, lambda rows: _seed_pairs(rows, search), search.seed_words, keep)
+        more = _passages_around(_chains(paired, search), coded, search, keep)
+        found = found.unionByName(keep(_outside(more, found)))
         found = found.unionByName(_outside(_verbatim(coded, runs, found, search, keep), found))
 
         found = lookup(found.distinct(), coded.select("doc", *KEY), ["doc"], "inner")
@@ -183,6 +191,54 @@ def _seeds(block: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
     return as_records(SEED, hashes[seeds], place[seeds], doc[seeds])
 
 
+def _seed_pairs(block: pa.RecordBatch, search: PassageSearch) -> Iterator[np.ndarray]:
+    for runs in block["data"]:
+        yield from _pairs_among(np.frombuffer(runs.as_buffer(), RUN), search)
+
+
+def _pairs_among(runs: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
+    """Make a seed of every two landmarks within ``min_words`` that no one source has side by side.
+
+    A run's landmarks are its outer seeds and those on a grid over its source, on which all holders
+    agree. A pair counts with its distance, which few documents share by chance, and also without,
+    for when words were added or dropped in between.
+    """
+    width = search.seed_words
+    counts = runs["end"] - runs["start"] - width + 1
+    run = np.repeat(np.arange(len(runs)), counts)
+    start = np.arange(len(run)) + (runs["start"] - np.cumsum(counts) + counts)[run]
+    is_first = starts_group(run)
+    is_landmark = is_first | np.roll(is_first, -1) | ((start + runs["shift"][run]) % width == 0)
+    marks, start = runs.take(run[is_landmark]), start[is_landmark]
+
+    origin = np.cumsum(starts_group(marks["doc"])) << 32
+    order = np.argsort(origin + start, kind="stable")
+    doc, source, shift, end = (marks[name][order] for name in ("doc", "source", "shift", "end"))
+    start = start[order]
+    place = origin + start
+    names = scramble(scramble(source.astype(np.uint64)) + (start + shift).astype(np.uint64))
+
+    # Landmarks that lie in one run need no pair, since the run's source has them both.
+    run_end = np.maximum.accumulate(origin + end)[place.searchsorted(place, "right") - 1]
+    nearest = place.searchsorted(run_end - width, "right")
+    counts = np.maximum(place.searchsorted(place + search.min_words) - nearest, 0)
+    by_name = np.argsort(names, kind="stable")
+    namesake = np.empty_like(by_name)
+    namesake[by_name] = np.where(starts_group(names[by_name]), -1, np.roll(by_name, 1))
+    batch = starts_group(np.cumsum(counts) // _BATCH_PAIRS)
+    for own in np.split(np.arange(len(place)), np.flatnonzero(batch)[1:]):
+        left = np.repeat(own, counts[own])
+        right = nearest[left] + np.arange(len(left)) - left.searchsorted(left)
+        is_nearest_of_name = namesake[right] < nearest[left]
+        left, right = left[is_nearest_of_name], right[is_nearest_of_name]
+        drift = abs(shift[left] - shift[right])
+        is_apart = (source[left] != source[right]) | (drift > search.leeway)
+        left, right = left[is_apart], right[is_apart]
+        loose = scramble(scramble(names[left]) + names[right])
+        spaced = scramble(loose + (place[right] - place[left]).astype(np.uint64))
+        yield as_records(SEED, np.append(loose, spaced), *np.tile([start[left], doc[left]], 2))
+
+
 def _outside(ranges: DataFrame, passages: DataFrame) -> DataFrame:
     """The ranges ``start:end`` that lie within none of their document's passages."""
     covering = passages.selectExpr("doc", "start AS covered_from", "end AS covered_to")
@@ -200,10 +256,10 @@ def _listed(runs: DataFrame) -> DataFrame:
 
 
 def _passages_around(
-    runs: DataFrame, coded: DataFrame, search: PassageSearch, keep: Materializer
+    chains: DataFrame, coded: DataFrame, search: PassageSearch, keep: Materializer
 ) -> DataFrame:
-    """Chain and align the runs. Short, lone ones are mostly stock phrases, so they are screened."""
-    chains = keep(_chains(runs, search))
+    """Align the chains. Short, lone matches are mostly stock phrases, so they are screened."""
+    chains = keep(chains)
     is_slight = F.col("chain").isNull() & (F.col("end") - F.col("start") < search.min_words)
     slight, promising = chains.where(is_slight), [chains.where(~is_slight)]
     parts = min(slight.count() // _PART_MATCHES + 1, _MOST_PARTS)
@@ -405,7 +461,7 @@ def _verbatim(
         return [packed(seeds.compress(starts + search.min_words <= first[row + 1]))]
 
     seeds = keep(map_blocks(rows, whole_runs, "data binary", by="data"))
-    whole = shared_runs(seeds, lambda rows: unpacked(rows["data"], SEED), search.min_words, keep)
+    whole = shared_runs(seeds, lambda rows: [unpacked(rows["data"], SEED)], search.min_words, keep)
     return _listed(whole).where("doc != source")
 
 

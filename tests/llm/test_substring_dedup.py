@@ -131,6 +131,31 @@ def test_passages_are_found_wherever_their_edits_fall(spark):
         assert min(len(own), len(source)) >= max(50, 5 * plain_distance(own, source))
 
 
+def test_a_passage_is_found_although_its_parts_are_older(spark):
+    # The passages and their edits are made up for the test.
+    halves, lines = PASSAGE[:80], random_words(1, 90)
+    texts = [
+        text(halves[:40]),
+        text(halves[40:]),
+        text(halves),
+        text(halves[:39], ["changed"], halves[40:]),
+        text(halves[:40], ["added"], halves[40:]),
+        text(halves[:39], ["two", "changes"], halves[41:]),
+        *(text(lines[start : start + 12]) for start in range(0, 90, 6)),
+        text(random_words(2, 7), lines),
+        text(lines[:30], ["changed"], lines[31:60], lines[61:]),
+    ]
+    passages = find_repeated_passages(documents(spark, list(enumerate(texts, 1))))
+    found = set(map(tuple, passages.collect()))
+    assert found >= {
+        (4, 3, 0, 80, 0, 80, 1),
+        (5, 3, 0, 81, 0, 80, 1),
+        (6, 3, 0, 80, 0, 80, 2),
+        (23, 22, 0, 89, 7, 97, 2),
+    }
+    assert {doc_id for doc_id, *_ in found} == {4, 5, 6, 23}
+
+
 def test_working_in_parts_changes_nothing(spark, monkeypatch):
     texts = [text(random_words(n + 1, 9), PASSAGE[:30], [str(n)], PASSAGE[31:60]) for n in range(9)]
     texts += [text(random_words(n, 40), PASSAGE[:20]) for n in (10, 11)]
