@@ -1,3 +1,5 @@
+from itertools import batched
+
 from pyspark.sql import functions as F
 
 from rightsledger.llm import line_dedup
@@ -62,6 +64,23 @@ def test_later_repeats_go_and_everything_else_stays(spark):
     assert [row["text"] for row in found[6:15]] == [*TEXTS[6:12], "", TEXTS[13], ""]
 
 
+def test_a_short_block_in_other_text_loses_only_the_chunks_that_repeat(spark):
+    sizes, trials = [2, 4, 6, 12], 100
+    texts = [
+        "\n".join(lines(f"head {own}", 6) + lines(block, size) + lines(f"tail {own}", 6))
+        for size in sizes
+        for block in lines(f"block of {size}", trials)
+        for own in lines(block, 2)
+    ]
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert bag(cleaned) == bag(plainly(spark, texts))
+
+    is_cut = [row["removed_lines"] > 0 for row in dicts(cleaned.orderBy("doc_id"))]
+    assert not any(is_cut[::2])
+    two, four, six, twelve = (sum(own) for own in batched(is_cut[1::2], trials))
+    assert two < four < six < twelve and twelve >= 95
+
+
 def test_bytes_decide_when_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "chunk_hash", lambda content: F.length(content) % 2)
     cleaned = remove_repeated_lines(documents(spark, list(enumerate(TEXTS[:13]))))
