@@ -14,7 +14,7 @@ from rightsledger.llm.exact_dedup import drop_exact_copies
 from rightsledger.llm.jaccard_join import drop_near_copies
 from rightsledger.llm.mixing import mix
 from rightsledger.llm.quality import drop_low_quality
-from rightsledger.llm.queries import SINGLE_EPOCH_MIX, mixing_levels, packing_plan, read_table
+from rightsledger.llm.queries import SINGLE_EPOCH_MIX, mixing_levels, packed_pieces, read_table
 from rightsledger.runtime import materialize
 
 
@@ -40,8 +40,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and give each of its pieces a place in a sequence."""
-    return packing_plan(docs)
+    """Encode every row, and move each of its pieces, with its token ``ids``, into a sequence."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -66,6 +66,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its place in a sequence, its ``ids`` and their checksum."""
+    pieces = cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+
+
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation's rendered text, token ids and loss mask."""
     return format_conversations(read_table(spark, folder, "conversations"), CHAT_TOKENIZER)

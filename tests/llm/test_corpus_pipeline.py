@@ -3,8 +3,10 @@
 from itertools import count, cycle
 
 import corpus_pipeline
+from rightsledger.llm.packing import assemble_sequences, cut_pieces
+from rightsledger.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_LENGTH
 from rightsledger.runtime import materialize
-from tests.llm.corpus import dicts, frame, prose, random_words, with_clashing_columns
+from tests.llm.corpus import dicts, documents, frame, prose, random_words, with_clashing_columns
 from tests.support import values
 
 
@@ -41,5 +43,17 @@ def test_the_sample_is_thinned_and_packed(spark, samples):
     assert 400 < len(ids) == len(set(ids)) < 700
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark):
+    docs = documents(spark, [(n, prose(n, size)) for n, size in enumerate([60, 200, 3000])])
+    placed = materialize(corpus_pipeline.best_fit_packing(spark, docs, ""))
+    sequences = {row["sequence_id"]: row["ids"] for row in dicts(assemble_sequences(placed))}
+    found = {
+        (p["doc_id"], p["piece"]): sequences[p["sequence_id"]][4 * p["offset"] :][: 4 * p["length"]]
+        for p in dicts(placed)
+    }
+    pieces = dicts(cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_LENGTH, END_OF_DOCUMENT))
+    assert len(pieces) > 3 and found == {(p["doc_id"], p["piece"]): p["ids"] for p in pieces}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
