@@ -6,23 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rightsledger.operators.changes import VERSION_KEY, successive_deltas
+from rightsledger.operators.changes import VERSION_KEY, new_items, successive_deltas
 from rightsledger.operators.columns import stack, widened
 from rightsledger.operators.exports import (
     EXPORT_ORDER,
+    ROW_IDENTITY,
+    ROW_ORDER,
     Export,
     first_sightings,
     items_of,
     list_exports,
+    whole_rows,
 )
 from rightsledger.operators.keyed import absent_from, last_per_key, lookup, present_in
-from rightsledger.operators.living import central_additions, faculty_additions
+from rightsledger.operators.living import central_additions, central_rows, faculty_additions
 from rightsledger.operators.reviews import SHEET_ROW_IDENTITY, answers_in, failed_answers
 from rightsledger.operators.routing import map_faculty, prepare, with_bucket
 from rightsledger.plans import common_sql as sql
 from rightsledger.plans.distribution import deliver_work
 from rightsledger.plans.imports import send_upstream
-from rightsledger.runtime import run_together
+from rightsledger.runtime import run_together, scratch
 from rightsledger.schema import FACULTY_TREE, KEY
 from rightsledger.sinks.archive import Archive
 from rightsledger.sinks.living import LivingSheets
@@ -118,20 +121,27 @@ class WeeklyCycle:
             self.data.faculty_rows().select(*VERSION_KEY),
             self.handed_out.read().select(*VERSION_KEY),
         )
-        delta = successive_deltas(items_of(self.data.dated_rows(step.exports)), known, EXPORT_ORDER)
-        work = with_bucket(prepare(delta, self.data["department_map"]))
-        if version := self.handed_out.append(work, step.tag):
+        rows = self.data.dated_rows(step.exports)
+        versions = items_of(rows.select(*VERSION_KEY, *ROW_ORDER))
+        with scratch(self.data.spark) as keep:
+            delta = _each_once(rows, keep(successive_deltas(versions, known, EXPORT_ORDER)))
+            work = with_bucket(prepare(delta, self.data["department_map"]))
+            version = self.handed_out.append(work, step.tag)
+        if version:
             deliver_work(self.handed_out.written_by(version), self.workspace, step.tag)
 
     def refresh_living_sheets(self, step: Step) -> None:
         """New rows are dated by the export that brought them; overdue ones by the step's first."""
         living, first = self.living.adopt(self.data), step.exports[0]
-        debuts = first_sightings(self.data.dated_rows(step.exports))
-        items = map_faculty(debuts, self.data["department_map"]).selectExpr(
-            "*", "export_id AS added_by_export"
-        )
-        central = central_additions(living.read(), items, F.col("retrieved_on"))
-        living.top_up(central, f"{step.tag}, central")
+        rows = self.data.dated_rows(step.exports)
+        debuts = first_sightings(rows.select(KEY, *ROW_ORDER))
+        with scratch(self.data.spark) as keep:
+            unseen = _each_once(rows, keep(new_items(debuts, central_rows(living.read()))))
+            items = map_faculty(unseen, self.data["department_map"]).selectExpr(
+                "*", "export_id AS added_by_export"
+            )
+            central = central_additions(living.read(), items, F.col("retrieved_on"))
+            living.top_up(central, f"{step.tag}, central")
 
         is_overdue = F.isnull("added_by_export")
         day = F.when(is_overdue, first.retrieved_on).otherwise(F.col("added_to_sheet_on"))
@@ -204,6 +214,11 @@ class WeeklyCycle:
         )
 
 
+def _each_once(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One whole row for each chosen line, also if that line was loaded twice."""
+    return last_per_key(whole_rows(rows, chosen), ROW_IDENTITY, KEY)
+
+
 WEEKLY_CYCLE_BACKFILL_SQL = f"""
 WITH {sql.EXPORTS}, {sql.SHEETS},
 logged AS (

@@ -1,6 +1,7 @@
 """Building small datasets and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rightsledger.runtime import today
 from rightsledger.schema import EXPORT_ROWS_SCHEMA
@@ -94,6 +95,16 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    metrics = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    written = metrics.counter("shuffleBytesWritten")
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
 @contextmanager
 def stop_before_commit(table_name: str, after_commits: int = 0):
     """Expect the block to be stopped when it's about to commit a write to the named table."""
