@@ -1,6 +1,7 @@
 """Writing workbooks, and reading the forms that other programs write."""
 
 import io
+import tracemalloc
 import zipfile
 from datetime import date
 from decimal import Decimal
@@ -106,6 +107,33 @@ def test_a_large_output_is_split_and_a_small_one_is_not(spark, write, tmp_path):
     assert len(list((tmp_path / "books").rglob("*"))) == len(manifest) + 2
 
 
+def test_a_task_holds_neither_all_rows_nor_the_whole_workbook(spark, settings, tmp_path):
+    task, peak_file = workbooks._write_staged, tmp_path / "peak"
+
+    def measured(*arguments):
+        arrow_before, arrow_bytes = pa.total_allocated_bytes(), [0]
+
+        def watched(batches):
+            for batch in batches:
+                arrow_bytes.append(pa.total_allocated_bytes() - arrow_before)
+                yield batch
+
+        tracemalloc.start()
+        yield from task(*arguments[:-1], watched(arguments[-1]))
+        peak_file.write_text(str(tracemalloc.get_traced_memory()[1] + max(arrow_bytes)))
+        tracemalloc.stop()
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    text = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, ' ', n), 512)), '')"
+    rows = spark.range(6_000).selectExpr("id", f"{text} AS text")
+    destination = Destination(str(tmp_path / "books"), F.lit("all"), F.lit(day(1)))
+    manifest = Table(spark, str(tmp_path / "manifest"))
+    with mock.patch.object(workbooks, "_write_staged", measured):
+        write_workbooks(rows, plain_sheets(rows.columns), destination, manifest)
+    assert int(peak_file.read_text()) < 6_000 * 12_800 * 3 / 4
+    assert [ids_in(path) for path in tmp_path.rglob("*.xlsx")] == [list(range(6_000))]
+
+
 def test_existing_files_are_never_touched_even_empty_ones(spark, write, tmp_path):
     for owner, name in {"É T+": "É T+", "a/b": "a%2Fb"}.items():
         folder = tmp_path / "books" / name
