@@ -94,7 +94,8 @@ class Archive:
             return keep(_unarchived(history, archive, keep)) if self._may_have_backlog else None
 
         def set_rejects_aside() -> None:
-            self.workspace.quarantine("export_rows", merges.rejects_in(dated_rows), ROW_IDENTITY)
+            rejects = merges.rejects_in(dated_rows, keep)
+            self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY)
 
         def update_archive() -> None:
             self._archive(merges.items_to_archive(states, backlog, first_export_id), late)

@@ -8,6 +8,7 @@ from rightsledger.operators import keyed
 from rightsledger.plans.backfill import WeeklyCycle
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import open_dataset
+from rightsledger.streaming.exports import stream_ingest
 from tests.support import shuffled_bytes, values, weekly_exports, write_dataset
 
 ITEMS, EXPORTS, TITLE_BYTES = 100, 24, 8_000
@@ -68,3 +69,9 @@ def test_a_crowded_filter_loses_no_row(spark, monkeypatch, words, most):
     passed = values(keyed.possibly_in(rows, rows.where("id % 10 = 0"), ["key"]), "id")
     assert set(passed) >= set(range(0, 10_000, 10))
     assert len(passed) == len(set(passed)) <= most
+
+
+def test_a_stream_leaves_repeated_rows_unshuffled(spark, repeating, all_tables_large, out):
+    data = opened(spark, repeating)
+    assert shuffled_bytes(spark, lambda: stream_ingest(spark, data, out)) < EXPORT_BYTES * EXPORTS
+    assert values(Workspace(spark, out).table("current").read()) == list(range(ITEMS))
