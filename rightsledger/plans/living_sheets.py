@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rightsledger.operators.exports import ROW_IDENTITY, first_sightings, rejected_rows
+from rightsledger.operators.exports import first_sightings
 from rightsledger.operators.living import (
     archive_additions,
     central_additions,
@@ -136,11 +136,10 @@ def update_counts(spark: SparkSession, source: Source) -> DataFrame:
 def _refresh_central(data: Dataset, workspace: Workspace, run_date: date) -> LivingSheets:
     living = LivingSheets(workspace)
     items = map_faculty(data.newest_items(), data["department_map"])
-    rejects = rejected_rows(data.newest_rows())
     run_together(
         data.spark,
         lambda: living.adopt(data).top_up(central_additions(living.read(), items, run_date)),
-        lambda: workspace.quarantine("export_rows", rejects, ROW_IDENTITY),
+        lambda: workspace.quarantine_rejects(data.newest_rows()),
     )
     return living
 

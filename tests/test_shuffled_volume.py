@@ -1,15 +1,18 @@
 """Exports mostly repeat each other, so jobs shuffle only the whole rows that they store."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rightsledger import runtime
 from rightsledger.operators import keyed
 from rightsledger.plans.backfill import WeeklyCycle
+from rightsledger.plans.living_sheets import refresh_central_sheet
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import open_dataset
 from rightsledger.streaming.exports import stream_ingest
-from tests.support import shuffled_bytes, values, weekly_exports, write_dataset
+from tests.support import bag, shuffled_bytes, values, weekly_exports, write_dataset
 
 ITEMS, EXPORTS, TITLE_BYTES = 100, 24, 8_000
 EXPORT_BYTES = ITEMS * TITLE_BYTES
@@ -75,3 +78,28 @@ def test_a_stream_leaves_repeated_rows_unshuffled(spark, repeating, all_tables_l
     data = opened(spark, repeating)
     assert shuffled_bytes(spark, lambda: stream_ingest(spark, data, out)) < EXPORT_BYTES * EXPORTS
     assert values(Workspace(spark, out).table("current").read()) == list(range(ITEMS))
+
+
+@pytest.fixture
+def check_quarantine(spark, repeating, all_tables_large, out, monkeypatch):
+    """Runs a job, and checks that it shuffles no whole export to set two of its lines aside."""
+    quarantine, volumes = Workspace.quarantine, []
+
+    def measured(*arguments):
+        volumes.append(shuffled_bytes(spark, lambda: quarantine(*arguments)))
+
+    def check(job):
+        monkeypatch.setattr(Workspace, "quarantine", measured)
+        monkeypatch.setattr(runtime, "ThreadPoolExecutor", lambda _: ThreadPoolExecutor(1))
+        job(spark, opened(spark, repeating), out)
+        assert max(volumes) < EXPORT_BYTES / 4
+        rejects = Workspace(spark, out).table("quarantine/export_rows").read()
+        assert bag(rejects.selectExpr("material_id", "quarantine_reason", "length(title)")) == bag(
+            [(None, "null_key", TITLE_BYTES), (0, "superseded_repeat", TITLE_BYTES)]
+        )
+
+    return check
+
+
+def test_topping_up_the_central_sheet_shuffles_only_the_rejects(check_quarantine):
+    check_quarantine(refresh_central_sheet)
