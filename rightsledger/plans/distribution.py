@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rightsledger.functions.filenames import dated_stem
 from rightsledger.operators.changes import snapshot_delta
 from rightsledger.operators.columns import init_workflow, sheet_columns, stack
-from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
 from rightsledger.operators.naming import next_free_names, taken_numbers
 from rightsledger.operators.routing import prepare, with_bucket
 from rightsledger.plans import common_sql as sql
@@ -111,7 +110,7 @@ def hand_out(
         data.spark,
         lambda: workspace.store("work_list", delta),
         lambda: report_skipped_sheets(data, workspace, "skipped_earlier_hand_outs"),
-        lambda: workspace.quarantine("export_rows", rejected_rows(rows), ROW_IDENTITY),
+        lambda: workspace.quarantine_rejects(rows),
     )
     return _deliver_work_list(workspace)
 

@@ -8,6 +8,7 @@ import pytest
 from rightsledger import runtime
 from rightsledger.operators import keyed
 from rightsledger.plans.backfill import WeeklyCycle
+from rightsledger.plans.distribution import distribute_export
 from rightsledger.plans.living_sheets import refresh_central_sheet
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import open_dataset
@@ -103,3 +104,7 @@ def check_quarantine(spark, repeating, all_tables_large, out, monkeypatch):
 
 def test_topping_up_the_central_sheet_shuffles_only_the_rejects(check_quarantine):
     check_quarantine(refresh_central_sheet)
+
+
+def test_handing_out_work_shuffles_only_the_rejects(check_quarantine):
+    check_quarantine(distribute_export)
