@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rightsledger.functions.text import quoted
 from rightsledger.operators.columns import sheet_columns, stack
-from rightsledger.operators.exports import ROW_IDENTITY, rejected_rows
 from rightsledger.operators.keyed import first_per_key, lookup
 from rightsledger.operators.living import archive_additions, central_additions, faculty_additions
 from rightsledger.operators.routing import map_faculty
@@ -60,7 +59,7 @@ def refresh_living_workbooks(
     if from_archive:
         additions = archive_additions(living, data.stored("archive"), run_date)
     else:
-        workspace.quarantine("export_rows", rejected_rows(data.newest_rows()), ROW_IDENTITY)
+        workspace.quarantine_rejects(data.newest_rows())
         items = map_faculty(data.newest_items(), data["department_map"])
         central = central_additions(living, items, run_date)
         additions = stack(central, faculty_additions(stack(living, central), run_date))

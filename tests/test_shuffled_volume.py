@@ -9,7 +9,8 @@ from rightsledger import runtime
 from rightsledger.operators import keyed
 from rightsledger.plans.backfill import WeeklyCycle
 from rightsledger.plans.distribution import distribute_export
-from rightsledger.plans.living_sheets import refresh_central_sheet
+from rightsledger.plans.living_sheets import refresh_central_sheet, refresh_living_sheets
+from rightsledger.plans.living_workbooks import refresh_living_workbooks
 from rightsledger.sinks.workspace import Workspace
 from rightsledger.sources.dataset import open_dataset
 from rightsledger.streaming.exports import stream_ingest
@@ -108,3 +109,8 @@ def test_topping_up_the_central_sheet_shuffles_only_the_rejects(check_quarantine
 
 def test_handing_out_work_shuffles_only_the_rejects(check_quarantine):
     check_quarantine(distribute_export)
+
+
+@pytest.mark.parametrize("job", [refresh_living_sheets, refresh_living_workbooks])
+def test_refreshing_all_sheets_shuffles_only_the_rejects(check_quarantine, job):
+    check_quarantine(job)
