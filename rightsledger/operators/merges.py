@@ -191,13 +191,15 @@ def upsert(current: DataFrame, items: DataFrame, null_safe: bool = True) -> Data
     return pairs.selectExpr(*map(merged, old.columns), action)
 
 
-def first_unlogged(dated_rows: DataFrame, history: DataFrame) -> DataFrame:
+def first_unlogged(
+    dated_rows: DataFrame, history: DataFrame, keep: Materializer = materialize
+) -> DataFrame:
     """The first row of every state that the history lacks, found on the narrow columns alone."""
     slim = items_of(dated_rows.select(*STATE_KEY, *ROW_ORDER, "retrieved_on"))
     logged = _held_since(history, STATE_KEY, "logged_since")
     firsts = first_per_key(slim, STATE_KEY, *EXPORT_ORDER)
     wanted = lookup(firsts, logged, STATE_KEY, "left_anti", TRACKED, "logged_since <= retrieved_on")
-    return dated_rows.join(wanted, list(ROW_IDENTITY), "left_semi")
+    return whole_rows(dated_rows, keep(wanted.select(*ROW_IDENTITY).distinct()))
 
 
 def unlogged_states(states: DataFrame, history: DataFrame, null_safe: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from rightsledger import runtime
 from rightsledger.operators import keyed
+from rightsledger.plans.archiving import append_history, replay_exports
 from rightsledger.plans.backfill import WeeklyCycle
 from rightsledger.plans.distribution import distribute_export
 from rightsledger.plans.living_sheets import refresh_central_sheet, refresh_living_sheets
@@ -114,3 +115,10 @@ def test_handing_out_work_shuffles_only_the_rejects(check_quarantine):
 @pytest.mark.parametrize("job", [refresh_living_sheets, refresh_living_workbooks])
 def test_refreshing_all_sheets_shuffles_only_the_rejects(check_quarantine, job):
     check_quarantine(job)
+
+
+@pytest.mark.parametrize("job", [replay_exports, append_history])
+def test_a_replay_leaves_repeated_rows_unshuffled(spark, repeating, all_tables_large, out, job):
+    data = opened(spark, repeating)
+    assert shuffled_bytes(spark, lambda: job(spark, data, out)) < EXPORT_BYTES * EXPORTS / 2
+    assert values(Workspace(spark, out).table("item_history").read()) == list(range(ITEMS))
