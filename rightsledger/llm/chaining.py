@@ -115,8 +115,9 @@ def edit_distance(left: list, right: list, limit: int) -> int | None:
     """The fewest words to insert, delete or replace, or None if that is more than ``limit``."""
     if left == right:
         return 0
-    for edits, front in enumerate(_wavefronts(left, right, limit)):
-        if front.get(len(right) - len(left)) == len(left):
+    shift = len(right) - len(left)
+    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
+        if shift in shifts and front[shift - shifts.start] == len(left):
             return edits
     return None
 
@@ -136,10 +137,11 @@ def _with_ends(passage: Match, back: tuple[int, int, int], on: tuple[int, int, i
 def _best_prefixes(left: list, right: list, limit: int) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and the edits between them."""
     best_gain, best = 0, (0, 0, 0)
-    for edits, front in enumerate(_wavefronts(left, right, limit)):
-        for shift, reached in front.items():
-            if (gain := reached + min(shift, 0) - _EDIT_PRICE * edits) > best_gain:
-                best_gain, best = gain, (reached, reached + shift, edits)
+    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
+        if max(front) - _EDIT_PRICE * edits > best_gain:
+            for shift, reached in zip(shifts, front):
+                if (gain := reached + min(shift, 0) - _EDIT_PRICE * edits) > best_gain:
+                    best_gain, best = gain, (reached, reached + shift, edits)
         if min(len(left), len(right)) - _EDIT_PRICE * (edits + 1) <= best_gain:
             break
     return best
@@ -151,29 +153,47 @@ def _loose_ends(left: list, right: list, widest_gap: int) -> list[tuple[int, int
     Those are left out that get no further in either text than others do with no more edits.
     """
     ends = [(0, 0, 0)]
-    for edits, front in enumerate(_wavefronts(left, right, max(len(left), len(right)) // 2)):
-        for own, other in sorted(((n, n + shift) for shift, n in front.items()), reverse=True):
-            if own and other and left[own - 1] == right[other - 1] and max(own, other) >= 2 * edits:
-                if not any(own <= end[0] and other <= end[1] for end in reversed(ends)):
-                    ends.append((own, other, edits))
-        if edits - ends[-1][2] >= widest_gap:
+    # An end that is half equal has as many equal words as edits, and stops at a shared word.
+    shared = set(left).intersection(right)
+    stops = [[n for n, word in enumerate(text, 1) if word in shared] for text in (left, right)]
+    limit = min(max(len(left), len(right)) // 2, *map(len, stops))
+    # For each length in ``left``, how far into ``right`` the ends of at least that length get.
+    furthest = [0] * (len(left) + 1)
+    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
+        further = [
+            (own, own + shift)
+            for shift, own in zip(shifts, front)
+            if own + shift > furthest[own] and own and left[own - 1] == right[own + shift - 1]
+        ]
+        for own, other in sorted(further, reverse=True):
+            if other > furthest[own] and (own >= 2 * edits or other >= 2 * edits):
+                ends.append((own, other, edits))
+                while own >= 0 and furthest[own] < other:
+                    furthest[own] = other
+                    own -= 1
+        if edits - ends[-1][2] >= widest_gap or shared and furthest[stops[0][-1]] == stops[1][-1]:
             break
     return ends
 
 
-def _wavefronts(left: list, right: list, limit: int) -> Iterator[dict[int, int]]:
-    """For 0 to ``limit`` edits, how far into ``left`` each diagonal gets (Ukkonen, 1985)."""
-    front, size, other_size = {0: -1}, len(left), len(right)
+def _wavefronts(left: list, right: list, limit: int) -> Iterator[tuple[range, list[int]]]:
+    """For 0 to ``limit`` edits, diagonals and how far into ``left`` they get (Ukkonen, 1985)."""
+    size, other_size = len(left), len(right)
+    left, right = [*left, object()], [*right, object()]
+    shifts, front = range(1), [-1]
     for edits in range(limit + 1):
-        before, front = front.get, {}
-        for shift in range(-min(edits, size), min(edits, other_size) + 1):
-            reached = before(shift, -1) + 1
-            if (deleted := before(shift + 1, -1) + 1) > reached:
-                reached = deleted
-            if (inserted := before(shift - 1, 0)) > reached:
-                reached = inserted
-            last = size if size + shift < other_size else other_size - shift
-            while reached < last and left[reached] == right[reached + shift]:
+        lowest, shifts = shifts.start, range(-min(edits, size), min(edits, other_size) + 1)
+        before, front = [-1] * (1 + lowest - shifts.start) + front + [-1, -1], []
+        for shift, reached, replaced, deleted in zip(shifts, before, before[1:], before[2:]):
+            if replaced >= reached:
+                reached = replaced + 1
+            if deleted >= reached:
+                reached = deleted + 1
+            if reached > size:
+                reached = size
+            if reached + shift > other_size:
+                reached = other_size - shift
+            while left[reached] == right[reached + shift]:
                 reached += 1
-            front[shift] = reached if reached < last else last
-        yield front
+            front.append(reached)
+        yield shifts, front

@@ -5,7 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rightsledger.llm import seed_join, substring_dedup
-from rightsledger.llm.chaining import collinear_chains, edit_distance, merge_seeds
+from rightsledger.llm.chaining import (
+    Match,
+    collinear_chains,
+    edit_distance,
+    extensions,
+    merge_seeds,
+)
 from rightsledger.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -57,6 +63,23 @@ def test_the_first_chain_is_the_best_there_is(seeds):
     assert sorted(sum(others, best)) == matches
 
 
+def test_loose_ends_are_not_searched_beyond_the_last_shared_word():
+    compared = []
+
+    class Word(int):
+        __hash__ = int.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return int.__eq__(self, other)
+
+    own = list(map(Word, [*range(9), *range(100, 190)]))
+    source = list(map(Word, [*range(9), *range(200, 290)]))
+    match = Match(0, 4, 0, 4)
+    assert extensions(own, source, match, 96, 25) == [Match(0, 9, 0, 9), match]
+    assert len(compared) < len(own)
+
+
 def test_passages_are_aligned_through_edits(spark):
     edited = PASSAGE[:30] + ["changed"] + PASSAGE[31:70]
     edited += PASSAGE[72:120] + ["added"] + PASSAGE[120:]
