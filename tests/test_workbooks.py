@@ -134,6 +134,21 @@ def test_a_task_holds_neither_all_rows_nor_the_whole_workbook(spark, settings, t
     assert [ids_in(path) for path in tmp_path.rglob("*.xlsx")] == [list(range(6_000))]
 
 
+def test_no_task_gets_more_than_a_sheet_however_narrow_the_session(spark, settings, write):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    task = workbooks._write_staged
+
+    def one_workbook_at_most(*arguments):
+        records = list(task(*arguments))
+        assert len(records) <= 1
+        yield from records
+
+    size = 10_000 * (spark.sparkContext.defaultParallelism + 2)
+    with mock.patch.object(workbooks, "_write_staged", one_workbook_at_most):
+        files = write(spark.range(size).selectExpr("id", "'a' AS owner"), rows_per_workbook=10_000)
+    assert sum(file.row_count for file in files.collect()) == size
+
+
 def test_existing_files_are_never_touched_even_empty_ones(spark, write, tmp_path):
     for owner, name in {"É T+": "É T+", "a/b": "a%2Fb"}.items():
         folder = tmp_path / "books" / name
