@@ -1,12 +1,21 @@
-"""From the seeds that two texts share to aligned passages: merge, chain, align."""
+"""From the seeds that two texts share to aligned passages: merge, chain, align.
+
+Many pairs of texts are aligned at once. Their words stand in one array of codes, and a table of
+matches or ranges in that array has a row per field of :class:`Match` and a column per match.
+"""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # At a passage's loose ends, an edit is accepted only for more than this many words gained.
 _EDIT_PRICE = 3
+# This many ranges are aligned side by side, and about this many extensions ranked at a time.
+_BATCH_RANGES, _BATCH_OPTIONS = 1 << 11, 1 << 16
+# Along a stretch of equal words, this many are compared at a time.
+_STRIDE = 32
 
 
 class Match(NamedTuple):
@@ -20,7 +29,7 @@ class Match(NamedTuple):
 
     @property
     def length(self) -> int:
-        return min(self.end - self.start, self.source_end - self.source_start)
+        return np.minimum(self.end - self.start, self.source_end - self.source_start)
 
 
 class PrefixMaximum:
@@ -85,115 +94,255 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list
             yield chain[::-1]
 
 
-def align(words: list, source: list, chain: Sequence[Match], max_edits: int) -> Iterator[Match]:
-    """Close a chain's gaps, break it where one takes over ``max_edits``, and extend the ends."""
-    passage = chain[0]
-    for match in chain[1:]:
-        gaps = words[passage.end : match.start], source[passage.source_end : match.source_start]
-        edits = edit_distance(*gaps, max_edits)
-        if edits is None:
-            yield _extended(words, source, passage, max_edits)
-            passage = match
-        else:
-            passage = passage._replace(
-                end=match.end, source_end=match.source_end, edits=passage.edits + edits
-            )
-    yield _extended(words, source, passage, max_edits)
+def may_chain(matches: np.ndarray, is_first: np.ndarray, gap_cost: float) -> np.ndarray:
+    """False for matches that :func:`collinear_chains` is sure to leave alone.
+
+    The matches of each pair of texts are sorted, and begin where ``is_first``. One can follow only
+    if an earlier one ends before it in the source, and all earlier ones would pay for the gap.
+    """
+    start, end, source_start, source_end = matches[:4].astype(np.int64)
+    origin = np.cumsum(is_first) << 34
+
+    def most_before(values: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.append(-1 << 62, origin + values))[:-1] - origin
+
+    matched = np.cumsum(end - start) - (end - start)
+    matched -= np.maximum.accumulate(matched * is_first)
+    skipped = start + source_start - most_before(end + source_end, origin)
+    may_follow = (-most_before(-source_end, origin) <= source_start) & ~is_first
+    may_follow &= gap_cost * skipped < matched + 1
+    followers = np.where(may_follow, source_start, -1)
+    return may_follow | (source_end <= most_before(followers[::-1], -origin[::-1])[::-1])
+
+
+def mirrored(codes: np.ndarray) -> np.ndarray:
+    """The codes and their mirror image, in which the words before a match are read forwards."""
+    return np.concatenate([codes, codes[::-1], np.zeros(_STRIDE, codes.dtype)])
+
+
+def surroundings(matches: np.ndarray, reach: int, bounds: np.ndarray) -> np.ndarray:
+    """The matches' ranges with up to ``reach`` more words at either end, within ``bounds``."""
+    wider = matches[:4] + np.array([[-reach], [reach]] * 2)
+    return wider.clip(bounds[[0, 0, 2, 2]], bounds[[1, 1, 3, 3]])
+
+
+def align(
+    words: np.ndarray, matches: np.ndarray, chain: np.ndarray, bounds: np.ndarray, max_edits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Close each chain's gaps, break it where one takes over ``max_edits``, and extend the ends.
+
+    ``words`` are :func:`mirrored`. ``chain`` numbers each match's chain, whose passages stay within
+    its ``bounds``. Returns the passages and their chains.
+    """
+    later = np.flatnonzero(chain[1:] == chain[:-1]) + 1
+    left, right = matches[:, later - 1], matches[:, later]
+    gaps = np.stack([left[1], right[0], left[3], right[2]])
+    edits = np.full(len(chain), -1)
+    edits[later] = _edit_distances(words, gaps, max_edits)
+    first = np.flatnonzero(edits < 0)
+    passages, chain = matches[:, first], chain[first]
+    passages[1:4:2] = matches[1:4:2, np.roll(edits < 0, -1)]
+    passages[4] = np.add.reduceat(np.maximum(edits, 0), first)
+    ends = _best_prefixes(words, _flanks(words, passages, bounds[:, chain]), max_edits)
+    return _with_ends(passages, *np.hsplit(ends, 2)), chain
+
+
+def ranked_extensions(
+    words: np.ndarray,
+    matches: np.ndarray,
+    bounds: np.ndarray,
+    widest_gaps: np.ndarray,
+    accepts: Callable[[Match], np.ndarray],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The accepted ways to extend each match within its ``bounds``, the best one first.
+
+    Yields them for some whole matches at a time, with the number of the match for each.
+    """
+    for batch in _batches(matches.shape[1], _BATCH_RANGES):
+        own, gaps = matches.take(batch, 1), np.tile(widest_gaps[batch], 2)
+        ends, counts = _loose_ends(words, _flanks(words, own, bounds.take(batch, 1)), gaps)
+        for match, back, on in _pairs_of_ends(counts):
+            options = _with_ends(own.take(match, 1), ends.take(back, 1), ends.take(on, 1))
+            is_accepted = accepts(Match(*options))
+            options, match = options.compress(is_accepted, 1), match[is_accepted]
+            order = np.lexsort([_EDIT_PRICE * options[4] - Match(*options).length, match])
+            yield options.take(order, 1), batch[match[order]]
 
 
 def extensions(words: list, source: list, match: Match, reach: int, widest_gap: int) -> list[Match]:
-    """The ways to extend a match by up to ``reach`` words at either end, the best one first."""
-    sides = (words, match.start, match.end), (source, match.source_start, match.source_end)
-    before = (text[max(start - reach, 0) : start][::-1] for text, start, _ in sides)
-    after = (text[end : end + reach] for text, _, end in sides)
-    ends = product(_loose_ends(*before, widest_gap), _loose_ends(*after, widest_gap))
-    options = (_with_ends(match, back, on) for back, on in ends)
-    return sorted(options, key=lambda option: _EDIT_PRICE * option.edits - option.length)
+    """The ways to extend one match by up to ``reach`` words at either end, the best one first."""
+    codes, texts = _side_by_side(words, source)
+    origin = np.array([0, 0, len(words), len(words), 0])
+    matches = (origin + match)[:, None]
+    bounds, gaps = surroundings(matches, reach, texts), np.array([widest_gap])
+    ranked = ranked_extensions(codes, matches, bounds, gaps, lambda way: way.length >= 0)
+    return list(map(Match._make, (next(ranked)[0].T - origin).tolist()))
 
 
 def edit_distance(left: list, right: list, limit: int) -> int | None:
     """The fewest words to insert, delete or replace, or None if that is more than ``limit``."""
-    if left == right:
-        return 0
-    shift = len(right) - len(left)
-    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
-        if shift in shifts and front[shift - shifts.start] == len(left):
-            return edits
-    return None
-
-
-def _extended(words: list, source: list, passage: Match, max_edits: int) -> Match:
-    start, end, source_start, source_end, _ = passage
-    back = _best_prefixes(words[:start][::-1], source[:source_start][::-1], max_edits)
-    return _with_ends(passage, back, _best_prefixes(words[end:], source[source_end:], max_edits))
-
-
-def _with_ends(passage: Match, back: tuple[int, int, int], on: tuple[int, int, int]) -> Match:
-    start, end, source_start, source_end, edits = passage
-    edits += back[2] + on[2]
-    return Match(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
-
-
-def _best_prefixes(left: list, right: list, limit: int) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that align best, and the edits between them."""
-    best_gain, best = 0, (0, 0, 0)
-    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
-        if max(front) - _EDIT_PRICE * edits > best_gain:
-            for shift, reached in zip(shifts, front):
-                if (gain := reached + min(shift, 0) - _EDIT_PRICE * edits) > best_gain:
-                    best_gain, best = gain, (reached, reached + shift, edits)
-        if min(len(left), len(right)) - _EDIT_PRICE * (edits + 1) <= best_gain:
-            break
+    edits = _edit_distances(*_side_by_side(left, right), limit).item()
+    return edits if edits >= 0 else None
+
+
+def running_maximum(rows: np.ndarray) -> np.ndarray:
+    """``np.maximum.accumulate`` by doubling, which is much quicker down a few long rows."""
+    rows, step = rows.copy(), 1
+    while step < len(rows):
+        rows[step:] = np.maximum(rows[step:], rows[:-step])
+        step *= 2
+    return rows
+
+
+def _side_by_side(left: list, right: list) -> tuple[np.ndarray, np.ndarray]:
+    numbers: dict = {}
+    codes = np.array([numbers.setdefault(word, len(numbers)) for word in [*left, *right]], "<u4")
+    return mirrored(codes), np.array([[0], [len(left)], [len(left)], [len(codes)]])
+
+
+def _flanks(words: np.ndarray, matches: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The ranges before all matches, in the mirror image, and then the ranges after them."""
+    before = np.stack([matches[0], bounds[0], matches[2], bounds[2]])
+    after = np.stack([matches[1], bounds[1], matches[3], bounds[3]])
+    return np.hstack([len(words) - _STRIDE - before, after])
+
+
+def _pairs_of_ends(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From the ends of each of the :func:`_flanks`, index a match, an end before and one after."""
+    first_back, first_on = np.split(np.cumsum(counts) - counts, 2)
+    backs, ons = np.split(counts, 2)
+    counts = backs * ons
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _BATCH_OPTIONS)) + 1
+    for own in np.split(np.arange(len(counts)), cuts):
+        match = np.repeat(own, counts[own])
+        skipped = np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
+        back, on = np.divmod(np.arange(len(match)) - skipped, ons[match])
+        yield match, first_back[match] + back, first_on[match] + on
+
+
+def _with_ends(passages: np.ndarray, back: np.ndarray, on: np.ndarray) -> np.ndarray:
+    return passages + np.stack([-back[0], on[0], -back[1], on[1], back[2] + on[2]])
+
+
+def _edit_distances(words: np.ndarray, ranges: np.ndarray, limit: int) -> np.ndarray:
+    """The edits between the two sides of each range, or -1 if they are more than ``limit``."""
+    size, other_size = ranges[1::2] - ranges[::2]
+    limits = np.where(abs(other_size - size) <= limit, limit, 0)
+    distances = np.full(len(size), -1)
+    for edits, pairs, shifts, front in _wavefronts(words, ranges, limits):
+        is_through = (front == size[pairs]) & (front + shifts == other_size[pairs])
+        done = pairs[is_through.any(axis=0)]
+        distances[done] = limits[done] = edits
+    return distances
+
+
+def _best_prefixes(words: np.ndarray, ranges: np.ndarray, limit: int) -> np.ndarray:
+    """For each range, the lengths of the two prefixes that align best, and their edits."""
+    shorter = Match(*ranges).length
+    limits, best_gain = np.full_like(shorter, limit), np.zeros_like(shorter)
+    best = np.zeros((3, len(shorter)), np.int32)
+    for edits, pairs, shifts, front in _wavefronts(words, ranges, limits):
+        gains = front + (np.minimum(shifts, 0) - _EDIT_PRICE * edits)
+        column = np.flatnonzero(gains.max(axis=0) > best_gain[pairs])
+        row, better = gains[:, column].argmax(axis=0), pairs[column]
+        best_gain[better], reached = gains[row, column], front[row, column]
+        best[:, better] = np.broadcast_arrays(reached, reached + row - edits, edits)
+        limits[pairs[shorter[pairs] - _EDIT_PRICE * (edits + 1) <= best_gain[pairs]]] = edits
     return best
 
 
-def _loose_ends(left: list, right: list, widest_gap: int) -> list[tuple[int, int, int]]:
+def _loose_ends(
+    words: np.ndarray, ranges: np.ndarray, widest_gaps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and edits of the prefixes that end in equal words and are at least half equal.
 
     Those are left out that get no further in either text than others do with no more edits.
+    Returns the ends of one range after another, and how many each has.
     """
-    ends = [(0, 0, 0)]
     # An end that is half equal has as many equal words as edits, and stops at a shared word.
-    shared = set(left).intersection(right)
-    stops = [[n for n, word in enumerate(text, 1) if word in shared] for text in (left, right)]
-    limit = min(max(len(left), len(right)) // 2, *map(len, stops))
-    # For each length in ``left``, how far into ``right`` the ends of at least that length get.
-    furthest = [0] * (len(left) + 1)
-    for edits, (shifts, front) in enumerate(_wavefronts(left, right, limit)):
-        further = [
-            (own, own + shift)
-            for shift, own in zip(shifts, front)
-            if own + shift > furthest[own] and own and left[own - 1] == right[own + shift - 1]
-        ]
-        for own, other in sorted(further, reverse=True):
-            if other > furthest[own] and (own >= 2 * edits or other >= 2 * edits):
-                ends.append((own, other, edits))
-                while own >= 0 and furthest[own] < other:
-                    furthest[own] = other
-                    own -= 1
-        if edits - ends[-1][2] >= widest_gap or shared and furthest[stops[0][-1]] == stops[1][-1]:
-            break
-    return ends
-
-
-def _wavefronts(left: list, right: list, limit: int) -> Iterator[tuple[range, list[int]]]:
-    """For 0 to ``limit`` edits, diagonals and how far into ``left`` they get (Ukkonen, 1985)."""
-    size, other_size = len(left), len(right)
-    left, right = [*left, object()], [*right, object()]
-    shifts, front = range(1), [-1]
-    for edits in range(limit + 1):
-        lowest, shifts = shifts.start, range(-min(edits, size), min(edits, other_size) + 1)
-        before, front = [-1] * (1 + lowest - shifts.start) + front + [-1, -1], []
-        for shift, reached, replaced, deleted in zip(shifts, before, before[1:], before[2:]):
-            if replaced >= reached:
-                reached = replaced + 1
-            if deleted >= reached:
-                reached = deleted + 1
-            if reached > size:
-                reached = size
-            if reached + shift > other_size:
-                reached = other_size - shift
-            while left[reached] == right[reached + shift]:
-                reached += 1
-            front.append(reached)
-        yield shifts, front
+    shared, stops = _shared_words(words, ranges)
+    most_edits = np.minimum((ranges[1::2] - ranges[::2]).max(axis=0) // 2, shared.min(axis=0))
+    limits = np.minimum(most_edits, widest_gaps)
+    found = [np.broadcast_arrays(np.arange(len(limits)), 0, 0, 0)]
+    for edits, pairs, shifts, front in _wavefronts(words, ranges, limits):
+        if edits == 0:
+            # For each diagonal, up to where the ends so far get at least as far in both texts.
+            beaten = np.zeros_like(front)
+        own = words.take(front + (ranges[0, pairs] - 1), mode="clip")
+        is_end = own == words.take(front + shifts + (ranges[2, pairs] - 1), mode="clip")
+        is_end &= (front > beaten) & (front >= 2 * edits - np.maximum(shifts, 0))
+        above = running_maximum((front * is_end)[::-1])[::-1]
+        below = running_maximum((front + shifts) * is_end) - shifts
+        is_end[:-1] &= front[:-1] > above[1:]
+        is_end[1:] &= front[1:] >= below[:-1]
+
+        row, column = np.divmod(np.flatnonzero(is_end), len(pairs))
+        pair, size = pairs[column], front[row, column]
+        found.append(np.broadcast_arrays(pair, size, size + row - edits, edits))
+        limits[pair] = np.minimum(most_edits[pair], edits + widest_gaps[pair])
+        limits[pair[(size == stops[0, pair]) & (size + row - edits == stops[1, pair])]] = edits
+        beaten = np.maximum(beaten, np.maximum(above, below)).compress(limits[pairs] > edits, 1)
+        beaten = np.vstack([beaten[0], beaten, beaten[-1] - 1])
+    pair, *ends = map(np.concatenate, zip(*found))
+    return np.array(ends, np.int32).take(np.argsort(pair, kind="stable"), 1), np.bincount(pair)
+
+
+def _shared_words(words: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """For both sides of each range, how many words the other has too, and where the last ends.
+
+    These are upper bounds, since words are told apart by only twelve bits of their codes.
+    """
+    result = np.zeros((2, 2, ranges.shape[1]), np.int32)
+    for pairs in _batches(ranges.shape[1], _BATCH_RANGES // 8 + 1):
+        start, end = ranges[::2, pairs, None], ranges[1::2, pairs, None]
+        place = np.arange((end - start).max(), dtype=np.int32)
+        is_inside = place < end - start
+        slots = (words.take(start + place, mode="clip") & 4095) * is_inside
+        slots = slots + (np.arange(len(pairs))[:, None] << 12)
+        has = np.zeros((2, len(pairs) << 12), bool)
+        has[0][slots[0]] = has[1][slots[1]] = True
+        is_shared = np.stack([has[1].take(slots[0]), has[0].take(slots[1])]) & is_inside
+        result[..., pairs] = is_shared.sum(2), (is_shared * (place + 1)).max(2, initial=0)
+    return result
+
+
+def _batches(count: int, size: int) -> Iterator[np.ndarray]:
+    return (np.arange(first, min(first + size, count)) for first in range(0, count, size))
+
+
+def _wavefronts(words: np.ndarray, ranges: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+    """Edit by edit, how far into its first side each diagonal of a range gets (Ukkonen, 1985).
+
+    Yields the edits, the numbers of some ranges, the diagonals, and a table of diagonals by ranges,
+    negative where a range lacks the diagonal. A range is dropped at its entry in ``limits``, which
+    the caller may change on the way.
+    """
+    strides = np.lib.stride_tricks.sliding_window_view(words, _STRIDE)
+    sizes = (ranges[1::2] - ranges[::2]).astype(np.int32)
+    for pairs in _batches(len(limits), _BATCH_RANGES):
+        edits, front = 0, np.zeros((1, len(pairs)), np.int32)
+        while len(pairs):
+            shifts = np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
+            size, other_size = sizes.take(pairs, 1)
+            last = np.minimum(size, other_size - shifts)
+            last[shifts < -size] = -1
+            front = np.minimum(front, last, order="C")
+            own, other = front + ranges[0, pairs], front + shifts + ranges[2, pairs]
+            is_equal = words.take(own, mode="clip") == words.take(other, mode="clip")
+            cells = np.flatnonzero(is_equal & (front < last))
+            own, other, room = own.take(cells), other.take(cells), (last - front).take(cells)
+            while len(cells):
+                differs = strides[own] != strides[other]
+                differs[:, -1] = True
+                equal = np.minimum(differs.argmax(axis=1), room)
+                front.ravel()[cells] += equal
+                on = np.flatnonzero(equal == _STRIDE - 1)
+                cells, room = cells[on], (room - equal)[on]
+                own, other = (own + equal)[on], (other + equal)[on]
+            yield edits, pairs, shifts, front
+
+            is_open = limits[pairs] > edits
+            edits, pairs = edits + 1, pairs[is_open]
+            before = np.full((len(front) + 4, len(pairs)), -1, np.int32)
+            before[2:-2] = front.compress(is_open, 1)
+            front = np.maximum(before[:-2], np.maximum(before[1:-1], before[2:]) + 1)

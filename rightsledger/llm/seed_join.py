@@ -24,6 +24,10 @@ from rightsledger.runtime import Materializer
 SEED = np.dtype([("seed", "<u8"), ("start", "<i4"), ("doc", "<i8")])
 _HIT = np.dtype([("start", "<i4"), ("shift", "<i4"), ("doc", "<i8"), ("source", "<i8")])
 RUN = np.dtype([*_HIT.descr, ("end", "<i4")])
+_DIAGONAL = np.dtype(_HIT.descr[1:])
+
+# Says which seeds are wanted, given for each of them any hash on which equal seeds agree.
+InPart = Callable[[np.ndarray], np.ndarray]
 
 # A task holds about this many seeds.
 _SHARD_SEEDS = 1 << 20
@@ -51,33 +55,52 @@ def starts_group(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order and their indices, stably. A plain sort is far quicker than argsort."""
+    hashes, low_bits = np.ascontiguousarray(hashes), np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        by_low_bits = np.argsort(hashes, kind="stable")
+        return hashes[by_low_bits], order[by_low_bits]
+    return hashes, order
+
+
 def shared_runs(
     rows: DataFrame,
-    seeds_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    seeds_of: Callable[[pa.RecordBatch, InPart], Iterable[np.ndarray]],
+    count: int,
     width: int,
     keep: Materializer,
 ) -> DataFrame:
     """Match each repeated seed of ``width`` words with its first occurrence, in any document.
 
-    ``seeds_of`` makes arrays of ``SEED`` records from a block of ``rows``, sized by its ``data``.
+    ``seeds_of`` makes arrays of one part's ``SEED`` records from a block of ``rows``, sized by its
+    ``data``. The ``count`` of all seeds only sets the number of parts and tasks.
     Matches that touch on one diagonal are merged: words ``start:end`` of ``doc`` stand ``shift``
     words later in ``source``. Returns a stored table whose ``data`` holds these ``RUN`` records,
     sorted by ``doc`` and ``source``. All runs of a document are in one row.
     """
     spark = rows.sparkSession
-    counts = map_blocks(rows, lambda b: [list(map(len, seeds_of(b)))], "seeds long", by="data")
-    needed = (counts.agg(F.sum("seeds")).first()[0] or 0) // _SHARD_SEEDS + 1
+    needed = count // _SHARD_SEEDS + 1
     parts = min(-(-needed // _PART_SHARDS), _MOST_PARTS)
     shards = max(-(-needed // parts), spark.sparkContext.defaultParallelism)
     ddl = ", ".join(map(" ".join, _PARCELS.items()))
 
     def hits_in(part: int) -> DataFrame:
+        def in_part(hashes: np.ndarray) -> np.ndarray:
+            return (hashes & 0xFFFF) * parts >> 16 == part
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch[own] for batch in batches for own in blocks(batch["data"])):
-                for seeds in seeds_of(block):
-                    seeds = seeds.compress(seeds["seed"] % parts == part)
-                    is_repeat = _first_occurrences(seeds)[0] != np.arange(len(seeds))
-                    yield _parcels(seeds, seeds["seed"] // parts % shards, is_repeat)
+                for seeds in seeds_of(block, in_part):
+                    is_repeat = np.zeros(len(seeds), bool)
+                    is_repeat[_repeats(seeds, *sorted_hashes(seeds["seed"]))[0]] = True
+                    yield _parcels(seeds, (seeds["seed"] & 0xFFFFFFFF) * shards >> 32, is_repeat)
             release_memory()
 
         return (
@@ -103,18 +126,20 @@ def _parcels(records: np.ndarray, shard: np.ndarray, is_repeat=False) -> pa.Reco
     return pa.record_batch([used // 2, used % 2 == 1, data], list(_PARCELS))
 
 
-def _first_occurrences(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of the first occurrence for each record, and for each distinct seed in order."""
-    order = np.argsort(np.ascontiguousarray(seeds["seed"]))
+def _repeats(
+    seeds: np.ndarray, hashes: np.ndarray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From their :func:`sorted_hashes`, the indices of repeats and of their first occurrences."""
+    is_new = starts_group(hashes)
+    shared = np.flatnonzero(~(is_new & np.roll(is_new, -1)))
+    order, is_new = order[shared], is_new[shared]
     ordered = seeds.take(order)
-    is_new = starts_group(ordered["seed"])
     bounds, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
     in_first_doc = ordered["doc"] == np.minimum.reduceat(ordered["doc"], bounds)[group]
     ranks = np.where(in_first_doc, ordered["start"].astype(np.int64) << 32 | order, 2**63 - 1)
-    distinct = np.minimum.reduceat(ranks, bounds) & 0xFFFFFFFF
-    firsts = np.empty_like(order)
-    firsts[order] = distinct[group]
-    return firsts, distinct
+    firsts = (np.minimum.reduceat(ranks, bounds) & 0xFFFFFFFF)[group]
+    later = np.flatnonzero(order != firsts)
+    return order[later], firsts[later]
 
 
 def _hits(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -127,14 +152,18 @@ def _hits(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
     )
     for is_repeat, group in groupby(arrivals, itemgetter(0)):
         if not is_repeat:
-            held = np.concatenate([seeds for _, seeds in group])
-            firsts, distinct = map(held.take, _first_occurrences(held))
-            hashes, joined = distinct["seed"].copy(), [(held, firsts)]
+            held = np.concatenate([seeds.view(np.uint8) for _, seeds in group]).view(SEED)
+            hashes, order = sorted_hashes(held["seed"])
+            later, firsts = _repeats(held, hashes, order)
+            joined = [(held.take(later), held.take(firsts))]
+            first_of = np.arange(len(held), dtype=np.uint32)
+            first_of[later] = firsts
         else:
-            joined = ((own, distinct.take(hashes.searchsorted(own["seed"]))) for _, own in group)
+            joined = (
+                (own, held.take(first_of[order[hashes.searchsorted(own["seed"])]]))
+                for _, own in group
+            )
         for own, first in joined:
-            is_later = (own["doc"] != first["doc"]) | (own["start"] != first["start"])
-            own, first = own.compress(is_later), first.compress(is_later)
             shift = first["start"] - own["start"]
             hits = as_records(_HIT, own["start"], shift, own["doc"], first["doc"])
             yield _parcels(hits, scramble(own["doc"].astype(np.uint64)) % shards)
@@ -142,12 +171,24 @@ def _hits(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
 
 
 def _merged(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    hits = np.concatenate([np.zeros(0, _HIT), *(unpacked(b["data"], _HIT) for b in batches)])
-    hits = hits.take(np.lexsort([hits[name] for name in ("start", "shift", "source", "doc")]))
-    is_new = starts_group(hits["doc"], hits["source"], hits["shift"])
-    is_new[1:] |= np.diff(hits["start"]) > width
-    ends = hits["start"][np.roll(is_new, -1)] + width
-    if len(hits):
-        runs = as_records(RUN, *(hits[name][is_new] for name in _HIT.names), ends)
-        yield pa.record_batch([packed(runs)], ["data"])
+    data = np.concatenate([np.zeros(0, np.uint8), *(unpacked(b["data"], "u1") for b in batches)])
+    if len(data):
+        yield pa.record_batch([packed(_runs(data.view(_HIT), width))], ["data"])
     release_memory()
+
+
+def _runs(hits: np.ndarray, width: int) -> np.ndarray:
+    """Number the diagonals in order, so that each hit sorts as one integer, and join neighbours."""
+    size = _DIAGONAL.itemsize
+    names = hits.view(np.uint8).reshape(len(hits), -1)[:, -size:].ravel()
+    names = from_bytes(names, size * np.arange(len(hits) + 1)).dictionary_encode()
+    diagonals = unpacked(names.dictionary, _DIAGONAL)
+    order = np.lexsort([diagonals[name] for name in ("shift", "source", "doc")])
+    numbers = np.empty_like(order)
+    numbers[order] = np.arange(len(order))
+    places = np.sort(numbers.take(names.indices.to_numpy()) << 32 | hits["start"])
+    is_new = np.append(True, np.diff(places) > width)
+    first, last = places[is_new], places[np.roll(is_new, -1)]
+    diagonals = diagonals.take(order[first >> 32])
+    columns = (diagonals[name] for name in _DIAGONAL.names)
+    return as_records(RUN, first & 0xFFFFFFFF, *columns, (last & 0xFFFFFFFF) + width)

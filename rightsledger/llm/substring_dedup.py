@@ -1,23 +1,35 @@
 """Finding and removing passages that an earlier document has too, word for word or nearly."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import partial, reduce
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rightsledger.llm.chaining import Match, align, collinear_chains, extensions
+from rightsledger.llm.chaining import (
+    Match,
+    align,
+    collinear_chains,
+    may_chain,
+    mirrored,
+    ranked_extensions,
+    running_maximum,
+    surroundings,
+)
 from rightsledger.llm.documents import KEY, boxed, doc_id_of, texts, unboxed, working_tables
 from rightsledger.llm.seed_join import (
     RUN,
     SEED,
+    InPart,
     as_records,
     packed,
     shared_runs,
+    sorted_hashes,
     starts_group,
     unpacked,
 )
@@ -41,6 +53,9 @@ _PASSAGES = "doc long, source long, start int, end int, source_start int, source
 _PART_MATCHES, _MOST_PARTS = 1 << 21, 4
 # A task makes about this many pairs of seeds at a time.
 _BATCH_PAIRS = 1 << 18
+# This many matches are screened at a time, so that their tables fit the processor's cache.
+_BATCH_MATCHES = 1 << 10
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -82,9 +97,9 @@ class PassageSearch:
         """The edits that a gap or the shortest passage may have."""
         return max(self.max_gap_edits, int(self.max_edit_rate * self.min_words))
 
-    def accepts(self, passage: Match) -> bool:
+    def accepts(self, passage: Match) -> np.ndarray:
         length = passage.length
-        return length >= self.min_words and passage.edits <= self.max_edit_rate * length
+        return (length >= self.min_words) & (passage.edits <= self.max_edit_rate * length)
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -135,10 +150,13 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with working_tables(docs.sparkSession) as keep:
         coded = keep(_coded(docs, search))
-        words = coded.select("doc", "data")
-        runs = shared_runs(words, lambda rows: [_seeds(rows, search)], search.seed_words, keep)
+        words, width = coded.select("doc", "data"), search.seed_words
+        seeds = _total(coded, F.length("sketch")) * 2 // (search.window + 1)
+        runs = shared_runs(words, partial(_seeds, search=search), seeds, width, keep)
         found = _passages_around(_chains(runs, search), coded, search, keep)
-        paired = shared_runs(runs, lambda rows: _seed_pairs(rows, search), search.seed_words, keep)
+        pairs = map_blocks(runs, partial(_pair_counts, search=search), "seeds long", by="data")
+        pairs = _total(pairs, F.col("seeds"))
+        paired = shared_runs(runs, partial(_seed_pairs, search=search), pairs, width, keep)
         more = _passages_around(_chains(paired, search), coded, search, keep)
         found = found.unionByName(keep(_outside(more, found)))
         found = found.unionByName(_outside(_verbatim(coded, runs, found, search, keep), found))
@@ -148,6 +166,10 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return materialize(lookup(found, sources, ["source"], "inner").drop("doc", "source"))
 
 
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def _coded(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Number the documents that are long enough for a passage, in the order of their keys.
 
@@ -173,40 +195,74 @@ def _coded(docs: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _seeds(block: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+def _seeds(block: pa.RecordBatch, in_part: InPart, search: PassageSearch) -> list[np.ndarray]:
     """Winnow each text (Schleimer, Wilkerson and Aiken, 2003) to its seeds and their ``start``."""
     data, bounds = as_bytes(block["data"])
-    counts = np.diff(bounds) // 4
-    hashes = window_hashes(data.view("<u4"), search.seed_words)
-    place = np.arange(len(data) // 4, dtype=np.int32) - np.repeat(bounds[:-1] // 4, counts)
-    seeds = np.flatnonzero(place <= np.repeat(counts - search.seeded, counts))
+    codes, first, width = data.view("<u4"), bounds // 4, search.seed_words
+    is_seed = np.ones(len(codes), bool)
+    is_seed[first[1:, None] - np.arange(1, search.seeded)] = False
     if search.window > 1:
+        place = np.arange(len(codes), dtype=np.int32) - np.repeat(first[:-1], np.diff(first))
+        hashes, seeds = window_hashes(codes, width), np.flatnonzero(is_seed)
         # The low byte says where in a window the minimum is, and thins out runs of equal hashes.
         ranks = hashes.view(np.int64) >> 8 << 8 | place[: len(hashes)] % search.window
         least = ranks.copy()
         for step in range(1, min(search.window, len(ranks))):
             np.minimum(least[:-step], ranks[step:], out=least[:-step])
-        seeds = np.unique(seeds + ((least[seeds] & 255) - place[seeds]) % search.window)
+        is_seed[:] = False
+        is_seed[seeds + ((least[seeds] & 255) - place[seeds]) % search.window] = True
+    count = len(codes) - width + 1
+    seeds = np.flatnonzero(is_seed[:count] & in_part(codes[:count] + codes[width - 1 :]))
+    return [_seeds_at(block, seeds, width)]
+
+
+def _seeds_at(block: pa.RecordBatch, starts: np.ndarray, width: int) -> np.ndarray:
+    """The records of the ``width`` words at each of ``starts``, which ascend through the block."""
+    data, bounds = as_bytes(block["data"])
+    codes, first = data.view("<u4"), bounds // 4
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes *= _ODD
+        hashes += codes[step:].take(starts)
+    counts = np.diff(starts.searchsorted(first))
     doc = np.repeat(block["doc"].to_numpy(), counts)
-    return as_records(SEED, hashes[seeds], place[seeds], doc[seeds])
+    return as_records(SEED, scramble(hashes), starts - np.repeat(first[:-1], counts), doc)
+
 
+def _seed_pairs(
+    block: pa.RecordBatch, in_part: InPart, search: PassageSearch
+) -> Iterator[np.ndarray]:
+    """Make two seeds of each pair of landmarks.
 
-def _seed_pairs(block: pa.RecordBatch, search: PassageSearch) -> Iterator[np.ndarray]:
+    A pair counts with its distance, which few documents share by chance, and also without, for when
+    words were added or dropped in between.
+    """
     for runs in block["data"]:
-        yield from _pairs_among(np.frombuffer(runs.as_buffer(), RUN), search)
+        for marks, left, right in _pairs_among(runs, in_part, search):
+            left, right = marks.take(left), marks.take(right)
+            loose = scramble(scramble(left["seed"]) + right["seed"])
+            spaced = scramble(loose + (right["start"] - left["start"]).astype(np.uint64))
+            places = (np.tile(left[name], 2) for name in ("start", "doc"))
+            yield as_records(SEED, np.append(loose, spaced), *places)
+
+
+def _pair_counts(block: pa.RecordBatch, search: PassageSearch) -> list:
+    every = partial(np.ones_like, dtype=bool)
+    batches = (batch for runs in block["data"] for batch in _pairs_among(runs, every, search))
+    return [[2 * len(left) for _, left, _ in batches]]
 
 
-def _pairs_among(runs: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
-    """Make a seed of every two landmarks within ``min_words`` that no one source has side by side.
+def _pairs_among(data: pa.Scalar, in_part: InPart, search: PassageSearch) -> Iterator[tuple]:
+    """Pair every two landmarks within ``min_words`` that no one source has side by side.
 
     A run's landmarks are its outer seeds and those on a grid over its source, on which all holders
-    agree. A pair counts with its distance, which few documents share by chance, and also without,
-    for when words were added or dropped in between.
+    agree. Yields the landmarks as ``SEED`` records, with the two indices of a batch of pairs.
     """
+    runs = np.frombuffer(data.as_buffer(), RUN)
     width = search.seed_words
     counts = runs["end"] - runs["start"] - width + 1
     run = np.repeat(np.arange(len(runs)), counts)
-    start = np.arange(len(run)) + (runs["start"] - np.cumsum(counts) + counts)[run]
+    start = _spread(runs["start"], counts)
     is_first = starts_group(run)
     is_landmark = is_first | np.roll(is_first, -1) | ((start + runs["shift"][run]) % width == 0)
     marks, start = runs.take(run[is_landmark]), start[is_landmark]
@@ -222,21 +278,19 @@ def _pairs_among(runs: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray
     run_end = np.maximum.accumulate(origin + end)[place.searchsorted(place, "right") - 1]
     nearest = place.searchsorted(run_end - width, "right")
     counts = np.maximum(place.searchsorted(place + search.min_words) - nearest, 0)
-    by_name = np.argsort(names, kind="stable")
+    counts *= in_part(names)
+    ordered, by_name = sorted_hashes(names)
     namesake = np.empty_like(by_name)
-    namesake[by_name] = np.where(starts_group(names[by_name]), -1, np.roll(by_name, 1))
+    namesake[by_name] = np.where(starts_group(ordered), -1, np.roll(by_name, 1))
+    marks = as_records(SEED, names, start, doc)
     batch = starts_group(np.cumsum(counts) // _BATCH_PAIRS)
     for own in np.split(np.arange(len(place)), np.flatnonzero(batch)[1:]):
-        left = np.repeat(own, counts[own])
-        right = nearest[left] + np.arange(len(left)) - left.searchsorted(left)
-        is_nearest_of_name = namesake[right] < nearest[left]
-        left, right = left[is_nearest_of_name], right[is_nearest_of_name]
+        left, right = np.repeat(own, counts[own]), _spread(nearest[own], counts[own])
+        nearest_of_name = np.flatnonzero(namesake[right] < nearest[left])
+        left, right = left[nearest_of_name], right[nearest_of_name]
         drift = abs(shift[left] - shift[right])
         is_apart = (source[left] != source[right]) | (drift > search.leeway)
-        left, right = left[is_apart], right[is_apart]
-        loose = scramble(scramble(names[left]) + names[right])
-        spaced = scramble(loose + (place[right] - place[left]).astype(np.uint64))
-        yield as_records(SEED, np.append(loose, spaced), *np.tile([start[left], doc[left]], 2))
+        yield marks, left[is_apart], right[is_apart]
 
 
 def _outside(ranges: DataFrame, passages: DataFrame) -> DataFrame:
@@ -278,15 +332,17 @@ def _chains(runs: DataFrame, search: PassageSearch) -> DataFrame:
         runs = unpacked(block["data"], RUN)
         runs = runs.compress(runs["doc"] != runs["source"])
         is_first = starts_group(runs["doc"], runs["source"])
-        is_last = np.roll(is_first, -1)
+        runs = runs.take(np.argsort(np.cumsum(is_first) << 32 | runs["start"], kind="stable"))
+        is_open = may_chain(np.stack(_as_passages(runs)[2:]), is_first, search.gap_cost)
+        lone, runs = runs.compress(~is_open), runs.compress(is_open)
+        firsts = np.flatnonzero(starts_group(runs["doc"], runs["source"])).tolist()
         ranges, found = np.column_stack(_as_passages(runs)[2:]), []
-        for first, last in np.flatnonzero(is_first != is_last).reshape(-1, 2).tolist():
-            matches = sorted(map(Match._make, ranges[first : last + 1].tolist()))
+        pairs = runs[["doc", "source"]][firsts].tolist()
+        for pair, (first, after) in zip(pairs, pairwise([*firsts, len(runs)])):
+            matches = sorted(map(Match._make, ranges[first:after].tolist()))
             for chain in collinear_chains(matches, search.gap_cost):
-                span = chain[0]._replace(end=chain[-1].end, source_end=chain[-1].source_end)
-                pair = runs["doc"][first], runs["source"][first]
-                found.append((*pair, *span, chain if len(chain) > 1 else None))
-        lone = runs.compress(is_first & is_last)
+                span = chain[0].start, chain[-1].end, chain[0].source_start, chain[-1].source_end
+                found.append((*pair, *span, 0, chain if len(chain) > 1 else None))
         lone = [*map(pa.array, _as_passages(lone)), pa.nulls(len(lone), chain_type)]
         chained = as_columns(found, len(lone))
         return [pa.concat_arrays([a, pa.array(b, a.type)]) for a, b in zip(lone, chained)]
@@ -316,31 +372,41 @@ def _screened(matches: DataFrame, coded: DataFrame, search: PassageSearch) -> Da
         return F.concat(F.lpad(before, reach, F.lit(b"\0")), F.rpad(after, reach, F.lit(b"\0")))
 
     def fewest_edits(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        is_near = own == other
+        """For each size of a loose end, a lower bound by the words of either text."""
+        is_far = np.stack([own != other] * 2)
         for shift in range(1, search.leeway + 1):
-            is_near[shift:] |= own[shift:] == other[:-shift]
-            is_near[:-shift] |= own[:-shift] == other[shift:]
-        edits = np.zeros((reach + 1, own.shape[1]), np.float32)
-        for size, is_edit in enumerate(~is_near | (own == 0)):
-            edits[size + 1] = edits[size] + is_edit
-        return edits
+            for here, there in permutations([slice(shift, None), slice(-shift)]):
+                differs = own[here] != other[there]
+                is_far[0, here] &= differs
+                is_far[1, there] &= differs
+        edits = np.zeros((reach + 1, 2, own.shape[1]), np.min_scalar_type(reach))
+        edits[1:, 0], edits[1:, 1] = is_far[0] | (own == 0), is_far[1] | (other == 0)
+        for shorter, longer in pairwise(edits):
+            longer += shorter
+        return edits.swapaxes(0, 1)
 
     def spare_edits(own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """For each size of a loose end, the most that it can leave of the edits it may have."""
-        own, other = np.ascontiguousarray(own), np.ascontiguousarray(other)
-        sizes, edits = np.arange(reach + 1, dtype=np.float32)[:, None], fewest_edits(own, other)
-        spare = search.max_edit_rate * sizes - np.maximum(edits, fewest_edits(other, own))
-        return np.where(2 * edits <= sizes, spare, -np.inf)
+        edits, other_edits = fewest_edits(np.ascontiguousarray(own), np.ascontiguousarray(other))
+        sizes = np.arange(reach + 1, dtype=np.float32)[:, None]
+        spare = search.max_edit_rate * sizes - np.maximum(edits, other_edits)
+        spare[edits > (sizes // 2).astype(edits.dtype)] = -np.inf
+        return spare
 
-    def screen(block: pa.RecordBatch) -> list:
+    def promising(block: pa.RecordBatch) -> np.ndarray:
         own, other = (unpacked(block[n], "u1").reshape(len(block), -1).T for n in ("own", "other"))
         before = spare_edits(own[:reach][::-1], other[:reach][::-1])
-        after = np.maximum.accumulate(spare_edits(own[reach:], other[reach:])[::-1])[::-1]
-        size, row = np.nonzero(before > -np.inf)
+        after = running_maximum(spare_edits(own[reach:], other[reach:])[::-1])[::-1]
+        size, row = np.divmod(np.flatnonzero(before > -np.inf), len(block))
         length = (block["end"].to_numpy() - block["start"].to_numpy())[row]
         lacking = np.clip(search.min_words - length - size, 0, reach)
         spare = before[size, row] + search.max_edit_rate * length + after[lacking, row]
-        return block.drop_columns(["own", "other"]).take(np.unique(row[spare > -1e-3])).columns
+        return np.bincount(row[spare > -1e-3], minlength=len(block)) > 0
+
+    def screen(block: pa.RecordBatch) -> list:
+        starts = range(0, len(block), _BATCH_MATCHES)
+        is_kept = np.concatenate([promising(block.slice(n, _BATCH_MATCHES)) for n in starts])
+        return block.drop_columns(["own", "other"]).filter(is_kept).columns
 
     rows = _with_words(matches, coded.select("doc", "sketch"), flanks)
     rows = rows.select("doc", "source", *Match._fields, "own", "other")
@@ -354,12 +420,6 @@ def _aligned(chains: DataFrame, coded: DataFrame, search: PassageSearch) -> Data
         start = F.greatest(start - search.reach, F.lit(0))
         return F.substring("words", 4 * start + 1, 4 * (end + search.reach - start))
 
-    def align_block(block: pa.RecordBatch) -> list:
-        found = []
-        for *keys, chains, own, source in zip(*(column.to_pylist() for column in block.columns)):
-            found += [(*keys, *passage) for passage in _align_all(own, source, chains, search)]
-        return as_columns(found, 7)
-
     pairs = chains.groupBy("doc", "source").agg(
         F.collect_list(F.coalesce("chain", F.array(F.array(*Match._fields)))).alias("chains"),
         *(F.min(name).alias(name) for name in ("start", "source_start")),
@@ -367,63 +427,72 @@ def _aligned(chains: DataFrame, coded: DataFrame, search: PassageSearch) -> Data
     )
     pairs = _with_words(pairs, coded.select("doc", "data"), around)
     pairs = pairs.select("doc", "source", "chains", "own", "other")
-    return map_blocks(pairs, align_block, _PASSAGES, by="own")
-
-
-def _align_all(own: bytes, source: bytes, chains: list, search: PassageSearch) -> list[Match]:
-    """Align two documents' chains, longest first. Passages within earlier ones are left out."""
-
-    def origin_of(chain: list) -> tuple[int, int]:
-        return max(chain[0][0] - search.reach, 0), max(chain[0][2] - search.reach, 0)
-
-    def moved(match, by: int, source_by: int) -> Match:
-        start, end, source_start, source_end, edits = match
-        return Match(start + by, end + by, source_start + source_by, source_end + source_by, edits)
-
-    # A text that repeats itself has the same surroundings again and again.
-    @lru_cache(search.min_words)
-    def passages_in(own: bytes, source: bytes, chain: tuple[Match, ...]) -> list[Match]:
-        own, source = (np.frombuffer(codes, "<u4").tolist() for codes in (own, source))
-        return _passages_in(own, source, list(chain), search)
-
-    skipped, source_skipped = map(min, zip(*map(origin_of, chains)))
-    found, covered_to = [], np.zeros(len(own) // 4, np.int32)
-    for chain in sorted(chains, key=lambda chain: (chain[0][0] - chain[-1][1], chain)):
-        start, source_start = origin_of(chain)
-        end, source_end = chain[-1][1] + search.reach, chain[-1][3] + search.reach
-        for passage in passages_in(
-            own[4 * (start - skipped) : 4 * (end - skipped)],
-            source[4 * (source_start - source_skipped) : 4 * (source_end - source_skipped)],
-            tuple(moved(match, -start, -source_start) for match in chain),
-        ):
-            passage = moved(passage, start, source_start)
-            inside = covered_to[passage.start - skipped : passage.end - skipped]
-            if inside[0] < passage.end:
-                found.append(passage)
-                np.maximum(inside, passage.end, out=inside)
-    return found
-
-
-def _passages_in(own: list, source: list, chain: list[Match], search: PassageSearch) -> list[Match]:
-    """Align the chain. Where that is too short or too edited, try other ends around each match."""
-    fewest_equal = search.min_words * (1 - search.max_edit_rate) - 1e-9
-    if sum(match.length for match in chain) < fewest_equal:
-        if (Counter(own) & Counter(source)).total() < fewest_equal:
-            return []
-    found = list(filter(search.accepts, align(own, source, chain, search.max_gap_edits)))
-
-    def is_left_out(match: Match) -> bool:
-        return not any(p.start <= match.start and match.end <= p.end for p in found)
-
-    left_out = list(filter(is_left_out, chain))
-    equal = min(sum(match.length for match in left_out), 2 * search.min_words)
+    return map_blocks(pairs, partial(_align_all, search=search), _PASSAGES, by="own")
+
+
+def _align_all(block: pa.RecordBatch, search: PassageSearch) -> list:
+    """Align each two documents' chains, longest first. Leave out passages within earlier ones."""
+    (own, first), (other, source_first) = as_bytes(block["own"]), as_bytes(block["other"])
+    words = mirrored(np.concatenate([own, other]).view("<u4"))
+    first, source_first = first // 4, source_first // 4 + len(own) // 4
+    texts = np.stack([first[:-1], first[1:], source_first[:-1], source_first[1:]])
+
+    chains, row = block["chains"].flatten(), block["chains"].value_parent_indices().to_numpy()
+    chain = chains.value_parent_indices().to_numpy()
+    matches = chains.flatten().flatten().to_numpy().reshape(-1, 5).T
+    fetched_from = np.minimum.reduceat(matches[:4:2], np.flatnonzero(starts_group(row[chain])), 1)
+    origins = np.zeros((5, len(block)), np.int32)
+    origins[:4] = np.repeat(texts[::2] - np.maximum(fetched_from - search.reach, 0), 2, axis=0)
+    matches = matches + origins[:, row[chain]]
+    is_first = starts_group(chain)
+    heads, tails = matches[:, is_first], matches[:, np.roll(is_first, -1)]
+    spans = np.stack([heads[0], tails[1], heads[2], tails[3]])
+    bounds = surroundings(spans, search.reach, texts[:, row])
+
+    found, chain = _passages_in(words, matches, chain, bounds, search)
+    order = np.lexsort([*heads[2::-1, chain], (spans[0] - spans[1])[chain]])
+    kept, covered_to = [], np.zeros(len(own) // 4, np.int32)
+    for number, start, end in zip(order.tolist(), *found[:2, order].tolist()):
+        if covered_to[start] < end:
+            kept.append(number)
+            inside = covered_to[start:end]
+            np.maximum(inside, end, out=inside)
+    row = row[chain[kept]]
+    return [block["doc"].take(row), block["source"].take(row), *found[:, kept] - origins[:, row]]
+
+
+def _passages_in(
+    words: np.ndarray,
+    matches: np.ndarray,
+    chain: np.ndarray,
+    bounds: np.ndarray,
+    search: PassageSearch,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Align the chains. Where that is too short or too edited, try other ends around each match."""
+    found, owner = align(words, matches, chain, bounds, search.max_gap_edits)
+    is_accepted = search.accepts(Match(*found))
+    found, owner = found[:, is_accepted], owner[is_accepted]
+
+    starts, ends = owner << 32 | found[:2]
+    order = np.argsort(starts)
+    covered_to = np.maximum.accumulate(np.append(0, ends[order]))
+    covered_to = covered_to[starts[order].searchsorted(chain << 32 | matches[0], "right")]
+    is_left_out = covered_to < chain << 32 | matches[1]
+    matches, chain = matches.compress(is_left_out, 1), chain[is_left_out]
+
+    equal = np.minimum(np.bincount(chain, Match(*matches).length), 2 * search.min_words)[chain]
     rate = min(search.max_edit_rate, 0.5)
-    widest_gap = max(search.leeway, round(equal * rate / (1 - rate)))
-    for match in filter(is_left_out, left_out):
-        options = extensions(own, source, match, search.reach, widest_gap)
-        if passage := next(filter(search.accepts, options), None):
-            found.append(passage)
-    return found
+    widest_gaps = np.maximum(search.leeway, np.round(equal * rate / (1 - rate)).astype(int))
+    bounds = surroundings(matches, search.reach, bounds[:, chain])
+    more = defaultdict(list)
+    for options, match in ranked_extensions(words, matches, bounds, widest_gaps, search.accepts):
+        is_best = starts_group(match)
+        best, match = options[:, is_best].T.tolist(), match[is_best]
+        for way, own, start, end in zip(best, chain[match].tolist(), *matches[:2, match].tolist()):
+            if not any(other[0] <= start and end <= other[1] for other in reversed(more[own])):
+                more[own].append([*way, own])
+    more = np.array([way for ways in more.values() for way in ways], np.int32).reshape(-1, 6).T
+    return np.hstack([found, more[:5]]), np.append(owner, more[5])
 
 
 def _verbatim(
@@ -434,40 +503,63 @@ def _verbatim(
     A run of ``min_words`` can be repeated only if each of its windows has a shared seed. These runs
     are matched whole, except within passages that are known to be exact repeats already.
     """
-    ranges = F.collect_set(F.array("start", "end"))
-    both_sides = "stack(2, doc, start, end, source, source_start, source_end) AS (doc, start, end)"
-    shared = _listed(runs).selectExpr(both_sides).groupBy("doc").agg(ranges.alias("shared"))
+    stretches = partial(_shared_stretches, width=search.seed_words)
+    shared = map_blocks(runs, stretches, "doc long, start int, end int", by="data")
+    ranges = F.collect_set(F.shiftleft(F.col("end").cast("long"), 32) + F.col("start"))
+    shared = shared.groupBy("doc").agg(ranges.alias("shared"))
     exact = found.where("edits = 0").groupBy("doc").agg(ranges.alias("exact"))
     rows = coded.select("doc", "data").join(shared, "doc").join(exact, "doc", "left")
     windows_in_run = search.min_words - search.seeded + 1
 
     def whole_runs(block: pa.RecordBatch) -> list:
-        data, bounds = as_bytes(block["data"])
-        codes, first = data.view("<u4"), bounds // 4
+        first = as_bytes(block["data"])[1] // 4
 
-        def fits_into(ranges: pa.Array, width: int) -> np.ndarray:
-            starts, ends = ranges.flatten().flatten().to_numpy().reshape(-1, 2).T
+        def fits_into(ranges: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+            """The ranges of the block in which ``width`` words of one of ``ranges`` begin."""
+            starts, ends = ranges.flatten().to_numpy().view("<i4").reshape(-1, 2).T
             offsets = np.repeat(first[:-1], ranges.value_lengths().fill_null(0).to_numpy())
-            opened = np.bincount(offsets + starts, minlength=len(codes) + 1)
-            closed = np.bincount(offsets + ends - width + 1, minlength=len(codes) + 1)
-            return np.cumsum(opened - closed)[: len(codes) - width + 1] > 0
-
-        lacks_seed = _moving_sums(fits_into(block["shared"], search.seed_words), search.window) == 0
-        is_open = _moving_sums(lacks_seed, windows_in_run) == 0
-        starts = np.flatnonzero(is_open & ~fits_into(block["exact"], search.min_words))
-        row = np.searchsorted(first, starts, "right") - 1
-        hashes = window_hashes(codes, search.min_words)[starts]
-        seeds = as_records(SEED, hashes, starts - first[row], block["doc"].to_numpy()[row])
-        return [packed(seeds.compress(starts + search.min_words <= first[row + 1]))]
+            return offsets + starts, offsets + ends - width + 1
+
+        starts, ends = fits_into(block["shared"], search.seed_words)
+        starts, ends = _united(np.maximum(starts - search.window + 1, 0), ends)
+        starts = _spread(starts, np.maximum(ends - starts - windows_in_run + 1, 0))
+        known_from, known_to = _united(*fits_into(block["exact"], search.min_words))
+        is_open = known_from.searchsorted(starts, "right") == known_to.searchsorted(starts, "right")
+        starts = starts[is_open]
+        starts = starts[starts + search.min_words <= first[first.searchsorted(starts, "right")]]
+        return [packed(_seeds_at(block, starts, search.min_words))]
+
+    def stored(block: pa.RecordBatch, in_part: InPart) -> list[np.ndarray]:
+        seeds = unpacked(block["data"], SEED)
+        return [seeds.compress(in_part(seeds["seed"]))]
 
     seeds = keep(map_blocks(rows, whole_runs, "data binary", by="data"))
-    whole = shared_runs(seeds, lambda rows: [unpacked(rows["data"], SEED)], search.min_words, keep)
+    count = _total(seeds, F.length("data")) // SEED.itemsize
+    whole = shared_runs(seeds, stored, count, search.min_words, keep)
     return _listed(whole).where("doc != source")
 
 
-def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
-    totals = np.append(0, np.cumsum(values))
-    return totals[width:] - totals[:-width]
+def _shared_stretches(block: pa.RecordBatch, width: int) -> list:
+    """Both sides of all runs, joined where their seeds of ``width`` words leave no gap."""
+    doc, source, *ranges, _ = _as_passages(unpacked(block["data"], RUN))
+    docs = pa.array(np.append(doc, source)).dictionary_encode()
+    origin = docs.indices.to_numpy().astype(np.int64) << 32
+    starts, ends = origin + np.append(*ranges[::2]), origin + np.append(*ranges[1::2])
+    starts, ends = _united(starts, ends - width + 1)
+    return [docs.dictionary.take(starts >> 32), starts & 0xFFFFFFFF, ends + width - 1 & 0xFFFFFFFF]
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges in order, with those that touch or overlap made one."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_first = np.ones(len(starts), bool)
+    is_first[1:] = starts[1:] > ends[:-1]
+    return starts[is_first], ends[np.roll(is_first, -1)]
+
+
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each of ``starts``."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

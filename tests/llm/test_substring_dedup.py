@@ -1,15 +1,20 @@
 import random
+import sys
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rightsledger.llm import seed_join, substring_dedup
+from rightsledger.llm import chaining, seed_join, substring_dedup
 from rightsledger.llm.chaining import (
     Match,
     collinear_chains,
     edit_distance,
     extensions,
+    may_chain,
     merge_seeds,
 )
 from rightsledger.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
@@ -80,6 +85,94 @@ def test_loose_ends_are_not_searched_beyond_the_last_shared_word():
     assert len(compared) < len(own)
 
 
+def test_no_wavefront_follows_the_last_shared_word(monkeypatch):
+    wavefronts, edits = chaining._wavefronts, []
+
+    def recorded(*arguments):
+        for wavefront in wavefronts(*arguments):
+            edits.append(wavefront[0])
+            yield wavefront
+
+    monkeypatch.setattr(chaining, "_wavefronts", recorded)
+    own, source = [*range(9), *range(100, 190)], [*range(9), *range(200, 290)]
+    extensions(own, source, Match(0, 4, 0, 4), 96, 25)
+    assert edits == [0]
+
+
+def test_the_interpreter_works_per_edit_and_not_per_diagonal():
+    def lines_run(edits: int) -> int:
+        events, before = [], sys.gettrace()
+
+        def trace(frame, event, argument):
+            events.append(event)
+            return trace
+
+        left, right = list(range(edits)), list(range(edits, 2 * edits))
+        sys.settrace(trace)
+        try:
+            distance = edit_distance(left, right, edits)
+        finally:
+            sys.settrace(before)
+        assert distance == edits
+        return events.count("line")
+
+    assert lines_run(200) < 5 * lines_run(50)
+
+
+def test_matches_extend_alike_together_and_alone(monkeypatch):
+    texts = np.random.default_rng(3).integers(0, 4, (25, 2, 40), np.uint32)
+    texts[:, 1, 18:22] = texts[:, 0, 18:22]
+    match = Match(18, 22, 18, 22)
+    gaps = np.arange(len(texts)) % 7 + 1
+    alone = [extensions(*pair.tolist(), match, 30, gap) for pair, gap in zip(texts, gaps)]
+
+    monkeypatch.setattr(chaining, "_BATCH_RANGES", 9)
+    monkeypatch.setattr(chaining, "_BATCH_OPTIONS", 50)
+    words = chaining.mirrored(texts.ravel())
+    origins = np.array([[n, n, n + 40, n + 40, 0] for n in range(0, texts.size, 80)])
+    matches, bounds = (origins + match).T, (origins[:, :4] + [0, 40, 0, 40]).T
+    together = [[] for _ in texts]
+    for ways, owners in chaining.ranked_extensions(
+        words, matches, bounds, gaps, lambda way: way.length > 0
+    ):
+        for way, owner in zip(ways.T, owners):
+            together[owner].append(Match(*way - origins[owner]))
+    assert together == alone
+    for (own, source), (best, *_) in zip(texts, together):
+        own, source = own[best.start : best.end], source[best.source_start : best.source_end]
+        assert plain_distance(own, source) <= best.edits
+
+
+@given(st.lists(st.sets(st.tuples(*[st.integers(0, 40)] * 2), min_size=1, max_size=9), min_size=1))
+def test_setting_lone_matches_aside_changes_no_chain(seeds_by_pair):
+    pairs = [merge_seeds(seeds, 3) for seeds in seeds_by_pair]
+    is_first = np.array([n == 0 for matches in pairs for n in range(len(matches))])
+    is_open = iter(may_chain(np.concatenate(pairs).T, is_first, 0.25))
+    for matches in pairs:
+        kept = [match for match in matches if next(is_open)]
+        chains = [*collinear_chains(kept, 0.25), *([m] for m in matches if m not in kept)]
+        assert sorted(chains) == sorted(collinear_chains(matches, 0.25))
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_by_all_their_bits(values):
+    hashes, order = seed_join.sorted_hashes(np.array(values, np.uint64))
+    assert list(zip(hashes.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
+@pytest.mark.parametrize("window", [1, 5])
+def test_a_part_makes_only_its_own_seeds(window):
+    codes = np.random.default_rng(4).integers(0, 5, (3, 200), np.uint32)
+    block = pa.record_batch({"doc": [7, 8, 9], "data": [row.tobytes() for row in codes]})
+    search = substring_dedup.PassageSearch(window=window)
+
+    def seeds(*parts: int) -> np.ndarray:
+        return substring_dedup._seeds(block, lambda hashes: np.isin(hashes % 2, parts), search)[0]
+
+    assert sorted(seeds(0).tolist() + seeds(1).tolist()) == sorted(seeds(0, 1).tolist())
+    assert len(seeds(0)) and len(seeds(1)) and not set(seeds(0)["seed"]) & set(seeds(1)["seed"])
+
+
 def test_passages_are_aligned_through_edits(spark):
     edited = PASSAGE[:30] + ["changed"] + PASSAGE[31:70]
     edited += PASSAGE[72:120] + ["added"] + PASSAGE[120:]
