@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rightsledger.llm.buckets import bucketed
 from rightsledger.llm.chaining import (
     Match,
     align,
@@ -148,8 +149,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    with working_tables(docs.sparkSession) as keep:
-        coded = keep(_coded(docs, search))
+    with (
+        working_tables(docs.sparkSession) as keep,
+        bucketed(_coded(docs, search, keep), "doc") as coded,
+    ):
         words, width = coded.select("doc", "data"), search.seed_words
         seeds = _total(coded, F.length("sketch")) * 2 // (search.window + 1)
         runs = shared_runs(words, partial(_seeds, search=search), seeds, width, keep)
@@ -170,11 +173,11 @@ def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _coded(docs: DataFrame, search: PassageSearch) -> DataFrame:
+def _coded(docs: DataFrame, search: PassageSearch, keep: Materializer) -> DataFrame:
     """Number the documents that are long enough for a passage, in the order of their keys.
 
     ``data`` has four bytes of hash per word and ``sketch`` has one, so Spark can slice any range.
-    A sketch has no zeros, which stand for the space beyond a text.
+    A sketch has no zeros, which stand for the space beyond a text. Rows are partitioned by ``doc``.
     """
 
     def codes(texts: pa.Array) -> pa.Array:
@@ -185,12 +188,13 @@ def _coded(docs: DataFrame, search: PassageSearch) -> DataFrame:
         data, bounds = as_bytes(codes)
         return from_bytes(np.maximum(data[::4], 1), bounds // 4)
 
+    keys = texts(docs).select(*KEY).distinct().repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    numbers = keep(keys.withColumn("doc", F.monotonically_increasing_id()))
     rows = texts(docs).select(*KEY, per_text(codes, "binary")("text").alias("data"))
     return (
         first_per_key(rows.where(F.length("data") >= 4 * search.min_words), KEY, "id")
-        .repartitionByRange(*KEY)
-        .sortWithinPartitions(*KEY)
-        .withColumn("doc", F.monotonically_increasing_id())
+        .join(numbers, KEY)
+        .repartition("doc")
         .withColumn("sketch", per_text(sketches, "binary")("data"))
     )
 
@@ -318,10 +322,11 @@ def _passages_around(
     slight, promising = chains.where(is_slight), [chains.where(~is_slight)]
     parts = min(slight.count() // _PART_MATCHES + 1, _MOST_PARTS)
     for part in range(parts):
-        own = slight.where(F.pmod(F.xxhash64("doc"), F.lit(parts)) == part)
-        promising.append(keep(_screened(own, coded, search)))
+        own = slight.where(F.pmod(F.xxhash64("source"), F.lit(parts)) == part)
+        sources = coded.where(F.pmod(F.xxhash64("doc"), F.lit(parts)) == part)
+        promising.append(keep(_screened(own, coded, sources, search)))
     promising = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), promising)
-    return keep(_aligned(promising, coded, search))
+    return keep(_aligned(promising, coded, search, keep))
 
 
 def _chains(runs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -350,15 +355,21 @@ def _chains(runs: DataFrame, search: PassageSearch) -> DataFrame:
     return map_blocks(runs, chain_all, f"{_PASSAGES}, chain array<array<int>>", by="data")
 
 
-def _with_words(matches: DataFrame, words: DataFrame, piece) -> DataFrame:
-    """Add ``piece(start, end)`` of both documents' ``words``, as ``own`` and ``other``."""
+def _with_words(matches: DataFrame, words: DataFrame, sources: DataFrame, piece) -> DataFrame:
+    """Add ``piece(start, end)`` as ``own`` from ``words``, and as ``other`` from ``sources``.
+
+    A document's length bounds its own matches, so these go to its bucket and ``words`` stay put.
+    One source can match the whole corpus: ``sources`` are shuffled, for Spark to split that join.
+    """
     own, other = (piece(F.col(f"{side}start"), F.col(f"{side}end")) for side in ("", "source_"))
-    matches = matches.join(words.toDF("doc", "words"), "doc").withColumn("own", own).drop("words")
-    matches = matches.join(words.toDF("source", "words"), "source")
-    return matches.withColumn("other", other).drop("words")
+    matches = lookup(matches, sources.toDF("source", "words"), ["source"], "inner")
+    matches = matches.withColumn("other", other).drop("words")
+    return matches.join(words.toDF("doc", "words"), "doc").withColumn("own", own).drop("words")
 
 
-def _screened(matches: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
+def _screened(
+    matches: DataFrame, coded: DataFrame, sources: DataFrame, search: PassageSearch
+) -> DataFrame:
     """Drop the matches whose surroundings are too unlike to make a passage of them.
 
     A word costs an edit at least if the other text lacks it within ``leeway`` of its place.
@@ -408,12 +419,15 @@ def _screened(matches: DataFrame, coded: DataFrame, search: PassageSearch) -> Da
         is_kept = np.concatenate([promising(block.slice(n, _BATCH_MATCHES)) for n in starts])
         return block.drop_columns(["own", "other"]).filter(is_kept).columns
 
-    rows = _with_words(matches, coded.select("doc", "sketch"), flanks)
+    sketches = ["doc", "sketch"]
+    rows = _with_words(matches, coded.select(sketches), sources.select(sketches), flanks)
     rows = rows.select("doc", "source", *Match._fields, "own", "other")
     return map_blocks(rows, screen, _PASSAGES, by="own")
 
 
-def _aligned(chains: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
+def _aligned(
+    chains: DataFrame, coded: DataFrame, search: PassageSearch, keep: Materializer
+) -> DataFrame:
     """Fetch the words around the chains from both documents, and align them."""
 
     def around(start: Column, end: Column) -> Column:
@@ -425,7 +439,9 @@ def _aligned(chains: DataFrame, coded: DataFrame, search: PassageSearch) -> Data
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
     )
-    pairs = _with_words(pairs, coded.select("doc", "data"), around)
+    pairs, words = keep(pairs), coded.select("doc", "data")
+    sources = words.join(pairs.selectExpr("source AS doc").distinct(), "doc", "left_semi")
+    pairs = _with_words(pairs, words, sources, around)
     pairs = pairs.select("doc", "source", "chains", "own", "other")
     return map_blocks(pairs, partial(_align_all, search=search), _PASSAGES, by="own")
 

@@ -1,14 +1,17 @@
 import random
 import sys
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rightsledger.llm import chaining, seed_join, substring_dedup
+from rightsledger.llm.buckets import bucketed
 from rightsledger.llm.chaining import (
     Match,
     collinear_chains,
@@ -26,7 +29,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import bag, table_rows
+from tests.support import bag, executed_plan, shuffled_bytes, table_rows
 
 PASSAGE = random_words(0, 160)
 
@@ -282,6 +285,53 @@ def test_working_in_parts_changes_nothing(spark, monkeypatch):
     assert bag(found) == bag((n, 0, 9, 69, 9, 69, 1) for n in range(1, 9))
 
 
+def test_fetching_words_does_not_shuffle_the_corpus_again(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    unrelated = [[f"w{n}x{place}" for place in range(1_000)] for n in range(300)]
+    halves = [PASSAGE[:40], PASSAGE[40:80], PASSAGE[:80], [*PASSAGE[:39], "x", *PASSAGE[40:80]]]
+    docs, found = documents(spark, list(enumerate(map(text, halves + unrelated)))), []
+    volume = shuffled_bytes(spark, lambda: found.extend(find_repeated_passages(docs).collect()))
+    assert list(map(tuple, found)) == [(3, 2, 0, 80, 0, 80, 1)]
+    # A word is shuffled once as a seed, twice as a four-byte code and twice as a one-byte sketch.
+    assert volume < sum(map(len, unrelated)) * (seed_join.SEED.itemsize + 2 * 4 + 2)
+
+
+def test_the_matches_of_a_much_quoted_source_are_split_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    docs = spark.range(0, 20_000, 1, 8).selectExpr("id AS doc", "string(id) AS words")
+    matches = docs.selectExpr("doc", "if(doc % 100 = 0, doc, 0) AS source")
+    with bucketed(docs.repartition("doc"), "doc") as words:
+        rows = substring_dedup._with_words(matches, words, words, lambda *_: F.col("words"))
+        plan = executed_plan(rows)
+        assert "skew=true" in plan and plan.count("Exchange hashpartitioning") == 3
+        assert rows.where("own = string(doc) AND other = string(source)").count() == 20_000
+
+
+def test_buckets_are_gone_after_a_failure(spark):
+    with pytest.raises(RuntimeError, match="simulated"), bucketed(spark.range(9), "id") as rows:
+        files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+        assert files and all(map(Path.exists, files))
+        raise RuntimeError("simulated stop")
+    assert not any(map(Path.exists, files))
+    assert not spark.catalog.listTables(pattern="rightsledger_*")
+
+
+def test_sources_follow_the_order_of_odd_ids_without_broadcasts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    passage, other = text(PASSAGE), text(random_words(1, 60))
+    rows = [(None, passage), (2**62, passage), *[(-5, passage)] * 2, (-9, None), (-8, "")]
+    rows += [(7, f"{other} one"), (7, f"{other} two"), (7, "short"), (None, None)]
+    assert bag(find_repeated_passages(documents(spark, rows))) == bag(
+        [(None, -5, 0, 160, 0, 160, 0), (2**62, -5, 0, 160, 0, 160, 0), (7, 7, 0, 60, 0, 60, 0)]
+    )
+
+
 def test_a_passage_that_repeats_itself_is_cut_to_its_end(spark):
     # The stuttering texts are made up for the test.
     texts = [
