@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rightsledger.functions.text import quoted
 from rightsledger.operators import merges
 from rightsledger.operators.columns import require_columns, stack, widened
 from rightsledger.operators.exports import ROW_IDENTITY, Export, list_exports
@@ -85,38 +86,39 @@ class Archive:
             table = self.tables[name]
             return adopt_from.stored(name) if adopt_from and not table.exists() else table.read()
 
-        def triage() -> tuple[DataFrame, DataFrame]:
-            whole, others = merges.triage(dated_rows, current, history, archive, keep)
-            return keep(prepare(whole, mapping, NOT_CHECKED)), others
+        def triage() -> tuple[DataFrame, DataFrame, DataFrame]:
+            whole, others, suspects = merges.triage(dated_rows, current, history, archive, keep)
+            both = keep(stack(prepare(whole, mapping, NOT_CHECKED), suspects))
+            has_verdict = F.isnotnull("is_unlogged")
+            suspects = both.where(~has_verdict).select(*map(quoted, suspects.columns))
+            return both.where(has_verdict), others, suspects
 
         def find_backlog() -> DataFrame | None:
             """What the history holds and the archive lacks. A run's first merge clears it."""
             return keep(_unarchived(history, archive, keep)) if self._may_have_backlog else None
 
         def set_rejects_aside() -> None:
-            rejects = merges.rejects_in(dated_rows, keep)
+            rejects = merges.rejects_in(suspects, keep)
             self.workspace.quarantine("export_rows", rejects, ROW_IDENTITY)
 
-        def update_archive() -> None:
-            self._archive(merges.items_to_archive(states, backlog, first_export_id), late)
+        def update_archive_and_history() -> None:
+            late = is_late(states, history, archive)
+            items = merges.items_to_archive(states, backlog, first_export_id)
+            self.log(merges.states_to_log(states), late, after=lambda: self._archive(items, late))
 
         require_columns(dated_rows, merges.STATE_KEY)
         for appended in (self.history, self.first_seen, self.applied):
             appended.compact()
         current, history, archive = run_together(spark, *[partial(before, n) for n in self.tables])
         with scratch(spark) as keep:
-            (states, others), backlog, late, *_ = run_together(
-                spark,
-                triage,
-                find_backlog,
-                lambda: is_late(dated_rows, history, archive),
-                lambda: adopt_from and self.adopt(adopt_from),
-                set_rejects_aside,
+            (states, others, suspects), backlog, _ = run_together(
+                spark, triage, find_backlog, lambda: adopt_from and self.adopt(adopt_from)
             )
             run_together(
                 spark,
-                lambda: self.log(merges.states_to_log(states), late, after=update_archive),
+                update_archive_and_history,
                 lambda: self._update_current(stack(states, others)),
+                set_rejects_aside,
             )
         self._may_have_backlog = False
 

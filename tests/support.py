@@ -97,12 +97,21 @@ def executed_plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """The bytes that tasks write to shuffles while ``action`` runs."""
+    return _counted(spark, "shuffleBytesWritten", action)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that tasks read from files while ``action`` runs."""
+    return _counted(spark, "recordsRead", action)
+
+
+def _counted(spark: SparkSession, name: str, action: Callable[[], object]) -> int:
     context = spark.sparkContext._jsc.sc()
     metrics = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
-    written = metrics.counter("shuffleBytesWritten")
-    before = written.getCount()
+    counter = metrics.counter(name)
+    before = counter.getCount()
     action()
-    return written.getCount() - before
+    return counter.getCount() - before
 
 
 @contextmanager

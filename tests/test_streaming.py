@@ -17,6 +17,7 @@ from tests.support import (
     bag,
     day,
     noon,
+    rows_read,
     run_sql,
     stop_before_commit,
     tuples,
@@ -102,6 +103,35 @@ def test_a_replayed_batch_changes_none_of_the_archive_tables(spark, awkward, out
     assert contents[0] == contents[1]
 
 
+def test_a_large_batch_of_exports_is_scanned_only_twice(spark, dataset, settings, out):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    tables = weekly_exports(*[[{"material_id": key} for key in range(200)]] * 30)
+    data = Dataset(spark, dataset(**tables))
+    data._tables["export_files"] = data["export_files"].hint("broadcast")
+    job = exports.Ingest(data, Workspace(spark, out))
+    job.process(data.dated_rows().where("export_id = 1"))
+    assert rows_read(spark, lambda: job.process(data.dated_rows())) < 3 * len(tables["export_rows"])
+    assert values(job.archive.history.read()) == list(range(200))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_rejects_are_found_in_exports_that_change_nothing(spark, dataset, settings, out, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    kept, stale = {"material_id": 1, "status": "A"}, {"material_id": 1, "status": "B"}
+    twice = [{"material_id": 2, "row_id": 99}] * 2
+    contents = [kept, {"material_id": 2}], [stale, stale, stale, kept, *twice], [{"status": "C"}]
+    stored = [kept | {"retrieved_on": day(1)}] * 2
+    data = Dataset(spark, dataset(**weekly_exports(*contents), stored_current=stored))
+    job = exports.Ingest(data, Workspace(spark, out))
+    job.process(data.dated_rows())
+    rejects = job.workspace.table("quarantine/export_rows").read()
+    assert bag(rejects.select("row_id", "status", "quarantine_reason")) == bag(
+        [*((row_id, "B", "superseded_repeat") for row_id in (2, 3, 4)), (8, "C", "null_key")]
+    )
+    logged = job.archive.history.read().select("material_id", "export_id", "status")
+    assert bag(logged) == bag([(1, 1, "A")] * len(stored) + [(2, 1, None)])
+
+
 def test_late_rows_are_set_aside_but_a_late_export_can_introduce_an_item(spark, dataset, out):
     tables = weekly_exports(
         [{"material_id": 1, "status": "A"}],
