import_repaired_answers: trace only the ids that their url doesn't confirm

Symptom: Repairing and importing 0.07 GB of sheets and exports shuffled 262 MB.
Evidence: Every whole sheet row went through four id lookups (141 MB) against tables built from all items (32 MB), although the first one settles all but 3,452 of 280,807 rows.
Fix: Split the rows after the url lookup. Only the doubtful ones meet the other three clues, whose tables are first thinned with the fixed-size Bloom filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 676 s, shuffle 2.58 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.02 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1995 -> 1916 s, shuffle 15.67 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 6.37 GB, longest task 29 -> 41 s, peak JVM execution memory of a task 579 -> 705 MB; with hot keys, at 1 GB of input CPU 698 -> 698 s, shuffle 2.67 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.25 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rightsledger.operators.columns import stack
 from rightsledger.operators.exports import keyed
-from rightsledger.operators.keyed import lookup
+from rightsledger.operators.keyed import lookup, possibly_in
+from rightsledger.runtime import Materializer, materialize
 from rightsledger.schema import (
     DONE,
     ENTRY_COLUMNS,
@@ -124,17 +125,27 @@ def item_clues(*tables: DataFrame) -> DataFrame:
     return keyed(stack(*[rows.select(KEY, "url", *DESCRIPTION) for rows in tables])).distinct()
 
 
-def repair_ids(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+def repair_ids(
+    rows: DataFrame, sightings: DataFrame, keep: Materializer = materialize
+) -> DataFrame:
     """Recover erased and mistyped ids from :func:`item_clues`, and add ``id_finding``.
 
     A url that belongs to one item supplies a missing id. It overrules a typed id only if that id
     is in no export, or if the row's title is that item's too. Failing the url, a missing or
     unknown id is taken from the one item with the row's title, owner and course, or else rejected.
+
+    No clue can change an id that its url confirms, so only the other rows are looked up further.
     """
-    clues = {"by_url": ("url",), "by_url_and_title": ("url", "title"), "by_text": DESCRIPTION}
+    rows = keep(lookup(rows, _identifying(sightings, ["url"], "by_url"), ["url"]))
+    is_confirmed = (F.col(KEY) == F.col("by_url")).eqNullSafe(True)
+    doubtful = keep(rows.where(~is_confirmed))
+    known = possibly_in(sightings, doubtful, [KEY]).selectExpr(KEY, "true AS is_known").distinct()
+    traced = lookup(doubtful, known, [KEY])
+    clues = {"by_url_and_title": ("url", "title"), "by_text": DESCRIPTION}
     for name, columns in clues.items():
-        rows = lookup(rows, _identifying(sightings, columns, name), columns)
-    rows = lookup(rows, sightings.selectExpr(KEY, "true AS is_known").distinct(), [KEY])
+        relevant = possibly_in(sightings, doubtful, columns)
+        traced = lookup(traced, _identifying(relevant, columns, name), columns)
+    rows = stack(rows.where(is_confirmed), traced)
 
     typed = F.col(KEY)
     from_url = F.when(F.isnull("is_known"), F.col("by_url")).otherwise(F.col("by_url_and_title"))
@@ -143,7 +154,7 @@ def repair_ids(rows: DataFrame, sightings: DataFrame) -> DataFrame:
     finding = _finding(KEY, F.col("id_text"), fixed, F.coalesce(method, F.lit("no_matching_item")))
     is_intact = (typed == fixed).eqNullSafe(True)
     return rows.withColumns({"id_finding": F.when(~is_intact, finding), KEY: fixed}).drop(
-        *clues, "is_known"
+        "by_url", *clues, "is_known"
     )
 
 
@@ -195,11 +206,13 @@ def repair_choices(rows: DataFrame) -> DataFrame:
     ).drop("meant_status", "meant_class")
 
 
-def repair_rows(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+def repair_rows(
+    rows: DataFrame, sightings: DataFrame, keep: Materializer = materialize
+) -> DataFrame:
     """Apply all row repairs. Adds the row's ``findings`` and whether it ``is_usable`` now."""
     parts = ("id_finding", "status_finding", "class_finding")
     return (
-        repair_choices(repair_ids(rows, sightings))
+        repair_choices(repair_ids(rows, sightings, keep))
         .withColumn("findings", F.array_compact(F.array(*parts)))
         .withColumn("is_usable", F.expr("forall(findings, found -> found.outcome = 'repaired')"))
         .drop(*parts)

@@ -95,7 +95,7 @@ def _repair(data: Dataset, workspace: Workspace) -> DataFrame:
             "'sheet' AS source", "sheet_id AS file_id", "row_id AS row_no", "modified_at", "tree",
             f"string({KEY}) AS id_text", *ENTRY_COLUMNS,
         )
-        rows = repair_rows(stack(sheet_rows, workbook_rows), clues)
+        rows = repair_rows(stack(sheet_rows, workbook_rows), clues, keep)
         rows = workspace.store_split(rows, F.col("is_usable"), "repaired_rows", "unrepaired_rows")
         findings = stack(
             rows.selectExpr(*place, "inline(findings)"),

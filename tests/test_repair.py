@@ -1,11 +1,23 @@
 """Repairs restore what was meant and refuse to guess. All damage here is made up for the tests."""
 
+import random
+
+from rightsledger.operators.repair import DESCRIPTION, item_clues, repair_ids
 from rightsledger.operators.reviews import check_rows
 from rightsledger.plans.repairs import import_repaired_answers, repair_damaged_sheets
 from rightsledger.schema import ENTRY_COLUMNS
 from rightsledger.sinks.workspace import Workspace
 from tests.raw_files import workbook
-from tests.support import bag, noon, table_rows, tuples, values, visible_files, weekly_exports
+from tests.support import (
+    bag,
+    noon,
+    shuffled_bytes,
+    table_rows,
+    tuples,
+    values,
+    visible_files,
+    weekly_exports,
+)
 
 ITEMS = [
     {"material_id": key, "url": url, "title": title, "owner": "o", "course_name": "c"}
@@ -66,6 +78,47 @@ def test_values_are_repaired_only_where_the_meaning_is_clear(spark, dataset, out
     assert bag(unrepaired.select("row_no")) == bag(rejected.select("row_no"))
 
 
+def test_rows_whose_url_confirms_their_id_are_shuffled_once(spark, dataset, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    # The remarks are made up for the test, so that they can't be compressed.
+    remarks = [random.Random(n).randbytes(4_000).hex() for n in range(100)]
+    lines = [SOUND | {"remarks": text} for text in remarks] + [SOUND | {"material_id": 99}]
+    folder = dataset(**weekly_exports(ITEMS), sheet_rows=lines)
+    rows = spark.read.parquet(f"{folder}/sheet_rows.parquet").selectExpr("*", "'' AS id_text")
+    clues, ids = item_clues(spark.read.parquet(f"{folder}/export_rows.parquet")), []
+
+    def repair():
+        ids.extend(row.material_id for row in repair_ids(rows, clues).collect())
+
+    assert shuffled_bytes(spark, repair) < 2 * sum(map(len, remarks))
+    assert ids == [10] * len(lines)
+
+
+def test_ids_are_repaired_among_nulls_repeats_and_shared_urls(spark, dataset, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    items = [*ITEMS, *ITEMS, ITEMS[2] | {"title": "D"}, {"material_id": 14}, {"url": "u10"}]
+    blank = dict.fromkeys(["material_id", "url", *DESCRIPTION])
+    typed_and_meant = [
+        *[(ITEMS[0], 10), (ITEMS[0] | {"material_id": None}, 10)] * 2,
+        (ITEMS[0] | {"title": None}, 10),
+        (ITEMS[3], 13),
+        (ITEMS[3] | {"title": "D"}, 12),
+        (blank | {"material_id": 14}, 14),
+        (blank | {"url": ""}, None),
+        (blank, None),
+    ]
+    lines = [typed | {"row_id": n} for n, (typed, _) in enumerate(typed_and_meant)]
+    folder = dataset(**weekly_exports(items), sheet_rows=lines)
+    rows = spark.read.parquet(f"{folder}/sheet_rows.parquet").selectExpr("*", "'' AS id_text")
+    clues = item_clues(spark.read.parquet(f"{folder}/export_rows.parquet"))
+    repaired = repair_ids(rows, clues)
+    assert repaired.columns == [*rows.columns, "id_finding"]
+    assert bag(repaired.select("row_id", "material_id")) == bag(
+        (n, meant) for n, (_, meant) in enumerate(typed_and_meant)
+    )
+    assert repair_ids(rows.limit(0), clues).isEmpty()
+
+
 def test_renamed_headers_are_found_by_spelling_or_position(spark, dataset, out):
     def book(order=ENTRY_COLUMNS, **renamed):
         lines = [[renamed.get(name, name) for name in order], [SOUND.get(name) for name in order]]
